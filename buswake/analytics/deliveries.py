@@ -10,6 +10,7 @@ from buswake.operators import cleaning, quality
 
 # A sender floods the feed above this share of all rows. The estimate is off by at most a quarter of it.
 FLOOD_SHARE = 0.002
+SKETCHES_PER_MERGE = 256
 
 
 def messages_per_vehicle(messages: DataFrame, roster: DataFrame) -> DataFrame:
@@ -86,16 +87,11 @@ def heavy_senders(raw: DataFrame, share: float = FLOOD_SHARE) -> DataFrame:
     """
     fields = ("event_no_trip", "vehicle_id")
     tracked, most = round(20 / share), round(2 / share)
-
-    def merged(sketches: DataFrame, *by: str) -> DataFrame:
-        combined = [F.expr(f"approx_top_k_combine({name}, {tracked}) AS {name}") for name in fields]
-        return sketches.groupBy(*by).agg(F.expr("sum(rows) AS rows"), *combined)
-
-    sketched = raw.groupBy(F.expr("spark_partition_id() DIV 256")).agg(
-        F.expr("count(*) AS rows"), *[F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in fields]
-    )
     return (
-        merged(sketched)
+        raw.groupBy(F.expr(f"spark_partition_id() DIV {SKETCHES_PER_MERGE}"))
+        .agg(F.expr("count(*) AS rows"), *[F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in fields])
+        .groupBy(F.lit("all"))
+        .agg(F.expr("sum(rows) AS rows"), *[F.expr(f"approx_top_k_combine({name}, {tracked}) AS {name}") for name in fields])
         .selectExpr("rows", *[f"approx_top_k_estimate({name}, {most}) AS {name}" for name in fields])
         .unpivot("rows", list(fields), "field", "frequent")
         .selectExpr("rows", "field", "inline(frequent) AS (sender_id, pings)")

@@ -163,8 +163,9 @@ def _row_findings(pings: DataFrame, rules: Sequence[RowRule], by: Sequence[str])
 
     return (
         pings.where(" OR ".join(f"({rule.breach})" for rule in rules))
-        .selectExpr(*by, "event_no_trip AS trip_id", "ingest_seq", f"inline(array({', '.join(map(verdict, rules))}))")
+        .selectExpr("*", f"inline(array({', '.join(map(verdict, rules))}))")
         .where("broken")
+        .withColumnRenamed("event_no_trip", "trip_id")
     )
 
 

@@ -18,6 +18,10 @@ SMALL_STATE = {"spark.sql.shuffle.partitions": "1"}
 _start_lock = threading.Lock()
 
 
+def checkpoint_path(folder: str) -> str:
+    return f"{folder}/checkpoint"
+
+
 def start_stream(
     rows: DataFrame,
     folder: str,
@@ -31,7 +35,7 @@ def start_stream(
     Without ``follow`` the query ends once it has read what is there now. After a stop the last
     micro-batch can come again, so ``handle`` must be safe to repeat. ``settings`` hold for this query only.
     """
-    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(handle)
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_path(folder)).foreachBatch(handle)
     if not follow:
         writer = writer.trigger(availableNow=True)
     conf = rows.sparkSession.conf

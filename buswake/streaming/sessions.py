@@ -1,87 +1,79 @@
 """Sessions: stretches of a stream that end when it has been idle."""
 
-from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime, timedelta
+import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from buswake.sources.topic import read_topic
-from buswake.streaming.runner import IDLE_S, SMALL_STATE, BatchLog, start_stream
+from buswake.sources import files
+from buswake.streaming.runner import IDLE_S, SMALL_STATE, BatchLog, checkpoint_path, start_stream
 
-# Watermarks count in milliseconds. Trailing by one lets a row that ties with the newest still join its session.
-_TICK = timedelta(milliseconds=1)
+log = logging.getLogger(__name__)
 
 # Merge each task's rows into sessions before the shuffle, so that a hot key sends a few rows and not all.
 _MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 class IdleSessions:
-    """The sessions of each ``key`` in a stream that is in order of ``arrival_ts``, each written once as it closes.
+    """The sessions of each ``key`` in a stream that is in order of ``arrival_ts``, each written as it closes.
 
-    A session closes when the stream's time has moved more than ``idle_s`` past its last row. When the
-    stream ends, nothing moves that time any more, so the job has a second, private topic on which it
-    sends itself a tick.
+    A session closes once the stream's time has moved more than ``idle_s`` past its last row, and its state
+    is then freed. When the stream ends nothing moves that time any more, so the sessions that are still
+    open are read from the query's state and written as they stand. Should the stream go on after all,
+    they are superseded when they close.
+
+    ``measures`` are sums, counts, minima or maxima, whose state is their value. ``disorder`` is how far
+    the stream may be out of order; the default lets a row that ties with the newest join its session.
     """
 
     def __init__(
         self,
         rows: DataFrame,
         key: str,
-        measures: Sequence[Column],
+        measures: list[Column],
         folder: str,
         idle_s: int = IDLE_S,
+        disorder: str = "1 millisecond",
         settings: Mapping[str, str] | None = None,
     ):
-        self._spark, self._folder, self._key = rows.sparkSession, folder, key
-        self._idle, self._settings = timedelta(seconds=idle_s), {**_MERGE_EARLY, **(settings or {})}
-        ticks = read_topic(self._spark, f"{folder}/ticks", "arrival_ts timestamp")
-        self._sessions = (
+        self._spark, self._folder, self._settings = rows.sparkSession, folder, {**_MERGE_EARLY, **(settings or {})}
+        self._windows = (
             rows.where(F.col(key).isNotNull())
-            .unionByName(ticks, allowMissingColumns=True)
-            .withWatermark("arrival_ts", "1 millisecond")
+            .withWatermark("arrival_ts", disorder)
             .groupBy(key, F.session_window("arrival_ts", f"{idle_s} seconds"))
             .agg(F.expr("min(arrival_ts) AS first_arrival"), F.expr("max(arrival_ts) AS last_arrival"), *measures)
-            .drop("session_window")
         )
+        self._sessions = self._windows.drop("session_window")
         self._closed = BatchLog(self._sessions, f"{folder}/sessions", [key, "first_arrival"])
 
-    def start(self) -> StreamingQuery:
-        """Follow the stream from where the last run stopped."""
-        return start_stream(self._sessions, self._folder, self._closed.write, follow=True, settings=self._settings)
+    def start(self, follow: bool = True) -> StreamingQuery:
+        """Start from where the last run stopped."""
+        return start_stream(self._sessions, self._folder, self._closed.write, follow, settings=self._settings)
 
     def catch_up(self, end: bool = True) -> DataFrame:
         """Take in everything that has arrived and return all closed sessions. With ``end``, none stays open."""
-        query = self.start()
-        try:
-            query.processAllAvailable()
-            if end:
-                self.close_all(query)
-        finally:
-            query.stop()
+        query = self.start(follow=False)
+        query.awaitTermination()
+        if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
+            log.error("Rows came too far out of order to join a session under %s", self._folder)
+        if end:
+            self.close_all()
         return self.read()
 
-    def close_all(self, query: StreamingQuery) -> None:
-        """Move time just far enough to close every session. Rows that arrive later still start new ones."""
-        if not self._watermark(query):
-            self._tick(query, datetime.fromtimestamp(0, UTC))
-        self._tick(query, self._watermark(query) + self._idle + 3 * _TICK)
+    def close_all(self) -> None:
+        """Write the sessions that the stopped query still holds."""
+        state = checkpoint_path(self._folder)
+        if not files.matches(self._spark, f"{state}/state"):
+            return
+        last_batch = self._spark.read.format("state-metadata").load(state).first().maxBatchId
+        held = self._spark.read.format("statestore").load(state).select(F.col("value").cast(self._windows.schema.toNullable()))
+        self._closed.write(held.select("value.*"), last_batch)
 
     def read(self) -> DataFrame:
         """The sessions that have closed so far."""
-        return self._closed.rows().where(F.col(self._key).isNotNull())
-
-    def _tick(self, query: StreamingQuery, moment: datetime) -> None:
-        tick = self._spark.range(1, numPartitions=1).select(F.lit(moment).alias("arrival_ts"))
-        tick.write.mode("append").parquet(f"{self._folder}/ticks")
-        query.processAllAvailable()
-
-    @staticmethod
-    def _watermark(query: StreamingQuery) -> datetime | None:
-        """Unknown until the query has run a micro-batch since it started."""
-        stated = query.lastProgress and query.lastProgress.eventTime.get("watermark")
-        return datetime.fromisoformat(stated) if stated else None
+        return self._closed.latest()
 
 
 def trip_sessions(raw: DataFrame, folder: str, idle_s: int = IDLE_S) -> IdleSessions:
@@ -94,4 +86,4 @@ def feed_bursts(feed: str, messages: DataFrame, folder: str, idle_s: int = IDLE_
     """One feed's bursts: what a subscriber holds and then loads at once, in messages and bytes."""
     sizes = messages.select(F.lit(feed).alias("feed"), "arrival_ts", F.expr("coalesce(octet_length(payload), 0) AS bytes"))
     measures = [F.expr("count(*) AS messages"), F.expr("sum(bytes) AS payload_bytes")]
-    return IdleSessions(sizes, "feed", measures, folder, idle_s, SMALL_STATE)
+    return IdleSessions(sizes, "feed", measures, folder, idle_s, settings=SMALL_STATE)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from buswake import schemas
 from buswake.functions import clock
+from buswake.functions.planning import computed_once
 from buswake.functions.speed import SPEED_LIMIT
 from buswake.operators.sequences import filled_gaps, with_neighbours
 from buswake.operators.slicing import SLICE, Slicing
@@ -41,8 +42,7 @@ def with_service_date(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def with_own_date(raw: DataFrame) -> DataFrame:
     """The pings that have a readable operating date, with it as ``service_date``."""
-    # A filter on a plain column would be pushed below its definition and parse every date twice.
-    return raw.withColumn("service_date", F.explode(F.array(clock.service_date()))).where("service_date IS NOT NULL")
+    return raw.withColumn("service_date", computed_once(clock.service_date())).where("service_date IS NOT NULL")
 
 
 def with_service_date_from_trip(raw: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from buswake import schemas
 from buswake.functions import json_text, text
+from buswake.functions.planning import computed_once
 from buswake.operators.joins import first_per_key
 
 # Where a stop message has which value, counting cells from 0. The trip id is always the last cell.
@@ -33,8 +34,7 @@ def decode_pings(messages: DataFrame) -> DataFrame:
     """
     ping = json_text.read_object("payload", [name.upper() for name in schemas.PING_FIELDS])
     fields = [_READERS[kind](f"ping.{name.upper()}").alias(name) for name, kind in schemas.PING_FIELDS.items()]
-    # Coming out of a generator, the parsed object is not parsed again for every filter on its fields.
-    parsed = messages.withColumn("ping", F.explode(F.array(ping)))
+    parsed = messages.withColumn("ping", computed_once(ping))
     return parsed.select(*messages.columns, F.expr("ping IS NOT NULL AS accepted"), *fields)
 
 

@@ -6,14 +6,16 @@ A `Slicing` says how to cut it; `buswake.operators.sequences` then works slice b
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from buswake.functions import clock
+from buswake.functions.planning import computed_once
 from buswake.session import cores
 
 SLICE = "slice"
@@ -23,6 +25,9 @@ SLICES_PER_TASK = 4
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
+# Slices smaller than this would cost more in overhead than they gain.
+MIN_SLICE_ROWS = 2_000
+
 _Position = tuple[int | None, ...]
 
 
@@ -30,14 +35,14 @@ _Position = tuple[int | None, ...]
 class Slicing:
     """Rows with equal ``keys`` form a sequence, in ascending ``order``, which must have no ties.
 
-    ``number`` gives a row's slice and never falls along a sequence. ``is_cut`` is false for rows whose
-    sequence is known to be a single slice. Rows that agree in the first ``depth`` order columns are
-    always in the same slice.
+    ``apply`` adds the ``slice`` column, which never falls along a sequence. ``is_cut`` is false for rows
+    whose sequence is known to be a single slice. Rows that agree in the first ``depth`` order columns
+    are always in the same slice, so a depth of 0 means that nothing is cut.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    number: Column
+    apply: Callable[[DataFrame], DataFrame]
     is_cut: Column
     depth: int
 
@@ -49,28 +54,25 @@ class Slicing:
         at the data is needed.
         """
         hour = F.floor(clock.to_second("tstamp") / clock.SECONDS_PER_HOUR)
-        return cls(("trip_id",), ("tstamp",), hour, F.lit(True), 1)
+        return cls(("trip_id",), ("tstamp",), lambda pings: pings.withColumn(SLICE, hour), F.lit(True), 1)
 
     @classmethod
-    def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 1) -> "Slicing":
+    def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 0) -> "Slicing":
         """Cut the long sequences of ``rows`` into slices of about equal size; leave the others whole.
 
         The order columns must be integers. The cuts come from a sample of fixed size, drawn now. They
         decide only where rows are processed, and lie about ``min_rows`` apart or more.
         """
-        key = F.xxhash64(*keys) if keys else F.lit(0)
-        position = [column.cast("bigint").alias(f"p{i}") for i, column in enumerate([key, *map(F.col, order)])]
-        sample, total = _sample(rows.select(*position))
-        cuts = _cuts_inside_keys(sample[:: max(SAMPLES_PER_SLICE, min_rows * len(sample) // max(total, 1))])
+        key = f"xxhash64({', '.join(keys)})" if keys else "0"
+        position = [f"bigint({column}) AS p{i}" for i, column in enumerate([key, *order])]
+        sample, total = _sample(rows.selectExpr(*position))
+        stride = max(SAMPLES_PER_SLICE, max(min_rows, MIN_SLICE_ROWS) * len(sample) // max(total, 1))
+        cuts = _cuts_inside_keys(sample[::stride])
         if not cuts:
-            return cls(tuple(keys), tuple(order), F.lit(0), F.lit(False), 0)
-        is_cut = key.isin(sorted({cut[0] for cut in cuts}))
-        number = F.when(is_cut, _cuts_up_to(position, cuts)).otherwise(0)
-        return cls(tuple(keys), tuple(order), number, is_cut, max(map(len, cuts)) - 1)
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the ``slice`` column."""
-        return rows.withColumn(SLICE, self.number)
+            return cls(tuple(keys), tuple(order), lambda whole: whole.withColumn(SLICE, F.lit(0)), F.lit(False), 0)
+        depth = max(map(len, cuts)) - 1
+        is_cut = F.expr(f"{key} IN ({', '.join(map(str, sorted({cut[0] for cut in cuts})))})")
+        return cls(tuple(keys), tuple(order), partial(_with_cuts_passed, position=position[: depth + 1], cuts=cuts), is_cut, depth)
 
     def within(self) -> WindowSpec:
         """The window over the rows of one slice."""
@@ -111,15 +113,18 @@ def _cuts_inside_keys(positions: list[_Position]) -> list[_Position]:
     return cuts
 
 
-def _cuts_up_to(position: list[Column], cuts: list[_Position]) -> Column:
-    """How many of the sorted cuts lie at or before a row, found by bisection."""
+def _with_cuts_passed(rows: DataFrame, position: list[str], cuts: list[_Position]) -> DataFrame:
+    """Number each row's slice by how many of the sorted cuts lie at or before it.
+
+    This is a bisection with one projection per step, so that it compiles, and to little code.
+    """
     names = [f"p{i}" for i in range(len(position))]
     fields = ", ".join(f"{name}: bigint" for name in names)
     bounds = F.from_json(F.lit(json.dumps([dict(zip(names, cut)) for cut in cuts])), f"array<struct<{fields}>>")
-    steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    row = F.struct(*position)
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(bounds, passed + step) <= row, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    search = [F.expr(f"struct({', '.join(position)}) AS position"), F.expr("0 AS passed_0")]
+    for done, power in enumerate(reversed(range(len(cuts).bit_length()))):
+        passed, further = F.col(f"passed_{done}"), F.expr(f"passed_{done} + {2**power}")
+        reached = F.try_element_at(bounds, further) <= F.col("position")
+        search.append(F.when(reached, further).otherwise(passed).alias(f"passed_{done + 1}"))
+    kept = [name for name in rows.columns if name != SLICE]
+    return rows.select("*", *search).select(*kept, computed_once(F.col(f"passed_{done + 1}")).alias(SLICE))

@@ -28,6 +28,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def tiny_slices(monkeypatch):
+    """Cut even the small tables of the tests, so that every test crosses slice boundaries."""
+    monkeypatch.setattr("buswake.operators.slicing.MIN_SLICE_ROWS", 1)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -19,7 +19,8 @@ def test_operating_dates(spark):
         "1JAN0001:0": date(1, 1, 1),
     }
     invalid = ["09JAN2023", "29FEB2023:0", " 09JAN2023:0", "09JAN2023 :0", "009JAN2023:0", "09ANF2023:0", "09JAN23:0", ""]
-    cases |= dict.fromkeys([*invalid, "01JAN0000:0", "٠٩JAN2023:0", None])
+    invalid += ["01JAN0000:0", "٠٩JAN2023:0", " 9JAN2023:0", "9 JAN2023:0", "9TJAN2023:0", "+9JAN2023:0", " JAN2023:0"]
+    cases |= dict.fromkeys([*invalid, "09JAN 023:0", "09JAN+023:0", "09JAN202 :0", "TJAN2023:0", "T9JAN2023:0", None])
     texts = frame(spark, "opd_date string", [(text,) for text in cases])
     assert dict(rows_of(texts.withColumn("day", clock.service_date()))) == cases
 

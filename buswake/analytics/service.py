@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from buswake.functions import clock, geo
 from buswake.operators.sequences import with_neighbours, with_running_total
-from buswake.operators.slicing import Slicing
+from buswake.operators.slicing import SLICE, EvenSlices
 from buswake.operators.trips import directed, with_trip
 from buswake.session import checkpoint
 
@@ -28,13 +28,10 @@ def fleet_in_service(pings: DataFrame, trips: DataFrame) -> DataFrame:
 def layovers(pings: DataFrame, trips: DataFrame) -> DataFrame:
     """Each vehicle's trips of a day in order, with the seconds since the one before ended; negative if they overlap."""
     spans = pings.groupBy("trip_id").agg(F.expr("min(tstamp) AS started"), F.expr("max(tstamp) AS ended"))
-    driven = checkpoint(
-        with_trip(spans, trips.where("vehicle_id IS NOT NULL"), "vehicle_id").withColumns(
-            {"trip_date": F.col("started").cast("date"), "start": clock.to_microsecond("started")}
-        )
-    )
-    working_day = Slicing.balanced(driven, ["vehicle_id", "trip_date"], ["start", "trip_id"])
-    chained = with_neighbours(driven, working_day, ["trip_id", "ended"])
+    driven = with_trip(spans, trips.where("vehicle_id IS NOT NULL"), "vehicle_id")
+    driven = checkpoint(driven.withColumn("trip_date", F.col("started").cast("date")))
+    working_day = EvenSlices.of(driven, ["vehicle_id", "trip_date"], ["started", "trip_id"])
+    chained = with_neighbours(driven, working_day, ["trip_id", "ended"]).drop(SLICE)
     return with_running_total(chained, working_day, F.lit(1), "trip_no").select(
         "trip_id",
         "vehicle_id",

@@ -7,7 +7,7 @@ from buswake.functions import geo
 from buswake.functions.clock import seconds_between
 from buswake.functions.speed import SPEED_LIMIT
 from buswake.operators.sequences import runs, with_neighbours
-from buswake.operators.slicing import Slicing
+from buswake.operators.slicing import TripHours
 from buswake.operators.trips import with_trip
 
 # A bus that is silent for longer than this has lost its signal.
@@ -16,7 +16,7 @@ MAX_SILENCE_S = 180
 
 def steps(pings: DataFrame, *columns: str, ahead: bool = False) -> DataFrame:
     """Each ping with ``step_s``, the seconds since its trip's previous one, and its neighbours' ``columns``."""
-    stepped = with_neighbours(pings, Slicing.trips_by_hour(), ["tstamp", *columns], ahead)
+    stepped = with_neighbours(pings, TripHours(), ["tstamp", *columns], ahead)
     return stepped.withColumn("step_s", seconds_between("prev_tstamp", "tstamp"))
 
 

@@ -7,8 +7,7 @@ from buswake.analytics.traces import steps
 from buswake.functions import clock, geo
 from buswake.operators.filters import ping_date
 from buswake.operators.medians import medians
-from buswake.operators.sequences import runs, with_neighbours
-from buswake.operators.slicing import Slicing
+from buswake.operators.sequences import runs, with_previous
 from buswake.operators.trips import directed, with_trip
 from buswake.operators.zones import in_box, join_boxes, join_circles
 from buswake.session import checkpoint
@@ -66,13 +65,9 @@ def entries(pings: DataFrame, zones: DataFrame) -> DataFrame:
 
 def headways(pings: DataFrame, trips: DataFrame, zones: DataFrame) -> DataFrame:
     """At each box, the seconds since the previous bus of the same route and direction that day."""
-    passes = checkpoint(
-        with_trip(entries(pings, zones), directed(trips)).withColumns(
-            {"day": F.col("passed_at").cast("date"), "moment": clock.to_microsecond("passed_at")}
-        )
-    )
-    slicing = Slicing.balanced(passes, ["zone_id", "route_id", "direction", "day"], ["moment", "trip_id"])
-    return with_neighbours(passes, slicing, ["trip_id", "passed_at"]).select(
+    passes = checkpoint(with_trip(entries(pings, zones), directed(trips)).withColumn("day", F.col("passed_at").cast("date")))
+    order = ["passed_at", "trip_id"]
+    return with_previous(passes, ["zone_id", "route_id", "direction", "day"], order, order).select(
         "zone_id",
         "trip_id",
         "route_id",

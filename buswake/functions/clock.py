@@ -58,12 +58,6 @@ def to_second(tstamp: str) -> Column:
     return F.expr(f"CAST({tstamp} - {_EPOCH} AS bigint)")
 
 
-def to_microsecond(tstamp: str) -> Column:
-    """A local timestamp as an integer that sorts exactly like it."""
-    midnight = F.unix_date(F.col(tstamp).cast("date")) * (SECONDS_PER_DAY * 1_000_000)
-    return midnight + (time_of_day(tstamp) * 1_000_000).cast("bigint")
-
-
 def seconds_between(start: str, end: str) -> Column:
     """Whole seconds from one local timestamp to another."""
     return F.expr(f"CAST({end} - {start} AS bigint)")

@@ -1,53 +1,44 @@
 """Strict JSON: whole documents only, and no guessing between strings and numbers."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def read_object(text: str, keys: Iterable[str]) -> Column:
-    """The top-level ``keys`` of a column of JSON objects, as a struct of variants.
+def read_object(text: str, types: Mapping[str, str]) -> Column:
+    """Some top-level keys of a column of JSON objects, as a struct of ``bigint``, ``double`` or ``string``.
+
+    A key that is absent or has another JSON type is null, and so are NaN and infinity. A ``bigint`` may be
+    written as 7, 7.0 or 7e0.
 
     The struct is null unless the text is exactly one complete object. ``from_json`` stops at the
     end of the first value and would overlook anything after it, so the text is read as the first of
     two array elements. The second is the text's own hash, which the text cannot imitate.
     """
-    fields = ", ".join(f"`{key}`: variant" for key in keys)
+    variants = ", ".join(f"{key}: variant" for key in types)
     seal = f"CAST(xxhash64({text}) AS string)"
     pair = f"""from_json(
         concat('[', {text}, ',{{"seal":', {seal}, '}}]'),
-        'array<struct<{fields}, seal: variant>>',
+        'array<struct<{variants}, seal: variant>>',
         map('allowSingleQuotes', 'false'))"""
-    intact = f"size(pair) = 2 AND to_json(get(pair, 1).seal) = {seal}"
-    return F.expr(f"transform(array({pair}), pair -> IF({intact}, get(pair, 0), NULL))[0]")
-
-
-def as_string(value: str) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.expr(f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS string), NULL)")
-
-
-def as_double(value: str) -> Column:
-    """A variant's value if it is a finite JSON number, else null."""
-    return F.expr(f"IF({_is_number(value)}, try_cast(to_json({value}) AS double), NULL)")
-
-
-def as_bigint(value: str) -> Column:
-    """A variant's value if it is a whole JSON number within 64 bits, such as 7, 7.0 or 7e0."""
-    text = f"to_json({value})"
-    exact = f"try_cast({text} AS decimal(38, 19))"
-    whole = f"{exact} % 1 = 0 AND try_cast({text} AS double) % 1 = 0"
-    return F.expr(
-        f"IF({_is_number(value)}, "
-        f"coalesce(try_cast({text} AS bigint), IF({whole}, try_cast({exact} AS bigint), NULL)), NULL)"
-    )
-
-
-def _is_number(value: str) -> str:
-    return f"to_json({value}) RLIKE '^[-0-9]'"
+    intact = f"size(pair) = 2 AND pair[0] IS NOT NULL AND CAST(pair[1].seal AS string) = {seal}"
+    values = ", ".join(f"{_typed(f'pair[0].{key}', kind)} AS {key}" for key, kind in types.items())
+    return F.expr(f"transform(array({pair}), pair -> IF({intact}, struct({values}), NULL))[0]")
+
+
+def _typed(variant: str, kind: str) -> str:
+    """A variant's value if it has the right JSON type. As JSON text a string keeps its quotes and casts to no number."""
+    text = f"to_json({variant})"
+    number, exact = f"try_cast({text} AS double)", f"try_cast({text} AS decimal(38, 19))"
+    whole = f"IF({exact} % 1 = 0 AND {number} % 1 = 0, try_cast({exact} AS bigint), NULL)"
+    return {
+        "string": f"IF(schema_of_variant({variant}) = 'STRING', CAST({variant} AS string), NULL)",
+        "double": number,
+        "bigint": f"coalesce(try_cast({text} AS bigint), {whole})",
+    }[kind]
 
 
 def array_elements(text: Column) -> Column:

@@ -16,7 +16,7 @@ from buswake.jobs.fetch import list_failures
 from buswake.operators import responses
 from buswake.operators.messages import encode_pings
 from buswake.operators.sequences import with_running_total
-from buswake.operators.slicing import Slicing
+from buswake.operators.slicing import EvenSlices
 from buswake.session import checkpoint, in_parallel
 from buswake.sources.feeds import PING_FEED, STOP_FEED, Feeds
 from buswake.sources.files import new_edition
@@ -101,7 +101,7 @@ def _with_first_seq(rows: DataFrame, order: list[str], messages: Column) -> Data
 
     Callers number before they apply the roster, so that editing it renumbers nothing.
     """
-    counted = with_running_total(rows, Slicing.balanced(rows, ["run_date"], order), messages, "first_seq")
+    counted = with_running_total(rows, EvenSlices.of(rows, ["run_date"], order), messages, "first_seq")
     return counted.withColumn("first_seq", F.unix_date("run_date") * MESSAGES_PER_DAY + F.col("first_seq") - messages)
 
 

@@ -13,7 +13,7 @@ from buswake.functions import geo
 from buswake.operators.joins import join_back
 from buswake.operators.medians import medians
 from buswake.operators.sequences import with_running_total
-from buswake.operators.slicing import Slicing
+from buswake.operators.slicing import TripHours
 from buswake.operators.trips import directed, with_trip
 from buswake.session import checkpoint
 
@@ -32,7 +32,7 @@ _LINE = ["route_id", "direction"]
 def route_shapes(pings: DataFrame, trips: DataFrame, spacing_m: float = 50.0) -> DataFrame:
     """The points of each line in driving order: ``point_no`` from 0, position, ``along_m`` and supporting ``trips``."""
     walked = _walk(pings)
-    measured = with_running_total(walked, Slicing.trips_by_hour(), F.col("step_cm"), "done_cm")
+    measured = with_running_total(walked, TripHours(), F.col("step_cm"), "done_cm")
     first_station = "IF(done_cm = step_cm, 0, (done_cm - step_cm) * stretches DIV length_cm + 1)"
     last_station = "done_cm * stretches DIV length_cm"
     fraction = "(station * length_cm / stretches - done_cm + step_cm) / step_cm"

@@ -6,15 +6,15 @@ batches apart, so that any number of them is cleaned in one pass; without it all
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from buswake import schemas
 from buswake.functions import clock
 from buswake.functions.planning import computed_once
 from buswake.functions.speed import SPEED_LIMIT
-from buswake.operators.sequences import filled_gaps, with_neighbours
-from buswake.operators.slicing import SLICE, Slicing
+from buswake.operators.sequences import drop_guests, filled_gaps
+from buswake.operators.slicing import SLICE, EvenSlices
 from buswake.session import checkpoint
 
 # What a trip carries until its stop event arrives.
@@ -36,7 +36,7 @@ def with_service_date(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     other rows pass through unshuffled, so the result is cheap to read more than once.
     """
     parsed = raw.withColumn("service_date", clock.service_date())
-    borrowers = checkpoint(filled_gaps(parsed, Slicing.balanced(raw, by, ["ingest_seq"]), "service_date"))
+    borrowers = checkpoint(filled_gaps(parsed, EvenSlices.of(raw, by, ["ingest_seq"]), "service_date"))
     return with_own_date(raw).withColumn("origin", F.lit("own")).unionByName(borrowers)
 
 
@@ -55,10 +55,14 @@ def with_service_date_from_trip(raw: DataFrame) -> DataFrame:
     return with_service_date(raw.where("event_no_trip IS NOT NULL"), ["event_no_trip"]).unionByName(tripless)
 
 
+def with_second(dated: DataFrame) -> DataFrame:
+    """Add ``second``: the service date plus ``act_time``, in seconds since 1970."""
+    return dated.withColumn("second", clock.second_of_service(F.col("service_date"), F.col("act_time")))
+
+
 def with_timestamp(dated: DataFrame) -> DataFrame:
-    """Add ``tstamp``, the service date plus ``act_time`` seconds, and the same as ``second`` since 1970."""
-    second = clock.second_of_service(F.col("service_date"), F.col("act_time"))
-    return dated.withColumn("second", second).withColumn("tstamp", clock.to_clock(F.col("second")))
+    """Add ``second``, and the same moment as the local ``tstamp``."""
+    return with_second(dated).withColumn("tstamp", clock.to_clock(F.col("second")))
 
 
 def within_speed_limit(max_speed: float = SPEED_LIMIT) -> Column:
@@ -79,10 +83,10 @@ def clean(raw: DataFrame, by: Sequence[str] = (), max_speed: float = SPEED_LIMIT
     dropped for them still counts as its successor's starting point.
     """
     dated = with_service_date(nan_as_null(raw), by).drop("origin")
-    timed = with_timestamp(dated).withColumn("trip_id", F.col("event_no_trip"))
+    timed = with_second(dated).withColumn("trip_id", F.col("event_no_trip")).drop("service_date")
     # A ping that cannot be placed in a trip is a sequence of its own.
     timed = timed.withColumn("stray", F.expr("IF(trip_id IS NULL OR second IS NULL, ingest_seq, NULL)"))
-    slicing = Slicing.balanced(timed, [*by, "trip_id", "stray"], ["second", "ingest_seq"])
+    slicing = EvenSlices.of(timed, ["trip_id", "stray", *by], ["second", "ingest_seq"])
     fault = (
         F.when(F.col("trip_id").isNull(), "no_trip")
         .when(F.col("second").isNull(), "no_timestamp")
@@ -91,10 +95,10 @@ def clean(raw: DataFrame, by: Sequence[str] = (), max_speed: float = SPEED_LIMIT
         .when(~has_position(), "null_gps")
     )
     judged = _with_speed(timed, slicing).withColumn("reason", fault)
-    return _mark_repeats(judged, slicing).drop("stray", "service_date", SLICE)
+    return _mark_repeats(judged, slicing).drop("stray", SLICE).withColumn("tstamp", clock.to_clock(F.col("second")))
 
 
-def _with_speed(timed: DataFrame, slicing: Slicing) -> DataFrame:
+def _with_speed(timed: DataFrame, slicing: EvenSlices) -> DataFrame:
     """Odometer change over time change since the ping before; a trip's first ping looks ahead instead."""
     speed = F.expr(
         """CASE WHEN stray IS NOT NULL THEN NULL
@@ -103,19 +107,25 @@ def _with_speed(timed: DataFrame, slicing: Slicing) -> DataFrame:
                      THEN (next_meters - meters) / (next_act_time - act_time)
                 ELSE 0D END"""
     )
-    stepped = with_neighbours(timed, slicing, ["act_time", "meters"], ahead=True)
+    trip = slicing.within()
+    neighbours = {
+        f"{side}_{name}": shift(name).over(trip)
+        for side, shift in (("prev", F.lag), ("next", F.lead))
+        for name in ("act_time", "meters")
+    }
+    stepped = drop_guests(slicing.overlapping(timed).withColumns(neighbours))
     return stepped.select(*timed.columns, SLICE, F.nanvl(speed, F.lit(None)).alias("speed"))
 
 
-def _mark_repeats(judged: DataFrame, slicing: Slicing) -> DataFrame:
+def _mark_repeats(judged: DataFrame, slicing: EvenSlices) -> DataFrame:
     """Of the sound pings of one trip and second, all but the first to arrive are repeats."""
 
-    def mark(rows: DataFrame, window: Window) -> DataFrame:
+    def mark(rows: DataFrame, window: WindowSpec) -> DataFrame:
         last_sound = F.expr("max(IF(reason IS NULL, second, NULL))").over(window.rowsBetween(Window.unboundedPreceding, -1))
         return rows.withColumn("reason", F.coalesce("reason", F.when(last_sound == F.col("second"), "repeat")))
 
     marked = mark(judged, slicing.within())
-    if slicing.depth < 2:
+    if not slicing.splits_ties_in("second"):
         return marked
     # One second is so crowded that it spans slices. Their winners now meet; the other rows stay spread out.
     finals = Window.partitionBy(*slicing.keys, "second", F.expr("IF(reason IS NULL, NULL, ingest_seq)"))

@@ -14,8 +14,6 @@ from buswake.operators.joins import first_per_key
 STOP_CELLS = {"vehicle_number": 0, "route_number": 3, "direction": 4, "service_key": 5}
 MIN_STOP_CELLS = 7
 
-_READERS = {"bigint": json_text.as_bigint, "double": json_text.as_double, "string": json_text.as_string}
-
 
 def encode_pings(raw: DataFrame) -> DataFrame:
     """Raw pings as messages. JSON has no NaN or infinity, so those readings are sent as null."""
@@ -32,10 +30,10 @@ def decode_pings(messages: DataFrame) -> DataFrame:
 
     A field that is absent, NaN or of the wrong JSON type is null and does not affect the others.
     """
-    ping = json_text.read_object("payload", [name.upper() for name in schemas.PING_FIELDS])
-    fields = [_READERS[kind](f"ping.{name.upper()}").alias(name) for name, kind in schemas.PING_FIELDS.items()]
+    ping = json_text.read_object("payload", {name.upper(): kind for name, kind in schemas.PING_FIELDS.items()})
+    fields = [f"ping.{name.upper()} AS {name}" for name in schemas.PING_FIELDS]
     parsed = messages.withColumn("ping", computed_once(ping))
-    return parsed.select(*messages.columns, F.expr("ping IS NOT NULL AS accepted"), *fields)
+    return parsed.selectExpr(*messages.columns, "ping IS NOT NULL AS accepted", *fields)
 
 
 def decode_stop_events(messages: DataFrame) -> DataFrame:

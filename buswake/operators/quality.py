@@ -15,8 +15,7 @@ from buswake import schemas
 from buswake.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from buswake.operators.cleaning import nan_as_null
 from buswake.operators.joins import join_back
-from buswake.operators.sequences import with_neighbours
-from buswake.operators.slicing import Slicing
+from buswake.operators.sequences import with_previous
 from buswake.session import checkpoint
 
 log = logging.getLogger(__name__)
@@ -75,11 +74,10 @@ def odometer_faults(pings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             *by, "event_no_trip AS trip_id", "int(act_time IS NULL) AS untimed", "act_time", "ingest_seq", "meters"
         )
     )
-    slicing = Slicing.balanced(readings, [*by, "trip_id"], ["untimed", "act_time", "ingest_seq"])
     return (
-        with_neighbours(readings, slicing, ["meters"])
+        with_previous(readings, ["trip_id", *by], ["untimed", "act_time", "ingest_seq"], ["meters"])
         .withColumn("fall", F.expr("IF(meters < prev_meters, prev_meters - meters, NULL)"))
-        .groupBy(*slicing.keys)
+        .groupBy("trip_id", *by)
         .agg(
             F.expr("count(*) AS pings"),
             F.expr("count(fall) AS falls"),
@@ -207,9 +205,8 @@ def time_uniformity(pings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def trip_transitions(pings: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per batch: the ``runs`` of equal ``trip_id`` in the given order, the ``trips``, and ``flagged`` if they differ."""
-    narrow = pings.select(*dict.fromkeys([*by, *order, "trip_id"]))
     return (
-        with_neighbours(narrow, Slicing.balanced(narrow, by, order), ["trip_id"])
+        with_previous(pings, by, order, ["trip_id"])
         .where("trip_id IS DISTINCT FROM prev_trip_id")
         .groupBy(*by)
         .agg(F.expr("count(*) AS runs"), F.expr("count(DISTINCT trip_id) AS trips"))

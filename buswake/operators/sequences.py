@@ -1,8 +1,8 @@
 """Exact window operations over sequences of any length.
 
-All of them follow one pattern. Each slice is reduced, before any shuffle, to the little that its
-neighbours need to know. That is handed on as a *guest* row, an ordinary window runs inside every
-slice, and the guests are dropped. The rows themselves are shuffled once.
+All of them follow one pattern. What a slice needs to know of the others is handed to it as a *guest*
+row, an ordinary window runs inside every slice, and the guests are dropped. Guests are worked out by
+aggregates, which are reduced before their shuffle. The rows themselves are shuffled once.
 """
 
 from collections.abc import Sequence
@@ -10,9 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buswake.operators.slicing import SLICE, Slicing
+from buswake.operators.slicing import GUEST, SLICE, EvenSlices, Slicing
 
-_GUEST = "is_guest"
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``prev_<column>`` from the row before. Slices that overlap need no pass to work out their guests."""
+    slicing = EvenSlices.of(rows, keys, order)
+    previous = {f"prev_{name}": F.lag(name).over(slicing.within()) for name in columns}
+    return drop_guests(slicing.overlapping(rows).withColumns(previous)).drop(SLICE)
 
 
 def with_neighbours(rows: DataFrame, slicing: Slicing, columns: Sequence[str], ahead: bool = False) -> DataFrame:
@@ -28,7 +33,7 @@ def with_neighbours(rows: DataFrame, slicing: Slicing, columns: Sequence[str], a
     handed_on = F.array(*[shift(side).over(across) for side, (shift, _) in sides.items()])
     guests = ends.withColumn("guests", handed_on).withColumn("guest", F.explode("guests"))
     neighbours = {f"{side}_{name}": shift(name).over(within) for side, (shift, _) in sides.items() for name in columns}
-    return _drop_guests(_add_guests(sliced, guests, slicing).withColumns(neighbours))
+    return drop_guests(_add_guests(sliced, guests, slicing).withColumns(neighbours))
 
 
 def with_running_total(rows: DataFrame, slicing: Slicing, amount: Column, name: str) -> DataFrame:
@@ -38,10 +43,10 @@ def with_running_total(rows: DataFrame, slicing: Slicing, amount: Column, name:
     guests = _per_slice(sliced, slicing, F.sum(name).alias(name)).withColumn("guest", F.struct(earlier.alias(name)))
     so_far = (
         Window.partitionBy(*slicing.keys, SLICE)
-        .orderBy(F.desc_nulls_last(_GUEST), *slicing.order)
+        .orderBy(F.desc_nulls_last(GUEST), *slicing.order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return _drop_guests(_add_guests(sliced, guests, slicing).withColumn(name, F.sum(name).over(so_far))).drop(SLICE)
+    return drop_guests(_add_guests(sliced, guests, slicing).withColumn(name, F.sum(name).over(so_far))).drop(SLICE)
 
 
 def filled_gaps(rows: DataFrame, slicing: Slicing, column: str) -> DataFrame:
@@ -117,8 +122,13 @@ def runs(
     )
 
 
+def drop_guests(rows: DataFrame) -> DataFrame:
+    """The rows that are at home in their slice."""
+    return rows.where(f"{GUEST} IS NOT TRUE").drop(GUEST)
+
+
 def _per_slice(sliced: DataFrame, slicing: Slicing, *summaries: Column) -> DataFrame:
-    return sliced.where(slicing.is_cut).groupBy(*slicing.keys, SLICE).agg(*summaries)
+    return slicing.cut_sequences(sliced).groupBy(*slicing.keys, SLICE).agg(*summaries)
 
 
 def _end_row(end: str, slicing: Slicing, columns: Sequence[str], among: str = "true") -> Column:
@@ -134,9 +144,5 @@ def _end_row(end: str, slicing: Slicing, columns: Sequence[str], among: str = "t
 
 
 def _add_guests(sliced: DataFrame, guests: DataFrame, slicing: Slicing) -> DataFrame:
-    visiting = guests.where("guest IS NOT NULL").selectExpr(*slicing.keys, SLICE, "guest.*", f"true AS {_GUEST}")
+    visiting = guests.where("guest IS NOT NULL").selectExpr(*slicing.keys, SLICE, "guest.*", f"true AS {GUEST}")
     return sliced.unionByName(visiting, allowMissingColumns=True)
-
-
-def _drop_guests(rows: DataFrame) -> DataFrame:
-    return rows.where(f"{_GUEST} IS NULL").drop(_GUEST)

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from buswake.functions import clock, geo
-from buswake.operators.slicing import SLICE, Slicing
+from buswake.functions import geo
+from buswake.operators.slicing import SLICE, EvenSlices
 
 # Paths are cut only beyond this length. Each cut costs two extra points, the ends of the pieces.
 MAX_PATH_POINTS = 10_000
@@ -21,8 +21,8 @@ def simplify_traces(pings: DataFrame, tolerance_m: float = 25.0, plane: geo.Plan
     A very long trip is cut into slices, which different tasks simplify. A task streams through its
     pings in order and works on all paths of an Arrow batch at once.
     """
-    timed = pings.where(geo.has_fix()).select(*_KEPT, clock.to_microsecond("tstamp").alias("moment"))
-    slicing = Slicing.balanced(timed, ["trip_id"], ["moment"], min_rows=MAX_PATH_POINTS)
+    fixes = pings.where(geo.has_fix()).select(_KEPT)
+    slicing = EvenSlices.of(fixes, ["trip_id"], ["tstamp"], min_rows=MAX_PATH_POINTS)
 
     def thin(points: pa.Table) -> list[pa.RecordBatch]:
         x = points["longitude"].to_numpy() * plane.metres_per_longitude
@@ -42,8 +42,8 @@ def simplify_traces(pings: DataFrame, tolerance_m: float = 25.0, plane: geo.Plan
         if unfinished:
             yield from thin(pa.Table.from_batches(unfinished))
 
-    ordered = slicing.apply(timed).repartition("trip_id", SLICE).sortWithinPartitions("trip_id", "tstamp")
-    return ordered.drop("moment").mapInArrow(simplify, timed.select(_KEPT).schema)
+    ordered = slicing.apply(fixes).repartition("trip_id", SLICE).sortWithinPartitions("trip_id", "tstamp")
+    return ordered.mapInArrow(simplify, fixes.schema)
 
 
 def _path_starts(points: pa.Table) -> np.ndarray:

@@ -6,10 +6,9 @@ A `Slicing` says how to cut it; `buswake.operators.sequences` then works slice b
 """
 
 import json
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from buswake.functions.planning import computed_once
 from buswake.session import cores
 
 SLICE = "slice"
+GUEST = "is_guest"
 
 # Slices are hashed to tasks, so several per task even out the load.
 SLICES_PER_TASK = 4
@@ -28,51 +28,21 @@ SAMPLES_PER_SLICE = 16
 # Slices smaller than this would cost more in overhead than they gain.
 MIN_SLICE_ROWS = 2_000
 
-_Position = tuple[int | None, ...]
-
 
 @dataclass(frozen=True)
-class Slicing:
-    """Rows with equal ``keys`` form a sequence, in ascending ``order``, which must have no ties.
-
-    ``apply`` adds the ``slice`` column, which never falls along a sequence. ``is_cut`` is false for rows
-    whose sequence is known to be a single slice. Rows that agree in the first ``depth`` order columns
-    are always in the same slice, so a depth of 0 means that nothing is cut.
-    """
+class Slicing(ABC):
+    """Rows with equal ``keys`` form a sequence, in ascending ``order``, which must have no ties."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    apply: Callable[[DataFrame], DataFrame]
-    is_cut: Column
-    depth: int
 
-    @classmethod
-    def trips_by_hour(cls) -> "Slicing":
-        """Stored pings per trip, cut at every full hour.
+    @abstractmethod
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add the ``slice`` column, which never falls along a sequence."""
 
-        A trip has at most one stored ping per second, so a slice holds at most 3,600 rows and no look
-        at the data is needed.
-        """
-        hour = F.floor(clock.to_second("tstamp") / clock.SECONDS_PER_HOUR)
-        return cls(("trip_id",), ("tstamp",), lambda pings: pings.withColumn(SLICE, hour), F.lit(True), 1)
-
-    @classmethod
-    def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 0) -> "Slicing":
-        """Cut the long sequences of ``rows`` into slices of about equal size; leave the others whole.
-
-        The order columns must be integers. The cuts come from a sample of fixed size, drawn now. They
-        decide only where rows are processed, and lie about ``min_rows`` apart or more.
-        """
-        key = f"xxhash64({', '.join(keys)})" if keys else "0"
-        position = [f"bigint({column}) AS p{i}" for i, column in enumerate([key, *order])]
-        sample, total = _sample(rows.selectExpr(*position))
-        stride = max(SAMPLES_PER_SLICE, max(min_rows, MIN_SLICE_ROWS) * len(sample) // max(total, 1))
-        cuts = _cuts_inside_keys(sample[::stride])
-        if not cuts:
-            return cls(tuple(keys), tuple(order), lambda whole: whole.withColumn(SLICE, F.lit(0)), F.lit(False), 0)
-        depth = max(map(len, cuts)) - 1
-        is_cut = F.expr(f"{key} IN ({', '.join(map(str, sorted({cut[0] for cut in cuts})))})")
-        return cls(tuple(keys), tuple(order), partial(_with_cuts_passed, position=position[: depth + 1], cuts=cuts), is_cut, depth)
+    def cut_sequences(self, sliced: DataFrame) -> DataFrame:
+        """The sliced rows, less those whose sequence is known to be a single slice."""
+        return sliced
 
     def within(self) -> WindowSpec:
         """The window over the rows of one slice."""
@@ -83,7 +53,98 @@ class Slicing:
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 
 
-def _sample(positions: DataFrame) -> tuple[list[_Position], int]:
+@dataclass(frozen=True)
+class TripHours(Slicing):
+    """Stored pings per trip, cut at every full hour.
+
+    A trip has at most one stored ping per second, so a slice holds at most 3,600 rows and no look at
+    the data is needed.
+    """
+
+    keys: tuple[str, ...] = ("trip_id",)
+    order: tuple[str, ...] = ("tstamp",)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SLICE, F.floor(clock.to_second("tstamp") / clock.SECONDS_PER_HOUR))
+
+
+@dataclass(frozen=True)
+class EvenSlices(Slicing):
+    """Long sequences cut into slices of about equal size, whatever the data; short ones left whole.
+
+    A cut is a key and the start of an order, as one of the rows has them. ``position`` is the SQL type of
+    a struct of the key and order columns.
+    """
+
+    position: str
+    cuts: tuple[tuple, ...]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 0) -> "EvenSlices":
+        """Choose cuts about ``min_rows`` or more apart, from a sample of bounded size that is drawn now."""
+        positions = rows.select(*keys, *order)
+        sample, total = _sample(positions)
+        stride = max(SAMPLES_PER_SLICE, max(min_rows, MIN_SLICE_ROWS) * len(sample) // max(total, 1))
+        fields = ", ".join(f"{name}: {kind}" for name, kind in positions.dtypes)
+        return cls(tuple(keys), tuple(order), f"struct<{fields}>", _cuts(sample, stride, len(keys)))
+
+    def splits_ties_in(self, column: str) -> bool:
+        """Whether rows that agree in the key, and in the order up to this column, can be in different slices."""
+        return any(len(cut) > len(self.keys) + self.order.index(column) + 1 for cut in self.cuts)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        if not self.cuts:
+            return rows.withColumn(SLICE, F.lit(0))
+        return self._with_cuts_reached(rows).select(*rows.columns, computed_once(F.col("reached")).alias(SLICE))
+
+    def overlapping(self, rows: DataFrame) -> DataFrame:
+        """Slice the very rows that were sampled, so that each slice also holds the row before its first.
+
+        The rows on a cut end one slice and are copied, marked ``is_guest``, to begin the next. A sequence
+        is never cut at its first row, so its first slice also holds its second.
+        """
+        if not self.cuts:
+            return rows.withColumns({SLICE: F.lit(0), GUEST: F.lit(False)})
+        names = [*self.keys, *self.order]
+        on_cut = " AND ".join(f"(cut.size <= {i} OR cut.position.{name} <=> {name})" for i, name in enumerate(names))
+        slices = f"IF(reached > 0 AND {on_cut}, array(reached - 1, reached), array(reached))"
+        return (
+            self._with_cuts_reached(rows)
+            .withColumn("cut", F.get(self._cut_table(), F.col("reached") - 1))
+            .selectExpr(*rows.columns, f"posexplode({slices}) AS (copy, {SLICE})")
+            .selectExpr(*rows.columns, SLICE, f"copy > 0 AS {GUEST}")
+        )
+
+    def cut_sequences(self, sliced: DataFrame) -> DataFrame:
+        if not self.cuts or not self.keys:
+            return sliced if self.cuts else sliced.limit(0)
+        cuts = self._cut_table()
+        before, after = (F.get(cuts, F.col(SLICE) - back)["position"].dropFields(*self.order) for back in (1, 0))
+        return sliced.where(F.struct(*self.keys).eqNullSafe(before) | F.struct(*self.keys).eqNullSafe(after))
+
+    def _cut_table(self) -> Column:
+        cuts = [{"position": dict(zip([*self.keys, *self.order], cut)), "size": len(cut)} for cut in self.cuts]
+        return F.from_json(F.lit(json.dumps(cuts, default=str)), f"array<struct<position: {self.position}, size: int>>")
+
+    def _with_cuts_reached(self, rows: DataFrame) -> DataFrame:
+        """Add ``reached``, the number of cuts at or before each row.
+
+        This is a bisection with one projection per step, so that it compiles, and to little code.
+        """
+        bounds = self._cut_table()["position"]
+        steps = len(self.cuts).bit_length()
+        search = [
+            F.expr(f"CAST(struct({', '.join([*self.keys, *self.order])}) AS {self.position}) AS position"),
+            F.expr(f"-1 AS last_{steps}"),
+        ]
+        for step in reversed(range(steps)):
+            further = F.expr(f"last_{step + 1} + {2**step}")
+            last = F.when(F.get(bounds, further) <= F.col("position"), further).otherwise(F.col(f"last_{step + 1}"))
+            search.append(last.alias(f"last_{step}"))
+        return rows.select("*", *search, F.expr("last_0 + 1 AS reached"))
+
+
+def _sample(positions: DataFrame) -> tuple[list[tuple], int]:
     """A sorted uniform sample of bounded size, the row with the lowest hash in each bucket, and the row count."""
     spark = positions.sparkSession
     tasks = max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -99,32 +160,21 @@ def _sample(positions: DataFrame) -> tuple[list[_Position], int]:
     return sample, sum(row.rows for row in drawn)
 
 
-def _cuts_inside_keys(positions: list[_Position]) -> list[_Position]:
-    """The sorted positions, each shortened to the prefix that tells it from the one before.
+def _cuts(sample: list[tuple], stride: int, key_length: int) -> tuple[tuple, ...]:
+    """Every ``stride``-th position whose key is also that of the one a stride earlier.
 
-    Shortening keeps rows with a common prefix together unless they fill a slice on their own. A prefix
-    that is only a key cuts nothing and is left out.
+    Each is shortened to the prefix that tells it from the positions a stride away, so rows with a common
+    prefix stay together unless they fill a slice on their own.
     """
-    cuts = []
-    for before, position in pairwise(positions):
-        shared = next((i for i, (a, b) in enumerate(zip(before, position)) if a != b), 0)
-        if shared:
-            cuts.append(position[: shared + 1])
-    return cuts
-
 
-def _with_cuts_passed(rows: DataFrame, position: list[str], cuts: list[_Position]) -> DataFrame:
-    """Number each row's slice by how many of the sorted cuts lie at or before it.
+    def shared(a: tuple, b: tuple) -> int:
+        return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
 
-    This is a bisection with one projection per step, so that it compiles, and to little code.
-    """
-    names = [f"p{i}" for i in range(len(position))]
-    fields = ", ".join(f"{name}: bigint" for name in names)
-    bounds = F.from_json(F.lit(json.dumps([dict(zip(names, cut)) for cut in cuts])), f"array<struct<{fields}>>")
-    search = [F.expr(f"struct({', '.join(position)}) AS position"), F.expr("0 AS passed_0")]
-    for done, power in enumerate(reversed(range(len(cuts).bit_length()))):
-        passed, further = F.col(f"passed_{done}"), F.expr(f"passed_{done} + {2**power}")
-        reached = F.try_element_at(bounds, further) <= F.col("position")
-        search.append(F.when(reached, further).otherwise(passed).alias(f"passed_{done + 1}"))
-    kept = [name for name in rows.columns if name != SLICE]
-    return rows.select("*", *search).select(*kept, computed_once(F.col(f"passed_{done + 1}")).alias(SLICE))
+    cuts = []
+    for place in range(stride, len(sample) - 1, stride):
+        position = sample[place]
+        with_earlier = shared(position, sample[place - stride])
+        with_later = shared(position, sample[min(place + stride, len(sample) - 1)])
+        if with_earlier >= key_length:
+            cuts.append(position[: max(with_earlier, with_later) + 1])
+    return tuple(cuts)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from buswake import schemas
 from buswake.analytics import deliveries
-from buswake.functions import clock
 from buswake.operators import quality
 from buswake.plans.workspace import new_store, raw_pings, stored_pings
 from buswake.session import in_parallel
@@ -61,11 +60,11 @@ def check_time_uniformity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_trip_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each trip is one unbroken run: among the stored pings by time, and the raw ones by arrival."""
-    stored = stored_pings(spark, data_dir).withColumn("moment", clock.to_microsecond("tstamp"))
+    stored = stored_pings(spark, data_dir)
     raw = raw_pings(spark, data_dir).withColumnRenamed("event_no_trip", "trip_id").where("trip_id IS NOT NULL")
     by_time, by_arrival = in_parallel(
         spark,
-        lambda: quality.trip_transitions(stored, ["moment", "trip_id"]).selectExpr("'time' AS ordering", "*"),
+        lambda: quality.trip_transitions(stored, ["tstamp", "trip_id"]).selectExpr("'time' AS ordering", "*"),
         lambda: quality.trip_transitions(raw, ["ingest_seq"]).selectExpr("'arrival' AS ordering", "*"),
     )
     return by_time.union(by_arrival)

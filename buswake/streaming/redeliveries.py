@@ -22,7 +22,7 @@ class FirstDeliveries:
     def __init__(self, messages: DataFrame, folder: str):
         self._messages, self._folder = messages, folder
         schema = f"{schemas.MESSAGE}, digest binary, arrival_date date"
-        self.topic = Table(messages.sparkSession, f"{folder}/topic", schema, ("arrival_date", "digest"), "arrival_date")
+        self.topic = Table(messages.sparkSession, f"{folder}/topic", schema, ("digest", "arrival_date"), "arrival_date", gather=False)
 
     def start(self, follow: bool = True) -> StreamingQuery:
         """Start forwarding from where the last run stopped."""

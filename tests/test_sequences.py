@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from buswake.operators.medians import medians
-from buswake.operators.sequences import filled_gaps, with_neighbours, with_running_total
-from buswake.operators.slicing import Slicing
+from buswake.operators.sequences import filled_gaps, with_neighbours, with_previous, with_running_total
+from buswake.operators.slicing import EvenSlices
 from tests.support import assert_same_rows, frame, rows_of
 
 SCHEMA = "key string, major bigint, minor bigint, value bigint"
@@ -40,7 +40,7 @@ def sequences(rows, keys):
 
 def sliced(spark, rows, keys):
     table = frame(spark, SCHEMA, rows).repartition(5)
-    return table, Slicing.balanced(table, keys, ["major", "minor"])
+    return table, EvenSlices.of(table, keys, ["major", "minor"])
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -51,7 +51,7 @@ def test_no_slice_is_large(spark, rows, keys):
 
 def test_short_sequences_stay_whole(spark):
     table = spark.range(20_000).selectExpr("id DIV 10 AS key", "id")
-    assert Slicing.balanced(table, ["key"], ["id"]).depth == 0
+    assert EvenSlices.of(table, ["key"], ["id"]).cuts == ()
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -64,6 +64,8 @@ def test_neighbours(spark, rows, keys):
     ]
     result = with_neighbours(table, slicing, ["value"], ahead=True)
     assert_same_rows(result.select("minor", "prev_value", "next_value"), expected)
+    result = with_previous(table, keys, ["major", "minor"], ["value"])
+    assert_same_rows(result.select("minor", "prev_value"), [row[:2] for row in expected])
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

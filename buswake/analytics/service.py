@@ -12,7 +12,7 @@ from buswake.operators.trips import directed, with_trip
 from buswake.session import checkpoint
 
 # The cells in which lone pings look for company are this many times as wide as the distance that counts.
-_SEARCH_CELL_FACTOR = 4
+_SEARCH_CELL_FACTOR = 8
 
 
 def fleet_in_service(pings: DataFrame, trips: DataFrame) -> DataFrame:
@@ -54,8 +54,8 @@ def bunching(pings: DataFrame, trips: DataFrame, within_m: float = 200.0, within
     work stays linear however dense the traffic is.
     """
     line = ["route_id", "direction"]
-    reach = {"x": within_m, "y": within_m, "z": within_m, "second": within_s}
-    side = {**dict.fromkeys("xyz", 0.999 * within_m / math.sqrt(3)), "second": within_s}
+    reach = {"second": within_s, **dict.fromkeys("xyz", within_m)}
+    side = {"second": within_s, **dict.fromkeys("xyz", 0.999 * within_m / math.sqrt(3))}
     small_cell = {f"cell_{axis}": F.expr(f"floor({axis} / {length}D)") for axis, length in side.items()}
     used = (
         with_trip(pings.where(geo.has_fix()), directed(trips))
@@ -66,9 +66,10 @@ def bunching(pings: DataFrame, trips: DataFrame, within_m: float = 200.0, within
         used.groupBy(*line, *small_cell)
         .agg(F.expr("min(trip_id) AS trip_id"), F.expr("min(trip_id) = max(trip_id) AS alone"))
         .where("alone")
+        .drop(*line)
     )
     placed = checkpoint(
-        used.join(lone_cells, [*line, *small_cell, "trip_id"], "left").select("trip_id", "tstamp", "alone", *line, *reach)
+        used.join(lone_cells, [*small_cell, "trip_id"], "left").select("trip_id", "tstamp", "alone", *line, *reach)
     )
     counted = placed.selectExpr("trip_id", *line, "1 AS ping", "IF(alone, NULL, tstamp) AS bunched_at")
     found = _with_company(placed.where("alone"), placed, line, reach).selectExpr("trip_id", *line, "0", "tstamp")
@@ -93,10 +94,12 @@ def _with_company(seekers: DataFrame, others: DataFrame, line: list[str], reach:
     for axis in reach:
         seekers = seekers.withColumn(f"cell_{axis}", F.expr(f"explode(sequence({cell(axis, -1)}, {cell(axis, 1)}))"))
     listed = others.selectExpr(
-        *line, *[f"{cell(axis)} AS cell_{axis}" for axis in reach], *[f"{name} AS other_{name}" for name in ("trip_id", *reach)]
+        *line,
+        *[f"{cell(axis)} AS cell_{axis}" for axis in reach],
+        *[f"{name} AS other_{name}" for name in ("trip_id", *reach)],
     )
     return (
-        seekers.join(listed, [*line, *[f"cell_{axis}" for axis in reach]])
+        seekers.join(listed, [*[f"cell_{axis}" for axis in reach], *line])
         .where(f"trip_id <> other_trip_id AND abs(second - other_second) <= {reach['second']}")
         .where(geo.distance_m(geo.axes(), geo.axes("other_")) <= reach["x"])
         .select("trip_id", *line, "tstamp")

@@ -7,30 +7,49 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WHOLE = r"-?(?:0|[1-9][0-9]{0,17})"
+_DECIMAL = rf"{_WHOLE}(?:\.[0-9]{{1,17}})?"
+_PLAIN_VALUES = {"bigint": f"({_WHOLE})", "double": f"({_DECIMAL})", "string": r'"([\w:-]+)"'}
+
 
 def read_object(text: str, types: Mapping[str, str]) -> Column:
     """Some top-level keys of a column of JSON objects, as a struct of ``bigint``, ``double`` or ``string``.
 
-    A key that is absent or has another JSON type is null, and so are NaN and infinity. A ``bigint`` may be
-    written as 7, 7.0 or 7e0.
+    The struct is null unless the text is exactly one complete object. A key that is absent or has another
+    JSON type is null, and so are NaN and infinity. A ``bigint`` may be written as 7, 7.0 or 7e0.
+
+    Nearly all objects have the keys in the given order, with plain values. One pattern picks those
+    apart at a third of the cost of parsing, and only the others are parsed.
+    """
+    members = ", ?".join(f'"{key}": ?(?:{_PLAIN_VALUES[kind]}|null)' for key, kind in types.items())
+    other_numbers = rf'(?:, ?"(?!(?:{"|".join(types)})")\w+": ?{_DECIMAL})*+'
+    groups = ",".join(f"${group + 1}" for group in range(len(types) + 1))
+    parts = rf"split(regexp_replace({text}, r'(?s)\A(?:\{{{members}{other_numbers}(\}})\z|.*+)', '{groups}'), ',')"
+    plain = ", ".join(f"CAST(nullif(part[{n}], '') AS {kind}) AS {key}" for n, (key, kind) in enumerate(types.items()))
+    return F.expr(_let("part", parts, f"IF(part[{len(types)}] = '}}', struct({plain}), {_parsed(text, types)})"))
+
+
+def _parsed(text: str, types: Mapping[str, str]) -> str:
+    """`read_object` for any text.
 
-    The struct is null unless the text is exactly one complete object. ``from_json`` stops at the
-    end of the first value and would overlook anything after it, so the text is read as the first of
-    two array elements. The second is the text's own hash, which the text cannot imitate.
+    ``from_json`` stops at the end of the first value and would overlook anything after it, so the text is
+    read as the first of two array elements. The second is its own hash, which the text cannot imitate.
+    It also forgives broken syntax inside a field that it converts, so one more reading converts none.
     """
-    variants = ", ".join(f"{key}: variant" for key in types)
     seal = f"CAST(xxhash64({text}) AS string)"
-    pair = f"""from_json(
-        concat('[', {text}, ',{{"seal":', {seal}, '}}]'),
-        'array<struct<{variants}, seal: variant>>',
-        map('allowSingleQuotes', 'false'))"""
-    intact = f"size(pair) = 2 AND pair[0] IS NOT NULL AND CAST(pair[1].seal AS string) = {seal}"
+
+    def read(keys: list[str]) -> str:
+        variants = ", ".join(f"{key}: variant" for key in keys)
+        sealed = f"""concat('[', {text}, ',{{"seal":', {seal}, '}}]')"""
+        return f"from_json({sealed}, 'array<struct<{variants}>>', map('allowSingleQuotes', 'false'))"
+
+    intact = f"size({read([])}) = 2 AND get(pair, 0) IS NOT NULL AND CAST(get(pair, 1).seal AS string) = {seal}"
     values = ", ".join(f"{_typed(f'pair[0].{key}', kind)} AS {key}" for key, kind in types.items())
-    return F.expr(f"transform(array({pair}), pair -> IF({intact}, struct({values}), NULL))[0]")
+    return _let("pair", read([*types, "seal"]), f"IF({intact}, struct({values}), NULL)")
 
 
 def _typed(variant: str, kind: str) -> str:
-    """A variant's value if it has the right JSON type. As JSON text a string keeps its quotes and casts to no number."""
+    """A variant's value if it has the right JSON type. As JSON text a string keeps its quotes and is no number."""
     text = f"to_json({variant})"
     number, exact = f"try_cast({text} AS double)", f"try_cast({text} AS decimal(38, 19))"
     whole = f"IF({exact} % 1 = 0 AND {number} % 1 = 0, try_cast({exact} AS bigint), NULL)"
@@ -41,6 +60,11 @@ def _typed(variant: str, kind: str) -> str:
     }[kind]
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that computes a value once and uses it under a name."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def array_elements(text: Column) -> Column:
     """Each element of a JSON array as ``(payload, field_count)``; null unless the text is one whole array.
 
@@ -50,20 +74,31 @@ def array_elements(text: Column) -> Column:
     """
 
     @F.arrow_udf("array<struct<payload: string, field_count: int>>")
-    def split_arrays(texts: pa.Array) -> pa.Array:
+    def split_arrays(documents: pa.Array) -> pa.Array:
         encode = json.JSONEncoder(separators=(",", ":"), check_circular=False).encode
-
-        def split(document: str | None) -> list[tuple[str, int | None]] | None:
-            try:
-                items = json.loads(document or "")
-                if isinstance(items, list):
-                    return [(encode(item), len(item) if isinstance(item, dict) else None) for item in items]
-            except (ValueError, RecursionError):
-                pass
-            return None
-
-        element = pa.struct([("payload", pa.string()), ("field_count", pa.int32())])
-        return pa.array([split(document.as_py()) for document in texts], pa.list_(element))
+        split = [
+            items and [(encode(item), len(item) if isinstance(item, dict) else None) for item in items]
+            for items in map(_items, documents)
+        ]
+        return pa.array(split, pa.list_(pa.struct([("payload", pa.string()), ("field_count", pa.int32())])))
 
     # Marked non-deterministic only so that a later filter does not make Spark run it a second time.
     return split_arrays.asNondeterministic()(text)
+
+
+def is_array(text: Column) -> Column:
+    """Whether `array_elements` would succeed, without the cost of writing the elements out."""
+
+    @F.arrow_udf("boolean")
+    def check_arrays(documents: pa.Array) -> pa.Array:
+        return pa.array([_items(document) is not None for document in documents], pa.bool_())
+
+    return check_arrays(text)
+
+
+def _items(document: pa.Scalar) -> list | None:
+    try:
+        parsed = json.loads(document.as_py() or "")
+    except (ValueError, RecursionError):
+        return None
+    return parsed if isinstance(parsed, list) else None

@@ -7,6 +7,7 @@ write adds only what is missing, so running a load again completes it and duplic
 
 import logging
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -63,7 +64,7 @@ def load_pings(store: Store, raw: DataFrame) -> list[PingLoad]:
     )
     staged = with_ping_date(cleaning.breadcrumbs(cleaned, BATCH))
     counts, dates = in_parallel(
-        store.spark, cleaning.drop_counts(cleaned, BATCH).collect, staged.select("ping_date").distinct().collect
+        store.spark, cleaning.drop_counts(cleaned, BATCH).collect, lambda: store.breadcrumb.partitions_of(staged)
     )
     batches = sorted(row.batch for row in counts)
     if not batches:
@@ -73,7 +74,7 @@ def load_pings(store: Store, raw: DataFrame) -> list[PingLoad]:
     def store_rows() -> tuple[Counter, Counter, Counter]:
         """Trips go first, so that no stored ping ever lacks its trip."""
         trip_counts = insert_trips(store, cleaned)
-        return *trip_counts, _merge(store.breadcrumb, staged, batches, [row.ping_date for row in dates])
+        return *trip_counts, _merge(store.breadcrumb, staged, batches, dates)
 
     def store_findings() -> None:
         checked = quality.validate(cleaning.kept(cleaned), quality.RULES_AFTER_CLEANING, BATCH)
@@ -95,8 +96,10 @@ def load_ping_messages(store: Store, ping_messages: DataFrame) -> list[PingLoad]
 
 def decode_ping_messages(store: Store, ping_messages: DataFrame) -> DataFrame:
     """Decode all JSON messages, and quarantine those that are not ``accepted`` with their payload."""
-    decoded = checkpoint(messages.decode_pings(ping_messages).withColumn("payload", F.expr("IF(accepted, NULL, payload)")))
-    store.bad_ping_message.insert_new(decoded.where("NOT accepted"))
+    decoded = checkpoint(messages.without_accepted_payloads(messages.decode_pings(ping_messages)))
+    rejects = decoded.where("NOT accepted")
+    if batches := store.bad_ping_message.partitions_of(rejects):
+        store.bad_ping_message.insert_new(rejects, batches)
     return decoded.drop("payload")
 
 
@@ -125,18 +128,18 @@ def insert_stop_events(store: Store, stop_messages: DataFrame) -> list[StopEvent
     if not counts:
         log.warning("No stop events to load")
         return []
-    staged = messages.first_stop_events(decoded, BATCH)
+    batches = [row.batch for row in counts]
     inserted, _ = in_parallel(
         store.spark,
-        lambda: _merge(store.stop_event, staged, sorted(row.batch for row in counts)),
-        lambda: quarantine_stop_messages(store, decoded),
+        lambda: _merge(store.stop_event, messages.first_stop_events(decoded, BATCH), batches),
+        lambda: quarantine_stop_messages(store, decoded, batches),
     )
     return _logged(StopEventLoad(*row, inserted[row.batch]) for row in counts)
 
 
-def quarantine_stop_messages(store: Store, decoded: DataFrame) -> int:
+def quarantine_stop_messages(store: Store, decoded: DataFrame, batches: list[int]) -> int:
     """Keep the rejected ones among decoded stop messages, with their payload and reason."""
-    return store.bad_stop_message.insert_new(decoded.where("reject_reason IS NOT NULL"))
+    return store.bad_stop_message.insert_new(decoded.where("reject_reason IS NOT NULL"), batches)
 
 
 def import_history(
@@ -178,7 +181,7 @@ def _rows_per_batch(rows: DataFrame) -> Counter:
     return Counter(dict(rows.groupBy("batch").count().collect()))
 
 
-def _logged(reports):
+def _logged[Report: (PingLoad, StopEventLoad)](reports: Iterable[Report]) -> list[Report]:
     ordered = sorted(reports, key=lambda report: report.batch)
     for report in ordered:
         log.info("%s", report)

@@ -21,7 +21,7 @@ from buswake.session import checkpoint
 PLAUSIBLE_SPEED = 35.0
 
 # A trip ran the whole route if its length is within this share of the route's median length.
-LENGTH_TOLERANCE = 0.1
+LENGTH_TOLERANCE = 0.02
 
 # On a route too long for this many stretches, the stations move further apart.
 MAX_STRETCHES = 2000

@@ -24,7 +24,7 @@ def discover_stops(
     pings: DataFrame,
     trips: DataFrame,
     min_trips: int = 3,
-    min_share: float = 0.25,
+    min_share: float = 0.15,
     cell_m: float = 15.0,
     plane: geo.Plane = geo.CITY_PLANE,
 ) -> DataFrame:

@@ -36,6 +36,11 @@ def decode_pings(messages: DataFrame) -> DataFrame:
     return parsed.selectExpr(*messages.columns, "ping IS NOT NULL AS accepted", *fields)
 
 
+def without_accepted_payloads(decoded: DataFrame) -> DataFrame:
+    """Decoded pings with the payload only where it is all that is left of a message."""
+    return decoded.withColumn("payload", F.expr("IF(accepted, NULL, payload)"))
+
+
 def decode_stop_events(messages: DataFrame) -> DataFrame:
     """Add the ``reject_reason``, if any, and the five columns of a stop event, which are null for a reject.
 

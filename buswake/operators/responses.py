@@ -1,6 +1,6 @@
 """Taking apart what the feed service answers: a JSON array of pings, or an HTML page of stop events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buswake.functions import json_text, markup
@@ -23,8 +23,8 @@ def split_ping_responses(responses: DataFrame) -> DataFrame:
     The failure is ``fetch`` if the request failed and ``parse`` if the body is not one whole JSON array.
     """
     elements = json_text.array_elements(F.expr("IF(fetch_error IS NULL, body, NULL)"))
-    failure = F.expr("CASE WHEN fetch_error IS NOT NULL THEN 'fetch' WHEN elements IS NULL THEN 'parse' END")
-    return responses.withColumn("elements", elements).select(*REQUEST_COLUMNS, "elements", failure.alias("failure"))
+    split = responses.withColumn("elements", elements)
+    return split.select(*REQUEST_COLUMNS, "elements", _failure(F.col("elements").isNotNull()))
 
 
 def ping_elements(split: DataFrame) -> DataFrame:
@@ -78,6 +78,15 @@ def failed_fetches(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def ping_outcomes(responses: DataFrame) -> DataFrame:
+    """Only the ``failure`` of `split_ping_responses`."""
+    return responses.select(*REQUEST_COLUMNS, _failure(json_text.is_array(F.col("body"))))
+
+
 def page_outcomes(pages: DataFrame) -> DataFrame:
     """Each page's ``failure``. Only the request can fail: a page without stop events is still an answer."""
-    return pages.selectExpr(*REQUEST_COLUMNS, "IF(fetch_error IS NULL, NULL, 'fetch') AS failure")
+    return pages.select(*REQUEST_COLUMNS, _failure(F.lit(True)))
+
+
+def _failure(readable: Column) -> Column:
+    return F.when(F.col("fetch_error").isNotNull(), "fetch").when(~readable, "parse").alias("failure")

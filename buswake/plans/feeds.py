@@ -40,13 +40,13 @@ def fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = new_feeds(spark)
 
     def report(feed: str, outcomes: DataFrame) -> DataFrame:
-        known = checkpoint(outcomes.select(*responses.REQUEST_COLUMNS, "failure").distinct())
+        known = checkpoint(outcomes.distinct())
         fetch.list_failures(feeds, feed, known.where("failure IS NOT NULL"))
         return responses.failed_fetches(known).select(F.lit(feed).alias("feed"), "*")
 
     pings, stops = in_parallel(
         spark,
-        partial(report, PING_FEED, responses.split_ping_responses(read_table(spark, data_dir, "breadcrumb_response"))),
+        partial(report, PING_FEED, responses.ping_outcomes(read_table(spark, data_dir, "breadcrumb_response"))),
         partial(report, STOP_FEED, responses.page_outcomes(read_table(spark, data_dir, "stop_page"))),
     )
     return pings.union(stops)
@@ -96,13 +96,14 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breadcrumb_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ping message as a typed row. Those that are no JSON object are also quarantined."""
-    return load.decode_ping_messages(new_store(spark), read_table(spark, data_dir, "breadcrumb_message")).drop("arrival_ts")
+    batch = read_table(spark, data_dir, "breadcrumb_message").withColumn("batch", F.lit(0))
+    return load.decode_ping_messages(new_store(spark), batch).drop("arrival_ts", "batch")
 
 
 def stop_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stop message as a typed row or with the reason to reject it. Rejects are also quarantined."""
     decoded = messages.decode_stop_events(read_table(spark, data_dir, "stop_message"))
-    load.quarantine_stop_messages(new_store(spark), decoded)
+    load.quarantine_stop_messages(new_store(spark), decoded.withColumn("batch", F.lit(0)), [0])
     return decoded.drop("arrival_ts", "payload")
 
 

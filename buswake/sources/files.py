@@ -48,28 +48,44 @@ def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
         raise OSError(f"The file system of {path} does not let modification times be set")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Put a short text in a file, such that a reader sees either the earlier text or all of this one."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(
+        draft, hadoop.Path(path), options
+    )
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text that `write_text` last put in a file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 @contextmanager
 def new_edition(spark: SparkSession, export: str) -> Iterator[str]:
-    """Yield an empty folder that replaces the export's earlier edition once the block succeeds.
+    """Yield a new folder that replaces the export's earlier edition once the block succeeds.
 
     The file ``CURRENT`` in ``export`` names the edition in force. Readers therefore never see a
     half-written export or a mix of two runs, and a failed run leaves the earlier edition in force.
     """
     name = f"edition-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     yield f"{export}/{name}"
-    file_system, pointer = _locate(spark, f"{export}/{CURRENT}")
-    stream = file_system.create(pointer, True)
-    try:
-        stream.write(name.encode())
-    finally:
-        stream.close()
+    write_text(spark, f"{export}/{CURRENT}", name)
 
 
 def current_edition(spark: SparkSession, export: str) -> str:
     """The folder of the export's edition in force."""
-    file_system, pointer = _locate(spark, f"{export}/{CURRENT}")
-    stream = file_system.open(pointer)
-    try:
-        return f"{export}/{bytes(stream.readAllBytes()).decode()}"
-    finally:
-        stream.close()
+    return f"{export}/{read_text(spark, f'{export}/{CURRENT}')}"

@@ -21,6 +21,9 @@ class Store:
         def table(name: str, schema: str, key: str, partition: str | None = None) -> Table:
             return Table(spark, f"{path}/{name}", schema, tuple(key.split(", ")), partition)
 
+        def by_batch(name: str, schema: str, key: str = "ingest_seq") -> Table:
+            return table(name, f"{schema}, batch bigint", f"{key}, batch", "batch")
+
         self.spark = spark
         self.path = path
         self.trip = table("trip", schemas.TRIP, "trip_id")
@@ -28,18 +31,13 @@ class Store:
         self.breadcrumb = table("breadcrumb", f"{schemas.BREADCRUMB}, ping_date date", "trip_id, tstamp", "ping_date")
         self.stop_event = table("stop_event", schemas.STOP_EVENT, "trip_id")
 
-        self.finding = table(
-            "finding", f"{schemas.FINDING}, batch bigint", "batch, rule, trip_id, ingest_seq, field", "batch"
-        )
-        self.dropped_ping = table(
-            "quarantine/dropped_ping",
-            f"{schemas.RAW_PING}, reason string, tstamp timestamp_ntz, speed double, batch bigint",
-            "batch, ingest_seq",
-            "batch",
+        self.finding = by_batch("finding", schemas.FINDING, "rule, trip_id, ingest_seq, field")
+        self.dropped_ping = by_batch(
+            "quarantine/dropped_ping", f"{schemas.RAW_PING}, reason string, tstamp timestamp_ntz, speed double"
         )
         self.orphan_ping = table("quarantine/orphan_ping", schemas.BREADCRUMB, "trip_id, tstamp")
-        self.bad_ping_message = table("quarantine/ping_message", schemas.MESSAGE, "ingest_seq")
-        self.bad_stop_message = table("quarantine/stop_message", f"{schemas.MESSAGE}, reject_reason string", "ingest_seq")
+        self.bad_ping_message = by_batch("quarantine/ping_message", schemas.MESSAGE)
+        self.bad_stop_message = by_batch("quarantine/stop_message", f"{schemas.MESSAGE}, reject_reason string")
 
     def create(self) -> None:
         """Create the three main tables where they are absent."""

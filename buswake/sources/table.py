@@ -1,6 +1,6 @@
 """Parquet folders that are only ever appended to, and keep their key unique."""
 
-from collections.abc import Collection
+import secrets
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,7 +11,11 @@ from buswake import schemas
 from buswake.operators import joins
 from buswake.sources import files
 
-Partitions = Collection[date | int | str] | None
+Partitions = list[date] | list[int] | None
+
+# Hadoop stages a write's files under this number. With the default, always 0, a write would also commit
+# whatever a killed one had left there, and those rows would be stored twice.
+_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 
 
 @dataclass(frozen=True)
@@ -44,8 +48,13 @@ class Table:
         files.make_folder(self.spark, self.path)
 
     def has_files(self, partitions: Partitions = None) -> bool:
+        """Whether anything was ever written."""
         return partitions != [] and files.matches(self.spark, self._pattern(partitions))
 
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        """The partitions that some rows belong in."""
+        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows stored at this moment; none if the table is absent."""
         if not self.has_files(partitions):
@@ -71,6 +80,7 @@ class Table:
             arranged.observe(written, F.expr("count(*) AS rows"))
             .sortWithinPartitions(*dict.fromkeys([*partition, *self.key]))
             .write.partitionBy(*partition)
+            .option(_ATTEMPT_ID, secrets.randbits(31))
             .mode("append")
             .parquet(self.path)
         )

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from buswake.functions import clock, geo
 from buswake.operators import cleaning, messages, quality
 from buswake.operators.zones import join_boxes
-from buswake.streaming.runner import SMALL_STATE, BatchLog, start_stream
+from buswake.streaming.runner import BatchLog, start_stream
 
 log = logging.getLogger(__name__)
 
@@ -34,15 +34,13 @@ class LiveTable:
         folder: str,
         shown: str = "true",
         on_change: Callable[[DataFrame], None] | None = None,
-        settings: Mapping[str, str] | None = None,
     ):
         self._changes = BatchLog(aggregate, f"{folder}/changes", key)
-        self._aggregate, self._folder, self._shown = aggregate, folder, shown
-        self._on_change, self._settings = on_change, settings
+        self._aggregate, self._folder, self._shown, self._on_change = aggregate, folder, shown, on_change
 
     def start(self, follow: bool = True) -> StreamingQuery:
         """Start updating from where the last run stopped."""
-        return start_stream(self._aggregate, self._folder, self._record, follow, "update", self._settings)
+        return start_stream(self._aggregate, self._folder, self._record, follow, "update")
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived, and return the table."""
@@ -71,7 +69,7 @@ def message_counts(feeds: Mapping[str, DataFrame], folder: str) -> LiveTable:
         .groupBy("feed")
         .agg(F.expr("count(*) AS messages"), F.expr("max(arrival_ts) AS last_arrival"))
     )
-    return LiveTable(counts, ["feed"], folder, on_change=report, settings=SMALL_STATE)
+    return LiveTable(counts, ["feed"], folder, on_change=report)
 
 
 def validation_counts(raw: DataFrame, folder: str, disorder: str = "1 day") -> LiveTable:
@@ -85,7 +83,7 @@ def validation_counts(raw: DataFrame, folder: str, disorder: str = "1 day") -> L
         .agg(*quality.breach_counters(quality.row_breaches()))
     )
     per_minute = counts.selectExpr("window.start AS window_start", *counts.columns[1:])
-    return LiveTable(per_minute, ["window_start"], folder, settings=SMALL_STATE)
+    return LiveTable(per_minute, ["window_start"], folder)
 
 
 def zone_counts(raw: DataFrame, zones: DataFrame, folder: str) -> LiveTable:

@@ -35,5 +35,4 @@ class FirstDeliveries:
 
     def _forward(self, messages: DataFrame, _micro_batch: int) -> None:
         keyed = messages.withColumns({"arrival_date": clock.utc_date("arrival_ts"), "digest": F.unhex(F.sha2("payload", 256))})
-        days = [row.arrival_date for row in keyed.select("arrival_date").distinct().collect()]
-        self.topic.insert_new(first_per_key(keyed, self.topic.key, "ingest_seq"), days)
+        self.topic.insert_new(first_per_key(keyed, self.topic.key, "ingest_seq"), self.topic.partitions_of(keyed))

@@ -1,7 +1,6 @@
 """Starting streaming queries, and keeping what their micro-batches produce."""
 
-import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,65 +11,37 @@ from buswake.sources.table import Table
 # A feed or trip that has been silent for longer than this is idle.
 IDLE_S = 180
 
-# For a query with a handful of keys. Its rows are aggregated before the shuffle, so one task suffices.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "1"}
-
-_start_lock = threading.Lock()
-
 
 def checkpoint_path(folder: str) -> str:
+    """Where the query of the job under ``folder`` keeps its offsets and state."""
     return f"{folder}/checkpoint"
 
 
 def start_stream(
-    rows: DataFrame,
-    folder: str,
-    handle: Callable[[DataFrame, int], object],
-    follow: bool,
-    mode: str = "append",
-    settings: Mapping[str, str] | None = None,
+    rows: DataFrame, folder: str, handle: Callable[[DataFrame, int], object], follow: bool, mode: str = "append"
 ) -> StreamingQuery:
     """Pass each micro-batch and its number to ``handle``, resuming from the checkpoint under ``folder``.
 
     Without ``follow`` the query ends once it has read what is there now. After a stop the last
-    micro-batch can come again, so ``handle`` must be safe to repeat. ``settings`` hold for this query only.
+    micro-batch can come again, so ``handle`` must be safe to repeat.
     """
-    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_path(folder)).foreachBatch(handle)
-    if not follow:
-        writer = writer.trigger(availableNow=True)
-    conf = rows.sparkSession.conf
-    # A query copies the session's settings as it starts.
-    with _start_lock:
-        before = {name: conf.get(name, None) for name in settings or {}}
-        try:
-            for name in before:
-                conf.set(name, settings[name])
-            return writer.start()
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    conf.unset(name)
-                else:
-                    conf.set(name, value)
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_path(folder))
+    return (writer if follow else writer.trigger(availableNow=True)).foreachBatch(handle).start()
 
 
 class BatchLog:
     """A table with one partition per micro-batch of a stream, in which no micro-batch is stored twice."""
 
     def __init__(self, stream: DataFrame, path: str, key: Sequence[str]):
-        self.columns = stream.columns
-        self.key = tuple(key)
+        self._columns, self._key = stream.columns, tuple(key)
         schema = ", ".join(f"{name} {kind}" for name, kind in [*stream.dtypes, ("micro_batch", "bigint")])
-        self.table = Table(stream.sparkSession, path, schema, self.key, "micro_batch", gather=False)
+        self.table = Table(stream.sparkSession, path, schema, self._key, "micro_batch", gather=False)
 
     def write(self, rows: DataFrame, micro_batch: int) -> int:
+        """Store a micro-batch's rows, and return how many of them were not stored yet."""
         return self.table.insert_new(rows.withColumn("micro_batch", F.lit(micro_batch)), [micro_batch])
 
-    def rows(self) -> DataFrame:
-        """Everything that was written."""
-        return self.table.read().select(self.columns)
-
     def latest(self) -> DataFrame:
         """Each key's row from the last micro-batch that wrote one."""
-        values = [F.expr(f"max_by({name}, micro_batch) AS {name}") for name in self.columns if name not in self.key]
-        return self.table.read().groupBy(*self.key).agg(*values).select(self.columns)
+        values = [F.expr(f"max_by({name}, micro_batch) AS {name}") for name in self._columns if name not in self._key]
+        return self.table.read().groupBy(*self._key).agg(*values).select(self._columns)

@@ -1,19 +1,18 @@
 """Sessions: stretches of a stream that end when it has been idle."""
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buswake.sources import files
-from buswake.streaming.runner import IDLE_S, SMALL_STATE, BatchLog, checkpoint_path, start_stream
+from buswake.streaming.runner import IDLE_S, BatchLog, checkpoint_path, start_stream
 
 log = logging.getLogger(__name__)
 
 # Merge each task's rows into sessions before the shuffle, so that a hot key sends a few rows and not all.
-_MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_MERGE_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 class IdleSessions:
@@ -36,9 +35,8 @@ class IdleSessions:
         folder: str,
         idle_s: int = IDLE_S,
         disorder: str = "1 millisecond",
-        settings: Mapping[str, str] | None = None,
     ):
-        self._spark, self._folder, self._settings = rows.sparkSession, folder, {**_MERGE_EARLY, **(settings or {})}
+        self._spark, self._folder = rows.sparkSession, folder
         self._windows = (
             rows.where(F.col(key).isNotNull())
             .withWatermark("arrival_ts", disorder)
@@ -50,7 +48,8 @@ class IdleSessions:
 
     def start(self, follow: bool = True) -> StreamingQuery:
         """Start from where the last run stopped."""
-        return start_stream(self._sessions, self._folder, self._closed.write, follow, settings=self._settings)
+        self._spark.conf.set(_MERGE_EARLY, "true")
+        return start_stream(self._sessions, self._folder, self._closed.write, follow)
 
     def catch_up(self, end: bool = True) -> DataFrame:
         """Take in everything that has arrived and return all closed sessions. With ``end``, none stays open."""
@@ -86,4 +85,4 @@ def feed_bursts(feed: str, messages: DataFrame, folder: str, idle_s: int = IDLE_
     """One feed's bursts: what a subscriber holds and then loads at once, in messages and bytes."""
     sizes = messages.select(F.lit(feed).alias("feed"), "arrival_ts", F.expr("coalesce(octet_length(payload), 0) AS bytes"))
     measures = [F.expr("count(*) AS messages"), F.expr("sum(bytes) AS payload_bytes")]
-    return IdleSessions(sizes, "feed", measures, folder, idle_s, settings=SMALL_STATE)
+    return IdleSessions(sizes, "feed", measures, folder, idle_s)

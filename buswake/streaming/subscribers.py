@@ -1,21 +1,23 @@
 """The two subscribers, which consume the topics and keep the store up to date."""
 
+import json
 import logging
 import threading
 import time
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from buswake import schemas
 from buswake.jobs import load
-from buswake.operators.messages import decode_pings
+from buswake.operators.messages import decode_pings, without_accepted_payloads
 from buswake.session import checkpoint
+from buswake.sources import files
 from buswake.sources.store import Store
-from buswake.sources.table import Table
 from buswake.streaming.runner import IDLE_S, BatchLog, start_stream
 
 log = logging.getLogger(__name__)
@@ -23,6 +25,26 @@ log = logging.getLogger(__name__)
 POLL_S = 60
 
 
+@dataclass(frozen=True)
+class Received:
+    """The last micro-batch that was taken in whole, and the number of messages up to there."""
+
+    micro_batch: int = -1
+    messages: int = 0
+
+
+@dataclass(frozen=True)
+class Loaded:
+    """The pings of micro-batches up to ``through`` that arrived up to ``until_us`` are in the store.
+
+    No micro-batch before ``held_from`` has any others.
+    """
+
+    through: int = -1
+    until_us: int = -(2**63)
+    held_from: int = 0
+
+
 class Subscriber(ABC):
     """Takes in a stream of messages micro-batch by micro-batch, and now and then settles what it has taken.
 
@@ -32,9 +54,7 @@ class Subscriber(ABC):
 
     def __init__(self, messages: DataFrame, store: Store, folder: str, idle_s: float = IDLE_S):
         self.messages, self.store, self.folder, self.idle_s = messages, store, folder, idle_s
-        self._receipts = Table(
-            store.spark, f"{folder}/receipts", "micro_batch bigint, messages bigint", ("micro_batch",), gather=False
-        )
+        self.received = self._recall(Received)
         self._stopping = threading.Event()
         self._last_intake = time.monotonic()
 
@@ -46,20 +66,11 @@ class Subscriber(ABC):
         """
         query = start_stream(self.messages, self.folder, self._receive, follow)
         try:
-            polled = settled = float("-inf")
-            started = time.monotonic()
-            while not self._stopping.is_set() and not query.awaitTermination(1):
-                now = time.monotonic()
-                if now - max(polled, started) >= poll_s and self._last_intake > settled:
-                    idle = follow and now - self._last_intake > self.idle_s and not query.status["isDataAvailable"]
-                    self.settle(everything=idle)
-                    polled, settled = now, now if idle else settled
+            self._watch(query, follow, poll_s)
         finally:
             query.stop()
         self.settle(everything=end)
-        received = self._receipts.read().agg(F.sum("messages")).first()[0] or 0
-        log.info("%d messages received in all", received)
-        return received
+        return self.received.messages
 
     def stop(self) -> None:
         """Make `run` wind up. Safe to call from another thread or a signal handler."""
@@ -73,14 +84,33 @@ class Subscriber(ABC):
     def settle(self, everything: bool) -> None:
         """Bring the store up to date. ``everything`` is true once the feed is idle or over."""
 
+    def _watch(self, query: StreamingQuery, follow: bool, poll_s: float) -> None:
+        """Settle at every poll while the query runs, except when nothing has come since the feed went idle."""
+        next_poll, settled = time.monotonic() + poll_s, None
+        while not self._stopping.is_set() and not query.awaitTermination(1):
+            received, now = self.received, time.monotonic()
+            if now >= next_poll and received != settled:
+                idle = follow and now - self._last_intake > self.idle_s and not query.status["isDataAvailable"]
+                self.settle(everything=idle)
+                next_poll, settled = now + poll_s, received if idle else None
+
     def _receive(self, messages: DataFrame, micro_batch: int) -> None:
-        self.take(messages, micro_batch)
-        self._receipts.insert_new(messages.selectExpr(f"{micro_batch} AS micro_batch", "count(*) AS messages"))
-        self._last_intake = time.monotonic()
+        if micro_batch > self.received.micro_batch:
+            self.take(messages, micro_batch)
+            self._last_intake = time.monotonic()
+            self.received = self._record(Received(micro_batch, self.received.messages + messages.count()))
+            log.info("%d messages received", self.received.messages)
+
+    def _record[Mark](self, mark: Mark) -> Mark:
+        files.write_text(self.store.spark, self._path_of(type(mark)), json.dumps(asdict(mark)))
+        return mark
 
-    def _last_received(self) -> int:
-        """The number of the last micro-batch that was taken whole; -1 before the first."""
-        return self._receipts.read().selectExpr("coalesce(max(micro_batch), -1)").first()[0]
+    def _recall[Mark](self, kind: type[Mark]) -> Mark:
+        spark, path = self.store.spark, self._path_of(kind)
+        return kind(**json.loads(files.read_text(spark, path))) if files.matches(spark, path) else kind()
+
+    def _path_of(self, kind: type) -> str:
+        return f"{self.folder}/{kind.__name__.lower()}.json"
 
 
 class StopEventSubscriber(Subscriber):
@@ -93,18 +123,6 @@ class StopEventSubscriber(Subscriber):
         log.info("%d trips updated", self.store.update_trips())
 
 
-@dataclass(frozen=True)
-class _Flush:
-    """Says that the pings of micro-batches up to ``through`` that arrived up to ``until_us`` are loaded.
-
-    No micro-batch before ``held_from`` has any others.
-    """
-
-    through: int = -1
-    until_us: int = -(2**63)
-    held_from: int = 0
-
-
 class PingSubscriber(Subscriber):
     """Loads the ping stream burst by burst.
 
@@ -117,59 +135,47 @@ class PingSubscriber(Subscriber):
     def __init__(self, messages: DataFrame, store: Store, folder: str, idle_s: float = IDLE_S):
         super().__init__(messages, store, folder, idle_s)
         self._inbox = BatchLog(decode_pings(messages), f"{folder}/inbox", ["ingest_seq"])
-        self._flushes = Table(
-            store.spark,
-            f"{folder}/flushes",
-            "through bigint, until_us bigint, held_from bigint",
-            ("through", "until_us"),
-            gather=False,
-        )
+        self._idle_us = round(idle_s * 1_000_000)
 
     def take(self, messages: DataFrame, micro_batch: int) -> None:
-        self._inbox.write(decode_pings(messages).withColumn("payload", F.expr("IF(accepted, NULL, payload)")), micro_batch)
-        self.store.bad_ping_message.insert_new(self._inbox.table.read([micro_batch]).where("NOT accepted"))
+        self._inbox.write(without_accepted_payloads(decode_pings(messages)), micro_batch)
+        rejects = self._inbox.table.read([micro_batch]).where("NOT accepted").withColumnRenamed("micro_batch", "batch")
+        self.store.bad_ping_message.insert_new(rejects, [micro_batch])
 
     def settle(self, everything: bool) -> None:
-        spark, idle_us = self.store.spark, round(self.idle_s * 1_000_000)
-        last = _Flush(*self._flushes.read().orderBy(F.desc("through"), F.desc("until_us")).first() or ())
-        through = self._last_received()
+        loaded, through = self._recall(Loaded), self.received.micro_batch
         held = (
-            self._inbox.table.read(list(range(last.held_from, through + 1)))
+            self._inbox.table.read(list(range(loaded.held_from, through + 1)))
             .withColumn("arrival_us", F.unix_micros("arrival_ts"))
-            .where(f"accepted AND (micro_batch > {last.through} OR arrival_us > {last.until_us})")
-            .withColumn("span", F.expr(f"arrival_us - pmod(arrival_us, {idle_us})"))
+            .where(f"accepted AND (micro_batch > {loaded.through} OR arrival_us > {loaded.until_us})")
+            .withColumn("span", F.expr(f"arrival_us - pmod(arrival_us, {self._idle_us})"))
         )
-        bursts = _bursts(held, idle_us)
-        # A burst that begins before the last flush ended has missed it, and nothing is gained by waiting.
-        waiting = bursts.pop() if bursts and not everything and bursts[-1][0].first_us > last.until_us else []
+        bursts = self._bursts(held)
+        # The last burst may go on, unless it is made of stragglers from before the previous load.
+        may_go_on = bursts and not everything and bursts[-1][0].first_us > loaded.until_us
+        waiting = bursts.pop() if may_go_on else []
         if not bursts:
             return
-        batch_of_span = pa.Table.from_pylist(
-            [{"span": span.span, "batch": burst[0].first_us} for burst in bursts for span in burst]
-        )
-        released = held.join(spark.createDataFrame(batch_of_span), "span")
+        batches = [{"span": span.span, "batch": burst[0].first_us} for burst in bursts for span in burst]
+        released = held.join(self.store.spark.createDataFrame(pa.Table.from_pylist(batches)), "span")
         load.load_pings(self.store, checkpoint(released.select(*schemas.column_names(schemas.RAW_PING), "batch")))
-        self._flushes.append(
-            spark.range(1, numPartitions=1).selectExpr(
-                f"{through} AS through",
-                f"{max(last.until_us, bursts[-1][-1].last_us)} AS until_us",
-                f"{min((span.micro_batch for span in waiting), default=through + 1)} AS held_from",
-            )
-        )
+        held_from = min((span.micro_batch for span in waiting), default=through + 1)
+        self._record(Loaded(through, max(loaded.until_us, bursts[-1][-1].last_us), held_from))
 
+    def _bursts(self, held: DataFrame) -> list[list[Row]]:
+        """The held pings' bursts in order, each as its list of spans.
 
-def _bursts(held: DataFrame, idle_us: int) -> list[list]:
-    """The held pings' bursts in order, each as its list of spans.
-
-    A span is as long as the idle time, so a burst can only end between two of them. There are at most 480
-    spans of three minutes in a day, however many pings arrive.
-    """
-    spans = held.groupBy("span").agg(
-        F.expr("min(arrival_us) AS first_us"), F.expr("max(arrival_us) AS last_us"), F.expr("min(micro_batch) AS micro_batch")
-    )
-    bursts = []
-    for span in sorted(spans.collect()):
-        if not bursts or span.first_us - bursts[-1][-1].last_us > idle_us:
-            bursts.append([])
-        bursts[-1].append(span)
-    return bursts
+        A span is as long as the idle time, so a burst can only end between two of them. A day has 480 spans
+        of three minutes, however many pings arrive in it.
+        """
+        spans = held.groupBy("span").agg(
+            F.expr("min(arrival_us) AS first_us"),
+            F.expr("max(arrival_us) AS last_us"),
+            F.expr("min(micro_batch) AS micro_batch"),
+        )
+        bursts = []
+        for span in sorted(spans.collect()):
+            if not bursts or span.first_us - bursts[-1][-1].last_us > self._idle_us:
+                bursts.append([])
+            bursts[-1].append(span)
+        return bursts

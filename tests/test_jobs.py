@@ -139,6 +139,12 @@ def test_batches_are_cleaned_apart_and_the_earlier_one_wins(spark, store):
     assert store.trips().first().vehicle_id == 8
 
 
+def test_files_left_by_a_killed_write_are_not_committed_by_the_next(spark, store):
+    trips = frame(spark, schemas.TRIP, [(1, 20, 9, "W", "1")])
+    trips.write.parquet(f"{store.trip.path}/_temporary/0/task_202301090000_0001_m_000000")
+    assert store.trip.insert_new(trips) == store.trip.read().count() == 1
+
+
 def test_empty_batches_create_the_tables_and_nothing_else(spark, store, tmp_path):
     assert load.load_pings(store, load.as_one_batch(frame(spark, schemas.RAW_PING, []))) == []
     assert load.load_stop_events(store, load.as_one_batch(frame(spark, schemas.MESSAGE, []))) == []

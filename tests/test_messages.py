@@ -2,7 +2,9 @@
 
 import json
 import math
+import random
 from datetime import date
+from decimal import Decimal
 from html.parser import HTMLParser
 
 import pytest
@@ -50,6 +52,35 @@ def test_a_mistyped_field_is_null_and_spares_the_others(spark, field, cases):
     assert rows_of(decoded) == [(value, 5, None) for value in cases.values()]
 
 
+def test_damaged_messages_decode_as_a_json_parser_reads_them(spark):
+    draw = random.Random(7)
+    usual = {**dict(zip(map(str.upper, schemas.PING_FIELDS), raw_ping(0, 34200, 1200)[2:])), "GPS_FIXES": 9}
+    scraps = ['"', ",", " ", "}", "0", ".", "-", "e", "\\", "\n", "null", "9" * 19, ', "METERS": 3', ""]
+
+    def damaged():
+        text = json.dumps(usual, separators=draw.choice([(",", ":"), (", ", ": ")]))
+        place = draw.randrange(len(text) + 1)
+        return text[:place] + draw.choice(scraps) + text[place + draw.choice([0, 0, 1, 2]) :]
+
+    def typed(value, kind):
+        if kind == "string" or type(value) not in (int, Decimal):
+            return value if kind == "string" and type(value) is str else None
+        if kind == "double":
+            return float(value) if math.isfinite(value) else None
+        return int(value) if -(2**63) <= value < 2**63 and value == int(value) else None
+
+    def expected(payload):
+        try:
+            fields = json.loads(payload, parse_float=Decimal)
+        except ValueError:
+            return (payload, False, *[None] * 8)
+        return (payload, True, *[typed(fields.get(name.upper()), kind) for name, kind in schemas.PING_FIELDS.items()])
+
+    payloads = [damaged() for _ in range(20_000)]
+    decoded = messages.decode_pings(topic(spark, payloads)).drop("ingest_seq", "arrival_ts")
+    assert_same_rows(decoded, list(map(expected, payloads)))
+
+
 def test_stop_messages(spark):
     rejected = (None,) * 5
     cases = {

@@ -6,11 +6,13 @@ import statistics
 from datetime import date
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from buswake import schemas
 from buswake.models import duration, outliers, routes, shapes, speed, stops
+from buswake.operators.trips import with_trip
 from buswake.plans import learning
 from buswake.plans.shared_sql import HAS_FIX
 from buswake.plans.workspace import pings_and_trips
@@ -27,7 +29,7 @@ def to_degrees(spot):
 
 
 def to_metres(latitude, longitude):
-    return complex((longitude + 122.6) * 78_130, (latitude - 45.5) * 111_140)
+    return (longitude + 122.6) * 78_130 + (latitude - 45.5) * 111_140j
 
 
 def along(route, metres):
@@ -77,6 +79,20 @@ def test_route_shapes_follow_the_streets_from_end_to_end(town):
         assert all(25 < abs(after - before) < 75 for before, after in pairwise(line))
 
 
+def test_route_shapes_fit_the_pings_of_days_that_they_were_not_learned_from(spark, large_dir):
+    pings, trips = pings_and_trips(spark, large_dir)
+    lines = shapes.route_shapes(pings.where("tstamp < '2023-01-19'"), trips).toPandas().sort_values("point_no")
+    later = with_trip(pings.where("tstamp >= '2023-01-19'"), trips).toPandas()
+    offsets = []
+    for (route, direction), line in lines.groupby(["route_id", "direction"]):
+        corners = to_metres(line.latitude.to_numpy(), line.longitude.to_numpy())
+        seen = later[(later.route_id == route) & (later.direction == direction)]
+        from_start = to_metres(seen.latitude.to_numpy(), seen.longitude.to_numpy())[:, None] - corners[:-1]
+        stretches = np.diff(corners) + 1e-9
+        offsets.extend(np.abs(from_start - np.clip((from_start / stretches).real, 0, 1) * stretches).min(axis=1))
+    assert len(offsets) > 20_000 and np.percentile(offsets, 95) < 15
+
+
 def test_unusual_trips_are_flagged_for_the_right_reason(town):
     flagged = {row.trip_id: row.reason for row in outliers.score_trips(*town).where("flagged").collect()}
     assert flagged == {DETOUR: "off_route_share", CRAWL: "duration_s", BLACKOUT: "longest_gap_s", SHORT_RUN: "extent_m"}

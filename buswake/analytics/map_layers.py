@@ -90,7 +90,7 @@ def zone_by_service_key(
     """The pings in a box during some hours of a range of days, with their trip's service key, in time order."""
     chosen = filters.inside_box(filters.between_times(filters.between_dates(pings, first_day, last_day), *hours), box)
     running = trips.where(F.col("service_key").isin(list(service_keys)))
-    return with_trip(chosen.select(_PING), running, "service_key").orderBy("tstamp")
+    return with_trip(chosen.select(_PING), running, "service_key").orderBy("tstamp", "trip_id")
 
 
 def rush_hour_pings(
@@ -107,7 +107,7 @@ def rush_hour_pings(
 
 def weekday_rush_hour(pings: DataFrame, trips: DataFrame, **choice) -> DataFrame:
     """`rush_hour_pings`, which takes the same keywords, in time order."""
-    return rush_hour_pings(pings, trips, **choice).select(_PING).orderBy("tstamp")
+    return rush_hour_pings(pings, trips, **choice).select(_PING).orderBy("tstamp", "trip_id")
 
 
 def standard_layers(pings: DataFrame, trips: DataFrame) -> dict[int, DataFrame]:

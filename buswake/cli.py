@@ -1,6 +1,7 @@
 """The command line: one sub-command per job, for ``python -m buswake`` or ``spark-submit``."""
 
 import argparse
+import inspect
 import logging
 import signal
 from collections.abc import Callable, Sequence
@@ -9,8 +10,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from buswake import schemas
-from buswake.analytics import inventory, map_layers
+from buswake.analytics import grids, inventory, map_layers, service, speeds, traces, zones
 from buswake.jobs import daily, export, fetch, load, publish
+from buswake.models import outliers, shapes, stops
+from buswake.operators.simplify import simplify_traces
 from buswake.operators.trips import with_trip
 from buswake.plans.catalog import all_plans
 from buswake.session import build_session
@@ -23,6 +26,34 @@ from buswake.streaming.subscribers import PingSubscriber, StopEventSubscriber
 
 Arguments = argparse.Namespace
 
+ANALYSES: dict[str, Callable[..., DataFrame]] = {
+    "trip-summary": traces.trip_summary,
+    "dwells": traces.dwells,
+    "reporting-gaps": traces.reporting_gaps,
+    "gps-jumps": traces.gps_jumps,
+    "simplified-traces": simplify_traces,
+    "route-speeds": speeds.route_hour_profile,
+    "speed-percentiles": speeds.route_hour_percentiles,
+    "bottlenecks": speeds.bottlenecks,
+    "fleet-in-service": service.fleet_in_service,
+    "layovers": service.layovers,
+    "bunching": service.bunching,
+    "box-traffic": zones.box_traffic,
+    "circle-traffic": zones.circle_traffic,
+    "zone-visits": zones.visits,
+    "headways": zones.headways,
+    "zone-travel-times": zones.travel_times,
+    "speed-grid": grids.speed_grid,
+    "coverage": grids.coverage,
+    "point-sample": grids.point_sample,
+    "congestion-regions": grids.congestion_regions,
+    "reach": grids.travel_time_reach,
+    "reconciliation": inventory.reconciliation,
+    "stops": stops.discover_stops,
+    "route-shapes": shapes.route_shapes,
+    "unusual-trips": outliers.score_trips,
+}
+
 _OPTIONS = {
     "store": {"help": "folder of the stored tables"},
     "feeds": {"help": "folder of the landed answers, the topics and the failure lists"},
@@ -45,6 +76,8 @@ _OPTIONS = {
     "stop-event": {"help": "Parquet table of stop events"},
     "source": {"help": "folder of .tsv point files"},
     "export": {"help": "folder of the export; its file CURRENT names the latest edition"},
+    "analysis": {"choices": list(ANALYSES)},
+    "zones": {"help": "Parquet table of zones, for the analyses that use them"},
     "name": {"help": "a name that the plans command lists"},
     "data": {"help": "capture folder with one Parquet table per input"},
     "output": {"help": "new folder for the result as Parquet; the first rows are shown if left out"},
@@ -140,13 +173,21 @@ def convert(spark: SparkSession, args: Arguments) -> None:
     print(export.convert_point_files(spark, args.source, args.export))
 
 
+def analyse(spark: SparkSession, args: Arguments) -> None:
+    """Run one analysis over the store."""
+    store, analysis = Store(spark, args.store), ANALYSES[args.analysis]
+    inputs = {
+        "pings": store.breadcrumb.read,
+        "trips": store.trips,
+        "stop_events": store.stop_event.read,
+        "zones": lambda: _read(spark, args.zones, schemas.MAP_ZONE),
+    }
+    _deliver(analysis(**{name: inputs[name]() for name in _inputs_of(analysis)}), args.output)
+
+
 def run_plan(spark: SparkSession, args: Arguments) -> None:
     """Run one ready-made plan over a capture folder."""
-    result = all_plans()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _deliver(all_plans()[args.name](spark, args.data), args.output)
 
 
 # Each command with its required options and its optional ones.
@@ -164,6 +205,7 @@ _COMMANDS: list[tuple[Callable[[SparkSession, Arguments], None], str, str]] = [
     (export_tsv, "store export", ""),
     (export_geojson, "store export", ""),
     (convert, "source export", ""),
+    (analyse, "analysis store", "zones output"),
     (run_plan, "name data", "output"),
 ]
 
@@ -179,6 +221,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--until needs a --day that is not after it")
     if args.command == "run-plan" and args.name not in all_plans():
         parser.error(f"there is no plan {args.name}; the plans command lists them")
+    if args.command == "analyse" and "zones" in _inputs_of(ANALYSES[args.analysis]) and not args.zones:
+        parser.error(f"{args.analysis} needs --zones")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("buswake").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(f"buswake {args.command}"), args)
@@ -198,6 +242,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _inputs_of(analysis: Callable[..., DataFrame]) -> list[str]:
+    """The tables that an analysis takes: its parameters without a default."""
+    parameters = inspect.signature(analysis).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 def _days(args: Arguments) -> list[date] | None:
     if args.day is None:
         return None

@@ -58,7 +58,8 @@ def as_one_batch(rows: DataFrame) -> DataFrame:
 
 def load_pings(store: Store, raw: DataFrame) -> list[PingLoad]:
     """Validate and clean raw pings, quarantine those that are dropped, and store the rest with their trips."""
-    store.create()
+    store.trip.create()
+    store.breadcrumb.create()
     found, cleaned = in_parallel(
         store.spark, lambda: quality.validate(raw, by=BATCH), lambda: checkpoint(cleaning.clean(raw, BATCH))
     )
@@ -122,7 +123,7 @@ def load_stop_events(store: Store, stop_messages: DataFrame) -> list[StopEventLo
 
 def insert_stop_events(store: Store, stop_messages: DataFrame) -> list[StopEventLoad]:
     """Store the first accepted message of each trip that has no stop event yet, and quarantine the rejects."""
-    store.create()
+    store.stop_event.create()
     decoded = checkpoint(messages.decode_stop_events(stop_messages))
     counts = decoded.groupBy("batch").agg(F.count("*"), F.count("reject_reason"), F.count_distinct("trip_id")).collect()
     if not counts:
@@ -146,10 +147,10 @@ def import_history(
     store: Store, trip: DataFrame | None = None, breadcrumb: DataFrame | None = None, stop_event: DataFrame | None = None
 ) -> None:
     """Bulk-load tables that are already clean and unique by key, unchanged. Trips go before their pings."""
-    store.create()
 
     def insert(*loads: tuple[Table, DataFrame | None]) -> None:
         for table, rows in loads:
+            table.create()
             if rows is not None:
                 log.info("%d rows imported into %s", table.insert_new(rows), table.path)
 

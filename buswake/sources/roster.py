@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from buswake.functions import text
 from buswake.operators.joins import join_back
+from buswake.session import checkpoint
 
 
 def read_roster(spark: SparkSession, path: str) -> DataFrame:
-    """The vehicles listed in a text file, each once."""
-    return vehicles(spark.read.text(path).toDF("line_text"))
+    """The vehicles listed in a text file, each once. The file is read now, so a job sees one version of it."""
+    return checkpoint(vehicles(spark.read.text(path, lineSep="\n").toDF("line_text")))
 
 
 def vehicles(lines: DataFrame) -> DataFrame:

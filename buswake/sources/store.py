@@ -39,11 +39,6 @@ class Store:
         self.bad_ping_message = by_batch("quarantine/ping_message", schemas.MESSAGE)
         self.bad_stop_message = by_batch("quarantine/stop_message", f"{schemas.MESSAGE}, reject_reason string")
 
-    def create(self) -> None:
-        """Create the three main tables where they are absent."""
-        for table in (self.trip, self.breadcrumb, self.stop_event):
-            table.create()
-
     def trips(self) -> DataFrame:
         """The trip table as it stands, with all updates made so far."""
         return self.trip_update.absent(self.trip.read()).unionByName(self.trip_update.read())

@@ -13,6 +13,8 @@ from buswake.sources import files
 
 Partitions = list[date] | list[int] | None
 
+SCHEMA_FILE = "_schema"
+
 # Hadoop stages a write's files under this number. With the default, always 0, a write would also commit
 # whatever a killed one had left there, and those rows would be stored twice.
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
@@ -44,8 +46,12 @@ class Table:
         return schemas.column_names(self.schema)
 
     def create(self) -> None:
-        """Create the table, empty, if it is absent."""
-        files.make_folder(self.spark, self.path)
+        """Create the table, empty, if it is absent. Refuses a folder that was created with another schema."""
+        declaration = f"{self.path}/{SCHEMA_FILE}"
+        if not files.matches(self.spark, declaration):
+            files.write_text(self.spark, declaration, self.schema)
+        elif (found := files.read_text(self.spark, declaration)) != self.schema:
+            raise ValueError(f"{self.path} holds ({found}), not ({self.schema})")
 
     def has_files(self, partitions: Partitions = None) -> bool:
         """Whether anything was ever written."""

@@ -28,10 +28,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def tiny_slices(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def tiny_slices():
     """Cut even the small tables of the tests, so that every test crosses slice boundaries."""
-    monkeypatch.setattr("buswake.operators.slicing.MIN_SLICE_ROWS", 1)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("buswake.operators.slicing.MIN_SLICE_ROWS", 1)
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from buswake import cli
+from buswake.plans import analyses_sql
+from buswake.plans.workspace import store_with_history
 from buswake.sources.store import Store
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
 PAGE = "<h2>TRIP 11</h2><table><tr>" + "<th>c</th>" * 6 + "</tr><tr><td>7<td>a<td>b<td>20<td>1<td>W</tr></table>"
 
@@ -55,13 +57,19 @@ def test_batch_loads(run, awkward_dir):
     assert run(f"replay-pings --raw {awkward_dir}/raw_breadcrumb.parquet --topic ~/topic") == "2400 messages published\n"
 
 
+def test_analyses_read_the_store(spark, run, awkward_dir, tmp_path):
+    store = store_with_history(spark, awkward_dir, "trip", "breadcrumb")
+    run(f"analyse --analysis box-traffic --store {store.path} --zones {awkward_dir}/map_zone.parquet --output ~/result")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), run_sql(awkward_dir, analyses_sql.ZONE_TRAFFIC))
+
+
 def test_plans(spark, run, awkward_dir, tmp_path):
     assert "fleet_roster" in run("plans")
     run(f"run-plan --name fleet_roster --data {awkward_dir} --output ~/result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 8
 
 
-@pytest.mark.parametrize("line", ["run-plan --name nothing --data ~", "publish-pings --roster ~ --feeds ~ --until 2023-01-01"])
+@pytest.mark.parametrize("line", ["run-plan --name nothing --data ~", "analyse --analysis headways --store ~", "publish-pings --roster ~ --feeds ~ --until 2023-01-01"])
 def test_bad_arguments_are_refused(run, line):
     with pytest.raises(SystemExit):
         run(line)

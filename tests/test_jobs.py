@@ -148,7 +148,10 @@ def test_files_left_by_a_killed_write_are_not_committed_by_the_next(spark, store
 def test_empty_batches_create_the_tables_and_nothing_else(spark, store, tmp_path):
     assert load.load_pings(store, load.as_one_batch(frame(spark, schemas.RAW_PING, []))) == []
     assert load.load_stop_events(store, load.as_one_batch(frame(spark, schemas.MESSAGE, []))) == []
-    assert sorted(path.name for path in (tmp_path / "store").rglob("*")) == ["breadcrumb", "stop_event", "trip"]
+    created = {path.parent.name: path.read_text() for path in (tmp_path / "store").glob("*/[!.]*")}
+    assert created == {"breadcrumb": store.breadcrumb.schema, "stop_event": schemas.STOP_EVENT, "trip": schemas.TRIP}
+    with pytest.raises(ValueError, match="holds"):
+        Table(spark, store.trip.path, schemas.STOP_EVENT, ("trip_id",)).create()
 
 
 def test_stop_event_load_updates_trips_once(spark, store):

@@ -1,7 +1,8 @@
-"""Every plan that SQL can state is compared with that SQL, row by row."""
+"""Every plan that SQL can state is compared with that SQL, row by row, on sample, awkward and empty tables."""
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,28 +17,36 @@ def stated_sql(name, plan):
 
 PLANS = all_plans()
 SQL = {name: sql for name, plan in PLANS.items() if (sql := stated_sql(name, plan))}
-
-
-def compare(spark, folder, name):
-    result, expected = PLANS[name](spark, folder), run_sql(folder, SQL[name])
-    assert result.columns == expected.column_names
+CASES = [
+    *[(name, "data_dir") for name in SQL],
+    *[(name, "awkward_dir") for name in SQL],
+    *[(name, "empty_dir") for name in PLANS],
+]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results of the selected cases, computed a few at a time: one plan on small tables leaves most cores idle."""
+
+    def compute(name, folder):
+        return PLANS[name](spark, folder).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["capture"]): pool.submit(compute, case["name"], request.getfixturevalue(case["capture"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "capture"), CASES)
+def test_plan(request, results, name, capture):
+    result = results[name, capture].result()
+    if name not in SQL:
+        assert result.num_rows == 0
+        return
+    expected = run_sql(request.getfixturevalue(capture), SQL[name])
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
-    return expected.num_rows
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_capture(spark, data_dir, name):
-    assert compare(spark, data_dir, name) > 0
-
-
-@pytest.mark.parametrize("name", SQL)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    compare(spark, awkward_dir, name)
-
-
-@pytest.mark.parametrize("name", PLANS)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in SQL:
-        compare(spark, empty_dir, name)
-    else:
-        assert PLANS[name](spark, empty_dir).isEmpty()
+    assert result.num_rows > 0 or capture != "data_dir"

@@ -14,10 +14,12 @@ SKETCHES_PER_MERGE = 256
 
 
 def messages_per_vehicle(messages: DataFrame, roster: DataFrame) -> DataFrame:
-    """Count messages by their ``vehicle_id``: per roster ``vehicle``, for all ``unlisted`` senders, and in ``total``."""
+    """Count messages by ``vehicle_id``: per roster ``vehicle``, for all ``unlisted`` senders, and in ``total``."""
     sent = messages.groupBy("vehicle_id").count()
     senders = roster.withColumn("listed", F.lit(True)).join(sent, "vehicle_id", "full")
-    per_vehicle = senders.where("listed").selectExpr("'vehicle' AS scope", "vehicle_id", "coalesce(count, 0) AS messages")
+    per_vehicle = senders.where("listed").selectExpr(
+        "'vehicle' AS scope", "vehicle_id", "coalesce(count, 0) AS messages"
+    )
     sums = senders.selectExpr(
         "coalesce(sum(count) FILTER (WHERE listed IS NULL), 0) AS unlisted", "coalesce(sum(count), 0) AS total"
     )
@@ -48,7 +50,9 @@ def repeated_pings(raw: DataFrame) -> DataFrame:
     return (
         cleaning.with_own_date(cleaning.nan_as_null(identified))
         .groupBy(*ping, "meters", "gps_latitude", "gps_longitude", "gps_hdop")
-        .agg(F.expr("count(*) AS copies"), F.expr("min(ingest_seq) AS first_seq"), F.expr("max(ingest_seq) AS last_seq"))
+        .agg(
+            F.expr("count(*) AS copies"), F.expr("min(ingest_seq) AS first_seq"), F.expr("max(ingest_seq) AS last_seq")
+        )
         .groupBy(*ping)
         .agg(
             F.expr("sum(copies) AS deliveries"),
@@ -89,9 +93,15 @@ def heavy_senders(raw: DataFrame, share: float = FLOOD_SHARE) -> DataFrame:
     tracked, most = round(20 / share), round(2 / share)
     return (
         raw.groupBy(F.expr(f"spark_partition_id() DIV {SKETCHES_PER_MERGE}"))
-        .agg(F.expr("count(*) AS rows"), *[F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in fields])
+        .agg(
+            F.expr("count(*) AS rows"),
+            *[F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in fields],
+        )
         .groupBy(F.lit("all"))
-        .agg(F.expr("sum(rows) AS rows"), *[F.expr(f"approx_top_k_combine({name}, {tracked}) AS {name}") for name in fields])
+        .agg(
+            F.expr("sum(rows) AS rows"),
+            *[F.expr(f"approx_top_k_combine({name}, {tracked}) AS {name}") for name in fields],
+        )
         .selectExpr("rows", *[f"approx_top_k_estimate({name}, {most}) AS {name}" for name in fields])
         .unpivot("rows", list(fields), "field", "frequent")
         .selectExpr("rows", "field", "inline(frequent) AS (sender_id, pings)")

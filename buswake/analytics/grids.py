@@ -68,7 +68,9 @@ def point_sample(pings: DataFrame, per_cell: int = 20, seed: int = 0) -> DataFra
     by_draw = Window.partitionBy(*CELL).orderBy(F.xxhash64(F.lit(seed), "trip_id", "tstamp"), "trip_id", "tstamp")
     drawn = placed.withColumn("sample_no", F.row_number().over(by_draw)).where(F.col("sample_no") <= per_cell)
     sizes = placed.groupBy(*CELL).agg(F.expr("count(*) AS cell_pings"))
-    return drawn.join(sizes, list(CELL)).select(*CELL, "sample_no", "cell_pings", *schemas.column_names(schemas.BREADCRUMB))
+    return drawn.join(sizes, list(CELL)).select(
+        *CELL, "sample_no", "cell_pings", *schemas.column_names(schemas.BREADCRUMB)
+    )
 
 
 def congestion_regions(pings: DataFrame, min_pings: int = 5, red_share: float = 0.75) -> DataFrame:

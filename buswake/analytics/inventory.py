@@ -50,5 +50,7 @@ def reconciliation(pings: DataFrame, trips: DataFrame, stop_events: DataFrame) -
         trips.withColumn("stored", F.lit(True))
         .join(reported_attributes(stop_events), "trip_id", "full")
         .join(pings.groupBy("trip_id").count(), "trip_id", "full")
-        .select("trip_id", status.alias("status"), F.expr("coalesce(count, 0) AS pings"), "vehicle_id", "vehicle_number")
+        .select(
+            "trip_id", status.alias("status"), F.expr("coalesce(count, 0) AS pings"), "vehicle_id", "vehicle_number"
+        )
     )

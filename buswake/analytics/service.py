@@ -21,7 +21,9 @@ def fleet_in_service(pings: DataFrame, trips: DataFrame) -> DataFrame:
     return (
         with_trip(reported, trips, "route_id", "vehicle_id")
         .groupBy("route_id", clock.to_clock(F.col("slot")).alias("slot_start"))
-        .agg(F.expr("count(*) AS trips"), F.expr("count(DISTINCT vehicle_id) AS vehicles"), F.expr("sum(count) AS pings"))
+        .agg(
+            F.expr("count(*) AS trips"), F.expr("count(DISTINCT vehicle_id) AS vehicles"), F.expr("sum(count) AS pings")
+        )
     )
 
 

@@ -47,12 +47,16 @@ def route_hour_percentiles(pings: DataFrame, trips: DataFrame) -> DataFrame:
     return (
         with_trip(pings.where(is_forward()), trips, "route_id")
         .groupBy("route_id", F.hour("tstamp").alias("clock_hour"))
-        .agg(F.expr("count(*) AS pings"), F.percentile_approx("speed", [0.15, 0.5, 0.85], PERCENTILE_ACCURACY).alias("p"))
+        .agg(
+            F.expr("count(*) AS pings"), F.percentile_approx("speed", [0.15, 0.5, 0.85], PERCENTILE_ACCURACY).alias("p")
+        )
         .selectExpr("route_id", "clock_hour", "pings", "p[0] AS p15", "p[1] AS p50", "p[2] AS p85")
     )
 
 
-def weather_comparison(pings: DataFrame, trips: DataFrame, days: dict[date, str] = map_layers.WEATHER_DAYS) -> DataFrame:
+def weather_comparison(
+    pings: DataFrame, trips: DataFrame, days: dict[date, str] = map_layers.WEATHER_DAYS
+) -> DataFrame:
     """Each route's mean midday speed on the rainy and on the dry days, and their ratio."""
     labelled = with_trip(map_layers.weather_day_pings(pings.where(is_forward()), days), trips, "route_id")
     kinds = {"rainy": map_layers.RAINY, "dry": map_layers.DRY}
@@ -60,7 +64,10 @@ def weather_comparison(pings: DataFrame, trips: DataFrame, days: dict[date, str]
         labelled.groupBy("route_id")
         .agg(
             *[F.expr(f"count_if(weather = '{label}') AS {kind}_pings") for kind, label in kinds.items()],
-            *[F.expr(f"avg(speed) FILTER (WHERE weather = '{label}') AS {kind}_speed") for kind, label in kinds.items()],
+            *[
+                F.expr(f"avg(speed) FILTER (WHERE weather = '{label}') AS {kind}_speed")
+                for kind, label in kinds.items()
+            ],
         )
         .withColumn("speed_ratio", F.try_divide("rainy_speed", "dry_speed"))
     )

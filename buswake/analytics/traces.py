@@ -80,4 +80,8 @@ def moves(pings: DataFrame, ahead: bool = False) -> DataFrame:
 
 def gps_jumps(pings: DataFrame, max_speed: float = SPEED_LIMIT) -> DataFrame:
     """The pings whose position moved faster than the limit, although their odometer speed let them pass."""
-    return moves(pings).where(F.col("gps_speed") > max_speed).select("trip_id", "tstamp", "distance_m", "gps_speed", "speed")
+    return (
+        moves(pings)
+        .where(F.col("gps_speed") > max_speed)
+        .select("trip_id", "tstamp", "distance_m", "gps_speed", "speed")
+    )

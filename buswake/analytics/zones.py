@@ -65,7 +65,9 @@ def entries(pings: DataFrame, zones: DataFrame) -> DataFrame:
 
 def headways(pings: DataFrame, trips: DataFrame, zones: DataFrame) -> DataFrame:
     """At each box, the seconds since the previous bus of the same route and direction that day."""
-    passes = checkpoint(with_trip(entries(pings, zones), directed(trips)).withColumn("day", F.col("passed_at").cast("date")))
+    passes = checkpoint(
+        with_trip(entries(pings, zones), directed(trips)).withColumn("day", F.col("passed_at").cast("date"))
+    )
     order = ["passed_at", "trip_id"]
     return with_previous(passes, ["zone_id", "route_id", "direction", "day"], order, order).select(
         "zone_id",

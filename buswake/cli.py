@@ -153,7 +153,8 @@ def subscribe(spark: SparkSession, args: Arguments) -> None:
 def build_maps(spark: SparkSession, args: Arguments) -> None:
     """Export the seven map layers as tab-separated text and GeoJSON."""
     store = Store(spark, args.store)
-    print(export.export_map_layers(spark, map_layers.standard_layers(store.breadcrumb.read(), store.trips()), args.export))
+    layers = map_layers.standard_layers(store.breadcrumb.read(), store.trips())
+    print(export.export_map_layers(spark, layers, args.export))
 
 
 def export_tsv(spark: SparkSession, args: Arguments) -> None:
@@ -211,6 +212,7 @@ _COMMANDS: list[tuple[Callable[[SparkSession, Arguments], None], str, str]] = [
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "plans":

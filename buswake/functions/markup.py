@@ -47,7 +47,9 @@ def texts(fragments: Column, strip_pieces: bool) -> Column:
             pieces = map(html.unescape, tag.split(fragment))
             return "".join(map(str.strip, pieces) if strip_pieces else pieces)
 
-        return pa.array([row and [text(fragment) for fragment in row] for row in rows.to_pylist()], pa.list_(pa.string()))
+        return pa.array(
+            [row and [text(fragment) for fragment in row] for row in rows.to_pylist()], pa.list_(pa.string())
+        )
 
     # Marked non-deterministic only so that a later filter does not make Spark run it a second time.
     return read_texts.asNondeterministic()(fragments)

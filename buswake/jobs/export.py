@@ -57,7 +57,9 @@ def export_map_layers(spark: SparkSession, layers: Mapping[int, DataFrame], expo
     A large layer comes in several parts, whose names sort in the layer's order.
     """
     with new_edition(spark, export) as folder:
-        in_parallel(spark, *[partial(write_tsv, rows, f"{folder}/tsv/layer-{number}") for number, rows in layers.items()])
+        in_parallel(
+            spark, *[partial(write_tsv, rows, f"{folder}/tsv/layer-{number}") for number, rows in layers.items()]
+        )
         _convert(spark, f"{folder}/tsv", f"{folder}/geojson")
     return folder
 

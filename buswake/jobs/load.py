@@ -82,9 +82,11 @@ def load_pings(store: Store, raw: DataFrame) -> list[PingLoad]:
         if written := store.finding.insert_new(found.union(checked), batches):
             log.warning("%d new findings in %s", written, store.finding.path)
 
-    (trips_staged, trips_inserted, pings_inserted), *_ = in_parallel(
-        store.spark, store_rows, store_findings, lambda: store.dropped_ping.insert_new(cleaning.dropped(cleaned), batches)
-    )
+    def quarantine() -> None:
+        store.dropped_ping.insert_new(cleaning.dropped(cleaned), batches)
+
+    stored, *_ = in_parallel(store.spark, store_rows, store_findings, quarantine)
+    trips_staged, trips_inserted, pings_inserted = stored
     return _logged(
         PingLoad(*row, pings_inserted[row.batch], trips_staged[row.batch], trips_inserted[row.batch]) for row in counts
     )
@@ -144,7 +146,10 @@ def quarantine_stop_messages(store: Store, decoded: DataFrame, batches: list[int
 
 
 def import_history(
-    store: Store, trip: DataFrame | None = None, breadcrumb: DataFrame | None = None, stop_event: DataFrame | None = None
+    store: Store,
+    trip: DataFrame | None = None,
+    breadcrumb: DataFrame | None = None,
+    stop_event: DataFrame | None = None,
 ) -> None:
     """Bulk-load tables that are already clean and unique by key, unchanged. Trips go before their pings."""
 

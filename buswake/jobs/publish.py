@@ -58,7 +58,9 @@ def publish_pings(feeds: Feeds, roster: DataFrame, answers: DataFrame, days: lis
     return _report(PING_FEED, dict(per_day), sent)
 
 
-def publish_stop_events(feeds: Feeds, roster: DataFrame, pages: DataFrame, days: list[date] | None = None) -> PublishReport:
+def publish_stop_events(
+    feeds: Feeds, roster: DataFrame, pages: DataFrame, days: list[date] | None = None
+) -> PublishReport:
     """Publish one message per trip on each roster vehicle's page, and list the vehicles that failed.
 
     Empty pages and rows that do not match their header go to `Feeds.page_warning`. The number of

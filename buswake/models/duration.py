@@ -31,6 +31,7 @@ def observations(pings: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def fit(observed: DataFrame) -> TypicalValues:
+    """Learn from `observations`."""
     return TypicalValues.fit(observed, "duration_s", DESIGN)
 
 

@@ -1,4 +1,4 @@
-"""Scoring trips by how far they depart from what is usual on their route, for a person to review."""
+"""Scoring trips by how far they depart from what is usual on their route, for a person to look into."""
 
 from dataclasses import dataclass
 
@@ -59,12 +59,14 @@ def score_trips(pings: DataFrame, trips: DataFrame, flag_score: float = FLAG_SCO
     the score. Scores are null on a route with too few trips.
     """
     routed = trips.where(has_route()).select("trip_id", "route_id")
-    measured = checkpoint(
-        with_trip(_trace_measures(pings), routed).join(_off_route(pings, routed), "trip_id", "left").fillna(0.0, "off_route_share")
-    )
+    traced = with_trip(_trace_measures(pings), routed)
+    measured = checkpoint(traced.join(_off_route(pings, routed), "trip_id", "left").fillna(0.0, "off_route_share"))
     usual = measured.groupBy("route_id").agg(
         F.expr("count(*) AS route_trips"),
-        *[F.expr(f"percentile_approx({measure.name}, array(0.25, 0.5, 0.75)) AS usual_{measure.name}") for measure in MEASURES],
+        *[
+            F.expr(f"percentile_approx({measure.name}, array(0.25, 0.5, 0.75)) AS usual_{measure.name}")
+            for measure in MEASURES
+        ],
     )
     aspects = dict.fromkeys(measure.aspect for measure in MEASURES)
     worst = ", ".join(f"struct(z_{measure.name} AS score, '{measure.name}' AS reason)" for measure in MEASURES)

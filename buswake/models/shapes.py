@@ -79,9 +79,8 @@ def _walk(pings: DataFrame) -> DataFrame:
 
 def _full_trips(walked: DataFrame, trips: DataFrame, spacing_m: float) -> DataFrame:
     """The trips of about their route's usual length, with that length and the number of stretches to cut it into."""
-    lengths = checkpoint(
-        with_trip(walked.groupBy("trip_id").agg(F.expr("sum(step_cm) AS length_cm")), directed(trips)).where("length_cm > 0")
-    )
+    per_trip = walked.groupBy("trip_id").agg(F.expr("sum(step_cm) AS length_cm")).where("length_cm > 0")
+    lengths = checkpoint(with_trip(per_trip, directed(trips)))
     typical = medians(lengths, _LINE, "length_cm").selectExpr(*_LINE, "lower AS typical_cm")
     return (
         join_back(lengths, typical, _LINE)

@@ -43,8 +43,12 @@ class TypicalValues:
     def fit(cls, rows: DataFrame, target: str, design: Design) -> "TypicalValues":
         """Learn a column whose values are 0 or more."""
         steps = rows.withColumn("observed", F.expr(f"log1p({target}) * {STEPS_PER_LOG_UNIT}"))
-        groups = _medians(steps.selectExpr(f"explode(array({', '.join(_group_keys(design))})) AS key", "observed AS value"))
-        residuals = _estimate(steps, design, groups).selectExpr(f"{_key(design.period)} AS key", "observed - estimate AS value")
+        groups = _medians(
+            steps.selectExpr(f"explode(array({', '.join(_group_keys(design))})) AS key", "observed AS value")
+        )
+        residuals = _estimate(steps, design, groups).selectExpr(
+            f"{_key(design.period)} AS key", "observed - estimate AS value"
+        )
         return cls(design, groups, _medians(residuals))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
@@ -71,7 +75,9 @@ def _group_keys(design: Design) -> list[str]:
 
 def _medians(values: DataFrame) -> DataFrame:
     histogram = values.groupBy("key", F.expr("try_cast(rint(value) AS int) AS step")).count().where("step IS NOT NULL")
-    return lookup_table(histogram.groupBy("key").agg(F.expr("sum(count) AS size"), F.expr("percentile(step, 0.5, count) AS median")))
+    return lookup_table(
+        histogram.groupBy("key").agg(F.expr("sum(count) AS size"), F.expr("percentile(step, 0.5, count) AS median"))
+    )
 
 
 def _look_up(rows: DataFrame, key: str, medians: DataFrame) -> DataFrame:
@@ -82,5 +88,7 @@ def _estimate(rows: DataFrame, design: Design, groups: DataFrame) -> DataFrame:
     blend = f"(median * size + estimate * {design.prior_rows}) / (size + {design.prior_rows})"
     estimated = rows.selectExpr("*", "double(NULL) AS estimate")
     for key in _group_keys(design):
-        estimated = _look_up(estimated, key, groups).selectExpr(*rows.columns, f"coalesce({blend}, estimate, median) AS estimate")
+        estimated = _look_up(estimated, key, groups).selectExpr(
+            *rows.columns, f"coalesce({blend}, estimate, median) AS estimate"
+        )
     return estimated

@@ -24,7 +24,7 @@ _TILE = ["tile_row", "tile_col"]
 
 
 def around(cells: DataFrame, steps: int) -> DataFrame:
-    """Copy each row to every cell up to ``steps`` away, its own included, noting the ``row_offset`` and ``col_offset``."""
+    """Copy each row to every cell up to ``steps`` away, its own too, noting ``row_offset`` and ``col_offset``."""
     for axis, offset in zip(_CELL, ("row_offset", "col_offset")):
         cells = cells.withColumn(offset, F.expr(f"explode(sequence(-{steps}, {steps}))"))
         cells = cells.withColumn(axis, F.expr(f"{axis} + {offset}"))

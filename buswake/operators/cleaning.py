@@ -15,7 +15,6 @@ from buswake.functions.planning import computed_once
 from buswake.functions.speed import SPEED_LIMIT
 from buswake.operators.sequences import drop_guests, filled_gaps
 from buswake.operators.slicing import SLICE, EvenSlices
-from buswake.session import checkpoint
 
 # What a trip carries until its stop event arrives.
 PLACEHOLDER_ROUTE = -1
@@ -36,7 +35,7 @@ def with_service_date(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     other rows pass through unshuffled, so the result is cheap to read more than once.
     """
     parsed = raw.withColumn("service_date", clock.service_date())
-    borrowers = checkpoint(filled_gaps(parsed, EvenSlices.of(raw, by, ["ingest_seq"]), "service_date"))
+    borrowers = filled_gaps(parsed, by, ["ingest_seq"], "service_date")
     return with_own_date(raw).withColumn("origin", F.lit("own")).unionByName(borrowers)
 
 
@@ -121,7 +120,8 @@ def _mark_repeats(judged: DataFrame, slicing: EvenSlices) -> DataFrame:
     """Of the sound pings of one trip and second, all but the first to arrive are repeats."""
 
     def mark(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        last_sound = F.expr("max(IF(reason IS NULL, second, NULL))").over(window.rowsBetween(Window.unboundedPreceding, -1))
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        last_sound = F.expr("max(IF(reason IS NULL, second, NULL))").over(earlier)
         return rows.withColumn("reason", F.coalesce("reason", F.when(last_sound == F.col("second"), "repeat")))
 
     marked = mark(judged, slicing.within())

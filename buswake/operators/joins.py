@@ -47,4 +47,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     This is an aggregate, not a window, so every task reduces a hot key to one row before the shuffle.
     """
     others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*[F.expr(f"min_by({name}, {order}) AS {name}") for name in others]).select(rows.columns)
+    return (
+        rows.groupBy(*keys)
+        .agg(*[F.expr(f"min_by({name}, {order}) AS {name}") for name in others])
+        .select(rows.columns)
+    )

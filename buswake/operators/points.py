@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buswake.functions import text
+from buswake.functions.planning import computed_once
 from buswake.operators.geojson import OPTIONAL_PROPERTIES
 
 _NUMBERS = ("latitude", "longitude", "speed")
@@ -25,23 +26,18 @@ def file_lines(files: DataFrame) -> DataFrame:
     ``is_point`` is false for the header, for lines without three finite numbers and for all lines of a
     file in no known layout. Even an empty file gives one row, and a file's rows stay together, in order.
     """
-    cells = F.col("cells")
-    fields = {name: F.get(cells, F.col(f"layout.{name}")) for name in _FIELDS}
-    fields.update({name: text.to_finite(fields[name]) for name in _NUMBERS})
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in _NUMBERS)
+    cell = {name: F.get("cells", F.col(f"layout.{name}")) for name in _FIELDS}
+    fields = [(text.to_finite(cell[name]) if name in _NUMBERS else cell[name]).alias(name) for name in _FIELDS]
+    fits = F.expr("line_no > 0 AND (size(cells) > layout.max_cells) IS NOT TRUE AS fits")
+    complete = " AND ".join(f"read.{name} IS NOT NULL" for name in _NUMBERS)
     return (
         files.select("name", text.tsv_lines(F.col("body")).alias("lines"))
         .withColumn("header", text.tsv_cells(F.get("lines", 0)))
         .select("name", "lines", _layout().alias("layout"))
         .selectExpr("name", "layout", "posexplode_outer(lines) AS (line_no, line)")
         .withColumn("cells", text.tsv_cells(F.col("line")))
-        .withColumns(fields)
-        .selectExpr(
-            "name",
-            "line_no",
-            *_FIELDS,
-            f"{complete} AND line_no > 0 AND size(cells) <= coalesce(layout.max_cells, size(cells)) AS is_point",
-        )
+        .withColumn("read", computed_once(F.struct(*fields, fits)))
+        .selectExpr("name", "line_no", *[f"read.{name}" for name in _FIELDS], f"{complete} AND read.fits AS is_point")
     )
 
 

@@ -130,7 +130,9 @@ def findings(pings: DataFrame, rules: Sequence[Rule] = RULES, by: Sequence[str]
     """What the rules find. A rule whose columns are absent is skipped, and all row rules share one scan."""
     usable = [rule for rule in rules if set(rule.columns) <= set(pings.columns)]
     row_rules = [rule for rule in usable if isinstance(rule, RowRule)]
-    found = [rule.find(pings, by).withColumn("rule", F.lit(rule.name)) for rule in usable if isinstance(rule, BatchRule)]
+    found = [
+        rule.find(pings, by).withColumn("rule", F.lit(rule.name)) for rule in usable if isinstance(rule, BatchRule)
+    ]
     if row_rules:
         found.append(_row_findings(pings, row_rules, by))
     return reduce(DataFrame.union, [_as_findings(rows, by) for rows in found or [pings.limit(0)]])
@@ -170,7 +172,9 @@ def _row_findings(pings: DataFrame, rules: Sequence[RowRule], by: Sequence[str])
 def _as_findings(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     present = rows.columns
     columns = schemas.column_types(schemas.FINDING).items()
-    return rows.selectExpr(*by, *[f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in columns])
+    return rows.selectExpr(
+        *by, *[f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in columns]
+    )
 
 
 def row_breaches() -> dict[str, str]:
@@ -181,7 +185,10 @@ def row_breaches() -> dict[str, str]:
 
 def breach_counters(breaches: dict[str, str]) -> list[Column]:
     """Aggregates that count all ``pings`` and those that meet each condition."""
-    return [F.expr("count(*) AS pings"), *[F.expr(f"count_if({breach}) AS {name}") for name, breach in breaches.items()]]
+    return [
+        F.expr("count(*) AS pings"),
+        *[F.expr(f"count_if({breach}) AS {name}") for name, breach in breaches.items()],
+    ]
 
 
 def time_uniformity(pings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -204,7 +211,7 @@ def time_uniformity(pings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def trip_transitions(pings: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per batch: the ``runs`` of equal ``trip_id`` in the given order, the ``trips``, and ``flagged`` if they differ."""
+    """Per batch: the ``runs`` of equal ``trip_id`` in some order, the ``trips``, and ``flagged`` if they differ."""
     return (
         with_previous(pings, by, order, ["trip_id"])
         .where("trip_id IS DISTINCT FROM prev_trip_id")
@@ -215,7 +222,8 @@ def trip_transitions(pings: DataFrame, order: Sequence[str], by: Sequence[str] =
 
 
 def _skewed_hours(pings: DataFrame, by: Sequence[str]) -> DataFrame:
-    return time_uniformity(pings, by).where("skewed").selectExpr(*by, "'act_time' AS field", "stddev_pings / mean_pings AS value")
+    skewed = time_uniformity(pings, by).where("skewed")
+    return skewed.selectExpr(*by, "'act_time' AS field", "stddev_pings / mean_pings AS value")
 
 
 def _interleaved_trips(pings: DataFrame, by: Sequence[str]) -> DataFrame:

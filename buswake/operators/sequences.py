@@ -1,16 +1,20 @@
 """Exact window operations over sequences of any length.
 
-All of them follow one pattern. What a slice needs to know of the others is handed to it as a *guest*
-row, an ordinary window runs inside every slice, and the guests are dropped. Guests are worked out by
-aggregates, which are reduced before their shuffle. The rows themselves are shuffled once.
+An ordinary window runs inside every slice, and the rows are shuffled once. What a slice needs to know
+of the others is a row or two, which mostly reach it as *guests*: rows that take part in its window and
+are then dropped.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from buswake.operators.slicing import GUEST, SLICE, EvenSlices, Slicing
+from buswake.session import checkpoint
+
+_BEFORE = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -28,7 +32,8 @@ def with_neighbours(rows: DataFrame, slicing: Slicing, columns: Sequence[str], a
     carried = list(dict.fromkeys([*slicing.order, *columns]))
     sides = {"prev": (F.lag, "max_by"), **({"next": (F.lead, "min_by")} if ahead else {})}
     sliced = slicing.apply(rows)
-    ends = _per_slice(sliced, slicing, *[_end_row(end, slicing, carried).alias(side) for side, (_, end) in sides.items()])
+    end_rows = [_end_row(end, slicing.order, carried).alias(side) for side, (_, end) in sides.items()]
+    ends = _per_slice(sliced, slicing, *end_rows)
     across, within = slicing.across(), slicing.within()
     handed_on = F.array(*[shift(side).over(across) for side, (shift, _) in sides.items()])
     guests = ends.withColumn("guests", handed_on).withColumn("guest", F.explode("guests"))
@@ -39,52 +44,50 @@ def with_neighbours(rows: DataFrame, slicing: Slicing, columns: Sequence[str], a
 def with_running_total(rows: DataFrame, slicing: Slicing, amount: Column, name: str) -> DataFrame:
     """Add column ``name``: the sum of ``amount`` from the start of the sequence through each row."""
     sliced = slicing.apply(rows).withColumn(name, amount.cast("bigint"))
-    earlier = F.sum(name).over(slicing.across().rowsBetween(Window.unboundedPreceding, -1))
+    earlier = F.sum(name).over(slicing.across().rowsBetween(*_BEFORE))
     guests = _per_slice(sliced, slicing, F.sum(name).alias(name)).withColumn("guest", F.struct(earlier.alias(name)))
-    so_far = (
-        Window.partitionBy(*slicing.keys, SLICE)
-        .orderBy(F.desc_nulls_last(GUEST), *slicing.order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = slicing.within().orderBy(F.desc_nulls_last(GUEST), *slicing.order).rowsBetween(*_SO_FAR)
     return drop_guests(_add_guests(sliced, guests, slicing).withColumn(name, F.sum(name).over(so_far))).drop(SLICE)
 
 
-def filled_gaps(rows: DataFrame, slicing: Slicing, column: str) -> DataFrame:
+def filled_gaps(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
     """The rows in which ``column`` is null, given the nearest earlier value, else the nearest later one.
 
-    ``origin`` says which it was: ``earlier``, ``later`` or ``none``. Rows that have a value are not
-    returned, and only their key, order and value go through the shuffle.
+    ``origin`` says which it was: ``earlier``, ``later`` or ``none``. Rows that have a value are not returned,
+    and only their key, order and value go through the shuffle. Gaps are filled inside each slice now, and
+    checkpointed with the last row of every slice. Those last rows then settle what a slice could not.
     """
-    carried = [*slicing.order, column]
+    slicing = EvenSlices.of(rows, keys, order)
     others = [name for name in rows.columns if name != column]
-    gap = F.when(F.col(column).isNull(), F.struct(*others))
-    sliced = slicing.apply(rows.select(*slicing.keys, *carried, gap.alias("gap")))
-
-    known = f"{column} IS NOT NULL"
-    ends = _per_slice(
-        sliced,
-        slicing,
-        F.when(F.count(column) > 0, _end_row("min_by", slicing, carried, known)).alias("head"),
-        F.when(F.count(column) > 0, _end_row("max_by", slicing, carried, known)).alias("tail"),
+    gap = F.when(F.col(column).isNull(), F.struct(*others)).alias("gap")
+
+    def nearest(window: WindowSpec, earlier: str, later: str) -> list[Column]:
+        everywhere = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return [F.last(earlier, True).over(window.rowsBetween(*_BEFORE)), F.first(later, True).over(everywhere)]
+
+    sliced = slicing.apply(rows.select(*keys, *order, column, gap))
+    is_last = F.lead(SLICE).over(slicing.within()).isNull()
+    in_slices = checkpoint(
+        sliced.withColumns(dict(zip(("earlier", "later"), nearest(slicing.within(), column, column))))
+        .withColumn("ends_slice", is_last & slicing.is_cut())
+        .where("gap IS NOT NULL OR ends_slice")
+        .withColumn("sequence", F.struct(*keys))
     )
-    before, everywhere = (Window.unboundedPreceding, -1), (Window.unboundedPreceding, Window.unboundedFollowing)
-    across, within = slicing.across(), slicing.within()
-    nearest = F.coalesce(
-        F.last("tail", ignorenulls=True).over(across.rowsBetween(*before)),
-        F.first("head", ignorenulls=True).over(across.rowsBetween(*everywhere)),
+    # One row per slice of a cut sequence, so there are at most twice as many as there are cuts.
+    carried = (
+        in_slices.where("ends_slice")
+        .withColumn("latest", F.coalesce(column, "earlier"))
+        .select("sequence", SLICE, *nearest(Window.partitionBy("sequence").orderBy(SLICE), "latest", "later"))
+        .toDF("sequence", SLICE, "before_slice", "first_of_all")
     )
     return (
-        _add_guests(sliced, ends.withColumn("guest", nearest), slicing)
-        .select(
-            "gap",
-            F.last(column, ignorenulls=True).over(within.rowsBetween(*before)).alias("earlier"),
-            F.first(column, ignorenulls=True).over(within.rowsBetween(*everywhere)).alias("later"),
-        )
-        .where("gap IS NOT NULL")
+        in_slices.where("gap IS NOT NULL")
+        .join(F.broadcast(carried), ["sequence", SLICE], "left")
+        .selectExpr("gap", "coalesce(earlier, before_slice) AS earlier", "coalesce(later, first_of_all) AS later")
         .selectExpr(
             "gap.*",
             f"coalesce(earlier, later) AS {column}",
-            "CASE WHEN earlier IS NOT NULL THEN 'earlier' WHEN later IS NOT NULL THEN 'later' ELSE 'none' END AS origin",
+            "IF(earlier IS NOT NULL, 'earlier', IF(later IS NOT NULL, 'later', 'none')) AS origin",
         )
     )
 
@@ -99,8 +102,7 @@ def runs(
     built inside each slice; only a slice's first and last piece go on to meet those of other slices.
     """
     slice_window = Window.partitionBy(*keys, SLICE)
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    latest_start = F.max(F.when(starts, F.col("tstamp"))).over(slice_window.orderBy("tstamp").rowsBetween(*so_far))
+    latest_start = F.max(F.when(starts, F.col("tstamp"))).over(slice_window.orderBy("tstamp").rowsBetween(*_SO_FAR))
 
     def merge(time: str, pings: str) -> list[Column]:
         return [
@@ -112,7 +114,7 @@ def runs(
 
     pieces = rows.withColumn("started", latest_start).groupBy(*keys, SLICE, "started").agg(*merge("tstamp", "count(*)"))
     is_whole = F.col("started") < F.max("started").over(slice_window)
-    meeting = Window.partitionBy(*keys, "whole_in").orderBy("ended").rowsBetween(*so_far)
+    meeting = Window.partitionBy(*keys, "whole_in").orderBy("ended").rowsBetween(*_SO_FAR)
     return (
         pieces.withColumn("whole_in", F.when(is_whole, F.col(SLICE)))
         .withColumn("started", F.max("started").over(meeting))
@@ -128,19 +130,16 @@ def drop_guests(rows: DataFrame) -> DataFrame:
 
 
 def _per_slice(sliced: DataFrame, slicing: Slicing, *summaries: Column) -> DataFrame:
-    return slicing.cut_sequences(sliced).groupBy(*slicing.keys, SLICE).agg(*summaries)
+    return sliced.where(slicing.is_cut()).groupBy(*slicing.keys, SLICE).agg(*summaries)
 
 
-def _end_row(end: str, slicing: Slicing, columns: Sequence[str], among: str = "true") -> Column:
+def _end_row(end: str, order: Sequence[str], columns: Sequence[str]) -> Column:
     """A slice's first (``min_by``) or last (``max_by``) row.
 
-    With a single order column each value is picked on its own, which lets Spark aggregate by hash
-    instead of sorting.
+    Each value is picked on its own, which lets Spark aggregate by hash where the order is a single column.
     """
-    order = ", ".join(slicing.order)
-    if len(slicing.order) > 1:
-        return F.expr(f"{end}(struct({', '.join(columns)}), struct({order})) FILTER (WHERE {among})")
-    return F.struct(*[F.expr(f"{end}({name}, {order}) FILTER (WHERE {among}) AS {name}") for name in columns])
+    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+    return F.struct(*[F.expr(f"{end}({name}, {position}) AS {name}") for name in columns])
 
 
 def _add_guests(sliced: DataFrame, guests: DataFrame, slicing: Slicing) -> DataFrame:

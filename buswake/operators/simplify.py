@@ -28,7 +28,11 @@ def simplify_traces(pings: DataFrame, tolerance_m: float = 25.0, plane: geo.Plan
         x = points["longitude"].to_numpy() * plane.metres_per_longitude
         y = points["latitude"].to_numpy() * plane.metres_per_latitude
         starts = _path_starts(points)
-        return points.filter(_douglas_peucker(x, y, starts | np.roll(starts, -1), tolerance_m)).select(_KEPT).to_batches()
+        return (
+            points.filter(_douglas_peucker(x, y, starts | np.roll(starts, -1), tolerance_m))
+            .select(_KEPT)
+            .to_batches()
+        )
 
     def simplify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished: list[pa.RecordBatch] = []

@@ -40,9 +40,9 @@ class Slicing(ABC):
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the ``slice`` column, which never falls along a sequence."""
 
-    def cut_sequences(self, sliced: DataFrame) -> DataFrame:
-        """The sliced rows, less those whose sequence is known to be a single slice."""
-        return sliced
+    def is_cut(self) -> Column:
+        """False for a sliced row whose sequence is known to be a single slice."""
+        return F.lit(True)
 
     def within(self) -> WindowSpec:
         """The window over the rows of one slice."""
@@ -115,12 +115,12 @@ class EvenSlices(Slicing):
             .selectExpr(*rows.columns, SLICE, f"copy > 0 AS {GUEST}")
         )
 
-    def cut_sequences(self, sliced: DataFrame) -> DataFrame:
+    def is_cut(self) -> Column:
         if not self.cuts or not self.keys:
-            return sliced if self.cuts else sliced.limit(0)
-        cuts = self._cut_table()
+            return F.lit(bool(self.cuts))
+        cuts, key = self._cut_table(), F.struct(*self.keys)
         before, after = (F.get(cuts, F.col(SLICE) - back)["position"].dropFields(*self.order) for back in (1, 0))
-        return sliced.where(F.struct(*self.keys).eqNullSafe(before) | F.struct(*self.keys).eqNullSafe(after))
+        return key.eqNullSafe(before) | key.eqNullSafe(after)
 
     def _cut_table(self) -> Column:
         cuts = [{"position": dict(zip([*self.keys, *self.order], cut)), "size": len(cut)} for cut in self.cuts]

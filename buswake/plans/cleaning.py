@@ -32,7 +32,9 @@ def fill_service_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_service_date_by_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ping's date and its origin when it may borrow only within its own trip."""
-    dated = cleaning.with_service_date_from_trip(raw_pings(spark, data_dir).select("ingest_seq", "event_no_trip", "opd_date"))
+    dated = cleaning.with_service_date_from_trip(
+        raw_pings(spark, data_dir).select("ingest_seq", "event_no_trip", "opd_date")
+    )
     return dated.selectExpr("ingest_seq", "event_no_trip AS trip_id", "service_date", "origin")
 
 
@@ -48,7 +50,11 @@ def service_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odometer speed of every ping that has a trip and a timestamp, before any filter."""
-    return _cleaned(spark, data_dir).select("ingest_seq", "trip_id", "tstamp", "speed").dropna(subset=["trip_id", "tstamp"])
+    return (
+        _cleaned(spark, data_dir)
+        .select("ingest_seq", "trip_id", "tstamp", "speed")
+        .dropna(subset=["trip_id", "tstamp"])
+    )
 
 
 def speed_limit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,9 @@ def fetch_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
         days = [row.run_date for row in saved.select("run_date").distinct().collect()]
         return fetch.fetch_feed(feeds, feed, SavedService(saved), fleet, days)
 
-    pings, stops = in_parallel(spark, partial(request, PING_FEED, "breadcrumb_response"), partial(request, STOP_FEED, "stop_page"))
+    pings, stops = in_parallel(
+        spark, partial(request, PING_FEED, "breadcrumb_response"), partial(request, STOP_FEED, "stop_page")
+    )
     return pings.union(stops)
 
 
@@ -65,7 +67,11 @@ def stop_page_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_first_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first data row of every usable table, tab-joined with its trip, whether or not its vehicle is listed."""
-    return _sections(spark, data_dir).where("outcome = 'ok'").select("fetch_id", "section_no", "trip_id", "width", "payload")
+    return (
+        _sections(spark, data_dir)
+        .where("outcome = 'ok'")
+        .select("fetch_id", "section_no", "trip_id", "width", "payload")
+    )
 
 
 def _sections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +118,11 @@ def message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = roster.vehicles(read_table(spark, data_dir, "roster_line"))
     senders = {
         PING_FEED: raw_pings(spark, data_dir).select(F.col("vehicle_id").cast("string")),
-        STOP_FEED: read_table(spark, data_dir, "stop_message").select(F.substring_index("payload", "\t", 1).alias("vehicle_id")),
+        STOP_FEED: read_table(spark, data_dir, "stop_message").select(
+            F.substring_index("payload", "\t", 1).alias("vehicle_id")
+        ),
     }
-    pings, stops = (messages_per_vehicle(sent, fleet).select(F.lit(feed).alias("feed"), "*") for feed, sent in senders.items())
+    pings, stops = (
+        messages_per_vehicle(sent, fleet).select(F.lit(feed).alias("feed"), "*") for feed, sent in senders.items()
+    )
     return pings.union(stops)

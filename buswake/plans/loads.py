@@ -7,7 +7,14 @@ from buswake.analytics import inventory
 from buswake.jobs import daily, load
 from buswake.operators import cleaning, messages, trips
 from buswake.operators.joins import absent
-from buswake.plans.workspace import new_feeds, new_store, pings_and_trips, raw_pings, roster_from_file, store_with_history
+from buswake.plans.workspace import (
+    new_feeds,
+    new_store,
+    pings_and_trips,
+    raw_pings,
+    roster_from_file,
+    store_with_history,
+)
 from buswake.sources.capture import read_table
 
 

@@ -120,7 +120,8 @@ def tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tsv_points_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points in every captured point file, each with its line number and its full precision."""
-    return points.points(read_table(spark, data_dir, "point_file").toDF("name", "body")).withColumnRenamed("name", "file_id")
+    files = read_table(spark, data_dir, "point_file").toDF("name", "body")
+    return points.points(files).withColumnRenamed("name", "file_id")
 
 
 def tsv_to_geojson(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ CHECK_TRIP_TRANSITIONS = " UNION ALL ".join(
     f"""
 SELECT '{ordering}' AS ordering, count(*) FILTER (trip IS DISTINCT FROM trip_before) AS runs,
        count(DISTINCT trip) AS trips, runs <> trips AS flagged
-FROM (SELECT {trip} AS trip, lag({trip}) OVER (ORDER BY {order}) AS trip_before FROM {table} WHERE {trip} IS NOT NULL)"""
+FROM (SELECT {trip} AS trip, lag({trip}) OVER (ORDER BY {order}) AS trip_before
+      FROM {table} WHERE {trip} IS NOT NULL)"""
     for ordering, table, trip, order in (
         ("time", "stored_breadcrumb", "trip_id", "tstamp, trip_id"),
         ("arrival", "raw_breadcrumb", "event_no_trip", "ingest_seq"),

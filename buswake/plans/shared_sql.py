@@ -56,7 +56,7 @@ def distance(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 
 
 def cleaning(source: str) -> str:
-    """Tables from ``timed`` through ``cleaned`` to ``new_pings`` and ``merged_trips``, for raw pings that have a ``batch``."""
+    """Tables from ``parsed`` to ``new_pings`` and ``merged_trips``, for raw pings that have a ``batch``."""
     return f"""
 parsed AS (SELECT *, event_no_trip AS trip_id, {SERVICE_DATE} AS parsed_date FROM {source}),
 dated AS (
@@ -108,11 +108,12 @@ def ping_decoding(source: str) -> str:
     def typed(name: str, kind: str) -> str:
         path = f"'$.{name.upper()}'"
         number = f"nullif(TRY_CAST(object ->> {path} AS DOUBLE), 'NaN')"
+        integer = f"TRY_CAST(object ->> {path} AS BIGINT)"
         is_number = f"json_type(object, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
         return {
             "text": f"CASE WHEN json_type(object, {path}) = 'VARCHAR' THEN object ->> {path} END AS {name}",
             "real": f"CASE WHEN {is_number} THEN {number} END AS {name}",
-            "whole": f"CASE WHEN {is_number} AND {number} % 1 = 0 THEN TRY_CAST(object ->> {path} AS BIGINT) END AS {name}",
+            "whole": f"CASE WHEN {is_number} AND {number} % 1 = 0 THEN {integer} END AS {name}",
         }[kind]
 
     return f"""
@@ -131,7 +132,8 @@ def stop_decoding(source: str) -> str:
     """Tables ``stops``, ``first_stops``, ``new_stops`` and ``merged_stops`` from tab-joined messages."""
 
     def number(place: int, kind: str) -> str:
-        return f"CASE WHEN regexp_full_match(cells[{place}], ' *[+-]?[0-9]+ *') THEN TRY_CAST(cells[{place}] AS {kind}) END"
+        text = f"cells[{place}]"
+        return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN TRY_CAST({text} AS {kind}) END"
 
     return f"""
 stop_cells AS (SELECT *, string_split(rtrim(payload, chr(13) || chr(10)), chr(9)) AS cells FROM {source}),
@@ -162,7 +164,8 @@ ELEMENTS = f"""
 arrays AS (
     SELECT *, json_extract(CASE WHEN {IS_JSON_ARRAY} THEN body END, '$[*]') AS items
     FROM (SELECT DISTINCT * FROM breadcrumb_response) WHERE fetch_error IS NULL),
-items AS (SELECT fetch_id, run_date, vehicle_id, generate_subscripts(items, 1) AS place, unnest(items) AS item FROM arrays),
+items AS (
+    SELECT fetch_id, run_date, vehicle_id, generate_subscripts(items, 1) AS place, unnest(items) AS item FROM arrays),
 elements AS (
     SELECT fetch_id, (place - 1)::INTEGER AS element_no, run_date, vehicle_id,
            CASE WHEN json_type(item) = 'OBJECT' THEN len(list_distinct(json_keys(item)))::INTEGER END AS field_count,
@@ -172,7 +175,8 @@ elements AS (
 # Decodes decimal entities and the three named ones that the feed service uses.
 _UNESCAPED_PIECE = """array_to_string(list_transform(regexp_extract_all(piece, '&#?[0-9a-z]+;|[^&]+|&'), lambda part:
     CASE WHEN regexp_full_match(part, '&#[0-9]+;') THEN chr(TRY_CAST(part[3:-2] AS INTEGER))
-         WHEN part = '&amp;' THEN '&' WHEN part = '&lt;' THEN '<' WHEN part = '&nbsp;' THEN chr(160) ELSE part END), '')"""
+         WHEN part = '&amp;' THEN '&' WHEN part = '&lt;' THEN '<'
+         WHEN part = '&nbsp;' THEN chr(160) ELSE part END), '')"""
 
 SECTIONS = rf"""
 pages AS (
@@ -181,7 +185,8 @@ pages AS (
     FROM (SELECT DISTINCT * FROM stop_page) WHERE fetch_error IS NULL),
 pairs AS (
     SELECT fetch_id, run_date, vehicle_id, n::INTEGER AS section_no,
-           nullif(regexp_extract(regexp_replace(headings[n + 1], '<[^>]*>', '', 'g'), 'TRIP ([0-9]+)', 1), '') AS trip_id,
+           nullif(regexp_extract(regexp_replace(headings[n + 1], '<[^>]*>', '', 'g'), 'TRIP ([0-9]+)', 1), '')
+               AS trip_id,
            regexp_extract_all(grids[n + 1], '(?is)<tr\b[^>]*>(.*?)</tr>', 1) AS lines,
            len(regexp_extract_all(lines[1], '(?i)<th\b'))::INTEGER AS width,
            regexp_extract_all(lines[2], '(?is)<td\b[^>]*>(.*?)</td>', 1) AS cells

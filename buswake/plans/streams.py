@@ -80,7 +80,8 @@ def stream_trip_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_last_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's last known position."""
-    return monitors.last_positions(stream_table(spark, data_dir, "raw_breadcrumb"), work_folder(spark, "positions")).catch_up()
+    raw = stream_table(spark, data_dir, "raw_breadcrumb")
+    return monitors.last_positions(raw, work_folder(spark, "positions")).catch_up()
 
 
 def stream_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,12 +35,15 @@ def roster_from_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured pings as they were decoded."""
     return read_table(spark, data_dir, "raw_breadcrumb")
 
 
 def stored_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured breadcrumb table."""
     return read_table(spark, data_dir, "stored_breadcrumb")
 
 
 def pings_and_trips(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The captured breadcrumb and trip tables."""
     return stored_pings(spark, data_dir), read_table(spark, data_dir, "stored_trip")

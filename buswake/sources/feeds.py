@@ -39,4 +39,6 @@ class Feeds:
         return self._by_day(f"failed/{feed}", "vehicle_id string", "run_date, vehicle_id")
 
     def _by_day(self, name: str, schema: str, key: str, gather: bool = True) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", f"{schema}, run_date date", tuple(key.split(", ")), "run_date", gather)
+        return Table(
+            self.spark, f"{self.path}/{name}", f"{schema}, run_date date", tuple(key.split(", ")), "run_date", gather
+        )

@@ -32,7 +32,9 @@ class SavedService:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         request = ["run_date", "vehicle_id"]
-        latest = self.responses.groupBy(*request).agg(F.expr("max_by(struct(fetch_id, body, fetch_error), fetch_id) AS saved"))
+        latest = self.responses.groupBy(*request).agg(
+            F.expr("max_by(struct(fetch_id, body, fetch_error), fetch_id) AS saved")
+        )
         return requests.join(latest, request, "left").select(*request, "saved.*")
 
 

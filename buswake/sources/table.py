@@ -78,7 +78,9 @@ class Table:
 
         Files are sorted by key, so that Parquet's statistics can stand in for an index.
         """
-        typed = rows.selectExpr(*[f"CAST({name} AS {kind})" for name, kind in schemas.column_types(self.schema).items()])
+        typed = rows.selectExpr(
+            *[f"CAST({name} AS {kind})" for name, kind in schemas.column_types(self.schema).items()]
+        )
         partition = [self.partition] if self.partition else []
         arranged = typed.hint("rebalance", *partition) if self.gather else typed
         written = Observation()

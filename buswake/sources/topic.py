@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from buswake import schemas
+from buswake.functions.clock import SECONDS_PER_DAY
 from buswake.session import cores
 from buswake.sources import files
 
@@ -48,9 +49,11 @@ def replay(rows: DataFrame, topic: str, order: Sequence[str], parts: int | None
         .parquet(topic)
     )
     names = sorted(files.list_names(spark, f"{topic}/part-*"), key=_range_and_piece)
-    first_ms = int(time.time() * 1000) - len(names)
+    # Some file systems keep whole seconds only, and a stream overlooks files that are days older than the newest.
+    step_ms = 1000 if len(names) <= SECONDS_PER_DAY else 1
+    first_ms = int(time.time()) * 1000 - step_ms * len(names)
     for place, name in enumerate(names):
-        files.set_modified(spark, f"{topic}/{name}", first_ms + place)
+        files.set_modified(spark, f"{topic}/{name}", first_ms + step_ms * place)
     return written.get["rows"]
 
 

@@ -24,7 +24,8 @@ def write_tsv(rows: DataFrame, folder: str) -> None:
     A null is an empty cell and an empty string is ``""``. Without rows there is one file with the header.
     """
     as_text = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-    rows.withColumns(as_text).write.options(extension="tsv", maxRecordsPerFile=MAX_LINES_PER_FILE, **_FORMAT).csv(folder)
+    writer = rows.withColumns(as_text).write
+    writer.options(extension="tsv", maxRecordsPerFile=MAX_LINES_PER_FILE, **_FORMAT).csv(folder)
 
 
 def read_tsv(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -121,7 +121,9 @@ def trip_matches(raw: DataFrame, stop_messages: DataFrame, folder: str) -> LiveT
     """
     pings = raw.selectExpr("event_no_trip AS trip_id", "arrival_ts AS ping_arrival")
     stops = messages.decode_stop_events(stop_messages).selectExpr(
-        "trip_id", "ingest_seq AS stop_seq", "struct(route_number, service_key, direction, arrival_ts AS stop_arrival) AS stop"
+        "trip_id",
+        "ingest_seq AS stop_seq",
+        "struct(route_number, service_key, direction, arrival_ts AS stop_arrival) AS stop",
     )
     matched = (
         pings.unionByName(stops, allowMissingColumns=True)
@@ -133,11 +135,15 @@ def trip_matches(raw: DataFrame, stop_messages: DataFrame, folder: str) -> LiveT
             F.expr("min_by(stop, stop_seq) AS stop"),
         )
     )
-    return LiveTable(matched.select("trip_id", "pings", "first_ping_arrival", "stop.*"), ["trip_id"], folder, "pings > 0")
+    return LiveTable(
+        matched.select("trip_id", "pings", "first_ping_arrival", "stop.*"), ["trip_id"], folder, "pings > 0"
+    )
 
 
 def _timed_positions(raw: DataFrame) -> DataFrame:
     """The pings that say on their own where and when they were sent."""
     located = cleaning.nan_as_null(raw.where(F.col("act_time").between(0, quality.LAST_ACT_TIME)))
     timed = cleaning.with_timestamp(cleaning.with_own_date(located.where(cleaning.has_position())))
-    return timed.withColumnsRenamed({"event_no_trip": "trip_id", "gps_latitude": "latitude", "gps_longitude": "longitude"})
+    return timed.withColumnsRenamed(
+        {"event_no_trip": "trip_id", "gps_latitude": "latitude", "gps_longitude": "longitude"}
+    )

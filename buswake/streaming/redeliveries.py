@@ -22,7 +22,9 @@ class FirstDeliveries:
     def __init__(self, messages: DataFrame, folder: str):
         self._messages, self._folder = messages, folder
         schema = f"{schemas.MESSAGE}, digest binary, arrival_date date"
-        self.topic = Table(messages.sparkSession, f"{folder}/topic", schema, ("digest", "arrival_date"), "arrival_date", gather=False)
+        self.topic = Table(
+            messages.sparkSession, f"{folder}/topic", schema, ("digest", "arrival_date"), "arrival_date", gather=False
+        )
 
     def start(self, follow: bool = True) -> StreamingQuery:
         """Start forwarding from where the last run stopped."""
@@ -34,5 +36,7 @@ class FirstDeliveries:
         return self.topic.read().select(schemas.column_names(schemas.MESSAGE))
 
     def _forward(self, messages: DataFrame, _micro_batch: int) -> None:
-        keyed = messages.withColumns({"arrival_date": clock.utc_date("arrival_ts"), "digest": F.unhex(F.sha2("payload", 256))})
+        keyed = messages.withColumns(
+            {"arrival_date": clock.utc_date("arrival_ts"), "digest": F.unhex(F.sha2("payload", 256))}
+        )
         self.topic.insert_new(first_per_key(keyed, self.topic.key, "ingest_seq"), self.topic.partitions_of(keyed))

@@ -67,7 +67,11 @@ class IdleSessions:
         if not files.matches(self._spark, f"{state}/state"):
             return
         last_batch = self._spark.read.format("state-metadata").load(state).first().maxBatchId
-        held = self._spark.read.format("statestore").load(state).select(F.col("value").cast(self._windows.schema.toNullable()))
+        held = (
+            self._spark.read.format("statestore")
+            .load(state)
+            .select(F.col("value").cast(self._windows.schema.toNullable()))
+        )
         self._closed.write(held.select("value.*"), last_batch)
 
     def read(self) -> DataFrame:
@@ -78,11 +82,15 @@ class IdleSessions:
 def trip_sessions(raw: DataFrame, folder: str, idle_s: int = IDLE_S) -> IdleSessions:
     """Each trip's pings, grouped until the trip falls silent."""
     pings = raw.selectExpr("event_no_trip AS trip_id", "arrival_ts", "ingest_seq")
-    return IdleSessions(pings, "trip_id", [F.expr("count(*) AS pings"), F.expr("min(ingest_seq) AS first_seq")], folder, idle_s)
+    return IdleSessions(
+        pings, "trip_id", [F.expr("count(*) AS pings"), F.expr("min(ingest_seq) AS first_seq")], folder, idle_s
+    )
 
 
 def feed_bursts(feed: str, messages: DataFrame, folder: str, idle_s: int = IDLE_S) -> IdleSessions:
     """One feed's bursts: what a subscriber holds and then loads at once, in messages and bytes."""
-    sizes = messages.select(F.lit(feed).alias("feed"), "arrival_ts", F.expr("coalesce(octet_length(payload), 0) AS bytes"))
+    sizes = messages.select(
+        F.lit(feed).alias("feed"), "arrival_ts", F.expr("coalesce(octet_length(payload), 0) AS bytes")
+    )
     measures = [F.expr("count(*) AS messages"), F.expr("sum(bytes) AS payload_bytes")]
     return IdleSessions(sizes, "feed", measures, folder, idle_s)

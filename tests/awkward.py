@@ -33,7 +33,13 @@ def write_awkward_capture(folder, seed=0):
         stored_breadcrumb=draw.sample(stored, len(stored)),
         stored_trip=[_trip(draw, trip) for trip in [HOT_TRIP, *TRIPS[:24], 999]],
         stored_stop_event=[
-            (trip, draw.choice([1, 2, None]), draw.choice([20, 7, None]), draw.choice(["W", "", None]), draw.choice([0, 1, None]))
+            (
+                trip,
+                draw.choice([1, 2, None]),
+                draw.choice([20, 7, None]),
+                draw.choice(["W", "", None]),
+                draw.choice([0, 1, None]),
+            )
             for trip in [*TRIPS[::3], 998]
         ],
         point_file=[(1, "x\ty\tspeed\n1\t2\t3\n"), (2, None), (-3, "")],
@@ -65,7 +71,9 @@ def _raw_pings(draw, count):
     pings = []
     for place, (seq, moment) in enumerate(_arrivals(draw, count)):
         if draw.random() < 0.2:
-            pings.append((seq, moment, HOT_TRIP, 1, OPERATING_DATES[0], 9000, 45_000.0, sometimes(45.51, None), -122.683, 1.0))
+            pings.append(
+                (seq, moment, HOT_TRIP, 1, OPERATING_DATES[0], 9000, 45_000.0, sometimes(45.51, None), -122.683, 1.0)
+            )
             continue
         act_time = 5 * draw.randrange(1790, 1830) + draw.choice([0, 0, 86_400])
         pings.append(
@@ -74,7 +82,9 @@ def _raw_pings(draw, count):
                 moment,
                 sometimes(HOT_TRIP if draw.random() < 0.25 else draw.choice(TRIPS), None, 500 + place),
                 sometimes(draw.randrange(1, 5), None),
-                draw.choice(BAD_DATES) if place < 5 or 300 < place < 520 else sometimes(draw.choice(OPERATING_DATES), *BAD_DATES),
+                draw.choice(BAD_DATES) if place < 5 or 300 < place < 520 else sometimes(
+                    draw.choice(OPERATING_DATES), *BAD_DATES
+                ),
                 sometimes(act_time, None, -1, 0, 86_400, 97_200, 97_201, 2**62, -(2**62)),
                 sometimes(5.0 * act_time + draw.randrange(20), None, NAN, -3.0, 1e7),
                 sometimes(draw.choice([45.51, 45.5115, 45.6]), None, NAN, 0.0, -0.0),
@@ -89,12 +99,21 @@ def _ping_payload(draw, ping):
     fields = dict(zip(map(str.upper, schemas.PING_FIELDS), ping[2:]))
     if draw.random() < 0.9:
         return json.dumps(fields)
-    return draw.choice([None, "", "{}", "7", json.dumps([fields]), json.dumps(fields)[:-1], json.dumps({**fields, "METERS": "9"})])
+    return draw.choice(
+        [None, "", "{}", "7", json.dumps([fields]), json.dumps(fields)[:-1], json.dumps({**fields, "METERS": "9"})]
+    )
 
 
 def _stop_cells(draw):
     route = draw.choice(["20", " 7 ", "+3", "", "2.5", "99999999999"])
-    return [draw.choice(["1", "2", "", " 2", "x"]), "a", "b", route, draw.choice(["0", "1", "-1", "out"]), draw.choice(["W", "W ", ""])]
+    return [
+        draw.choice(["1", "2", "", " 2", "x"]),
+        "a",
+        "b",
+        route,
+        draw.choice(["0", "1", "-1", "out"]),
+        draw.choice(["W", "W ", ""]),
+    ]
 
 
 def _stop_payload(draw):
@@ -110,10 +129,14 @@ def _ping_response(draw):
 
 def _stop_page(draw):
     def section():
-        cells = [draw.choice([cell, f" <b>{cell}</b>&nbsp;"]) for cell in _stop_cells(draw)][: draw.choice([6, 6, 6, 5])]
+        cells = [
+            draw.choice([cell, f" <b>{cell}</b>&nbsp;"]) for cell in _stop_cells(draw)
+        ][: draw.choice([6, 6, 6, 5])]
         row = "<tr>" + "".join(f"<TD class='n'>{cell}</TD>" for cell in cells) + "</tr>"
         heading = f"<h2>{draw.choice(['TRIP', 'TRIP', 'TRIP', 'trip'])} {draw.choice(TRIPS)}</h2>"
-        return heading * draw.choice([1, 1, 1, 2]) + f"<table><tr>{'<th>c</th>' * 6}</tr>{row * draw.randrange(3)}</table>"
+        return heading * draw.choice(
+            [1, 1, 1, 2]
+        ) + f"<table><tr>{'<th>c</th>' * 6}</tr>{row * draw.randrange(3)}</table>"
 
     return "".join(section() for _ in range(draw.randrange(5)))
 
@@ -123,7 +146,9 @@ def _responses(draw, body):
     for fetch_id in draw.sample(range(-(2**61), 2**61), 40):
         day, vehicle = date(2023, 2, draw.randrange(5, 8)), draw.choice(["1", "2", "03", "3"])
         text = draw.choices([body(draw), None, "", "{}"], [9, 1, 1, 1])[0]
-        rows += [(fetch_id, day, vehicle, text, draw.choices([None, "timeout", ""], [8, 1, 1])[0])] * draw.choice([1, 1, 3])
+        rows += [
+            (fetch_id, day, vehicle, text, draw.choices([None, "timeout", ""], [8, 1, 1])[0])
+        ] * draw.choice([1, 1, 3])
     return rows
 
 
@@ -131,13 +156,21 @@ def _trip(draw, trip):
     if trip in (HOT_TRIP, 235074028):
         return (trip, 20, 1, "W", "0")
     key = draw.choices(["W", "S", "W ", "", "Weekday", 'a\t"b"\r\nc\\', None], [8, 1, 1, 1, 1, 1, 1])[0]
-    return (trip, draw.choice([20, 20, 20, 7, -1, None]), draw.choice([1, 1, 2, None]), key, draw.choice(["0", "0", "0", "1", None]))
+    return (
+        trip,
+        draw.choice([20, 20, 20, 7, -1, None]),
+        draw.choice([1, 1, 2, None]),
+        key,
+        draw.choice(["0", "0", "0", "1", None]),
+    )
 
 
 def _stored_pings(draw):
     pings = {}
     for trip in [HOT_TRIP] * 60 + TRIPS[:12] * 8 + TRIPS[12:]:
-        moment = draw.choice(DAYS) + timedelta(hours=draw.choice([1, 2, 8, 10, 16, 17, 23]), minutes=draw.choice([29, 57]))
+        moment = draw.choice(DAYS) + timedelta(
+            hours=draw.choice([1, 2, 8, 10, 16, 17, 23]), minutes=draw.choice([29, 57])
+        )
         row, col = draw.randrange(-4, 5), draw.choice([0, 1, 2, 68])
         for _ in range(draw.randrange(1, 40)):
             position = (round(45.511 + row * 0.0005, 6), round(-122.683 + col * 0.0005, 6))

@@ -18,7 +18,9 @@ def test_operating_dates(spark):
         "31DEC9999:0": date(9999, 12, 31),
         "1JAN0001:0": date(1, 1, 1),
     }
-    invalid = ["09JAN2023", "29FEB2023:0", " 09JAN2023:0", "09JAN2023 :0", "009JAN2023:0", "09ANF2023:0", "09JAN23:0", ""]
+    invalid = [
+        "09JAN2023", "29FEB2023:0", " 09JAN2023:0", "09JAN2023 :0", "009JAN2023:0", "09ANF2023:0", "09JAN23:0", ""
+    ]
     invalid += ["01JAN0000:0", "٠٩JAN2023:0", " 9JAN2023:0", "9 JAN2023:0", "9TJAN2023:0", "+9JAN2023:0", " JAN2023:0"]
     cases |= dict.fromkeys([*invalid, "09JAN 023:0", "09JAN+023:0", "09JAN202 :0", "TJAN2023:0", "T9JAN2023:0", None])
     texts = frame(spark, "opd_date string", [(text,) for text in cases])
@@ -66,7 +68,12 @@ def test_speeds_come_before_the_filters(spark):
         [(0, 0.0, 0.0, None), (0, 0.0, 0.0, "repeat"), (5, 50.0, 10.0, None)],
         [(0, 100.0, -10.0, None), (5, 50.0, -10.0, None)],
         [(0, 0.0, 80.0, None), (5, 400.0, 80.0, None), (10, 805.0, 81.0, "too_fast")],
-        [(0, 0.0, None, "null_speed"), (5, NAN, None, "null_speed"), (10, 9.0, None, "null_speed"), (15, 59.0, 10.0, None)],
+        [
+            (0, 0.0, None, "null_speed"),
+            (5, NAN, None, "null_speed"),
+            (10, 9.0, None, "null_speed"),
+            (15, 59.0, 10.0, None),
+        ],
         [(0, 0.0, 10.0, None), (5, 50.0, 10.0, None), (10, 1050.0, 200.0, "too_fast"), (10, 1050.0, 0.0, None)],
     ]
     steps = [(trip, step) for trip, steps in enumerate(trips) for step in steps]
@@ -75,7 +82,12 @@ def test_speeds_come_before_the_filters(spark):
 
 
 def test_rejects_have_no_speed_and_are_nobodys_neighbour(spark):
-    pings = [raw_ping(1, 0), raw_ping(2, None, 999.0), raw_ping(3, 5, 999.0, trip=None), raw_ping(4, 10, 100.0, lat=NAN)]
+    pings = [
+        raw_ping(1, 0),
+        raw_ping(2, None, 999.0),
+        raw_ping(3, 5, 999.0, trip=None),
+        raw_ping(4, 10, 100.0, lat=NAN),
+    ]
     assert cleaned(spark, pings, "speed", "reason") == [
         (10.0, None),
         (None, "no_timestamp"),

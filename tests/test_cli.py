@@ -24,9 +24,17 @@ def run(spark, tmp_path, capsys):
 
 
 def test_from_the_feed_service_to_the_maps(spark, run, tmp_path):
-    ping = {"EVENT_NO_TRIP": 11, "VEHICLE_ID": 7, "OPD_DATE": "09JAN2023:0", "GPS_LATITUDE": 45.5, "GPS_LONGITUDE": -122.6}
+    ping = {
+        "EVENT_NO_TRIP": 11,
+        "VEHICLE_ID": 7,
+        "OPD_DATE": "09JAN2023:0",
+        "GPS_LATITUDE": 45.5,
+        "GPS_LONGITUDE": -122.6,
+    }
     (tmp_path / "fleet.txt").write_text("7\r\n8\r\n")
-    (tmp_path / "breadcrumb-7").write_text(json.dumps([{**ping, "ACT_TIME": 61_200 + n, "METERS": 9.5 * n} for n in (0, 5)]))
+    (tmp_path / "breadcrumb-7").write_text(
+        json.dumps([{**ping, "ACT_TIME": 61_200 + n, "METERS": 9.5 * n} for n in (0, 5)])
+    )
     (tmp_path / "stop-7").write_text(PAGE)
     day = "--roster ~/fleet.txt --feeds ~/feeds --day 2023-01-10"
 
@@ -54,7 +62,9 @@ def test_batch_loads(run, awkward_dir):
     assert "breadcrumb" in run(f"import-history --store ~/store {tables}")
     assert "rows_in=2400" in run(f"load-pings --store ~/store --raw {awkward_dir}/raw_breadcrumb.parquet")
     assert "messages=120" in run(f"load-stops --store ~/store --messages {awkward_dir}/stop_message.parquet")
-    assert run(f"replay-pings --raw {awkward_dir}/raw_breadcrumb.parquet --topic ~/topic") == "2400 messages published\n"
+    assert run(
+        f"replay-pings --raw {awkward_dir}/raw_breadcrumb.parquet --topic ~/topic"
+    ) == "2400 messages published\n"
 
 
 def test_analyses_read_the_store(spark, run, awkward_dir, tmp_path):
@@ -69,7 +79,14 @@ def test_plans(spark, run, awkward_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 8
 
 
-@pytest.mark.parametrize("line", ["run-plan --name nothing --data ~", "analyse --analysis headways --store ~", "publish-pings --roster ~ --feeds ~ --until 2023-01-01"])
+@pytest.mark.parametrize(
+    "line",
+    [
+        "run-plan --name nothing --data ~",
+        "analyse --analysis headways --store ~",
+        "publish-pings --roster ~ --feeds ~ --until 2023-01-01",
+    ],
+)
 def test_bad_arguments_are_refused(run, line):
     with pytest.raises(SystemExit):
         run(line)

@@ -29,11 +29,15 @@ def points_in(body):
     elif {"x", "y", "speed"} <= set(header):
         names = [{"x": "longitude", "y": "latitude", "speed": "speed"}.get(name) for name in header]
     else:
-        names, lines = ["latitude", "longitude", "speed", "weather"], [line for line in lines if len(line) <= len(header) == 4]
+        names, lines = ["latitude", "longitude", "speed", "weather"], [
+            line for line in lines if len(line) <= len(header) == 4
+        ]
     for line in lines:
         cells = dict(zip(names, line + [None] * len(names)))
         numbers = [cells[name] or "" for name in ("longitude", "latitude", "speed")]
-        if all(re.fullmatch(r"\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*", n) and math.isfinite(float(n)) for n in numbers):
+        if all(
+            re.fullmatch(r"\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*", n) and math.isfinite(float(n)) for n in numbers
+        ):
             yield *map(float, numbers), *map(cells.get, PROPERTIES)
 
 
@@ -64,14 +68,20 @@ def test_point_files_with_every_kind_of_quoting(spark, tmp_path):
         "Latitude\tLongitude\tSpeed",
         "",
     ]
-    numbers = ["1", "-2.7", " 9.9 ", "1.25e1", ".5", "5.", '"3"', "45.12345678"] * 4 + ["", "NaN", "1e999", "4,5", "1d", "0x1p3"]
+    numbers = [
+        "1", "-2.7", " 9.9 ", "1.25e1", ".5", "5.", '"3"', "45.12345678"
+    ] * 4 + ["", "NaN", "1e999", "4,5", "1d", "0x1p3"]
     texts = ["", "é", '""', '"a\tb"', '"a\r\nb"', '"say ""hi"""', 'in"side', '"a"b"c', " x ", '"\n1\t2\t3\n"', '"open']
 
     def body():
-        lines = ["\t".join([*draw.choices(numbers, k=3), *draw.choices(texts, k=3)][: draw.randrange(7)]) for _ in range(20)]
+        lines = [
+            "\t".join([*draw.choices(numbers, k=3), *draw.choices(texts, k=3)][: draw.randrange(7)]) for _ in range(20)
+        ]
         return draw.choice(["\n", "\r\n"]).join([draw.choice(headers), *lines]) + draw.choice(["", "\n"])
 
-    assert_converted(spark, write_capture(tmp_path, point_file=[(-1, None), (0, ""), *[(n, body()) for n in range(1, 120)]]))
+    assert_converted(
+        spark, write_capture(tmp_path, point_file=[(-1, None), (0, ""), *[(n, body()) for n in range(1, 120)]])
+    )
 
 
 def test_converter_writes_one_collection_per_file(spark, tmp_path):
@@ -86,7 +96,9 @@ def test_converter_writes_one_collection_per_file(spark, tmp_path):
     def feature(x, y, speed):
         return {"type": "Feature", "geometry": {"type": "Point", "coordinates": [x, y]}, "properties": {"speed": speed}}
 
-    written = {str(path.relative_to(folder)): json.loads(path.read_text()) for path in folder.rglob("*") if path.is_file()}
+    written = {
+        str(path.relative_to(folder)): json.loads(path.read_text()) for path in folder.rglob("*") if path.is_file()
+    }
     assert written == {
         "a+b 100%.geojson": {"type": "FeatureCollection", "features": [feature(-122.68, 45.51, 9), feature(1, 2, -2)]},
         "day 2/é.geojson": {"type": "FeatureCollection", "features": []},
@@ -106,7 +118,9 @@ def test_layers_keep_their_order_across_parts_and_may_be_empty(spark, data_dir,
 
     assert features(2) == []
     assert [part.read_text() for part in (folder / "tsv/layer-2").glob("*.tsv")] == ["longitude\tlatitude\tspeed\n"]
-    path = run_sql(data_dir, "SELECT longitude, latitude FROM stored_breadcrumb WHERE trip_id = 234279603 ORDER BY tstamp")
+    path = run_sql(
+        data_dir, "SELECT longitude, latitude FROM stored_breadcrumb WHERE trip_id = 234279603 ORDER BY tstamp"
+    )
     assert [tuple(feature["geometry"]["coordinates"]) for feature in features(1)] == rows_of(path)
     for layer, order in {3: ("trip_id", "tstamp"), 6: ("tstamp",), 7: ("tstamp",)}.items():
         keys = [[feature["properties"][name] for name in order] for feature in features(layer)]
@@ -116,7 +130,9 @@ def test_layers_keep_their_order_across_parts_and_may_be_empty(spark, data_dir,
 def test_a_rerun_replaces_an_export_only_if_it_succeeds(spark, tmp_path):
     def export_labels(*labels):
         rows = frame(spark, "n bigint, weather string", list(enumerate(labels)))
-        export.export_cohorts(rows.selectExpr("assert_true(n < 2) IS NULL AS fine", "weather"), "weather", str(tmp_path))
+        export.export_cohorts(
+            rows.selectExpr("assert_true(n < 2) IS NULL AS fine", "weather"), "weather", str(tmp_path)
+        )
 
     def exported():
         return sorted(path.name for path in Path(current_edition(spark, str(tmp_path))).glob("weather=*"))

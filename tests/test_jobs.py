@@ -67,7 +67,9 @@ def test_ping_publisher_runs_day_by_day_and_sends_nothing_twice(spark, feeds):
         (2, MONDAY, "2", "[5]", "timeout"),
     ]
     answers = frame(spark, schemas.RESPONSE, saved)
-    assert publish.publish_pings(feeds, fleet(spark, "1", "2"), answers, [SUNDAY]) == publish.PublishReport({SUNDAY: 3}, 3)
+    assert publish.publish_pings(
+        feeds, fleet(spark, "1", "2"), answers, [SUNDAY]
+    ) == publish.PublishReport({SUNDAY: 3}, 3)
     report = publish.publish_pings(feeds, fleet(spark, "1", "2", "late"), answers)
     assert (report.total, report.sent) == (5, 2)
     published = dict(rows_of(feeds.ping_topic.read().select("ingest_seq", "payload")))
@@ -128,7 +130,12 @@ def test_ping_load_accounts_for_every_row_and_completes_after_a_stop(spark, stor
 
 
 def test_batches_are_cleaned_apart_and_the_earlier_one_wins(spark, store):
-    pings = [(*raw_ping(1, 0), 2), (*raw_ping(2, 5, 50.0), 2), (*raw_ping(3, 5, 99.0, vehicle=8), 1), (*raw_ping(4, 9, day=None), 3)]
+    pings = [
+        (*raw_ping(1, 0), 2),
+        (*raw_ping(2, 5, 50.0), 2),
+        (*raw_ping(3, 5, 99.0, vehicle=8), 1),
+        (*raw_ping(4, 9, day=None), 3),
+    ]
     reports = load.load_pings(store, frame(spark, f"{schemas.RAW_PING}, batch bigint", pings))
     assert [(r.batch, r.rejected, r.pings_staged, r.pings_inserted, r.trips_inserted) for r in reports] == [
         (1, 0, 1, 1, 1),
@@ -160,7 +167,9 @@ def test_stop_event_load_updates_trips_once(spark, store):
     load.import_history(store, **history)
     load.import_history(store, **history)
     payloads = ["7\ta\tb\t99\t0\tS\t1", "8\ta\tb\t\t1\tU\t2", "7\ta\tb\t5\t0\tW\t2", "7\ta\tb\t5\t0\tW\t4", "short"]
-    batch = load.as_one_batch(frame(spark, schemas.MESSAGE, [(seq, arrival(0), text) for seq, text in enumerate(payloads)]))
+    batch = load.as_one_batch(
+        frame(spark, schemas.MESSAGE, [(seq, arrival(0), text) for seq, text in enumerate(payloads)])
+    )
     assert load.load_stop_events(store, batch) == [load.StopEventLoad(0, 5, 1, 3, 2)]
     assert load.load_stop_events(store, batch) == [load.StopEventLoad(0, 5, 1, 3, 0)]
     assert sorted(rows_of(store.trips())) == [(1, 20, 7, "W", "1"), (2, None, 7, "U", "1"), (3, -1, 7, "Weekday", "0")]
@@ -184,6 +193,8 @@ def test_daily_run_survives_a_stop_and_a_repeated_day(spark, data_dir, feeds, mo
     assert first.pings.pings_inserted > 0 and again.pings.pings_inserted == again.stop_events.inserted == 0
     assert all(day.pings.pings_inserted > 0 and day.stop_events.inserted > 0 for day in later)
     pings = store.breadcrumb.read().groupBy("trip_id").agg(F.count("*").alias("pings"))
-    assert_same_rows(store.trips().join(pings, "trip_id", "left").fillna(0, "pings"), run_sql(data_dir, loads_sql.DAILY_FEED_RUN))
+    assert_same_rows(
+        store.trips().join(pings, "trip_id", "left").fillna(0, "pings"), run_sql(data_dir, loads_sql.DAILY_FEED_RUN)
+    )
     for table in (store.finding, store.dropped_ping, store.bad_stop_message, feeds.ping_topic):
         assert 0 < table.read().count() == table.read().select(*table.key).distinct().count()

@@ -25,7 +25,9 @@ def answers(spark, bodies):
 
 def test_only_one_whole_object_is_accepted(spark):
     whole = ["{}", ' {"METERS": NaN}\r\n', '{"seal": "x", "A": {"b": 1, "b": 2}}', '{"METERS": {"b": 1, "b": 2}}']
-    broken = [None, "", "null", "7", '"{}"', "[]", "[{}]", "{", "{} x", "{}]", "{}}", "{},{}", "{}{}", "{'A': 1}", '{"A": 1,}']
+    broken = [
+        None, "", "null", "7", '"{}"', "[]", "[{}]", "{", "{} x", "{}]", "{}}", "{},{}", "{}{}", "{'A': 1}", '{"A": 1,}'
+    ]
     decoded = messages.decode_pings(topic(spark, [*whole, *broken, '{},{"seal": 1}]']))
     assert [payload for payload, accepted in rows_of(decoded.select("payload", "accepted")) if accepted] == whole
 
@@ -35,15 +37,27 @@ def test_only_one_whole_object_is_accepted(spark):
     [
         (
             "act_time",
-            {"7": 7, "34200.0": 34200, "-0.0": 0, "3e2": 300, str(2**63 - 1): 2**63 - 1, "9007199254740993.0": 2**53 + 1}
-            | dict.fromkeys(["7.5", "1e-30", "1e30", str(2**63), '"7"', "true", "null", "NaN", "[7]", "9007199254740993.5"]),
+            {
+                "7": 7,
+                "34200.0": 34200,
+                "-0.0": 0,
+                "3e2": 300,
+                str(2**63 - 1): 2**63 - 1,
+                "9007199254740993.0": 2**53 + 1,
+            }
+            | dict.fromkeys(
+                ["7.5", "1e-30", "1e30", str(2**63), '"7"', "true", "null", "NaN", "[7]", "9007199254740993.5"]
+            ),
         ),
         (
             "meters",
             {"7": 7.0, "-1.25e1": -12.5, "45.511718": 45.511718, "1" + "0" * 40: 1e40}
             | dict.fromkeys(['"7"', '"NaN"', "NaN", "false", '{"METERS": 1}']),
         ),
-        ("opd_date", {'" a\\"\\u00e9 "': ' a"é ', '""': "", '"NaN"': "NaN"} | dict.fromkeys(["7", "NaN", "null", '["a"]'])),
+        (
+            "opd_date",
+            {'" a\\"\\u00e9 "': ' a"é ', '""': "", '"NaN"': "NaN"} | dict.fromkeys(["7", "NaN", "null", '["a"]']),
+        ),
     ],
 )
 def test_a_mistyped_field_is_null_and_spares_the_others(spark, field, cases):
@@ -135,14 +149,17 @@ def test_published_pings_are_the_array_elements(spark, request, capture):
         return [(*row[:-1], json.dumps(json.loads(row[-1]))) for row in rows]
 
     assert_same_rows(normalised(plans.breadcrumb_explode(spark, folder)), expected)
-    assert_same_rows(normalised(plans.publish_breadcrumbs(spark, folder)), [row for row in expected if row[3] in roster])
+    assert_same_rows(
+        normalised(plans.publish_breadcrumbs(spark, folder)), [row for row in expected if row[3] in roster]
+    )
 
 
 def test_page_sections(spark):
     header = "<thead><tr><th>a</th><TH scope=col>b</TH></tr></thead>"
     page = f"""<!-- <h2>TRIP 99</h2> --><script>let a = "<table>"</script>
         <H2 class="x">BUS_TRIP <span>01</span>&#50; (after TRIP 3)</H2>
-        <table title="a > b">{header}<tbody><tr><td>&nbsp;a &amp; <i> b </i></td><td></td></tr><tr><td>z</td></tr></table>
+        <table title="a > b">{header}<tbody><tr><td>&nbsp;a &amp; <i> b </i></td><td></td></tr>
+        <tr><td>z</td></tr></table>
         <h2>TRIP -1</h2><table>{header}<tr><td>1</td><td>2</td></tr></table>
         <h2>TRIP 4</h2><table>{header}</table>
         <h2>TRIP 5</h2><table>{header}<tr><td>1</td></tr><tr><td>1</td><td>2</td></tr></table>

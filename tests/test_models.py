@@ -118,7 +118,9 @@ def error_ratio(result, training):
 
 
 def test_speed_model_beats_the_median(spark, large_dir):
-    training = run_sql(large_dir, f"SELECT speed FROM stored_breadcrumb WHERE speed >= 0 AND {HAS_FIX} AND tstamp < '2023-01-19'")
+    training = run_sql(
+        large_dir, f"SELECT speed FROM stored_breadcrumb WHERE speed >= 0 AND {HAS_FIX} AND tstamp < '2023-01-19'"
+    )
     assert error_ratio(learning.speed_model(spark, large_dir), training) < 0.65
 
 
@@ -139,7 +141,9 @@ def test_routes_are_recognised(spark, large_dir):
 def test_speed_predictions_ignore_test_speeds_and_partitioning(spark, awkward_dir):
     pings, trips = pings_and_trips(spark, awkward_dir)
     scrambled = pings.withColumn("speed", F.expr("IF(tstamp >= '2023-01-19' AND speed >= 0, 1, speed)")).repartition(7)
-    first, second = (sorted(rows_of(speed.backtest(p, trips, learning.FIRST_TEST_DAY).drop("speed"))) for p in (pings, scrambled))
+    first, second = (
+        sorted(rows_of(speed.backtest(p, trips, learning.FIRST_TEST_DAY).drop("speed"))) for p in (pings, scrambled)
+    )
     assert first == second and all(0 <= row[-1] <= 80 for row in first)
 
 

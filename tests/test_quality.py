@@ -65,7 +65,9 @@ def test_time_uniformity(spark, times, last_hour, skewed):
     assert summary.stddev_pings == pytest.approx(0.1998, abs=1e-4)
 
 
-@pytest.mark.parametrize(("trips", "expected"), [([1, 1, 2], (2, 2, False)), ([1, 2, 1], (3, 2, True)), ([], (0, 0, False))])
+@pytest.mark.parametrize(
+    ("trips", "expected"), [([1, 1, 2], (2, 2, False)), ([1, 2, 1], (3, 2, True)), ([], (0, 0, False))]
+)
 def test_trip_transitions(spark, trips, expected):
     pings = frame(spark, "ingest_seq bigint, trip_id bigint", list(enumerate(trips)))
     assert rows_of(quality.trip_transitions(pings, ["ingest_seq"])) == [expected]
@@ -87,7 +89,8 @@ def test_heavy_senders_of_the_sample(spark, data_dir):
 
 def test_heavy_senders_among_more_values_than_the_sketch_holds(spark):
     raw = spark.range(200_000, numPartitions=3).selectExpr(
-        "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 450 = 1 THEN -2 WHEN id % 1101 = 2 THEN -3 ELSE id END AS event_no_trip",
+        "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 450 = 1 THEN -2 WHEN id % 1101 = 2 THEN -3 ELSE id END"
+        " AS event_no_trip",
         "IF(id < 0, id, NULL) AS vehicle_id",
     )
     assert_heavy_senders(deliveries.heavy_senders(raw), rows_of(raw))

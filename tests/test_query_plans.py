@@ -51,7 +51,9 @@ def test_dated_map_layers_skip_other_days(spark, data_dir, plan_of):
 def test_decoding_and_cleaning_stay_in_the_jvm(spark, data_dir, plan_of):
     decoding = plan_of(messages.decode_pings(read_table(spark, data_dir, "breadcrumb_message")).where("accepted"))
     assert decoding.count("from_json") == 1
-    assert not re.search("Python|Pandas|Arrow|SinglePartition", decoding + plan_of(cleaning.clean(raw_pings(spark, data_dir))))
+    assert not re.search(
+        "Python|Pandas|Arrow|SinglePartition", decoding + plan_of(cleaning.clean(raw_pings(spark, data_dir)))
+    )
 
 
 def test_trace_windows_are_sliced_and_read_only_their_columns(spark, data_dir, plan_of):

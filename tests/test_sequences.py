@@ -80,7 +80,7 @@ def test_running_total(spark, rows, keys):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_filled_gaps(spark, rows, keys):
     rows = [(*row[:3], None) if row[0] == "blank" or row[1] is None else row for row in rows]
-    table, slicing = sliced(spark, rows, keys)
+    filled = filled_gaps(frame(spark, SCHEMA, rows).repartition(5), keys, ["major", "minor"], "value")
     expected = []
     for group in sequences(rows, keys):
         first = next((row[3] for row in group if row[3] is not None), None)
@@ -90,7 +90,7 @@ def test_filled_gaps(spark, rows, keys):
                 expected.append((row[2], *known))
             else:
                 known = (row[3], "earlier")
-    assert_same_rows(filled_gaps(table, slicing, "value").select("minor", "value", "origin"), expected)
+    assert_same_rows(filled.select("minor", "value", "origin"), expected)
 
 
 def test_medians_are_exact(spark):

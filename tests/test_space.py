@@ -124,7 +124,9 @@ def offset(ping, start, end):
 def douglas_peucker_size(path):
     kept, spans = {0, len(path) - 1}, [(0, len(path) - 1)]
     for first, last in spans:
-        worst, place = max(((offset(path[n], path[first], path[last]), n) for n in range(first + 1, last)), default=(0, 0))
+        worst, place = max(
+            ((offset(path[n], path[first], path[last]), n) for n in range(first + 1, last)), default=(0, 0)
+        )
         if worst > 25:
             kept.add(place)
             spans += [(first, place), (place, last)]
@@ -147,20 +149,27 @@ def assert_simplified(result, pings):
 @pytest.mark.parametrize("capture", ["data_dir", "awkward_dir"])
 def test_simplified_traces_stay_within_25_metres(spark, request, capture):
     folder = request.getfixturevalue(capture)
-    pings = rows_of(run_sql(folder, f"SELECT trip_id, tstamp, latitude, longitude FROM stored_breadcrumb WHERE {HAS_FIX}"))
+    pings = rows_of(
+        run_sql(folder, f"SELECT trip_id, tstamp, latitude, longitude FROM stored_breadcrumb WHERE {HAS_FIX}")
+    )
     assert_simplified(maps.trace_simplify(spark, folder), pings)
 
 
 def test_a_very_long_trace_is_simplified_in_pieces(spark):
     pings = [(1, at(n), 45.5 + 0.002 * math.sin(n / 90), -122.6 + 0.002 * math.cos(n / 140)) for n in range(45_000)]
-    assert_simplified(simplify_traces(frame(spark, "trip_id bigint, tstamp timestamp_ntz, latitude double, longitude double", pings)), pings)
+    assert_simplified(
+        simplify_traces(frame(spark, "trip_id bigint, tstamp timestamp_ntz, latitude double, longitude double", pings)),
+        pings,
+    )
 
 
 @pytest.mark.parametrize("capture", ["data_dir", "awkward_dir"])
 def test_point_sample_is_even_and_repeatable(spark, request, capture):
     folder = request.getfixturevalue(capture)
     in_cell = defaultdict(list)
-    for row in rows_of(run_sql(folder, f"SELECT {cell(500)}, * FROM stored_breadcrumb WHERE {HAS_FIX} ORDER BY tstamp, trip_id")):
+    for row in rows_of(
+        run_sql(folder, f"SELECT {cell(500)}, * FROM stored_breadcrumb WHERE {HAS_FIX} ORDER BY tstamp, trip_id")
+    ):
         in_cell[row[:2]].append(row[2:])
     sample = sorted(rows_of(analyses.map_point_sample(spark, folder)))
     assert sample == sorted(rows_of(analyses.map_point_sample(spark, folder)))
@@ -176,7 +185,8 @@ def test_point_sample_is_even_and_repeatable(spark, request, capture):
 def test_coverage_estimates(spark, request, capture):
     folder = request.getfixturevalue(capture)
     exact = f"""SELECT {cell(500)}, count(*), count(DISTINCT trip_id), count(DISTINCT vehicle_id)
-                FROM stored_breadcrumb LEFT JOIN stored_trip USING (trip_id) WHERE {HAS_FIX} GROUP BY ALL ORDER BY ALL"""
+                FROM stored_breadcrumb LEFT JOIN stored_trip USING (trip_id) WHERE {HAS_FIX}
+                GROUP BY ALL ORDER BY ALL"""
     estimates = sorted(rows_of(analyses.approx_trips_per_cell(spark, folder)))
     for estimate, truth in zip(estimates, rows_of(run_sql(folder, exact)), strict=True):
         assert estimate[:3] == truth[:3] and estimate[3:] == pytest.approx(truth[3:], rel=0.05)

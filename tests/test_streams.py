@@ -66,7 +66,12 @@ JOBS = {
         ["raw_breadcrumb", "stop_message"],
         lambda raw, stops, folder, zones: monitors.trip_matches(raw, stops, folder),
     ),
-    "STREAM_VALIDATION_COUNTS": (["raw_breadcrumb"], lambda raw, folder, zones: monitors.validation_counts(raw, folder)),
+    "STREAM_VALIDATION_COUNTS": (
+        ["raw_breadcrumb"],
+        lambda raw,
+        folder,
+        zones: monitors.validation_counts(raw, folder),
+    ),
     "STREAM_LAST_POSITIONS": (["raw_breadcrumb"], lambda raw, folder, zones: monitors.last_positions(raw, folder)),
     "STREAM_ZONE_COUNTS": (["raw_breadcrumb"], lambda raw, folder, zones: monitors.zone_counts(raw, zones, folder)),
     "STREAM_FIRST_DELIVERIES": (["breadcrumb_message"], lambda pings, folder, zones: FirstDeliveries(pings, folder)),
@@ -130,7 +135,12 @@ def test_a_session_stays_open_at_exactly_the_idle_time_and_the_stream_can_go_on_
 @pytest.mark.parametrize(
     ("kind", "table", "result", "sql"),
     [
-        (PingSubscriber, "breadcrumb_message", lambda store: store.breadcrumb.read().drop("ping_date"), "STREAM_BREADCRUMBS"),
+        (
+            PingSubscriber,
+            "breadcrumb_message",
+            lambda store: store.breadcrumb.read().drop("ping_date"),
+            "STREAM_BREADCRUMBS",
+        ),
         (StopEventSubscriber, "stop_message", lambda store: store.trips(), "STREAM_STOP_EVENTS"),
     ],
 )
@@ -182,6 +192,8 @@ def test_a_replayed_table_streams_in_order(spark, tmp_path, monkeypatch):
     assert replay(spark.range(1000).repartition(4), str(tmp_path / "topic"), ["id"], parts=3) == 1000
     seen = []
     stream = read_topic(spark, str(tmp_path / "topic"), "id bigint", files_per_batch=5)
-    query = start_stream(stream, str(tmp_path / "job"), lambda rows, _: seen.extend(sorted(rows_of(rows))), follow=False)
+    query = start_stream(
+        stream, str(tmp_path / "job"), lambda rows, _: seen.extend(sorted(rows_of(rows))), follow=False
+    )
     query.awaitTermination()
     assert seen == [(n,) for n in range(1000)] and len(query.recentProgress) > 2

@@ -7,9 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE = r"-?(?:0|[1-9][0-9]{0,17})"
-_DECIMAL = rf"{_WHOLE}(?:\.[0-9]{{1,17}})?"
-_PLAIN_VALUES = {"bigint": f"({_WHOLE})", "double": f"({_DECIMAL})", "string": r'"([\w:-]+)"'}
+# The only closing brace ends the text, so an object that parses has nothing after it.
+_FLAT_OBJECT = r"\A\{[^}]*+\}\z"
 
 
 def read_object(text: str, types: Mapping[str, str]) -> Column:
@@ -18,18 +17,23 @@ def read_object(text: str, types: Mapping[str, str]) -> Column:
     The struct is null unless the text is exactly one complete object. A key that is absent or has another
     JSON type is null, and so are NaN and infinity. A ``bigint`` may be written as 7, 7.0 or 7e0.
 
-    Nearly all objects have the keys in the given order, with plain values. One pattern picks those
-    apart at a third of the cost of parsing, and only the others are parsed.
+    Nearly all objects are flat and have the expected types. For those a plain ``from_json`` is exact, and
+    several times as fast as the careful reading that the others get.
     """
-    members = ", ?".join(f'"{key}": ?(?:{_PLAIN_VALUES[kind]}|null)' for key, kind in types.items())
-    other_numbers = rf'(?:, ?"(?!(?:{"|".join(types)})")\w+": ?{_DECIMAL})*+'
-    groups = ",".join(f"${group + 1}" for group in range(len(types) + 1))
-    parts = rf"split(regexp_replace({text}, r'(?s)\A(?:\{{{members}{other_numbers}(\}})\z|.*+)', '{groups}'), ',')"
-    plain = ", ".join(f"CAST(nullif(part[{n}], '') AS {kind}) AS {key}" for n, (key, kind) in enumerate(types.items()))
-    return F.expr(_let("part", parts, f"IF(part[{len(types)}] = '}}', struct({plain}), {_parsed(text, types)})"))
+    schema = ", ".join(f"{key} {'variant' if kind == 'string' else kind}" for key, kind in types.items())
+    options = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'unread')"
+    is_plain = f"plain.unread IS NULL AND {text} RLIKE r'{_FLAT_OBJECT}'"
 
+    def value(key: str, kind: str) -> str:
+        finite = f"IF(abs(plain.{key}) < double('inf'), plain.{key}, NULL)"
+        return {"string": _typed(f"plain.{key}", kind), "double": finite, "bigint": f"plain.{key}"}[kind]
 
-def _parsed(text: str, types: Mapping[str, str]) -> str:
+    values = ", ".join(f"{value(key, kind)} AS {key}" for key, kind in types.items())
+    choice = f"IF({is_plain}, struct({values}), {_read_carefully(text, types)})"
+    return F.expr(_let("plain", f"from_json({text}, '{schema}, unread string', {options})", choice))
+
+
+def _read_carefully(text: str, types: Mapping[str, str]) -> str:
     """`read_object` for any text.
 
     ``from_json`` stops at the end of the first value and would overlook anything after it, so the text is

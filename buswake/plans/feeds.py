@@ -10,7 +10,7 @@ from buswake.analytics.deliveries import messages_per_vehicle
 from buswake.jobs import fetch, load, publish
 from buswake.operators import messages, responses
 from buswake.plans.workspace import new_feeds, new_store, raw_pings, roster_from_file
-from buswake.session import checkpoint, in_parallel, work_folder
+from buswake.session import checkpoint, in_parallel, spread, work_folder
 from buswake.sources import roster
 from buswake.sources.capture import read_table
 from buswake.sources.feeds import PING_FEED, STOP_FEED
@@ -102,7 +102,7 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breadcrumb_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ping message as a typed row. Those that are no JSON object are also quarantined."""
-    batch = read_table(spark, data_dir, "breadcrumb_message").withColumn("batch", F.lit(0))
+    batch = spread(read_table(spark, data_dir, "breadcrumb_message")).withColumn("batch", F.lit(0))
     return load.decode_ping_messages(new_store(spark), batch).drop("arrival_ts", "batch")
 
 

@@ -13,7 +13,7 @@ from buswake.operators import filters, geojson, points
 from buswake.operators.simplify import simplify_traces
 from buswake.operators.trips import with_trip
 from buswake.plans.workspace import pings_and_trips, stored_pings
-from buswake.session import work_folder
+from buswake.session import spread, work_folder
 from buswake.sources.capture import read_table
 from buswake.sources.documents import write_documents
 from buswake.sources.tsv import read_tsv
@@ -113,7 +113,8 @@ def cohort_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all pings with their trip's direction and service key as text, and return the lines as written."""
-    rows = with_trip(*pings_and_trips(spark, data_dir), "direction", "service_key")
+    pings, trips = pings_and_trips(spark, data_dir)
+    rows = with_trip(spread(pings), trips, "direction", "service_key")
     folder = export.export_tsv(rows, work_folder(spark, "tsv"))
     return read_tsv(spark, folder, rows.withColumn("tstamp", F.col("tstamp").cast("string")).schema.toDDL())
 
@@ -134,7 +135,7 @@ def tsv_to_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geojson_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored ping as the JSON text of a Point feature."""
-    return geojson.with_feature(stored_pings(spark, data_dir)).select("trip_id", "tstamp", "feature")
+    return geojson.with_feature(spread(stored_pings(spark, data_dir))).select("trip_id", "tstamp", "feature")
 
 
 def geojson_collection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,12 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a freshly read table among all cores ahead of costly work on each row. A large one is left as it is."""
+    tasks = cores(rows.sparkSession)
+    return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks // 2 else rows
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one's last tasks do not idle the cluster.
 

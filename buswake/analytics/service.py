@@ -73,7 +73,7 @@ def bunching(pings: DataFrame, trips: DataFrame, within_m: float = 200.0, within
     placed = checkpoint(
         used.join(lone_cells, [*small_cell, "trip_id"], "left").select("trip_id", "tstamp", "alone", *line, *reach)
     )
-    counted = placed.selectExpr("trip_id", *line, "1 AS ping", "IF(alone, NULL, tstamp) AS bunched_at")
+    counted = placed.selectExpr("trip_id", *line, "1 AS ping", "IF(alone OR isnan(x), NULL, tstamp) AS bunched_at")
     found = _with_company(placed.where("alone"), placed, line, reach).selectExpr("trip_id", *line, "0", "tstamp")
     return (
         counted.union(found)
@@ -98,11 +98,11 @@ def _with_company(seekers: DataFrame, others: DataFrame, line: list[str], reach:
     listed = others.selectExpr(
         *line,
         *[f"{cell(axis)} AS cell_{axis}" for axis in reach],
-        *[f"{name} AS other_{name}" for name in ("trip_id", *reach)],
+        *[f"{name} AS other_{name}" for name in ("trip_id", "tstamp", "x", "y", "z")],
     )
     return (
         seekers.join(listed, [*[f"cell_{axis}" for axis in reach], *line])
-        .where(f"trip_id <> other_trip_id AND abs(second - other_second) <= {reach['second']}")
+        .where(f"trip_id <> other_trip_id AND abs(tstamp - other_tstamp) <= INTERVAL {reach['second']} SECONDS")
         .where(geo.distance_m(geo.axes(), geo.axes("other_")) <= reach["x"])
         .select("trip_id", *line, "tstamp")
         .distinct()

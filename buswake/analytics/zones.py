@@ -80,6 +80,26 @@ def headways(pings: DataFrame, trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def waiting_times(pings: DataFrame, trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """What the `headways` of each box, route and direction mean for a rider who turns up at random.
+
+    Long gaps catch more riders than short ones, so the mean wait is half the mean headway only if buses
+    come evenly. ``excess_wait_s`` is the part of the wait that is due to their not doing so.
+    """
+    return (
+        headways(pings, trips, zones)
+        .where("headway_s IS NOT NULL")
+        .groupBy("zone_id", "route_id", "direction")
+        .agg(
+            F.expr("count(*) AS headways"),
+            F.expr("avg(headway_s) AS mean_headway_s"),
+            F.expr("max(headway_s) AS longest_headway_s"),
+            F.expr("try_divide(sum(headway_s * headway_s), 2 * sum(headway_s)) AS mean_wait_s"),
+        )
+        .withColumn("excess_wait_s", F.expr("mean_wait_s - mean_headway_s / 2"))
+    )
+
+
 def travel_times(pings: DataFrame, zones: DataFrame) -> DataFrame:
     """Shortest, median and longest time from entering one box to entering another, over all trips that did both.
 

@@ -13,6 +13,7 @@ from buswake import schemas
 from buswake.analytics import grids, inventory, map_layers, service, speeds, traces, zones
 from buswake.jobs import daily, export, fetch, load, publish
 from buswake.models import outliers, shapes, stops
+from buswake.operators.messages import decode_pings
 from buswake.operators.simplify import simplify_traces
 from buswake.operators.trips import with_trip
 from buswake.plans.catalog import all_plans
@@ -22,6 +23,8 @@ from buswake.sources.roster import read_roster
 from buswake.sources.service import UrlService
 from buswake.sources.store import Store
 from buswake.sources.topic import read_topic
+from buswake.streaming import monitors, sessions
+from buswake.streaming.redeliveries import FirstDeliveries
 from buswake.streaming.subscribers import PingSubscriber, StopEventSubscriber
 
 Arguments = argparse.Namespace
@@ -42,6 +45,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "circle-traffic": zones.circle_traffic,
     "zone-visits": zones.visits,
     "headways": zones.headways,
+    "waiting-times": zones.waiting_times,
     "zone-travel-times": zones.travel_times,
     "speed-grid": grids.speed_grid,
     "coverage": grids.coverage,
@@ -54,6 +58,16 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "unusual-trips": outliers.score_trips,
 }
 
+MONITORS: dict[str, Callable] = {
+    "message-counts": monitors.message_counts,
+    "feed-health": monitors.validation_counts,
+    "zone-counts": monitors.zone_counts,
+    "last-positions": monitors.last_positions,
+    "trip-matches": monitors.trip_matches,
+    "trip-sessions": sessions.trip_sessions,
+    "first-deliveries": FirstDeliveries,
+}
+
 _OPTIONS = {
     "store": {"help": "folder of the stored tables"},
     "feeds": {"help": "folder of the landed answers, the topics and the failure lists"},
@@ -68,7 +82,7 @@ _OPTIONS = {
     "raw": {"help": "Parquet table of raw pings"},
     "messages": {"help": "Parquet table or topic folder of messages"},
     "topic": {"help": "topic folder"},
-    "state": {"help": "folder in which the subscriber keeps its checkpoint"},
+    "state": {"help": "folder in which the stream keeps its checkpoint"},
     "follow": {"action": "store_true", "help": "keep running until SIGTERM or SIGINT"},
     "files-per-batch": {"type": int, "help": "intake limit; one file per core if left out"},
     "trip": {"help": "Parquet table of trips"},
@@ -77,7 +91,8 @@ _OPTIONS = {
     "source": {"help": "folder of .tsv point files"},
     "export": {"help": "folder of the export; its file CURRENT names the latest edition"},
     "analysis": {"choices": list(ANALYSES)},
-    "zones": {"help": "Parquet table of zones, for the analyses that use them"},
+    "result": {"choices": list(MONITORS)},
+    "zones": {"help": "Parquet table of zones, for the results that use them"},
     "name": {"help": "a name that the plans command lists"},
     "data": {"help": "capture folder with one Parquet table per input"},
     "output": {"help": "new folder for the result as Parquet; the first rows are shown if left out"},
@@ -150,6 +165,28 @@ def subscribe(spark: SparkSession, args: Arguments) -> None:
     print(f"{subscriber.run(args.follow)} messages received")
 
 
+def monitor(spark: SparkSession, args: Arguments) -> None:
+    """Keep one running result over the two topics up to date."""
+    feeds = Feeds(spark, args.feeds)
+    pings, stop_events = (
+        read_topic(spark, topic.path, files_per_batch=args.files_per_batch)
+        for topic in (feeds.ping_topic, feeds.stop_topic)
+    )
+    inputs = {
+        "feeds": lambda: {PING_FEED: pings, STOP_FEED: stop_events},
+        "messages": lambda: pings,
+        "raw": lambda: decode_pings(pings).where("accepted"),
+        "stop_messages": lambda: stop_events,
+        "zones": lambda: _read(spark, args.zones, schemas.MAP_ZONE),
+        "folder": lambda: args.state,
+    }
+    job = _call(MONITORS[args.result], inputs)
+    if args.follow:
+        job.start().awaitTermination()
+    else:
+        _deliver(job.catch_up(), args.output)
+
+
 def build_maps(spark: SparkSession, args: Arguments) -> None:
     """Export the seven map layers as tab-separated text and GeoJSON."""
     store = Store(spark, args.store)
@@ -176,14 +213,14 @@ def convert(spark: SparkSession, args: Arguments) -> None:
 
 def analyse(spark: SparkSession, args: Arguments) -> None:
     """Run one analysis over the store."""
-    store, analysis = Store(spark, args.store), ANALYSES[args.analysis]
+    store = Store(spark, args.store)
     inputs = {
         "pings": store.breadcrumb.read,
         "trips": store.trips,
         "stop_events": store.stop_event.read,
         "zones": lambda: _read(spark, args.zones, schemas.MAP_ZONE),
     }
-    _deliver(analysis(**{name: inputs[name]() for name in _inputs_of(analysis)}), args.output)
+    _deliver(_call(ANALYSES[args.analysis], inputs), args.output)
 
 
 def run_plan(spark: SparkSession, args: Arguments) -> None:
@@ -202,6 +239,7 @@ _COMMANDS: list[tuple[Callable[[SparkSession, Arguments], None], str, str]] = [
     (load_stops, "messages store", ""),
     (daily_run, "roster feeds store", "day until ping-responses stop-pages"),
     (subscribe, "feed topic store state", "follow files-per-batch"),
+    (monitor, "result feeds state", "zones follow files-per-batch output"),
     (build_maps, "store export", ""),
     (export_tsv, "store export", ""),
     (export_geojson, "store export", ""),
@@ -223,8 +261,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--until needs a --day that is not after it")
     if args.command == "run-plan" and args.name not in all_plans():
         parser.error(f"there is no plan {args.name}; the plans command lists them")
-    if args.command == "analyse" and "zones" in _inputs_of(ANALYSES[args.analysis]) and not args.zones:
-        parser.error(f"{args.analysis} needs --zones")
+    chosen = ANALYSES.get(getattr(args, "analysis", None)) or MONITORS.get(getattr(args, "result", None))
+    if chosen and "zones" in _inputs_of(chosen) and not args.zones:
+        parser.error("this result needs --zones")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("buswake").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(f"buswake {args.command}"), args)
@@ -244,12 +283,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _inputs_of(analysis: Callable[..., DataFrame]) -> list[str]:
-    """The tables that an analysis takes: its parameters without a default."""
-    parameters = inspect.signature(analysis).parameters.values()
+def _inputs_of(job: Callable) -> list[str]:
+    """What an analysis or monitor has to be given: its parameters without a default."""
+    parameters = inspect.signature(job).parameters.values()
     return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
 
 
+def _call[Result](job: Callable[..., Result], inputs: dict[str, Callable]) -> Result:
+    """Call a job with those of the inputs that it names, and open no others."""
+    return job(**{name: inputs[name]() for name in _inputs_of(job)})
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

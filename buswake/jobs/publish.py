@@ -67,7 +67,7 @@ def publish_stop_events(
     messages per roster vehicle is exported as tab-separated text.
     """
     fetched = _listed(_fetches(pages.drop("body"), days), roster)
-    all_sections = checkpoint(responses.page_sections(_fetches(pages, days)).drop("cells"))
+    all_sections = checkpoint(responses.page_sections(_fetches(pages, days)))
     sections = _listed(all_sections, roster)
     numbered = _with_first_seq(all_sections.where("outcome = 'ok'"), ["fetch_id", "section_no"], F.lit(1))
     messages = _listed(numbered, roster).withColumnRenamed("first_seq", "ingest_seq")

@@ -35,12 +35,6 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     )
 
 
-def absent(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``stored``. Null is a key value like any other."""
-    stored_keys = stored.selectExpr(*[f"{name} AS stored_{name}" for name in keys])
-    return rows.join(stored_keys, F.expr(" AND ".join(f"{name} <=> stored_{name}" for name in keys)), "left_anti")
-
-
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Of the rows with equal ``keys``, the one with the lowest ``order``, which must not tie.
 

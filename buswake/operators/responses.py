@@ -34,37 +34,52 @@ def ping_elements(split: DataFrame) -> DataFrame:
     return exploded.select(*others, "element_no", "element.field_count", "element.payload")
 
 
-def page_sections(pages: DataFrame) -> DataFrame:
+def page_tables(pages: DataFrame) -> DataFrame:
     """One row per heading and table of the fetched pages, paired by position.
 
-    ``outcome`` is ``ok`` or says why the section gives no message: ``no_trip``, ``no_data_row`` or
-    ``width_mismatch``. Every row of a table repeats the trip's attributes, so only the first data row
-    is used; ``cells`` holds its texts and ``payload`` is those and the trip id, joined by tabs.
+    ``trip_id`` is the trip that the heading names, as text, and ``table_rows`` the markup of each row.
     """
     page = F.col("page")
     pairs = F.arrays_zip(markup.elements(page, "h2").alias("heading"), markup.elements(page, "table").alias("table"))
     heading = F.get(markup.texts(F.array("section.heading"), strip_pieces=False), 0)
-    outcome = F.expr(
-        """CASE WHEN trip_id IS NULL THEN 'no_trip' WHEN data_rows = 0 THEN 'no_data_row'
-                WHEN size(cell_markup) <> width THEN 'width_mismatch' ELSE 'ok' END"""
-    )
     return (
         pages.where("fetch_error IS NULL")
         .select(*REQUEST_COLUMNS, markup.visible(F.col("body")).alias("page"))
         .select(*REQUEST_COLUMNS, F.posexplode(pairs).alias("section_no", "section"))
         .where("section.heading IS NOT NULL AND section.table IS NOT NULL")
-        .withColumn("table_rows", markup.elements(F.col("section.table"), "tr"))
+        .withColumn("heading", heading)
         .select(
             *REQUEST_COLUMNS,
             "section_no",
-            F.nullif(F.regexp_extract(heading, TRIP_IN_HEADING, 1), F.lit("")).alias("trip_id"),
-            F.expr("greatest(size(table_rows) - 1, 0) AS data_rows"),
-            F.size(markup.elements(F.get("table_rows", 0), "th")).alias("width"),
-            markup.elements(F.get("table_rows", 1), "td").alias("cell_markup"),
+            F.nullif(F.regexp_extract("heading", TRIP_IN_HEADING, 1), F.lit("")).alias("trip_id"),
+            markup.elements(F.col("section.table"), "tr").alias("table_rows"),
+        )
+    )
+
+
+def page_sections(pages: DataFrame) -> DataFrame:
+    """Each of the `page_tables` with the message that it gives.
+
+    ``outcome`` is ``ok`` or says why there is none: ``no_trip``, ``no_data_row`` or ``width_mismatch``.
+    Every row of a table repeats the trip's attributes, so only the first data row is used. ``payload`` is
+    its texts and the trip id, joined by tabs.
+    """
+    outcome = F.expr(
+        """CASE WHEN trip_id IS NULL THEN 'no_trip' WHEN data_rows = 0 THEN 'no_data_row'
+                WHEN size(cells) <> width THEN 'width_mismatch' ELSE 'ok' END"""
+    )
+    return (
+        page_tables(pages)
+        .withColumns(
+            {
+                "data_rows": F.expr("greatest(size(table_rows) - 1, 0)"),
+                "width": F.size(markup.elements(F.get("table_rows", 0), "th")),
+                "cells": markup.elements(F.get("table_rows", 1), "td"),
+            }
         )
-        .withColumns({"outcome": outcome, "cells": markup.texts(F.col("cell_markup"), strip_pieces=True)})
-        .withColumn("payload", F.expr("IF(outcome = 'ok', concat_ws('\\t', cells, trip_id), NULL)"))
-        .drop("cell_markup")
+        .withColumns({"outcome": outcome, "texts": markup.texts(F.col("cells"), strip_pieces=True)})
+        .withColumn("payload", F.expr("IF(outcome = 'ok', concat_ws('\\t', texts, trip_id), NULL)"))
+        .drop("table_rows", "cells", "texts")
     )
 
 

@@ -86,6 +86,11 @@ def zone_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.headways(*pings_and_trips(spark, data_dir), _zones(spark, data_dir))
 
 
+def zone_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long riders wait for each route at each box, and how much of that is due to uneven service."""
+    return zones.waiting_times(*pings_and_trips(spark, data_dir), _zones(spark, data_dir))
+
+
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix of observed travel times between boxes."""
     return zones.travel_times(stored_pings(spark, data_dir), _zones(spark, data_dir))

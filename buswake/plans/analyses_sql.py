@@ -119,6 +119,13 @@ SELECT zone_id, trip_id, route_id, direction, passed_at, lag(trip_id) OVER line
 FROM entries JOIN stored_trip USING (trip_id) WHERE direction IS NOT NULL AND route_id <> -1
 WINDOW line AS (PARTITION BY zone_id, route_id, direction, passed_at::DATE ORDER BY passed_at, trip_id)"""
 
+ZONE_WAITING_TIMES = f"""
+SELECT zone_id, route_id, direction, count(*) AS headways, avg(headway_s) AS mean_headway_s,
+       max(headway_s) AS longest_headway_s,
+       mean_headway_s / 2 + var_pop(headway_s) / nullif(2 * mean_headway_s, 0) AS mean_wait_s,
+       var_pop(headway_s) / nullif(2 * mean_headway_s, 0) AS excess_wait_s
+FROM ({ZONE_HEADWAYS}) WHERE headway_s IS NOT NULL GROUP BY zone_id, route_id, direction"""
+
 ZONE_TRAVEL_TIMES = f"""
 WITH {_ENTRIES},
 legs AS (

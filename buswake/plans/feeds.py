@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buswake import schemas
+from buswake.analytics import ridership
 from buswake.analytics.deliveries import messages_per_vehicle
 from buswake.jobs import fetch, load, publish
 from buswake.operators import messages, responses
@@ -74,6 +75,11 @@ def stop_first_row(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stop_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passengers on and off and the time stood at each stop of each route, from all rows of the saved pages."""
+    return ridership.stop_boardings(read_table(spark, data_dir, "stop_page"))
+
+
 def _sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.page_sections(responses.distinct_fetches(read_table(spark, data_dir, "stop_page")))
 

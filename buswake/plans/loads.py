@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from buswake.analytics import inventory
 from buswake.jobs import daily, load
 from buswake.operators import cleaning, messages, trips
-from buswake.operators.joins import absent
 from buswake.plans.workspace import (
     new_feeds,
     new_store,
@@ -14,6 +13,7 @@ from buswake.plans.workspace import (
     raw_pings,
     roster_from_file,
     store_with_history,
+    stored_pings,
 )
 from buswake.sources.capture import read_table
 
@@ -61,13 +61,13 @@ def merge_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_new_breadcrumbs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the ping load: only the rows that it would add to the breadcrumb table."""
     staged = cleaning.breadcrumbs(cleaning.clean(raw_pings(spark, data_dir)))
-    return absent(staged, read_table(spark, data_dir, "stored_breadcrumb"), ["trip_id", "tstamp"])
+    return staged.join(stored_pings(spark, data_dir), ["trip_id", "tstamp"], "left_anti").select(staged.columns)
 
 
 def merge_new_stop_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the stop-event load: only the rows that it would add to the stop-event table."""
     staged = messages.first_stop_events(messages.decode_stop_events(read_table(spark, data_dir, "stop_message")))
-    return absent(staged, read_table(spark, data_dir, "stored_stop_event"), ["trip_id"])
+    return staged.join(read_table(spark, data_dir, "stored_stop_event"), "trip_id", "left_anti")
 
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:

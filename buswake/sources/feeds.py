@@ -8,7 +8,10 @@ from buswake.sources.table import Table
 PING_FEED = "breadcrumb"
 STOP_FEED = "stop"
 
-_PUBLISHED = f"{schemas.MESSAGE}, fetch_id bigint, vehicle_id string"
+_REQUEST = "fetch_id bigint, run_date date, vehicle_id string"
+_PING_MESSAGE = f"{schemas.MESSAGE}, {_REQUEST}, element_no int, field_count int"
+_STOP_MESSAGE = f"{schemas.MESSAGE}, {_REQUEST}, section_no int"
+_PAGE_WARNING = f"{_REQUEST}, section_no int, warning string"
 
 
 class Feeds:
@@ -20,25 +23,17 @@ class Feeds:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.ping_topic = self._by_day(
-            f"topic/{PING_FEED}", f"{_PUBLISHED}, element_no int, field_count int", "fetch_id, element_no", gather=False
-        )
-        self.stop_topic = self._by_day(
-            f"topic/{STOP_FEED}", f"{_PUBLISHED}, section_no int", "fetch_id, section_no", gather=False
-        )
-        self.page_warning = self._by_day(
-            "page_warning", "fetch_id bigint, vehicle_id string, section_no int, warning string", "fetch_id, section_no"
-        )
+        self.ping_topic = self._by_day(f"topic/{PING_FEED}", _PING_MESSAGE, "fetch_id", "element_no", gather=False)
+        self.stop_topic = self._by_day(f"topic/{STOP_FEED}", _STOP_MESSAGE, "fetch_id", "section_no", gather=False)
+        self.page_warning = self._by_day("page_warning", _PAGE_WARNING, "fetch_id", "section_no", null_keys=True)
 
     def landed(self, feed: str) -> Table:
         """Every answer that the service gave for a feed."""
-        return Table(self.spark, f"{self.path}/landed/{feed}", schemas.RESPONSE, ("fetch_id",), "run_date")
+        return self._by_day(f"landed/{feed}", schemas.RESPONSE, "fetch_id")
 
     def failed_vehicles(self, feed: str) -> Table:
         """Each day's list of the vehicles for which a fetch failed."""
-        return self._by_day(f"failed/{feed}", "vehicle_id string", "run_date, vehicle_id")
+        return self._by_day(f"failed/{feed}", "vehicle_id string, run_date date", "run_date", "vehicle_id")
 
-    def _by_day(self, name: str, schema: str, key: str, gather: bool = True) -> Table:
-        return Table(
-            self.spark, f"{self.path}/{name}", f"{schema}, run_date date", tuple(key.split(", ")), "run_date", gather
-        )
+    def _by_day(self, name: str, schema: str, *key: str, **options) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", schema, key, "run_date", **options)

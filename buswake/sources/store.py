@@ -7,6 +7,10 @@ from buswake import schemas
 from buswake.operators import trips as trip_links
 from buswake.sources.table import Table
 
+_DATED_BREADCRUMB = f"{schemas.BREADCRUMB}, ping_date date"
+_DROPPED_PING = f"{schemas.RAW_PING}, reason string, tstamp timestamp_ntz, speed double"
+_REJECTED_MESSAGE = f"{schemas.MESSAGE}, reject_reason string"
+
 
 class Store:
     """The tables under one folder.
@@ -18,26 +22,24 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        def table(name: str, schema: str, key: str, partition: str | None = None) -> Table:
-            return Table(spark, f"{path}/{name}", schema, tuple(key.split(", ")), partition)
+        def table(name: str, schema: str, *key: str, **options) -> Table:
+            return Table(spark, f"{path}/{name}", schema, key, **options)
 
-        def by_batch(name: str, schema: str, key: str = "ingest_seq") -> Table:
-            return table(name, f"{schema}, batch bigint", f"{key}, batch", "batch")
+        def by_batch(name: str, schema: str, *key: str, **options) -> Table:
+            return table(name, f"{schema}, batch bigint", *key, "batch", partition="batch", **options)
 
         self.spark = spark
         self.path = path
         self.trip = table("trip", schemas.TRIP, "trip_id")
         self.trip_update = table("trip_update", schemas.TRIP, "trip_id")
-        self.breadcrumb = table("breadcrumb", f"{schemas.BREADCRUMB}, ping_date date", "trip_id, tstamp", "ping_date")
+        self.breadcrumb = table("breadcrumb", _DATED_BREADCRUMB, "trip_id", "tstamp", partition="ping_date")
         self.stop_event = table("stop_event", schemas.STOP_EVENT, "trip_id")
 
-        self.finding = by_batch("finding", schemas.FINDING, "rule, trip_id, ingest_seq, field")
-        self.dropped_ping = by_batch(
-            "quarantine/dropped_ping", f"{schemas.RAW_PING}, reason string, tstamp timestamp_ntz, speed double"
-        )
-        self.orphan_ping = table("quarantine/orphan_ping", schemas.BREADCRUMB, "trip_id, tstamp")
-        self.bad_ping_message = by_batch("quarantine/ping_message", schemas.MESSAGE)
-        self.bad_stop_message = by_batch("quarantine/stop_message", f"{schemas.MESSAGE}, reject_reason string")
+        self.finding = by_batch("finding", schemas.FINDING, "rule", "trip_id", "ingest_seq", "field", null_keys=True)
+        self.dropped_ping = by_batch("quarantine/dropped_ping", _DROPPED_PING, "ingest_seq")
+        self.bad_ping_message = by_batch("quarantine/ping_message", schemas.MESSAGE, "ingest_seq")
+        self.bad_stop_message = by_batch("quarantine/stop_message", _REJECTED_MESSAGE, "ingest_seq")
+        self.orphan_ping = table("quarantine/orphan_ping", schemas.BREADCRUMB, "trip_id", "tstamp")
 
     def trips(self) -> DataFrame:
         """The trip table as it stands, with all updates made so far."""

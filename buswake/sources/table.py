@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from buswake import schemas
-from buswake.operators import joins
 from buswake.sources import files
 
 Partitions = list[date] | list[int] | None
@@ -31,7 +30,8 @@ class Table:
     partitions are not even listed, so the cost follows the batch and not the table's history.
 
     With ``gather``, rows are shuffled into files of a good size before they are written, a large
-    partition over many tasks. Turn it off for a table whose rows already come that way.
+    partition over many tasks. Turn it off for a table whose rows already come that way. With
+    ``null_keys``, parts of the key may be null.
     """
 
     spark: SparkSession
@@ -40,6 +40,7 @@ class Table:
     key: tuple[str, ...]
     partition: str | None = None
     gather: bool = True
+    null_keys: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -71,7 +72,11 @@ class Table:
 
     def absent(self, rows: DataFrame, partitions: Partitions = None) -> DataFrame:
         """The rows whose key is not stored yet."""
-        return joins.absent(rows, self.read(partitions), self.key) if self.has_files(partitions) else rows
+        if not self.has_files(partitions):
+            return rows
+        stored = self.read(partitions).selectExpr(*[f"{name} AS stored_{name}" for name in self.key])
+        same_key = " AND ".join(f"{name} {'<=>' if self.null_keys else '='} stored_{name}" for name in self.key)
+        return rows.join(stored, F.expr(same_key), "left_anti")
 
     def append(self, rows: DataFrame) -> int:
         """Write rows whose keys are known to be new, and return their number.

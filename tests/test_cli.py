@@ -45,6 +45,9 @@ def test_from_the_feed_service_to_the_maps(spark, run, tmp_path):
     for feed, count in (("breadcrumb", 2), ("stop", 1)):
         command = f"subscribe --feed {feed} --topic ~/feeds/topic/{feed} --store ~/streamed --state ~/state/{feed}"
         assert run(command) == f"{count} messages received\n"
+    run("monitor --result trip-matches --feeds ~/feeds --state ~/state/matches --output ~/matches")
+    matches = spark.read.parquet(str(tmp_path / "matches"))
+    assert rows_of(matches.select("trip_id", "pings", "route_number")) == [(11, 2, 20)]
     assert "pings_inserted=2" in run(f"daily-run --store ~/batched {day} --until 2023-01-11")
     for name in ("streamed", "batched"):
         assert rows_of(Store(spark, str(tmp_path / name)).trips()) == [(11, 20, 7, "W", "1")]
@@ -73,6 +76,16 @@ def test_analyses_read_the_store(spark, run, awkward_dir, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), run_sql(awkward_dir, analyses_sql.ZONE_TRAFFIC))
 
 
+@pytest.mark.parametrize("result", cli.MONITORS)
+def test_every_monitor_starts_on_empty_topics(run, awkward_dir, result):
+    assert "+--" in run(f"monitor --result {result} --feeds ~ --state ~/state --zones {awkward_dir}/map_zone.parquet")
+
+
+@pytest.mark.parametrize("analysis", cli.ANALYSES)
+def test_every_analysis_runs_on_an_empty_store(run, awkward_dir, analysis):
+    assert "+--" in run(f"analyse --analysis {analysis} --store ~ --zones {awkward_dir}/map_zone.parquet")
+
+
 def test_plans(spark, run, awkward_dir, tmp_path):
     assert "fleet_roster" in run("plans")
     run(f"run-plan --name fleet_roster --data {awkward_dir} --output ~/result")

@@ -3,6 +3,8 @@
 import json
 import math
 import random
+import re
+from collections import defaultdict
 from datetime import date
 from decimal import Decimal
 from html.parser import HTMLParser
@@ -10,6 +12,7 @@ from html.parser import HTMLParser
 import pytest
 
 from buswake import schemas
+from buswake.analytics import ridership
 from buswake.operators import messages, responses
 from buswake.plans import feeds as plans
 from tests.support import NAN, arrival, assert_same_rows, frame, raw_ping, rows_of, run_sql, write_capture
@@ -183,34 +186,80 @@ def test_a_very_long_page_is_read_to_its_end(spark):
     assert sorted(rows_of(sections.select("payload", "data_rows"))) == [("1\t1", 50_000), ("1\t2", 50_000)]
 
 
-class FirstRows(HTMLParser):
-    """The texts in the second row of each table, as the standard library's parser reads them."""
+class Page(HTMLParser):
+    """A page's headings, and its tables as rows of cell texts, as the standard library's parser reads them."""
 
-    def __init__(self, page):
+    def __init__(self, markup):
         super().__init__()
-        self.tables, self._row, self._in_cell = [], 0, False
-        self.feed(page)
+        self.headings, self.tables, self._inside = [], [], None
+        self.feed(markup or "")
 
     def handle_starttag(self, tag, attrs):
         if tag == "table":
             self.tables.append([])
-            self._row = 0
-        self._row += tag == "tr"
-        if tag == "td" and self._row == 2:
-            self.tables[-1].append("")
-            self._in_cell = True
+        elif tag == "tr":
+            self.tables[-1].append([])
+        elif tag in ("h2", "th", "td"):
+            (self.headings if tag == "h2" else self.tables[-1][-1]).append("")
+            self._inside = tag
 
     def handle_endtag(self, tag):
-        self._in_cell &= tag != "td"
+        if tag == self._inside:
+            self._inside = None
 
     def handle_data(self, data):
-        if self._in_cell:
-            self.tables[-1][-1] += data.strip()
+        if self._inside == "h2":
+            self.headings[-1] += data
+        elif self._inside:
+            self.tables[-1][-1][-1] += data.strip()
 
 
-def test_cell_texts_agree_with_an_html_parser(spark, data_dir):
-    pages = dict(rows_of(run_sql(data_dir, "SELECT fetch_id, body FROM stop_page")))
+@pytest.fixture(scope="module")
+def pages(data_dir):
+    fetched = run_sql(data_dir, "SELECT fetch_id, body FROM stop_page WHERE fetch_error IS NULL ORDER BY fetch_id")
+    return {fetch_id: Page(body) for fetch_id, body in rows_of(fetched)}
+
+
+def test_cell_texts_agree_with_an_html_parser(spark, data_dir, pages):
     found = rows_of(plans.stop_first_row(spark, data_dir))
     assert found
     for fetch_id, section_no, trip_id, _, payload in found:
-        assert payload.split("\t") == [*FirstRows(pages[fetch_id]).tables[section_no], trip_id]
+        assert payload.split("\t") == [*pages[fetch_id].tables[section_no][1], trip_id]
+
+
+def test_boardings_agree_with_an_html_parser(spark, data_dir, pages):
+    names = ("route", "direction", "stop_no", "on", "off", "arrive_s", "depart_s")
+    seen, calls = set(), defaultdict(list)
+    for page in pages.values():
+        for heading, (header, *rows) in zip(page.headings, page.tables):
+            trip = re.search("TRIP ([0-9]+)", heading)
+            if trip and trip[1] not in seen and rows and set(names) <= set(header):
+                seen.add(trip[1])
+                for row in [row for row in rows if len(row) == len(header)]:
+                    cells = [row[header.index(name)] for name in names]
+                    *stop, on, off, arrived, left = (int(cell) if cell else None for cell in cells)
+                    calls[tuple(stop)].append((on, off, left - arrived))
+    totals = {stop: [sum(values) for values in zip(*made)] for stop, made in calls.items()}
+    expected = [
+        (*stop, len(calls[stop]), on, off, stood / len(calls[stop])) for stop, (on, off, stood) in totals.items()
+    ]
+    assert expected
+    assert_same_rows(plans.stop_boardings(spark, data_dir), expected)
+
+
+def test_boardings_go_by_heading_and_count_a_trip_once(spark):
+    def page(trip, *rows):
+        header = "".join(
+            f"<th>{name}" for name in ("off", "on", "stop_no", "route", "direction", "arrive_s", "depart_s")
+        )
+        lines = "".join("<tr>" + "".join(f"<td>{cell}" for cell in row) for row in rows)
+        return f"<h2>TRIP {trip}</h2><table><tr>{header}{lines}</table>"
+
+    bodies = [
+        page(1),
+        page(1, (1, 2, 5, 20, 0, 10, 40), (9, 9), (9, 9, "", 20, 0, 0, 0)),
+        page(1, (9, 9, 5, 20, 0, 0, 0)),
+        page(2, ("n/a", "&nbsp;3", 5, 20, 0, 50, 0)),
+        None,
+    ]
+    assert rows_of(ridership.stop_boardings(answers(spark, bodies))) == [(20, 0, 5, 2, 5, 1, 30.0)]

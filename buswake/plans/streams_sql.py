@@ -20,7 +20,7 @@ positions AS (
     SELECT vehicle_id, {SERVICE_DATE} + to_seconds(act_time) AS tstamp, ingest_seq, event_no_trip AS trip_id,
            gps_latitude AS latitude, gps_longitude AS longitude
     FROM (SELECT * REPLACE (CASE WHEN act_time BETWEEN 0 AND 97200 THEN act_time END AS act_time) FROM raw)
-    WHERE tstamp IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL)"""
+    WHERE year(tstamp) <= 9999 AND latitude IS NOT NULL AND longitude IS NOT NULL)"""
 
 
 def _with_session(source: str, key: str) -> str:

@@ -18,8 +18,13 @@ def _locate(spark: SparkSession, path: str):
 
 def matches(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob pattern."""
+    return count(spark, pattern) > 0
+
+
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a glob pattern."""
     file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return len(file_system.globStatus(location) or [])
 
 
 def list_names(spark: SparkSession, pattern: str) -> list[str]:

@@ -43,7 +43,8 @@ class Store:
 
     def trips(self) -> DataFrame:
         """The trip table as it stands, with all updates made so far."""
-        return self.trip_update.absent(self.trip.read()).unionByName(self.trip_update.read())
+        updated = self.trip_update.read()
+        return self.trip.read().join(updated, "trip_id", "left_anti").unionByName(updated)
 
     def update_trips(self) -> int:
         """Give every trip the attributes of its stored stop event. Returns how many trips changed."""

@@ -67,8 +67,11 @@ class Table:
         if not self.has_files(partitions):
             types = schemas.column_types(self.schema).items()
             return self.spark.range(1).selectExpr(*[f"CAST(NULL AS {kind}) AS {name}" for name, kind in types]).limit(0)
-        location = self.path if partitions is None else self._pattern(partitions)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(location).select(self.columns)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        if partitions is None:
+            return reader.parquet(self.path).select(self.columns)
+        folders = [f"{self.path}/{name}" for name in files.list_names(self.spark, self._pattern(partitions))]
+        return reader.parquet(*folders).select(self.columns)
 
     def absent(self, rows: DataFrame, partitions: Partitions = None) -> DataFrame:
         """The rows whose key is not stored yet."""

@@ -144,6 +144,6 @@ def _timed_positions(raw: DataFrame) -> DataFrame:
     """The pings that say on their own where and when they were sent."""
     located = cleaning.nan_as_null(raw.where(F.col("act_time").between(0, quality.LAST_ACT_TIME)))
     timed = cleaning.with_timestamp(cleaning.with_own_date(located.where(cleaning.has_position())))
-    return timed.withColumnsRenamed(
+    return timed.where("second IS NOT NULL").withColumnsRenamed(
         {"event_no_trip": "trip_id", "gps_latitude": "latitude", "gps_longitude": "longitude"}
     )

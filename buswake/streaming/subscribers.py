@@ -84,15 +84,19 @@ class Subscriber(ABC):
     def settle(self, everything: bool) -> None:
         """Bring the store up to date. ``everything`` is true once the feed is idle or over."""
 
+    def inputs(self) -> object:
+        """A value that changes whenever there is something new to settle."""
+        return self.received
+
     def _watch(self, query: StreamingQuery, follow: bool, poll_s: float) -> None:
-        """Settle at every poll while the query runs, except when nothing has come since the feed went idle."""
+        """Settle at every poll while the query runs, unless nothing has changed since the feed went idle."""
         next_poll, settled = time.monotonic() + poll_s, None
         while not self._stopping.is_set() and not query.awaitTermination(1):
-            received, now = self.received, time.monotonic()
-            if now >= next_poll and received != settled:
+            inputs, now = self.inputs(), time.monotonic()
+            if now >= next_poll and inputs != settled:
                 idle = follow and now - self._last_intake > self.idle_s and not query.status["isDataAvailable"]
                 self.settle(everything=idle)
-                next_poll, settled = now + poll_s, received if idle else None
+                next_poll, settled = now + poll_s, inputs if idle else None
 
     def _receive(self, messages: DataFrame, micro_batch: int) -> None:
         if micro_batch > self.received.micro_batch:
@@ -122,6 +126,10 @@ class StopEventSubscriber(Subscriber):
     def settle(self, everything: bool) -> None:
         log.info("%d trips updated", self.store.update_trips())
 
+    def inputs(self) -> object:
+        """Trips that the ping feed stores after their stop events came need the update too."""
+        return self.received, files.count(self.store.spark, f"{self.store.trip.path}/*.parquet")
+
 
 class PingSubscriber(Subscriber):
     """Loads the ping stream burst by burst.

@@ -4,6 +4,7 @@ import json
 import logging
 import threading
 import time
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,7 +21,7 @@ from buswake.streaming import monitors, sessions
 from buswake.streaming.redeliveries import FirstDeliveries
 from buswake.streaming.runner import start_stream
 from buswake.streaming.subscribers import PingSubscriber, StopEventSubscriber
-from tests.support import arrival, arrow_table, assert_same_rows, at, raw_ping, rows_of, run_sql
+from tests.support import arrival, arrow_table, assert_same_rows, at, frame, raw_ping, rows_of, run_sql
 
 
 class Feed:
@@ -168,18 +169,40 @@ def ping_message(seq, second, act_time, meters):
     return (seq, arrival(second), json.dumps(fields))
 
 
+@contextmanager
+def following(subscriber):
+    """Run a subscriber in the background, and yield a function that waits for a condition."""
+    thread = threading.Thread(target=subscriber.run, kwargs={"follow": True, "end": False, "poll_s": 1})
+    thread.start()
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 180
+        while not condition():
+            assert thread.is_alive() and time.monotonic() < deadline
+            time.sleep(0.5)
+
+    try:
+        yield wait_until
+    finally:
+        subscriber.stop()
+        thread.join()
+
+
+def test_a_trip_stored_after_its_stop_event_is_updated_while_the_stop_feed_is_idle(spark, store, tmp_path):
+    topic = Feed(spark, tmp_path, "stop_message")
+    topic.send([(1, arrival(0), "7\ta\tb\t20\t1\tW\t11")])
+    with following(StopEventSubscriber(topic.stream, store, str(tmp_path / "job"), idle_s=0.1)) as wait_until:
+        wait_until(store.stop_event.has_files)
+        time.sleep(4)
+        store.trip.insert_new(frame(spark, schemas.TRIP, [(11, -1, 7, "Weekday", "0")]))
+        wait_until(lambda: rows_of(store.trips()) == [(11, 20, 7, "W", "1")])
+
+
 def test_a_following_subscriber_loads_when_the_feed_goes_idle_and_keeps_stragglers(spark, store, tmp_path):
     topic = Feed(spark, tmp_path, "breadcrumb_message")
     topic.send([ping_message(1, 100, 0, 0.0), ping_message(2, 101, 5, 50.0)])
-    subscriber = PingSubscriber(topic.stream, store, str(tmp_path / "job"), idle_s=2)
-    following = threading.Thread(target=subscriber.run, kwargs={"follow": True, "end": False, "poll_s": 1})
-    following.start()
-    deadline = time.monotonic() + 120
-    while not store.breadcrumb.has_files() and following.is_alive() and time.monotonic() < deadline:
-        time.sleep(0.5)
-    subscriber.stop()
-    following.join()
-    assert store.breadcrumb.read().count() == 2
+    with following(PingSubscriber(topic.stream, store, str(tmp_path / "job"), idle_s=2)) as wait_until:
+        wait_until(lambda: store.breadcrumb.read().count() == 2)
 
     topic.send([ping_message(3, 0, 10, 999.0)])
     assert PingSubscriber(topic.stream, store, str(tmp_path / "job"), idle_s=2).run() == 3

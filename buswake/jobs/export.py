@@ -33,7 +33,7 @@ def export_tsv(rows: DataFrame, export: str) -> str:
 def export_cohorts(rows: DataFrame, label: str, export: str) -> str:
     """Write one Parquet data set per value of ``label``, in folders like ``weather=rainy``."""
     with new_edition(rows.sparkSession, export) as folder:
-        rows.hint("rebalance", label).write.partitionBy(label).parquet(folder)
+        rows.write.partitionBy(label).parquet(folder)
     return folder
 
 

@@ -179,7 +179,9 @@ def _merge(table: Table, staged: DataFrame, batches: list[int], partitions: Part
     if len(batches) < 2:
         return Counter({batch: table.insert_new(staged, partitions) for batch in batches})
     new_rows = checkpoint(table.absent(first_per_key(staged, table.key, "batch"), partitions))
-    inserted, _ = in_parallel(table.spark, lambda: _rows_per_batch(new_rows), lambda: table.append(new_rows))
+    inserted, _ = in_parallel(
+        table.spark, lambda: _rows_per_batch(new_rows), lambda: table.append(new_rows, partitions)
+    )
     return inserted
 
 

@@ -79,9 +79,10 @@ def clean(raw: DataFrame, by: Sequence[str] = (), max_speed: float = SPEED_LIMIT
 
     The reason is the first that applies of ``no_trip``, ``no_timestamp``, ``null_speed``, ``too_fast``,
     ``null_gps`` and ``repeat``. Speeds are derived before any of the last four, so a ping that is
-    dropped for them still counts as its successor's starting point.
+    dropped for them still counts as its successor's starting point. An absent field is all null.
     """
-    dated = with_service_date(nan_as_null(raw), by).drop("origin")
+    absent = {name: F.lit(None).cast(kind) for name, kind in schemas.PING_FIELDS.items() if name not in raw.columns}
+    dated = with_service_date(nan_as_null(raw.withColumns(absent)), by).drop("origin")
     timed = with_second(dated).withColumn("trip_id", F.col("event_no_trip")).drop("service_date")
     # A ping that cannot be placed in a trip is a sequence of its own.
     timed = timed.withColumn("stray", F.expr("IF(trip_id IS NULL OR second IS NULL, ingest_seq, NULL)"))

@@ -80,7 +80,7 @@ def trip_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every ping that cleaning removes, with its raw values, and list them with the reason."""
     table = new_store(spark).dropped_ping
-    table.insert_new(cleaning.dropped(_cleaned(spark, data_dir)).withColumn("batch", F.lit(0)))
+    table.insert_new(cleaning.dropped(_cleaned(spark, data_dir)).withColumn("batch", F.lit(0)), [0])
     return table.read().selectExpr("ingest_seq", "reason", "event_no_trip AS trip_id", "tstamp", "speed")
 
 

@@ -33,7 +33,7 @@ class Feeds:
 
     def failed_vehicles(self, feed: str) -> Table:
         """Each day's list of the vehicles for which a fetch failed."""
-        return self._by_day(f"failed/{feed}", "vehicle_id string, run_date date", "run_date", "vehicle_id")
+        return self._by_day(f"failed/{feed}", "vehicle_id string, run_date date", "vehicle_id", "run_date")
 
     def _by_day(self, name: str, schema: str, *key: str, **options) -> Table:
         return Table(self.spark, f"{self.path}/{name}", schema, key, "run_date", **options)

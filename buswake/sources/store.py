@@ -35,7 +35,7 @@ class Store:
         self.breadcrumb = table("breadcrumb", _DATED_BREADCRUMB, "trip_id", "tstamp", partition="ping_date")
         self.stop_event = table("stop_event", schemas.STOP_EVENT, "trip_id")
 
-        self.finding = by_batch("finding", schemas.FINDING, "rule", "trip_id", "ingest_seq", "field", null_keys=True)
+        self.finding = by_batch("finding", schemas.FINDING, "ingest_seq", "trip_id", "rule", "field", null_keys=True)
         self.dropped_ping = by_batch("quarantine/dropped_ping", _DROPPED_PING, "ingest_seq")
         self.bad_ping_message = by_batch("quarantine/ping_message", schemas.MESSAGE, "ingest_seq")
         self.bad_stop_message = by_batch("quarantine/stop_message", _REJECTED_MESSAGE, "ingest_seq")

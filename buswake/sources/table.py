@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from buswake import schemas
+from buswake.session import cores
 from buswake.sources import files
 
 Partitions = list[date] | list[int] | None
@@ -81,19 +82,17 @@ class Table:
         same_key = " AND ".join(f"{name} {'<=>' if self.null_keys else '='} stored_{name}" for name in self.key)
         return rows.join(stored, F.expr(same_key), "left_anti")
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, partitions: Partitions = None) -> int:
         """Write rows whose keys are known to be new, and return their number.
 
         Files are sorted by key, so that Parquet's statistics can stand in for an index.
         """
-        typed = rows.selectExpr(
-            *[f"CAST({name} AS {kind})" for name, kind in schemas.column_types(self.schema).items()]
-        )
+        typed = [f"CAST({name} AS {kind})" for name, kind in schemas.column_types(self.schema).items()]
         partition = [self.partition] if self.partition else []
-        arranged = typed.hint("rebalance", *partition) if self.gather else typed
         written = Observation()
         (
-            arranged.observe(written, F.expr("count(*) AS rows"))
+            self._gathered(rows.selectExpr(*typed), partitions)
+            .observe(written, F.expr("count(*) AS rows"))
             .sortWithinPartitions(*dict.fromkeys([*partition, *self.key]))
             .write.partitionBy(*partition)
             .option(_ATTEMPT_ID, secrets.randbits(31))
@@ -104,7 +103,17 @@ class Table:
 
     def insert_new(self, rows: DataFrame, partitions: Partitions = None) -> int:
         """Add those of ``rows``, one per key, that are not stored yet, and return their number."""
-        return self.append(self.absent(rows, partitions))
+        return self.append(self.absent(rows, partitions), partitions)
+
+    def _gathered(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
+        """Adaptive execution merges small groups and splits large ones. The salt keeps all cores busy in between."""
+        if not self.gather:
+            return rows
+        if self.partition is None:
+            return rows.hint("rebalance")
+        salts = max(1, cores(self.spark) // len(partitions)) if partitions else 1
+        salted = rows.withColumn("salt", F.expr(f"pmod(hash({self.key[0]}), {salts})"))
+        return salted.hint("rebalance", self.partition, "salt").drop("salt")
 
     def _pattern(self, partitions: Partitions) -> str:
         if self.partition is None:

@@ -96,6 +96,11 @@ def test_rejects_have_no_speed_and_are_nobodys_neighbour(spark):
     ]
 
 
+def test_an_absent_field_is_null(spark):
+    raw = frame(spark, schemas.RAW_PING, [raw_ping(1, 0)]).drop("opd_date", "gps_hdop")
+    assert rows_of(cleaning.clean(raw).select("reason")) == [("no_timestamp",)]
+
+
 def test_one_ping_survives_a_flood_of_its_copies(spark):
     copies = [raw_ping(seq, 50, lat=None if seq < 1500 else 45.5) for seq in range(3000)]
     assert [seq for seq, reason in cleaned(spark, copies, "ingest_seq", "reason") if reason is None] == [1500]

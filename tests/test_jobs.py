@@ -28,10 +28,10 @@ def fleet(spark, *vehicles):
 def fail_writes_to(monkeypatch, table):
     append = Table.append
 
-    def failing(self, rows):
+    def failing(self, *what):
         if self.path == table.path:
             raise OSError("storage is gone")
-        return append(self, rows)
+        return append(self, *what)
 
     monkeypatch.setattr(Table, "append", failing)
 

@@ -49,8 +49,9 @@ def test_dated_map_layers_skip_other_days(spark, data_dir, plan_of):
 
 
 def test_decoding_and_cleaning_stay_in_the_jvm(spark, data_dir, plan_of):
-    decoding = plan_of(messages.decode_pings(read_table(spark, data_dir, "breadcrumb_message")).where("accepted"))
-    assert decoding.count("from_json") == 1
+    decoded = messages.decode_pings(read_table(spark, data_dir, "breadcrumb_message"))
+    decoding = plan_of(decoded.where("accepted"))
+    assert sum("from_json" in line for line in decoding.splitlines()) == 1
     assert not re.search(
         "Python|Pandas|Arrow|SinglePartition", decoding + plan_of(cleaning.clean(raw_pings(spark, data_dir)))
     )

@@ -49,8 +49,8 @@ def crash_after_next_write(monkeypatch, run):
     """Stop a job after it has written a micro-batch but before its checkpoint records that."""
     append = Table.append
 
-    def append_and_crash(self, rows):
-        append(self, rows)
+    def append_and_crash(self, *what):
+        append(self, *what)
         raise OSError("the machine is gone")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the machine is gone"):

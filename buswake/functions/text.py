@@ -37,6 +37,11 @@ def tsv_lines(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_LINE), 1)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """True for a physical line whose last cell goes on in the next."""
+    return line.rlike(rf'\A(?:{_CELL}\t)*+"{_QUOTED_TEXT}\z')
+
+
 def tsv_cells(line: Column) -> Column:
     """The cells of one line from `tsv_lines`, with their quoting undone."""
     quoted_cells = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(rf"\G({_CELL})\t"), 1)

@@ -8,11 +8,12 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buswake.operators import geojson, points
-from buswake.session import in_parallel
+from buswake.operators.joins import lookup_table
+from buswake.session import checkpoint, in_parallel
 from buswake.sources import documents
 from buswake.sources.files import new_edition
 from buswake.sources.tsv import write_tsv
@@ -22,6 +23,9 @@ log = logging.getLogger(__name__)
 TSV_SUFFIX = ".tsv"
 GEOJSON_SUFFIX = ".geojson"
 
+# A point file up to this size is read by one task.
+MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
+
 
 def export_tsv(rows: DataFrame, export: str) -> str:
     """Write rows as tab-separated files, each with a header line."""
@@ -75,10 +79,33 @@ def read_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _convert(spark: SparkSession, source: str, target: str) -> None:
-    """Files are spread over the tasks and each flows through to its output, so nothing is shuffled."""
-    lines = points.file_lines(documents.read_documents(spark, source, TSV_SUFFIX))
-    pieces = lines.withColumn("piece", F.when(F.col("is_point"), geojson.point_feature(geojson.OPTIONAL_PROPERTIES)))
-    written = documents.write_documents(
-        pieces, target, GEOJSON_SUFFIX, f"{geojson.COLLECTION_OPENING}\n", ",\n", f"\n{geojson.COLLECTION_CLOSING}\n"
-    )
+    """An ordinary file flows through one task to its output, with no shuffle."""
+    unsplittable = _convert_large_files(spark, source, target)
+    is_whole = (F.col("bytes") <= MAX_WHOLE_FILE_BYTES) | F.col("name").isin(unsplittable)
+    lines = points.file_lines(documents.read_documents(spark, source, TSV_SUFFIX).where(is_whole))
+    _write_collections(lines.select("name", _feature_piece()), target)
+
+
+def _convert_large_files(spark: SparkSession, source: str, target: str) -> list[str]:
+    """Many tasks parse a large file. Its features are then sorted, which can spill, and streamed out.
+
+    Returns the names of the large files that have line ends inside cells and so have to be read whole.
+    """
+    lines = documents.read_lines(spark, source, TSV_SUFFIX, MAX_WHOLE_FILE_BYTES)
+    if lines.isEmpty():
+        return []
+    placed = checkpoint(lines)
+    heads = lookup_table(points.file_heads(placed))
+    pieces = points.split_file_lines(placed, heads).select("name", "place", _feature_piece())
+    _write_collections(pieces.repartition("name").sortWithinPartitions("name", "place"), target)
+    return [row.name for row in heads.where("has_long_cells").select("name").collect()]
+
+
+def _feature_piece() -> Column:
+    return F.when(F.col("is_point"), geojson.point_feature(geojson.OPTIONAL_PROPERTIES)).alias("piece")
+
+
+def _write_collections(pieces: DataFrame, target: str) -> None:
+    opening, closing = f"{geojson.COLLECTION_OPENING}\n", f"\n{geojson.COLLECTION_CLOSING}\n"
+    written = documents.write_documents(pieces, target, GEOJSON_SUFFIX, opening, ",\n", closing)
     log.info("%d collections written to %s", written, target)

@@ -15,6 +15,7 @@ from buswake.plans.workspace import (
     store_with_history,
     stored_pings,
 )
+from buswake.session import in_parallel
 from buswake.sources.capture import read_table
 
 
@@ -39,11 +40,15 @@ def load_stop_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both feeds from the saved responses to the store for all days, and return every trip with its ping count."""
-    store = store_with_history(spark, data_dir, "trip", "breadcrumb", "stop_event")
+    store, roster = in_parallel(
+        spark,
+        lambda: store_with_history(spark, data_dir, "trip", "breadcrumb", "stop_event"),
+        lambda: roster_from_file(spark, data_dir),
+    )
     daily.run_days(
         store,
         new_feeds(spark),
-        roster_from_file(spark, data_dir),
+        roster,
         read_table(spark, data_dir, "breadcrumb_response"),
         read_table(spark, data_dir, "stop_page"),
     )

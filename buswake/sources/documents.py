@@ -19,22 +19,33 @@ from buswake.sources import files
 
 
 def read_documents(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The files at or below a folder that end in ``suffix``, as ``body`` and ``name``.
+    """The files at or below a folder that end in ``suffix``, each as its ``name``, size in ``bytes`` and ``body``.
 
-    A document's name is its path below the folder, less the suffix. Spark's readers pass over files of
-    length zero, so those are taken from the listing and given an empty body.
+    A document's name is its path below the folder, less the suffix. A filter on name or size keeps a file
+    from being opened. Spark's readers pass over files of length zero, so those are taken from the listing.
     """
-
-    def reader() -> DataFrameReader:
-        return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-
     name = document_name(spark, folder, suffix)
-    texts = reader().text(folder, wholetext=True)
+    texts = _reader(spark, suffix).text(folder, wholetext=True)
     listed = spark.createDataFrame(pa.table({"file": pa.array(texts.inputFiles(), pa.string())}))
-    unread = listed.select(document_name(spark, folder, suffix, "file")).join(
-        reader().format("binaryFile").load(folder).select(name), "name", "left_anti"
+    empty = listed.select(document_name(spark, folder, suffix, "file")).join(
+        _reader(spark, suffix).format("binaryFile").load(folder).select(name), "name", "left_anti"
     )
-    return texts.select(name, F.col("value").alias("body")).union(unread.withColumn("body", F.lit("")))
+    read = texts.select(name, F.col("_metadata.file_size").alias("bytes"), F.col("value").alias("body"))
+    return read.union(empty.selectExpr("name", "0L", "''"))
+
+
+def read_lines(spark: SparkSession, folder: str, suffix: str, over_bytes: int) -> DataFrame:
+    """Each ``line`` of the documents above some size, which many tasks share, with its ``name`` and ``place``.
+
+    Places sort in the order of a file's lines: by the ``block`` that a task read, and then within it.
+    """
+    place = F.expr("struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS row) AS place")
+    lines = _reader(spark, suffix).text(folder).where(F.col("_metadata.file_size") > over_bytes)
+    return lines.select(document_name(spark, folder, suffix), place, F.col("value").alias("line"))
+
+
+def _reader(spark: SparkSession, suffix: str) -> DataFrameReader:
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
 
 
 def document_name(spark: SparkSession, folder: str, suffix: str, file_uri: str = "_metadata.file_path") -> Column:

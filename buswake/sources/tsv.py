@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Small enough for one task to read a file whole, and for a browser to draw it.
-MAX_LINES_PER_FILE = 500_000
+MAX_LINES_PER_FILE = 200_000
 
 _FORMAT = {
     "sep": "\t",

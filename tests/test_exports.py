@@ -57,7 +57,24 @@ def test_sample_point_files(spark, data_dir):
     assert_converted(spark, data_dir)
 
 
-def test_point_files_with_every_kind_of_quoting(spark, tmp_path):
+@pytest.fixture(params=["whole", "in blocks"])
+def either_reading(request, spark, monkeypatch):
+    """Run a test once as it is, and once with limits so low that its files count as large."""
+    if request.param == "in blocks":
+        monkeypatch.setattr(export, "MAX_WHOLE_FILE_BYTES", 20)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_a_long_file_keeps_its_line_order(spark, tmp_path, either_reading):
+    lines = "".join(f'{n}\t{-n}\t{n % 80}\t"say ""{n}"""\r\n' for n in range(3000))
+    assert_converted(spark, write_capture(tmp_path, point_file=[(1, lines), (2, f'{lines}1\t2\t3\t"a\nb"\n{lines}')]))
+
+
+def test_point_files_with_every_kind_of_quoting(spark, tmp_path, either_reading):
     # Deliberately corrupted files, made up for the test.
     draw = random.Random(3)
     headers = [
@@ -84,7 +101,7 @@ def test_point_files_with_every_kind_of_quoting(spark, tmp_path):
     )
 
 
-def test_converter_writes_one_collection_per_file(spark, tmp_path):
+def test_converter_writes_one_collection_per_file(spark, tmp_path, either_reading):
     source = tmp_path / "point files"
     (source / "day 2").mkdir(parents=True)
     (source / "a+b 100%.tsv").write_text("x\ty\tspeed\n-122.68\t45.51\t9.9\n1\t2\t-2.7\n")

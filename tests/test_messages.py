@@ -180,6 +180,13 @@ def test_page_sections(spark):
     ]
 
 
+def test_a_table_inside_a_table_counts_as_a_table_of_its_own(spark):
+    inner = "<table><tr><th>a</th></tr><tr><td>inner</td></tr></table>"
+    outer = f"<table><tr><th>a</th></tr><tr><td>outer</td></tr><tr><td>{inner}</td></tr><tr></tr></table>"
+    sections = responses.page_sections(answers(spark, [f"<h2>TRIP 1</h2>{outer}<h2>TRIP 2</h2>"]))
+    assert sorted(rows_of(sections.select("payload", "data_rows"))) == [("inner\t2", 1), ("outer\t1", 5)]
+
+
 def test_a_very_long_page_is_read_to_its_end(spark):
     table = "<table><tr><th>a</th></tr>" + "<tr><td>1</td></tr>" * 50_000 + "</table>"
     sections = responses.page_sections(answers(spark, [f"<h2>TRIP 1</h2>{table}<h2>TRIP 2</h2>{table}"]))

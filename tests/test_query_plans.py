@@ -1,5 +1,6 @@
 """Properties of the physical plans that matter on a large cluster and do not show in small results."""
 
+import gzip
 import re
 from types import SimpleNamespace
 
@@ -12,6 +13,7 @@ from buswake.operators.joins import join_back, lookup_table
 from buswake.plans import analyses
 from buswake.plans.workspace import raw_pings, store_with_history, stored_pings
 from buswake.sources.capture import read_table
+from buswake.sources.documents import read_documents
 
 
 @pytest.fixture
@@ -72,6 +74,13 @@ def test_the_point_sample_is_thinned_before_its_shuffle(spark, data_dir, plan_of
     assert re.search(r"row_number\(\), 20, Partial", plan_of(analyses.map_point_sample(spark, data_dir)))
 
 
+def test_a_document_that_is_filtered_out_is_not_opened(spark, tmp_path):
+    (tmp_path / "small.gz").write_bytes(gzip.compress(b"a"))
+    (tmp_path / "large.gz").write_bytes(b"made up for the test, and an error to decompress" * 10)
+    wanted = read_documents(spark, str(tmp_path), ".gz").where("bytes < 100 OR name = 'other'")
+    assert [row.body for row in wanted.collect()] == ["a"]
+
+
 def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, plan_of, as_if_large):
     rows = spark.range(200_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS noise")
     joined = join_back(rows, rows.groupBy("key").count(), ["key"]).selectExpr("max(noise % count)")

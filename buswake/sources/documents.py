@@ -10,7 +10,9 @@ from itertools import groupby
 from operator import itemgetter
 from posixpath import dirname
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -68,19 +70,27 @@ def write_documents(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root)
-        rows = (row for batch in batches for row in zip(batch["name"].to_pylist(), batch["piece"].to_pylist()))
         written = 0
-        for name, document in groupby(rows, key=itemgetter(0)):
+        for name, document in groupby(_stretches(batches), key=itemgetter(0)):
             target = f"{base}/{name}{suffix}"
             draft = f"{dirname(target)}/.{uuid.uuid4().hex}"
             file_system.create_dir(dirname(target))
             with file_system.open_output_stream(draft, buffer_size=1 << 16) as stream:
                 stream.write(opening.encode())
-                for place, piece in enumerate(piece for _, piece in document if piece is not None):
-                    stream.write((separator + piece if place else piece).encode())
+                for place, text in enumerate(separator.join(part) for _, part in document if len(part)):
+                    stream.write((separator + text if place else text).encode())
                 stream.write(closing.encode())
             file_system.move(draft, target)
             written += 1
         yield pa.record_batch({"files": [written]})
 
     return pieces.select("name", "piece").mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
+    """Each run of equal names within a batch, with its pieces that are not null."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["name"])
+        ends = runs.run_ends.to_pylist()
+        for name, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield name, batch["piece"][start:end].drop_null().to_numpy(zero_copy_only=False)

@@ -64,29 +64,26 @@ def load_pings(store: Store, raw: DataFrame) -> list[PingLoad]:
         store.spark, lambda: quality.validate(raw, by=BATCH), lambda: checkpoint(cleaning.clean(raw, BATCH))
     )
     staged = with_ping_date(cleaning.breadcrumbs(cleaned, BATCH))
-    counts, dates = in_parallel(
-        store.spark, cleaning.drop_counts(cleaned, BATCH).collect, lambda: store.breadcrumb.partitions_of(staged)
+    # Trips are stored a step ahead of the pings, so that no stored ping ever lacks its trip.
+    (trips_staged, trips_inserted), checked, counts, dates = in_parallel(
+        store.spark,
+        lambda: insert_trips(store, cleaned),
+        lambda: quality.validate(cleaning.kept(cleaned), quality.RULES_AFTER_CLEANING, BATCH),
+        lambda: cleaning.drop_counts(cleaned, BATCH).collect(),
+        lambda: store.breadcrumb.partitions_of(staged),
     )
-    batches = sorted(row.batch for row in counts)
+    batches = [row.batch for row in counts]
     if not batches:
         log.warning("No pings to load")
         return []
-
-    def store_rows() -> tuple[Counter, Counter, Counter]:
-        """Trips go first, so that no stored ping ever lacks its trip."""
-        trip_counts = insert_trips(store, cleaned)
-        return *trip_counts, _merge(store.breadcrumb, staged, batches, dates)
-
-    def store_findings() -> None:
-        checked = quality.validate(cleaning.kept(cleaned), quality.RULES_AFTER_CLEANING, BATCH)
-        if written := store.finding.insert_new(found.union(checked), batches):
-            log.warning("%d new findings in %s", written, store.finding.path)
-
-    def quarantine() -> None:
-        store.dropped_ping.insert_new(cleaning.dropped(cleaned), batches)
-
-    stored, *_ = in_parallel(store.spark, store_rows, store_findings, quarantine)
-    trips_staged, trips_inserted, pings_inserted = stored
+    pings_inserted, new_findings, _ = in_parallel(
+        store.spark,
+        lambda: _merge(store.breadcrumb, staged, batches, dates),
+        lambda: store.finding.insert_new(found.union(checked), batches),
+        lambda: store.dropped_ping.insert_new(cleaning.dropped(cleaned), batches),
+    )
+    if new_findings:
+        log.warning("%d new findings in %s", new_findings, store.finding.path)
     return _logged(
         PingLoad(*row, pings_inserted[row.batch], trips_staged[row.batch], trips_inserted[row.batch]) for row in counts
     )

@@ -27,8 +27,8 @@ class Table:
     Rows are added by key and never changed, so a write that is repeated or was cut short can simply
     be run again. That holds with one writer per table at a time.
 
-    Where a method takes ``partitions``, they are the values of the partition column that matter. Other
-    partitions are not even listed, so the cost follows the batch and not the table's history.
+    Where a method takes ``partitions``, they are the values of the partition column that matter. The
+    others are not even opened, so the cost follows the batch and not the table's history.
 
     With ``gather``, rows are shuffled into files of a good size before they are written, a large
     partition over many tasks. Turn it off for a table whose rows already come that way. With
@@ -118,5 +118,5 @@ class Table:
     def _pattern(self, partitions: Partitions) -> str:
         if self.partition is None:
             return f"{self.path}/*.parquet"
-        values = "*" if partitions is None else "{" + ",".join(map(str, partitions)) + "}"
-        return f"{self.path}/{self.partition}={values}"
+        values = "*" if partitions is None else ",".join(map(str, partitions))
+        return f"{self.path}/{self.partition}=" + (f"{{{values}}}" if "," in values else values)

@@ -15,14 +15,20 @@ from pyspark.sql.streaming import StreamingQuery
 from buswake.functions import clock, geo
 from buswake.operators import cleaning, messages, quality
 from buswake.operators.zones import join_boxes
+from buswake.sources import files
 from buswake.streaming.runner import BatchLog, start_stream
 
 log = logging.getLogger(__name__)
 
+MICRO_BATCHES_PER_SNAPSHOT = 100
+
 
 class LiveTable:
     """A table under ``folder`` that a streaming aggregation keeps up to date.
 
+    A micro-batch writes the rows that it changed, and now and then all others too, so that a reader
+    never has to go back further than that snapshot.
+
     ``shown`` is the SQL condition for the rows that belong to the result, and ``on_change`` is given the
     rows that each micro-batch changed.
     """
@@ -35,8 +41,13 @@ class LiveTable:
         shown: str = "true",
         on_change: Callable[[DataFrame], None] | None = None,
     ):
+        self._spark = aggregate.sparkSession
+        self._aggregate = aggregate
+        self._folder = folder
+        self._shown = shown
+        self._on_change = on_change
         self._changes = BatchLog(aggregate, f"{folder}/changes", key)
-        self._aggregate, self._folder, self._shown, self._on_change = aggregate, folder, shown, on_change
+        self._snapshot_mark = f"{folder}/last_snapshot"
 
     def start(self, follow: bool = True) -> StreamingQuery:
         """Start updating from where the last run stopped."""
@@ -49,11 +60,19 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The table as of the last micro-batch."""
-        return self._changes.latest().where(self._shown)
+        return self._all_rows().where(self._shown)
+
+    def _all_rows(self) -> DataFrame:
+        marked = files.matches(self._spark, self._snapshot_mark)
+        snapshot = int(files.read_text(self._spark, self._snapshot_mark)) if marked else 0
+        return self._changes.latest(list(range(snapshot, snapshot + MICRO_BATCHES_PER_SNAPSHOT + 1)))
 
     def _record(self, rows: DataFrame, micro_batch: int) -> None:
         if self._changes.write(rows, micro_batch) and self._on_change:
             self._on_change(self._changes.table.read([micro_batch]))
+        if micro_batch > 0 and micro_batch % MICRO_BATCHES_PER_SNAPSHOT == 0:
+            self._changes.write(self._all_rows(), micro_batch)
+            files.write_text(self._spark, self._snapshot_mark, str(micro_batch))
 
 
 def message_counts(feeds: Mapping[str, DataFrame], folder: str) -> LiveTable:

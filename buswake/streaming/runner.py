@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from buswake.sources.table import Table
+from buswake.sources.table import Partitions, Table
 
 # A feed or trip that has been silent for longer than this is idle.
 IDLE_S = 180
@@ -41,7 +41,7 @@ class BatchLog:
         """Store a micro-batch's rows, and return how many of them were not stored yet."""
         return self.table.insert_new(rows.withColumn("micro_batch", F.lit(micro_batch)), [micro_batch])
 
-    def latest(self) -> DataFrame:
-        """Each key's row from the last micro-batch that wrote one."""
+    def latest(self, micro_batches: Partitions = None) -> DataFrame:
+        """Each key's row from the last of the micro-batches, by default all, that wrote one."""
         values = [F.expr(f"max_by({name}, micro_batch) AS {name}") for name in self._columns if name not in self._key]
-        return self.table.read().groupBy(*self._key).agg(*values).select(self._columns)
+        return self.table.read(micro_batches).groupBy(*self._key).agg(*values).select(self._columns)

@@ -87,7 +87,8 @@ def test_heavy_senders_of_the_sample(spark, data_dir):
     assert_heavy_senders(approx_heavy_senders(spark, data_dir), senders)
 
 
-def test_heavy_senders_among_more_values_than_the_sketch_holds(spark):
+def test_heavy_senders_among_more_values_than_the_sketch_holds(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "SKETCHES_PER_MERGE", 2)
     raw = spark.range(200_000, numPartitions=3).selectExpr(
         "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 450 = 1 THEN -2 WHEN id % 1101 = 2 THEN -3 ELSE id END"
         " AS event_no_trip",

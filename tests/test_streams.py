@@ -97,6 +97,17 @@ def test_running_results_survive_restarts(spark, awkward_dir, tmp_path, monkeypa
     assert_same_rows(catch_up(), run_sql(awkward_dir, getattr(streams_sql, name)))
 
 
+def test_a_live_table_needs_nothing_from_before_its_last_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(monitors, "MICRO_BATCHES_PER_SNAPSHOT", 2)
+    topic = Feed(spark, tmp_path, "raw_breadcrumb")
+    for seq, vehicle in enumerate([1, 2, 3, 2, 3, 4]):
+        topic.send([raw_ping(seq, seq, vehicle=vehicle)])
+    table = monitors.last_positions(topic.stream, str(tmp_path / "job"))
+    positions = table.catch_up()
+    assert sorted(rows_of(positions.select("vehicle_id", "ingest_seq"))) == [(1, 0), (2, 3), (3, 4), (4, 5)]
+    assert {Path(file).parent.name for file in positions.inputFiles()} == {"micro_batch=4", "micro_batch=5"}
+
+
 def test_message_counts_are_reported_as_they_grow(spark, tmp_path, caplog):
     topic = Feed(spark, tmp_path, "stop_message")
     topic.send([(1, arrival(0), None), (2, arrival(0), "")])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from buswake.operators import geojson, points
 from buswake.operators.joins import lookup_table
-from buswake.session import checkpoint, in_parallel
+from buswake.session import bundled, checkpoint, in_parallel
 from buswake.sources import documents
 from buswake.sources.files import new_edition
 from buswake.sources.tsv import write_tsv
@@ -75,7 +75,8 @@ def read_features(spark: SparkSession, folder: str) -> DataFrame:
         .options(multiLine=True, mode="FAILFAST", recursiveFileLookup=True, pathGlobFilter=f"*{GEOJSON_SUFFIX}")
         .json(folder)
     )
-    return geojson.feature_rows(collections.select(documents.document_name(spark, folder, GEOJSON_SUFFIX), "features"))
+    named = collections.select(documents.document_name(spark, folder, GEOJSON_SUFFIX), "features")
+    return geojson.feature_rows(bundled(named))
 
 
 def _convert(spark: SparkSession, source: str, target: str) -> None:

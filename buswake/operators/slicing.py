@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from buswake.functions import clock
 from buswake.functions.planning import computed_once
-from buswake.session import cores
+from buswake.session import stage_width
 
 SLICE = "slice"
 GUEST = "is_guest"
@@ -146,9 +146,7 @@ class EvenSlices(Slicing):
 
 def _sample(positions: DataFrame) -> tuple[list[tuple], int]:
     """A sorted uniform sample of bounded size, the row with the lowest hash in each bucket, and the row count."""
-    spark = positions.sparkSession
-    tasks = max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    size = min(tasks * SLICES_PER_TASK, MAX_SLICES) * SAMPLES_PER_SLICE
+    size = min(stage_width(positions.sparkSession) * SLICES_PER_TASK, MAX_SLICES) * SAMPLES_PER_SLICE
     names = positions.columns
     drawn = (
         positions.withColumn("draw", F.xxhash64(*names))

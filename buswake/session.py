@@ -78,6 +78,16 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def stage_width(spark: SparkSession) -> int:
+    """How many tasks a stage should have. The shuffle setting also covers executors that have yet to start."""
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def bundled(small_files: DataFrame) -> DataFrame:
+    """Read many small files in a few long tasks. Spark alone would start a task for every 32 of them."""
+    return small_files.coalesce(2 * stage_width(small_files.sparkSession))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a freshly read table among all cores ahead of costly work on each row. A large one is left as it is."""
     tasks = cores(rows.sparkSession)

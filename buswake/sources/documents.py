@@ -17,6 +17,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from buswake.session import bundled
 from buswake.sources import files
 
 
@@ -30,10 +31,10 @@ def read_documents(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     texts = _reader(spark, suffix).text(folder, wholetext=True)
     listed = spark.createDataFrame(pa.table({"file": pa.array(texts.inputFiles(), pa.string())}))
     empty = listed.select(document_name(spark, folder, suffix, "file")).join(
-        _reader(spark, suffix).format("binaryFile").load(folder).select(name), "name", "left_anti"
+        bundled(_reader(spark, suffix).format("binaryFile").load(folder).select(name)), "name", "left_anti"
     )
     read = texts.select(name, F.col("_metadata.file_size").alias("bytes"), F.col("value").alias("body"))
-    return read.union(empty.selectExpr("name", "0L", "''"))
+    return bundled(read).union(empty.selectExpr("name", "0L", "''"))
 
 
 def read_lines(spark: SparkSession, folder: str, suffix: str, over_bytes: int) -> DataFrame:

@@ -15,10 +15,18 @@ from buswake.operators.trips import of_trips, with_trip
 # Service keys as stop events give them. Placeholder keys such as "Weekday" match none of these.
 WEEKDAY, SATURDAY, SUNDAY = "W", "S", "U"
 
+# The trips, places, days and hours that the published maps show.
+TRACED_TRIP = 234279603
+RUSH_HOUR_TRIP, RUSH_HOUR_ROUTE = 235074028, 20
+
 CENTRAL_BLOCK = Box(45.5095, 45.5115, -122.6850, -122.6820)
 DOWNTOWN = Box(45.50, 45.52, -122.69, -122.67)
 EAST_SIDE = Point(45.508537, -122.649434)
+EAST_SIDE_RADIUS_M = 1000.0
 
+MAPPED_MONDAY = date(2023, 1, 9)
+MAPPED_TUESDAY = date(2023, 1, 10)
+DOWNTOWN_WEEK = (date(2023, 1, 15), date(2023, 1, 21))
 RAINY, DRY = "rainy", "non-rainy"
 WEATHER_DAYS = {date(2023, 1, 12): RAINY, date(2023, 1, 19): DRY}
 
@@ -31,13 +39,17 @@ EVENING_RUSH = (time(16), time(18))
 _PING = schemas.column_names(schemas.BREADCRUMB)
 
 
-def trip_trace(pings: DataFrame, trip_id: int = 234279603) -> DataFrame:
+def trip_trace(pings: DataFrame, trip_id: int = TRACED_TRIP) -> DataFrame:
     """The path and speeds of one trip, in time order."""
     return pings.where(F.col("trip_id") == trip_id).select("tstamp", "longitude", "latitude", "speed").orderBy("tstamp")
 
 
 def route_trip_window(
-    pings: DataFrame, trips: DataFrame, trip_id: int = 235074028, route_id: int = 20, hours: Hours = EVENING_RUSH
+    pings: DataFrame,
+    trips: DataFrame,
+    trip_id: int = RUSH_HOUR_TRIP,
+    route_id: int = RUSH_HOUR_ROUTE,
+    hours: Hours = EVENING_RUSH,
 ) -> DataFrame:
     """The trace of one trip within some hours of the day, provided that it ran on the given route."""
     on_route = trips.where(F.col("route_id") == route_id)
@@ -48,7 +60,7 @@ def trips_through_zone(
     pings: DataFrame,
     trips: DataFrame,
     box: Box = CENTRAL_BLOCK,
-    day: date = date(2023, 1, 9),
+    day: date = MAPPED_MONDAY,
     hours: Hours = LATE_MORNING,
     service_key: str = WEEKDAY,
 ) -> DataFrame:
@@ -62,8 +74,8 @@ def trips_through_zone(
 def pings_near_point(
     pings: DataFrame,
     centre: Point = EAST_SIDE,
-    radius_m: float = 1000.0,
-    day: date = date(2023, 1, 10),
+    radius_m: float = EAST_SIDE_RADIUS_M,
+    day: date = MAPPED_TUESDAY,
     before: time = time(11),
 ) -> DataFrame:
     """The pings around a point on one day, strictly before a clock time."""
@@ -82,13 +94,12 @@ def zone_by_service_key(
     pings: DataFrame,
     trips: DataFrame,
     box: Box = DOWNTOWN,
-    first_day: date = date(2023, 1, 15),
-    last_day: date = date(2023, 1, 21),
+    days: tuple[date, date] = DOWNTOWN_WEEK,
     hours: Hours = MORNING_RUSH,
     service_keys: Sequence[str] = (WEEKDAY, SATURDAY, SUNDAY),
 ) -> DataFrame:
     """The pings in a box during some hours of a range of days, with their trip's service key, in time order."""
-    chosen = filters.inside_box(filters.between_times(filters.between_dates(pings, first_day, last_day), *hours), box)
+    chosen = filters.inside_box(filters.between_times(filters.between_dates(pings, *days), *hours), box)
     running = trips.where(F.col("service_key").isin(list(service_keys)))
     return with_trip(chosen.select(_PING), running, "service_key").orderBy("tstamp", "trip_id")
 
@@ -96,7 +107,7 @@ def zone_by_service_key(
 def rush_hour_pings(
     pings: DataFrame,
     trips: DataFrame,
-    first_day: date = date(2023, 1, 9),
+    first_day: date = MAPPED_MONDAY,
     hours: Hours = EVENING_RUSH,
     service_key: str = WEEKDAY,
 ) -> DataFrame:

@@ -266,11 +266,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("this result needs --zones")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("buswake").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(f"buswake {args.command}"), args)
+    settings = dict(args.set)
+    args.run(SparkSession.getActiveSession() or build_session(f"buswake {args.command}", settings=settings), args)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="buswake", description="Ingest, store, analyse and map bus telemetry.")
+    parser.add_argument(
+        "--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="override a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for run, required, optional in _COMMANDS:
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)

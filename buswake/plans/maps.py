@@ -1,7 +1,5 @@
 """The map questions, the filters they are made of, and the exports that feed the maps."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from buswake.sources.tsv import read_tsv
 
 def calendar_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored pings of the week that the downtown map shows."""
-    return filters.between_dates(stored_pings(spark, data_dir), date(2023, 1, 15), date(2023, 1, 21))
+    return filters.between_dates(stored_pings(spark, data_dir), *map_layers.DOWNTOWN_WEEK)
 
 
 def time_of_day_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +34,7 @@ def bbox_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def radius_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored pings within a kilometre of the east-side point."""
-    return filters.within_radius(stored_pings(spark, data_dir), map_layers.EAST_SIDE, 1000.0)
+    return filters.within_radius(stored_pings(spark, data_dir), map_layers.EAST_SIDE, map_layers.EAST_SIDE_RADIUS_M)
 
 
 def trip_trace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,10 @@ _checkpoint_lock = threading.Lock()
 def build_session(
     app_name: str = "buswake", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings. Results do not depend on any of them."""
+    """Start a session with the recommended settings, which only ``settings`` override.
+
+    Results do not depend on any of them, so a session of your own works as well.
+    """
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)

@@ -17,7 +17,12 @@ def lookup_table(rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS)
     It is broadcast if the count allows. Otherwise joins shuffle, and adaptive execution splits hot keys.
     """
     table = checkpoint(rows)
-    return F.broadcast(table) if table.count() <= max_broadcast_rows else table.hint("merge")
+    return sized(table, table.count(), max_broadcast_rows)
+
+
+def sized(table: DataFrame, row_bound: int, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow table of at most ``row_bound`` rows for a broadcast join if that allows, else for a shuffle."""
+    return F.broadcast(table) if row_bound <= max_broadcast_rows else table.hint("merge")
 
 
 def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -4,21 +4,19 @@ Spark's writers choose the file names themselves, so here the tasks write the fi
 """
 
 import re
-import uuid
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
-from posixpath import dirname
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from buswake.session import bundled
 from buswake.sources import files
+from buswake.sources.task_files import TaskFolder
 
 
 def read_documents(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
@@ -66,22 +64,16 @@ def write_documents(
     The rows of a name must be adjacent within one partition. No document is ever held whole. Each is
     written under a hidden name and then moved into place, so a task that is retried does no harm.
     """
-    files.make_folder(pieces.sparkSession, folder)
-    root = re.sub("^s3[an]:", "s3:", files.uri(pieces.sparkSession, folder))
+    target = TaskFolder.create(pieces.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(root)
         written = 0
         for name, document in groupby(_stretches(batches), key=itemgetter(0)):
-            target = f"{base}/{name}{suffix}"
-            draft = f"{dirname(target)}/.{uuid.uuid4().hex}"
-            file_system.create_dir(dirname(target))
-            with file_system.open_output_stream(draft, buffer_size=1 << 16) as stream:
+            with target.writing(f"{name}{suffix}") as stream:
                 stream.write(opening.encode())
                 for place, text in enumerate(separator.join(part) for _, part in document if len(part)):
                     stream.write((separator + text if place else text).encode())
                 stream.write(closing.encode())
-            file_system.move(draft, target)
             written += 1
         yield pa.record_batch({"files": [written]})
 

@@ -68,9 +68,10 @@ def score_documents(
         counted = _blocks(corpora[1], block_bytes).mapInArrow(explode, _ENTRIES).drop("block")
         entries = entries.drop("counts").unionByName(counted, allowMissingColumns=True)
     joined = entries.groupBy("partition").applyInArrow(_count_and_join, "partition bigint, block bigint, counts binary")
+    leave_out = training is None
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        return _score_block(block, counts, order, backoff, leave_out=training is None)
+        return _score_block(block, counts, order, backoff, leave_out)
 
     return (
         blocks.groupBy("block")

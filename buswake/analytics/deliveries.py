@@ -5,8 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buswake.functions import clock
+from buswake import schemas
+from buswake.functions import clock, json_text
 from buswake.operators import cleaning, quality
+from buswake.operators.messages import decode_pings
+from buswake.session import checkpoint
 
 # A sender floods the feed above this share of all rows. The estimate is off by at most a quarter of it.
 FLOOD_SHARE = 0.002
@@ -32,6 +35,35 @@ def required_fields_per_day(raw: DataFrame) -> DataFrame:
     return counts.selectExpr("arrival_date", "field", "pings", "null_rows", "null_rows > 0 AS flagged")
 
 
+def field_profile(ping_messages: DataFrame) -> DataFrame:
+    """Per UTC day of arrival, top-level key and JSON type: the accepted messages that had it, to show schema drift.
+
+    An expected key that a message lacks has the type ``absent``. ``status`` is ``unknown`` for a key that the
+    load ignores, else ``missing``, ``mistyped`` or ``ok``. Nearly all messages share a few shapes, so they are
+    counted by shape before any is taken apart into its keys.
+    """
+    types = ", ".join(
+        f"'{name.upper()}', '{kind if kind == 'string' else 'number'}'" for name, kind in schemas.PING_FIELDS.items()
+    )
+    absent = f"transform(array_except(map_keys(map({types})), fields.field), field -> (field, 'absent' AS json_type))"
+    status = f"""CASE WHEN map({types})[field] IS NULL THEN 'unknown' WHEN json_type IN ('absent', 'null') THEN 'missing'
+                      WHEN json_type <> map({types})[field] THEN 'mistyped' ELSE 'ok' END"""
+    shapes = checkpoint(
+        decode_pings(ping_messages)
+        .where("accepted")
+        .groupBy(clock.utc_date("arrival_ts").alias("arrival_date"), json_text.field_types("payload").alias("fields"))
+        .agg(F.expr("count(*) AS messages"), F.expr("min(ingest_seq) AS first_seq"))
+    )
+    key = ["arrival_date", "field", "json_type"]
+    return (
+        shapes.selectExpr("*", f"inline(concat(fields, {absent}))")
+        .groupBy(key)
+        .agg(F.expr("sum(messages) AS messages"), F.expr("min(first_seq) AS first_seq"))
+        .join(shapes.groupBy("arrival_date").agg(F.expr("sum(messages) AS total")), "arrival_date")
+        .selectExpr(*key, "messages", "messages / total AS share", "first_seq", f"{status} AS status")
+    )
+
+
 def vehicle_faults(raw: DataFrame) -> DataFrame:
     """Each vehicle's breaches of the row rules, and the share of its pings with any fault."""
     breaches = {**quality.row_breaches(), "null_gps": "gps_latitude IS NULL OR gps_longitude IS NULL"}
@@ -120,7 +152,7 @@ def load_audit(cleaned: DataFrame, stored_pings: DataFrame, stored_trips: DataFr
         .join(stored_trips.selectExpr("trip_id", "true AS stored"), "trip_id", "left")
         .selectExpr("count(*) AS trips_staged", "count_if(stored IS NULL) AS trips_inserted")
     )
-    parts = [cleaning.drop_counts(cleaned), new_pings, trips]
+    parts = [cleaned.agg(*cleaning.outcome_counters("1")), new_pings, trips]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return stacked.selectExpr(*[f"sum({name}) AS {name}" for name in stacked.columns])
 

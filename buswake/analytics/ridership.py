@@ -1,12 +1,17 @@
 """Who gets on and off where, from the rows of the stop-event pages that the publisher passes over."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from buswake.functions import markup, text
 from buswake.functions.planning import computed_once
 from buswake.operators.joins import first_per_key
 from buswake.operators.responses import page_tables
+from buswake.session import checkpoint, spread
+
+log = logging.getLogger(__name__)
 
 # The heading under which a page's tables give each value.
 HEADINGS = {
@@ -24,16 +29,20 @@ def stop_calls(pages: DataFrame) -> DataFrame:
     """One row per trip and stop that it called at, with the integers under `HEADINGS`.
 
     A trip can be on several pages, so only its first table with all those headings and a data row is
-    read. Rows that do not match the header's width are left out.
+    read. Tables without them are counted in a warning. Rows that do not match the header's width are left out.
     """
     header = markup.texts(markup.elements(F.get("table_rows", 0), "th"), strip_pieces=True)
-    usable = (
-        page_tables(pages)
-        .withColumn("header", header)
-        .where(F.size(F.array_except(F.lit(list(HEADINGS.values())), "header")) == 0)
+    seen = Observation()
+    tables = checkpoint(
+        page_tables(spread(pages))
         .where("trip_id IS NOT NULL AND size(table_rows) > 1")
-        .selectExpr("trip_id", "header", "table_rows", "struct(fetch_id, section_no) AS place")
+        .withColumn("header", computed_once(header))
+        .withColumn("complete", F.size(F.array_except(F.lit(list(HEADINGS.values())), "header")) == 0)
+        .observe(seen, F.expr("count_if(NOT complete) AS skipped"))
     )
+    if skipped := seen.get["skipped"]:
+        log.warning("%d tables were passed over for lacking one of the headings %s", skipped, list(HEADINGS.values()))
+    usable = tables.where("complete").selectExpr("trip_id", "header", "table_rows", "(fetch_id, section_no) AS place")
     wanted = F.array(*[F.expr(f"get(cells, int(array_position(header, '{name}')) - 1)") for name in HEADINGS.values()])
     values = {name: text.to_integer(F.get("texts", n), "int") for n, name in enumerate(HEADINGS)}
     return (

@@ -1,35 +1,75 @@
 """Strict JSON: whole documents only, and no guessing between strings and numbers."""
 
 import json
+import re
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buswake.functions.planning import computed_once, let
+
 # The only closing brace ends the text, so an object that parses has nothing after it.
 _FLAT_OBJECT = r"\A\{[^}]*+\}\z"
 
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
+# Spark's parser takes more spellings of infinity than Infinity and -Infinity.
+_FOREIGN_TOKEN = rf'(?s)\A(?:[^"I+]++|"{_STRING_CONTENT}"|Infinity|\+(?!I))*+[I+]'
+
+# The grammar of ordinary array elements: values with at most one more level inside, and keys without escapes.
+_SPACE = r"[ \t\r\n]*+"
+_PLAIN = r'[^"\\\x00-\x1F]*+'
+_SCALAR = (
+    rf'(?:-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|null|true|false|NaN|-?+Infinity'
+    rf'|"{_PLAIN}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_PLAIN})*+")'
+)
+
+
+def _value_holding(inner: str) -> str:
+    """A pattern for a scalar, or for an object or array of ``inner`` values."""
+    members = rf'(?:"{_PLAIN}"{_SPACE}:{_SPACE}{inner}{_SPACE}(?:,{_SPACE}(?=")|(?=\}})))*+'
+    items = rf"(?:{inner}{_SPACE}(?:,{_SPACE}(?!\])|(?=\])))*+"
+    return rf"(?>{_SCALAR}|\{{{_SPACE}{members}\}}|\[{_SPACE}{items}\])"
+
+
+_FLAT_VALUE = _value_holding(_SCALAR)
+_NEXT_KEY = rf'\G[{{,]{_SPACE}"({_PLAIN})"{_SPACE}:{_SPACE}{_FLAT_VALUE}{_SPACE}'
+
+# Each match takes up where the last one ended. Only the end of the array gives an empty one.
+_NEXT_ELEMENT = (
+    rf"\G(?:(?:\A{_SPACE}\[|(?!\A),){_SPACE}({_value_holding(_FLAT_VALUE)}){_SPACE}"
+    rf"|(?:\A{_SPACE}\[{_SPACE}|(?!\A))\]{_SPACE}\z)"
+)
+
+_ELEMENTS = pa.list_(pa.struct([("text", pa.string()), ("field_count", pa.int32())]))
+_PUNCTUATION = re.compile(rf"{_SPACE}[\[,\]]{_SPACE}")
+
 
 def read_object(text: str, types: Mapping[str, str]) -> Column:
     """Some top-level keys of a column of JSON objects, as a struct of ``bigint``, ``double`` or ``string``.
 
     The struct is null unless the text is exactly one complete object. A key that is absent or has another
-    JSON type is null, and so are NaN and infinity. A ``bigint`` may be written as 7, 7.0 or 7e0.
+    JSON type is null, and so is NaN. Only a ``double`` can be ``Infinity`` or ``-Infinity``. A ``bigint`` may be
+    written as 7, 7.0 or 7e0.
 
     Nearly all objects are flat and have the expected types. For those a plain ``from_json`` is exact, and
     several times as fast as the careful reading that the others get.
     """
     schema = ", ".join(f"{key} {'variant' if kind == 'string' else kind}" for key, kind in types.items())
     options = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'unread')"
-    is_plain = f"plain.unread IS NULL AND {text} RLIKE r'{_FLAT_OBJECT}'"
+    # A plain reading also takes the quoted word for an infinity.
+    finite = [f"NOT abs(plain.{key}) <=> double('inf')" for key, kind in types.items() if kind == "double"]
+    is_plain = " AND ".join(["plain.unread IS NULL", *finite, f"{text} RLIKE r'{_FLAT_OBJECT}'"])
+    is_foreign = f"(contains({text}, 'INF') OR contains({text}, '+Inf')) AND {text} RLIKE r'{_FOREIGN_TOKEN}'"
 
     def value(key: str, kind: str) -> str:
-        finite = f"IF(abs(plain.{key}) < double('inf'), plain.{key}, NULL)"
-        return {"string": _typed(f"plain.{key}", kind), "double": finite, "bigint": f"plain.{key}"}[kind]
+        plain = f"plain.{key}"
+        return {"string": _typed(plain, kind), "double": f"nanvl({plain}, NULL)", "bigint": plain}[kind]
 
     values = ", ".join(f"{value(key, kind)} AS {key}" for key, kind in types.items())
-    choice = f"IF({is_plain}, struct({values}), {_read_carefully(text, types)})"
+    choice = f"IF({is_foreign}, NULL, IF({is_plain}, struct({values}), {_read_carefully(text, types)}))"
     return F.expr(_let("plain", f"from_json({text}, '{schema}, unread string', {options})", choice))
 
 
@@ -59,7 +99,7 @@ def _typed(variant: str, kind: str) -> str:
     whole = f"IF({exact} % 1 = 0 AND {number} % 1 = 0, try_cast({exact} AS bigint), NULL)"
     return {
         "string": f"IF(schema_of_variant({variant}) = 'STRING', CAST({variant} AS string), NULL)",
-        "double": number,
+        "double": f"IF(schema_of_variant({variant}) = 'DOUBLE', nanvl(CAST({variant} AS double), NULL), {number})",
         "bigint": f"coalesce(try_cast({text} AS bigint), {whole})",
     }[kind]
 
@@ -69,40 +109,71 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def array_elements(text: Column) -> Column:
-    """Each element of a JSON array as ``(payload, field_count)``; null unless the text is one whole array.
+def field_types(text: str) -> Column:
+    """Each top-level ``field`` of a valid object with its ``json_type``. Of a repeated key, the last value counts.
 
-    ``payload`` is the element as one line of JSON, and ``field_count`` its number of keys if it is an
-    object. This runs in Python, in Arrow batches, because ``from_json`` cannot hand elements on
-    unchanged: it takes the quotes off strings and puts quotes on NaN.
+    Read as a map, all values are text. So every string is first marked with a letter that starts no other value.
     """
+    marked = F.regexp_replace(text, f'(?s)"({_STRING_CONTENT})"', '"s$1"')
+    kinds = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+
+    def describe(entry: Column) -> Column:
+        kind = F.create_map(*[F.lit(item) for pair in kinds.items() for item in pair])[F.left(entry["value"], F.lit(1))]
+        json_type = F.when(entry["value"].isNull(), "null").otherwise(F.coalesce(kind, F.lit("number")))
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), json_type.alias("json_type"))
+
+    def last_of_each(fields: Column) -> Column:
+        return F.filter(fields, lambda one, at: ~one["key"].eqNullSafe(F.get(fields, at + 1)["key"]))
+
+    entries = F.map_entries(F.from_json(marked, "map<string, string>"))
+    by_key = F.sort_array(F.transform(entries, lambda entry, at: F.struct(entry["key"].alias("key"), at, entry["value"].alias("value"))))
+    return F.transform(let(by_key, last_of_each), describe)
 
-    @F.arrow_udf("array<struct<payload: string, field_count: int>>")
-    def split_arrays(documents: pa.Array) -> pa.Array:
-        encode = json.JSONEncoder(separators=(",", ":"), check_circular=False).encode
-        split = [
-            items and [(encode(item), len(item) if isinstance(item, dict) else None) for item in items]
-            for items in map(_items, documents)
-        ]
-        return pa.array(split, pa.list_(pa.struct([("payload", pa.string()), ("field_count", pa.int32())])))
 
+def with_elements(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the ``elements`` of a JSON array, for `one_line` and `field_count`; null unless it is one whole array.
+
+    Elements keep their text, so no number is rounded or respelled. A pattern checks and splits ordinary arrays
+    in the JVM. Only a text in brackets that it cannot take to the end goes to Python's parser.
+    """
+    ordinary = F.try_element_at("matches", F.lit(-1)).eqNullSafe("")
+    unusual = F.when(~ordinary & F.btrim(text, F.lit(" \t\r\n")).like("[%]"), text)
+    matched = F.expr("transform(array_remove(matches, ''), text -> struct(text, int(NULL) AS field_count))")
     # Marked non-deterministic only so that a later filter does not make Spark run it a second time.
-    return split_arrays.asNondeterministic()(text)
+    parse = F.arrow_udf(_parse_arrays, "array<struct<text: string, field_count: int>>").asNondeterministic()
+    return (
+        rows.withColumn("matches", computed_once(F.regexp_extract_all(text, F.lit(_NEXT_ELEMENT), 1)))
+        .withColumn("parsed", parse(unusual))
+        .select(*rows.columns, F.when(ordinary, matched).otherwise(F.col("parsed")).alias("elements"))
+    )
+
+
+def one_line(element: Column) -> Column:
+    """An element's text without its line ends, which in JSON can only lie between tokens."""
+    text = element["text"]
+    return F.when(text.contains("\n") | text.contains("\r"), F.regexp_replace(text, rf"[\r\n]{_SPACE}", "")).otherwise(text)
 
 
-def is_array(text: Column) -> Column:
-    """Whether `array_elements` would succeed, without the cost of writing the elements out."""
+def field_count(element: Column) -> Column:
+    """An element's number of distinct keys; null if it is no object. The built-in listing gives up at a NaN."""
+    text = element["text"]
+    keys = F.coalesce(F.json_object_keys(text), F.regexp_extract_all(text, F.lit(_NEXT_KEY), 1))
+    return F.coalesce(element["field_count"], F.when(text.startswith("{"), F.size(F.array_distinct(keys))))
 
-    @F.arrow_udf("boolean")
-    def check_arrays(documents: pa.Array) -> pa.Array:
-        return pa.array([_items(document) is not None for document in documents], pa.bool_())
 
-    return check_arrays(text)
+def _parse_arrays(documents: pa.Array) -> pa.Array:
+    return pa.array([document and _split_array(document) for document in documents.to_pylist()], _ELEMENTS)
 
 
-def _items(document: pa.Scalar) -> list | None:
+def _split_array(document: str) -> list[tuple[str, int | None]] | None:
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str)
     try:
-        parsed = json.loads(document.as_py() or "")
+        items = decoder.decode(document)
     except (ValueError, RecursionError):
         return None
-    return parsed if isinstance(parsed, list) else None
+    elements, end = [], 0
+    for item in items:
+        start = _PUNCTUATION.match(document, end).end()
+        end = decoder.raw_decode(document, start)[1]
+        elements.append((document[start:end], len(item) if isinstance(item, dict) else None))
+    return elements

@@ -1,23 +1,27 @@
-"""Finding elements in HTML and reading their text.
-
-Whole pages are searched in the JVM. Only the few fragments whose text is needed go to Python, which
-knows the HTML entities.
-"""
+"""Finding elements in HTML and reading their text, all in the JVM."""
 
 import html
-import re
+import json
+from html.entities import html5
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How many levels of an element inside another of its own kind, such as tables in tables, are followed.
-NESTING_DEPTH = 3
+from buswake.functions.planning import let
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _ANY_TAG = rf"</?[A-Za-z!?]{_ATTRIBUTES}>"
 _HIDDEN = r"(?is)<!--.*?-->|<(script|style)(?=[\s>]).*?</\1\s*>"
 
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_REFERENCE_OR_TEXT = "&(?:#[0-9]++|#[xX][0-9a-fA-F]++|[A-Za-z0-9]++);?|&|[^&]++"
+
+# The entities that need no semicolon, longest first.
+_BARE_ENTITY = f"^({'|'.join(sorted((name for name in html5 if name[-1] != ';'), key=len, reverse=True))})"
+
+# Below this, HTML gives some numbers a meaning other than their code point.
+_FIRST_REGULAR_CODE = 160
+
 
 def visible(page: Column) -> Column:
     """A page with an empty tag in place of each comment, script and style sheet."""
@@ -25,13 +29,51 @@ def visible(page: Column) -> Column:
 
 
 def elements(markup: Column, name: str) -> Column:
-    """The inner markup of every ``name`` element, in document order, whatever its case or attributes."""
-    opening = rf"<{name}(?=[\s/>]){_ATTRIBUTES}>"
-    other_content = rf"[^<]++|<(?!/?{name}[\s/>])"
-    content = f"(?:{other_content})*+"
-    for _ in range(NESTING_DEPTH):
-        content = rf"(?:{other_content}|{opening}{content}</{name}\s*>)*+"
-    return F.regexp_extract_all(markup, F.lit(f"(?i){opening}(?=({content}))"), 1)
+    """The inner markup of every ``name`` element, in document order, whatever its case, attributes or depth.
+
+    An element that is never closed ends at the next tag of its name.
+    """
+    opening, closing = rf"<{name}(?=[\s/>]){_ATTRIBUTES}>", rf"</{name}[\s/>]"
+    between = rf"(?:[^<]++|<(?!/?{name}[\s/>]))*+"
+
+    def by_depth(pieces: Column) -> Column:
+        def inner(span: Column) -> Column:
+            whole = F.array_join(F.slice(pieces, span["place"] + 1, span["pieces"]), "")
+            return F.regexp_replace(whole, rf"(?i)\A{opening}", "")
+
+        return F.transform(_element_spans(pieces), inner)
+
+    # An element can hold one of its own kind only where two closing tags follow each other.
+    return F.when(
+        markup.rlike(f"(?i){closing}{between}{closing}"),
+        let(F.regexp_extract_all(markup, F.lit(f"(?i)(?:{opening}|{closing}){between}"), 0), by_depth),
+    ).otherwise(F.regexp_extract_all(markup, F.lit(f"(?i){opening}({between})"), 1))
+
+
+def _element_spans(pieces: Column) -> Column:
+    """For pieces that each begin with a tag: the ``place`` of every opening one, and the ``pieces`` it spans.
+
+    A tag's depth follows from its place among all tags and among those of its kind. In order of depth and
+    place, an opening tag is directly followed by the one that closes it.
+    """
+
+    def places(closes: bool) -> Column:
+        return F.array_compact(F.transform(pieces, lambda piece, at: F.when(piece.startswith("</") == closes, at)))
+
+    def tag(depth: Column, place: Column, opens: bool) -> Column:
+        return F.struct(depth.alias("depth"), place.alias("place"), F.lit(opens).alias("opens"))
+
+    def spans(tags: Column) -> Column:
+        def span(this: Column, rank: Column) -> Column:
+            following = F.get(tags, rank + 1)
+            length = F.when(following["depth"] == this["depth"], following["place"] - this["place"]).otherwise(1)
+            return F.when(this["opens"], F.struct(this["place"].alias("place"), length.alias("pieces")))
+
+        return F.sort_array(F.array_compact(F.transform(tags, span)))
+
+    openings = F.transform(places(False), lambda place, rank: tag(2 * rank - place, place, True))
+    closings = F.transform(places(True), lambda place, rank: tag(place - 2 * rank - 1, place, False))
+    return let(F.sort_array(F.concat(openings, closings)), spans)
 
 
 def texts(fragments: Column, strip_pieces: bool) -> Column:
@@ -39,17 +81,37 @@ def texts(fragments: Column, strip_pieces: bool) -> Column:
 
     With ``strip_pieces`` each piece first loses the Unicode white space around it.
     """
-    tag = re.compile(_ANY_TAG)
 
-    @F.arrow_udf("array<string>")
-    def read_texts(rows: pa.Array) -> pa.Array:
-        def text(fragment: str) -> str:
-            pieces = map(html.unescape, tag.split(fragment))
-            return "".join(map(str.strip, pieces) if strip_pieces else pieces)
+    def piece_text(piece: Column) -> Column:
+        tokens = F.regexp_extract_all(piece, F.lit(_REFERENCE_OR_TEXT), 0)
+        text = F.when(piece.contains("&"), F.array_join(F.transform(tokens, _decoded), "")).otherwise(piece)
+        return F.btrim(text, F.lit(_WHITE_SPACE)) if strip_pieces else text
+
+    return F.transform(fragments, lambda markup: F.array_join(F.transform(F.split(markup, _ANY_TAG), piece_text), ""))
+
+
+def _decoded(token: Column) -> Column:
+    """What a character reference stands for. Other text, and an unknown entity, stand for themselves."""
+
+    def named(entities: Column) -> Column:
+        name = F.substr(token, F.lit(2))
+        bare = F.regexp_extract(name, _BARE_ENTITY, 1)
+        return F.coalesce(entities[name], F.concat(entities[bare], F.substr(name, F.length(bare) + 1)), token)
+
+    digits = F.regexp_extract(token, "^&#[xX]?0*([0-9a-fA-F]{1,9})", 1)
+    code = F.when(token.rlike("^&#[xX]"), F.conv(digits, 16, 10)).otherwise(digits).cast("bigint")
+    return (
+        F.when(token.startswith("&#"), let(code, _character))
+        .when(token.startswith("&"), let(F.from_json(F.lit(json.dumps(html5)), "map<string, string>"), named))
+        .otherwise(token)
+    )
 
-        return pa.array(
-            [row and [text(fragment) for fragment in row] for row in rows.to_pylist()], pa.list_(pa.string())
-        )
 
-    # Marked non-deterministic only so that a later filter does not make Spark run it a second time.
-    return read_texts.asNondeterministic()(fragments)
+def _character(code: Column) -> Column:
+    irregular = json.dumps([html.unescape(f"&#{number};") for number in range(_FIRST_REGULAR_CODE)])
+    return (
+        F.when(code < _FIRST_REGULAR_CODE, F.get(F.from_json(F.lit(irregular), "array<string>"), code.cast("int")))
+        .when(code.between(0xD800, 0xDFFF) | (code > 0x10FFFF), "\N{REPLACEMENT CHARACTER}")
+        .when(code.between(0xFDD0, 0xFDEF) | (code % 0x10000 >= 0xFFFE), "")
+        .otherwise(F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+    )

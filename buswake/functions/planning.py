@@ -1,5 +1,7 @@
 """Nudges for the optimizer."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def computed_once(costly: Column) -> Column:
     into the filter. It cannot do so with what comes out of a generator.
     """
     return F.explode(F.array(costly))
+
+
+def let(costly: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(costly)``, with the value computed once however often the body uses it."""
+    return F.transform(F.array(costly), body)[0]

@@ -9,7 +9,8 @@ _DECIMAL = r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*\z
 # CSV quoting: only a quote at the start of a cell opens a quoted part, in which "" is one quote.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+[^\t\r\n]*+'
-_LINE = rf"\G(?!\z)({_CELL}(?:\t{_CELL})*+)(?:\r\n|\n|\r|\z)"
+TSV_LINE = rf"{_CELL}(?:\t{_CELL})*+"
+_NEXT_LINE = rf"\G(?:\A\uFEFF)?+(?!\z)({TSV_LINE})(?:\r\n|\n|\r|\z)"
 
 
 def strip(text: Column) -> Column:
@@ -33,18 +34,13 @@ def to_finite(text: Column) -> Column:
 
 
 def tsv_lines(text: Column) -> Column:
-    """The lines of tab-separated text. A line end inside a quoted cell does not count."""
-    return F.regexp_extract_all(text, F.lit(_LINE), 1)
-
-
-def ends_inside_quotes(line: Column) -> Column:
-    """True for a physical line whose last cell goes on in the next."""
-    return line.rlike(rf'\A(?:{_CELL}\t)*+"{_QUOTED_TEXT}\z')
+    """The lines of tab-separated text, after any byte-order mark. A line end inside a quoted cell does not count."""
+    return F.regexp_extract_all(text, F.lit(_NEXT_LINE), 1)
 
 
 def tsv_cells(line: Column) -> Column:
     """The cells of one line from `tsv_lines`, with their quoting undone."""
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(rf"\G({_CELL})\t"), 1)
+    quoted_cells = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(rf"\G\t({_CELL})"), 1)
     return F.when(line.contains('"'), F.transform(quoted_cells, _unquote)).otherwise(F.split(line, "\t"))
 
 

@@ -4,33 +4,36 @@ Each job writes a new edition of its ``export`` folder, which replaces the earli
 complete, and returns that edition's path. See `buswake.sources.files.new_edition`.
 """
 
+import json
 import logging
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterable, Mapping
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buswake.operators import geojson, points
-from buswake.operators.joins import lookup_table
-from buswake.session import bundled, checkpoint, in_parallel
-from buswake.sources import documents
+from buswake.session import bundled, checkpoint, in_parallel, work_folder
+from buswake.sources import files, tsv
+from buswake.sources.documents import FRAGMENT_SUFFIX, Documents, Framing, join_fragments, write_documents
 from buswake.sources.files import new_edition
-from buswake.sources.tsv import write_tsv
 
 log = logging.getLogger(__name__)
 
 TSV_SUFFIX = ".tsv"
 GEOJSON_SUFFIX = ".geojson"
 
-# A point file up to this size is read by one task.
-MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
+# Every feature gets a line of its own, so that a collection can be read in parts.
+_COLLECTION = Framing(f"{geojson.COLLECTION_OPENING}\n", ",\n", f"\n{geojson.COLLECTION_CLOSING}\n")
+
+_EXTENT = [(end, axis) for end in ("min", "max") for axis in ("longitude", "latitude")]
 
 
 def export_tsv(rows: DataFrame, export: str) -> str:
     """Write rows as tab-separated files, each with a header line."""
     with new_edition(rows.sparkSession, export) as folder:
-        write_tsv(rows, folder)
+        tsv.write_tsv(rows, folder)
     return folder
 
 
@@ -49,64 +52,108 @@ def export_trip_days(pings: DataFrame, export: str) -> str:
 
 
 def convert_point_files(spark: SparkSession, source: str, export: str) -> str:
-    """Turn every ``NAME.tsv`` at or below ``source`` into a FeatureCollection ``NAME.geojson``."""
+    """Turn every ``NAME.tsv`` at or below ``source`` into a FeatureCollection ``NAME.geojson``.
+
+    Each part of a file flows through one task, with no shuffle of its lines. The features of a file with
+    several parts are written side by side, and then copied together.
+    """
+    point_files = Documents(spark, source, TSV_SUFFIX)
+
+    def features(parts: DataFrame) -> DataFrame:
+        feature = F.when(F.col("is_point"), geojson.point_feature(geojson.OPTIONAL_PROPERTIES))
+        return points.file_lines(point_files.read(parts, with_header=True)).withColumn("piece", feature)
+
     with new_edition(spark, export) as folder:
-        _convert(spark, source, folder)
+        written = write_documents(features(point_files.parts.where("whole")), folder, GEOJSON_SUFFIX, _COLLECTION)
+        if point_files.any_cut:
+            cut, scratch = point_files.parts.where("NOT whole"), work_folder(spark, "fragments")
+            fragments = features(cut).withColumn("name", F.expr("concat(name, '.', part)"))
+            write_documents(fragments, scratch, FRAGMENT_SUFFIX, Framing(separator=_COLLECTION.separator))
+            counted = cut.groupBy("name").agg(F.expr("count(*) AS parts"))
+            written += join_fragments(counted, scratch, folder, GEOJSON_SUFFIX, _COLLECTION)
+    log.info("%d collections written to %s", written, folder)
     return folder
 
 
 def export_map_layers(spark: SparkSession, layers: Mapping[int, DataFrame], export: str) -> str:
     """Write layer N as text under ``tsv/layer-N`` and as FeatureCollections under ``geojson/layer-N``.
 
-    A large layer comes in several parts, whose names sort in the layer's order.
+    A large layer comes in several files, whose names sort in the layer's order. The manifest ``dataN.json``,
+    which lies in ``export`` itself and so never moves, lists those of the edition in force for a map page.
     """
-    with new_edition(spark, export) as folder:
-        in_parallel(
-            spark, *[partial(write_tsv, rows, f"{folder}/tsv/layer-{number}") for number, rows in layers.items()]
-        )
-        _convert(spark, f"{folder}/tsv", f"{folder}/geojson")
-    return folder
 
+    def write_text(number: int, layer: DataFrame) -> DataFrame:
+        rows = checkpoint(layer)
+        tsv.write_tsv(rows, f"{folder}/tsv/layer-{number}")
+        file_no = f"(monotonically_increasing_id() & {2**33 - 1}) DIV {tsv.MAX_LINES_PER_FILE}"
+        name = f"format_string('layer-{number}/part-%06d-%05d', spark_partition_id(), {file_no})"
+        return geojson.with_feature(rows).selectExpr(f"{name} AS name", "feature AS piece")
 
-def read_features(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per feature of the GeoJSON files at or below a folder, with its file's ``name``."""
-    collections = (
-        spark.read.schema(geojson.COLLECTION_SCHEMA)
-        .options(multiLine=True, mode="FAILFAST", recursiveFileLookup=True, pathGlobFilter=f"*{GEOJSON_SUFFIX}")
-        .json(folder)
-    )
-    named = collections.select(documents.document_name(spark, folder, GEOJSON_SUFFIX), "features")
-    return geojson.feature_rows(bundled(named))
+    def manifest(number: int) -> dict:
+        layer = f"{folder}/geojson/layer-{number}"
+        if not files.matches(spark, f"{layer}/*{GEOJSON_SUFFIX}"):
+            files.write_text(spark, f"{layer}/empty{GEOJSON_SUFFIX}", _COLLECTION.opening + _COLLECTION.closing)
+        names = sorted(files.list_names(spark, f"{layer}/*{GEOJSON_SUFFIX}"))
+        return {"layer": number, "files": [f"{layer.removeprefix(f'{export}/')}/{name}" for name in names]}
 
+    with new_edition(spark, export) as folder:
+        features = in_parallel(spark, *[partial(write_text, *layer) for layer in layers.items()])
+        write_documents(reduce(DataFrame.union, features), f"{folder}/geojson", GEOJSON_SUFFIX, _COLLECTION)
+        manifests = {manifest_path(export, number): json.dumps(manifest(number), indent=2) for number in layers}
+    in_parallel(spark, *[partial(files.write_text, spark, *written) for written in manifests.items()])
+    return folder
 
-def _convert(spark: SparkSession, source: str, target: str) -> None:
-    """An ordinary file flows through one task to its output, with no shuffle."""
-    unsplittable = _convert_large_files(spark, source, target)
-    is_whole = (F.col("bytes") <= MAX_WHOLE_FILE_BYTES) | F.col("name").isin(unsplittable)
-    lines = points.file_lines(documents.read_documents(spark, source, TSV_SUFFIX).where(is_whole))
-    _write_collections(lines.select("name", _feature_piece()), target)
 
+def manifest_path(export: str, layer: int) -> str:
+    """The fixed address of a layer's manifest. Its ``files`` are relative to it."""
+    return f"{export}/data{layer}.json"
 
-def _convert_large_files(spark: SparkSession, source: str, target: str) -> list[str]:
-    """Many tasks parse a large file. Its features are then sorted, which can spill, and streamed out.
 
-    Returns the names of the large files that have line ends inside cells and so have to be read whole.
-    """
-    lines = documents.read_lines(spark, source, TSV_SUFFIX, MAX_WHOLE_FILE_BYTES)
-    if lines.isEmpty():
-        return []
-    placed = checkpoint(lines)
-    heads = lookup_table(points.file_heads(placed))
-    pieces = points.split_file_lines(placed, heads).select("name", "place", _feature_piece())
-    _write_collections(pieces.repartition("name").sortWithinPartitions("name", "place"), target)
-    return [row.name for row in heads.where("has_long_cells").select("name").collect()]
+def describe_layers(spark: SparkSession, export: str, layers: Iterable[int]) -> DataFrame:
+    """What a map page finds through each layer's manifest: the features, their extent and their first and last time."""
+    listed = [
+        {"layer": layer, "place": place, "file": path}
+        for layer in layers
+        for place, path in enumerate(json.loads(files.read_text(spark, manifest_path(export, layer)))["files"])
+    ]
+    # The files of a layer are small enough to be read whole, as a browser does.
+    collections = spark.read.text([f"{export}/{entry['file']}" for entry in listed], wholetext=True).selectExpr(
+        "substring_index(_metadata.file_path, '/', -4) AS file", "value AS body"
+    )
+    return (
+        spark.createDataFrame(pa.Table.from_pylist(listed))
+        .join(_per_file(geojson.feature_rows(bundled(collections))), "file", "left")
+        .groupBy(F.col("layer").cast("int"), F.concat(F.lit("data"), "layer").alias("layer_name"))
+        .agg(
+            *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("features", "speed_sum")],
+            *[F.expr(f"{end}({end}_{axis}) AS {end}_{axis}") for end, axis in _EXTENT],
+            F.expr("min_by(first_tstamp, place) AS first_tstamp"),
+            F.expr("max_by(last_tstamp, place) AS last_tstamp"),
+        )
+    )
 
 
-def _feature_piece() -> Column:
-    return F.when(F.col("is_point"), geojson.point_feature(geojson.OPTIONAL_PROPERTIES)).alias("piece")
+def _per_file(features: DataFrame) -> DataFrame:
+    return features.groupBy("file").agg(
+        F.expr("count(*) AS features"),
+        F.expr("sum(speed) AS speed_sum"),
+        *[F.expr(f"{end}({axis}) AS {end}_{axis}") for end, axis in _EXTENT],
+        F.expr("min_by(tstamp, feature_no) AS first_tstamp"),
+        F.expr("max_by(tstamp, feature_no) AS last_tstamp"),
+    )
 
 
-def _write_collections(pieces: DataFrame, target: str) -> None:
-    opening, closing = f"{geojson.COLLECTION_OPENING}\n", f"\n{geojson.COLLECTION_CLOSING}\n"
-    written = documents.write_documents(pieces, target, GEOJSON_SUFFIX, opening, ",\n", closing)
-    log.info("%d collections written to %s", written, target)
+def read_features(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per feature of the collections that these exports wrote at or below a folder, with its file's ``name``."""
+    collections = Documents(spark, folder, GEOJSON_SUFFIX)
+    features = geojson.feature_rows(collections.read(collections.parts))
+    if not collections.any_cut:
+        return features.drop("part")
+    before = Window.partitionBy("name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        collections.read(collections.parts.where("NOT whole"))
+        .select("name", "part", F.size(geojson.feature_lines()).alias("features"))
+        .select("name", "part", F.sum("features").over(before).alias("earlier"))
+    )
+    renumbered = F.expr("CAST(feature_no + coalesce(earlier, 0) AS int)")
+    return features.join(earlier, ["name", "part"], "left").withColumn("feature_no", renumbered).drop("part", "earlier")

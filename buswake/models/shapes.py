@@ -23,9 +23,6 @@ PLAUSIBLE_SPEED = 35.0
 # A trip ran the whole route if its length is within this share of the route's median length.
 LENGTH_TOLERANCE = 0.02
 
-# On a route too long for this many stretches, the stations move further apart.
-MAX_STRETCHES = 2000
-
 _LINE = ["route_id", "direction"]
 
 
@@ -85,5 +82,5 @@ def _full_trips(walked: DataFrame, trips: DataFrame, spacing_m: float) -> DataFr
     return (
         join_back(lengths, typical, _LINE)
         .where(f"abs(length_cm - typical_cm) <= {LENGTH_TOLERANCE}D * typical_cm")
-        .withColumn("stretches", F.expr(f"least(ceil(typical_cm / {100 * spacing_m}D), {MAX_STRETCHES})"))
+        .withColumn("stretches", F.expr(f"ceil(typical_cm / {100 * spacing_m}D)"))
     )

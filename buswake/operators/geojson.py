@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buswake.functions.planning import computed_once
 from buswake.operators.filters import ping_date
 
 # The columns that a feature carries, as text, next to its speed.
@@ -17,9 +18,7 @@ COLLECTION_OPENING = '{"type":"FeatureCollection","features":['
 COLLECTION_CLOSING = "]}"
 
 _PROPERTIES = ", ".join(["speed: bigint", *[f"{name}: string" for name in OPTIONAL_PROPERTIES]])
-COLLECTION_SCHEMA = (
-    f"features array<struct<geometry: struct<coordinates: array<double>>, properties: struct<{_PROPERTIES}>>>"
-)
+_FEATURE_SCHEMA = f"geometry struct<coordinates: array<double>>, properties struct<{_PROPERTIES}>"
 
 
 def point_feature(properties: Sequence[str] = ()) -> Column:
@@ -68,13 +67,22 @@ def describe_trip_days(collections: DataFrame) -> DataFrame:
     )
 
 
+def feature_lines(body: str = "body") -> Column:
+    """The features in a collection, or in a part of one, that has each of them on a line of its own."""
+    return F.filter(F.split(body, "\n"), lambda line: line.startswith('{"type":"Feature",'))
+
+
 def feature_rows(collections: DataFrame) -> DataFrame:
-    """Parsed collections as one row per feature, numbered from 0, after the collection's other columns."""
-    others = [name for name in collections.columns if name != "features"]
-    return collections.selectExpr(*others, "posexplode(features) AS (feature_no, feature)").selectExpr(
-        *others,
-        "feature_no",
-        "feature.geometry.coordinates[0] AS longitude",
-        "feature.geometry.coordinates[1] AS latitude",
-        "feature.properties.*",
+    """One row for each of the `feature_lines`, numbered from 0, after the collection's other columns."""
+    others = collections.drop("body").columns
+    return (
+        collections.select(*others, F.posexplode(feature_lines()).alias("feature_no", "line"))
+        .withColumn("feature", computed_once(F.from_json("line", _FEATURE_SCHEMA, {"mode": "FAILFAST"})))
+        .selectExpr(
+            *others,
+            "feature_no",
+            "feature.geometry.coordinates[0] AS longitude",
+            "feature.geometry.coordinates[1] AS latitude",
+            "feature.properties.*",
+        )
     )

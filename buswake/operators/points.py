@@ -21,18 +21,25 @@ POSITIONAL_LAYOUT = ("latitude", "longitude", "speed", "weather")
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """Every line of the files (``name``, ``body``) with its ``line_no`` and the fields that it holds.
+    """Every line of each ``body``, after the file's other columns, with its ``line_no`` and the fields it holds.
 
     ``is_point`` is false for the header, for lines without three finite numbers and for all lines of a
     file in no known layout. Even an empty file gives one row, and a file's rows stay together, in order.
     """
-    lines = (
-        files.select("name", text.tsv_lines(F.col("body")).alias("lines"))
+    others = files.drop("body").columns
+    cell = {name: F.get("cells", F.col(f"layout.{name}")) for name in _FIELDS}
+    fields = [(text.to_finite(cell[name]) if name in _NUMBERS else cell[name]).alias(name) for name in _FIELDS]
+    fits = F.expr("line_no > 0 AND (size(cells) > layout.max_cells) IS NOT TRUE AS fits")
+    is_point = " AND ".join([*[f"read.{name} IS NOT NULL" for name in _NUMBERS], "read.fits"])
+    return (
+        files.select(*others, text.tsv_lines(F.col("body")).alias("lines"))
         .withColumn("header", text.tsv_cells(F.get("lines", 0)))
-        .select("name", "lines", _layout().alias("layout"))
-        .selectExpr("name", "layout", "posexplode_outer(lines) AS (line_no, line)")
+        .select(*others, "lines", _layout().alias("layout"))
+        .selectExpr(*others, "layout", "posexplode_outer(lines) AS (line_no, line)")
+        .withColumn("cells", text.tsv_cells(F.col("line")))
+        .withColumn("read", computed_once(F.struct(*fields, fits)))
+        .selectExpr(*others, "line_no", *[f"read.{name}" for name in _FIELDS], f"{is_point} AS is_point")
     )
-    return _with_fields(lines, "line_no", is_data="line_no > 0")
 
 
 def points(files: DataFrame) -> DataFrame:
@@ -40,38 +47,6 @@ def points(files: DataFrame) -> DataFrame:
     return file_lines(files).where("is_point").drop("is_point")
 
 
-def file_heads(lines: DataFrame) -> DataFrame:
-    """For files that were read line by line: each one's ``layout``, and whether it ``has_long_cells``.
-
-    Those are cells with a line end in them, and a file that has any cannot be taken line by line.
-    """
-    return (
-        lines.withColumn("open", text.ends_inside_quotes(F.col("line")))
-        .where("place.block = 0 OR open")
-        .groupBy("name")
-        .agg(F.expr("min(struct(place, line)) AS head"), F.expr("bool_or(open) AS has_long_cells"))
-        .withColumn("header", text.tsv_cells(F.col("head.line")))
-        .select("name", _layout().alias("layout"), F.col("head.place").alias("header_place"), "has_long_cells")
-    )
-
-
-def split_file_lines(lines: DataFrame, heads: DataFrame) -> DataFrame:
-    """As `file_lines`, but with a ``place`` and in no order, for the files in ``heads`` without long cells."""
-    return _with_fields(lines.join(heads.where("NOT has_long_cells"), "name"), "place", is_data="place > header_place")
-
-
-def _with_fields(lines: DataFrame, position: str, is_data: str) -> DataFrame:
-    cell = {name: F.get("cells", F.col(f"layout.{name}")) for name in _FIELDS}
-    fields = [(text.to_finite(cell[name]) if name in _NUMBERS else cell[name]).alias(name) for name in _FIELDS]
-    fits = F.expr(f"{is_data} AND (size(cells) > layout.max_cells) IS NOT TRUE AS fits")
-    complete = " AND ".join(f"read.{name} IS NOT NULL" for name in _NUMBERS)
-    return (
-        lines.withColumn("cells", text.tsv_cells(F.col("line")))
-        .withColumn("read", computed_once(F.struct(*fields, fits)))
-        .selectExpr("name", position, *[f"read.{name}" for name in _FIELDS], f"{complete} AND read.fits AS is_point")
-    )
-
-
 def _layout() -> Column:
     """Which cell holds each field in the first layout that fits ``header``; -1 where none does."""
 

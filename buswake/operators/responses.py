@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buswake.functions import json_text, markup
+from buswake.functions.planning import computed_once
 from buswake.operators.joins import join_back
+from buswake.session import stage_width
 
 REQUEST_COLUMNS = ("fetch_id", "run_date", "vehicle_id")
 
@@ -13,8 +15,8 @@ TRIP_IN_HEADING = "TRIP ([0-9]+)"
 
 
 def distinct_fetches(responses: DataFrame) -> DataFrame:
-    """Each answer once, however often it was saved."""
-    return responses.dropDuplicates(["fetch_id"])
+    """Each answer once, however often it was saved, and dealt over all tasks for the parsing that follows."""
+    return responses.repartition(stage_width(responses.sparkSession), "fetch_id").dropDuplicates(["fetch_id"])
 
 
 def split_ping_responses(responses: DataFrame) -> DataFrame:
@@ -22,8 +24,7 @@ def split_ping_responses(responses: DataFrame) -> DataFrame:
 
     The failure is ``fetch`` if the request failed and ``parse`` if the body is not one whole JSON array.
     """
-    elements = json_text.array_elements(F.expr("IF(fetch_error IS NULL, body, NULL)"))
-    split = responses.withColumn("elements", elements)
+    split = json_text.with_elements(responses, F.expr("IF(fetch_error IS NULL, body, NULL)"))
     return split.select(*REQUEST_COLUMNS, "elements", _failure(F.col("elements").isNotNull()))
 
 
@@ -31,7 +32,9 @@ def ping_elements(split: DataFrame) -> DataFrame:
     """One row per element of `split_ping_responses`: its ``element_no``, ``field_count`` and ``payload``."""
     others = [name for name in split.columns if name not in ("elements", "failure")]
     exploded = split.selectExpr(*others, "posexplode(elements) AS (element_no, element)")
-    return exploded.select(*others, "element_no", "element.field_count", "element.payload")
+    element = F.col("element")
+    described = {"field_count": json_text.field_count(element), "payload": json_text.one_line(element)}
+    return exploded.withColumns(described).drop("element")
 
 
 def page_tables(pages: DataFrame) -> DataFrame:
@@ -47,12 +50,12 @@ def page_tables(pages: DataFrame) -> DataFrame:
         .select(*REQUEST_COLUMNS, markup.visible(F.col("body")).alias("page"))
         .select(*REQUEST_COLUMNS, F.posexplode(pairs).alias("section_no", "section"))
         .where("section.heading IS NOT NULL AND section.table IS NOT NULL")
-        .withColumn("heading", heading)
+        .withColumn("heading", computed_once(heading))
         .select(
             *REQUEST_COLUMNS,
             "section_no",
             F.nullif(F.regexp_extract("heading", TRIP_IN_HEADING, 1), F.lit("")).alias("trip_id"),
-            markup.elements(F.col("section.table"), "tr").alias("table_rows"),
+            computed_once(markup.elements(F.col("section.table"), "tr")).alias("table_rows"),
         )
     )
 
@@ -95,7 +98,7 @@ def failed_fetches(outcomes: DataFrame) -> DataFrame:
 
 def ping_outcomes(responses: DataFrame) -> DataFrame:
     """Only the ``failure`` of `split_ping_responses`."""
-    return responses.select(*REQUEST_COLUMNS, _failure(json_text.is_array(F.col("body"))))
+    return split_ping_responses(responses).drop("elements")
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:

@@ -1,61 +1,114 @@
 """Thinning each trip's path to the few points that a map needs to draw it."""
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from buswake.functions import geo
-from buswake.operators.slicing import SLICE, EvenSlices
+from buswake.functions import clock, geo
+from buswake.operators.joins import lookup_table, sized
+from buswake.session import checkpoint
 
-# Paths are cut only beyond this length. Each cut costs two extra points, the ends of the pieces.
-MAX_PATH_POINTS = 10_000
+# Longer paths are split by all tasks together, at the very points at which one task would split them.
+TASK_POINTS = 50_000
+
+# A spiral sheds one turn per split. After this many splits near an end in a row, a long path is halved instead.
+_LOPSIDED_SPLITS = 8
 
 _KEPT = ["trip_id", "tstamp", "latitude", "longitude"]
 
+# A path is a stretch of a trip. ``cut_at`` is the second at which it was split from the stretch before.
+_PATH = ["trip_id", "cut_at"]
+
+_OFFSET_STEPS = {
+    "dx": "last.x - first.x",
+    "dy": "last.y - first.y",
+    "along": "least(greatest(try_divide((x - first.x) * dx + (y - first.y) * dy, dx * dx + dy * dy), 0), 1)",
+    "offset": "nanvl(hypot(x - first.x - along * dx, y - first.y - along * dy), double('inf'))",
+    "centrality": "-abs(2 * second - first.second - last.second)",
+}
 
-def simplify_traces(pings: DataFrame, tolerance_m: float = 25.0, plane: geo.Plane = geo.CITY_PLANE) -> DataFrame:
+
+def simplify_traces(
+    pings: DataFrame, tolerance_m: float = 25.0, plane: geo.Plane = geo.CITY_PLANE, task_points: int = TASK_POINTS
+) -> DataFrame:
     """The pings that Douglas-Peucker simplification keeps; all others lie within the tolerance of their line.
 
-    A very long trip is cut into slices, which different tasks simplify. A task streams through its
-    pings in order and works on all paths of an Arrow batch at once.
+    The first splits of a very long trip are found by aggregates. Once its paths are short enough, a task
+    streams through them in order and works on all paths of an Arrow batch at once.
     """
     fixes = pings.where(geo.has_fix()).select(_KEPT)
-    slicing = EvenSlices.of(fixes, ["trip_id"], ["tstamp"], min_rows=MAX_PATH_POINTS)
-
+    paths = fixes.withColumns(
+        {
+            "second": clock.to_second("tstamp"),
+            "x": F.col("longitude") * plane.metres_per_longitude,
+            "y": F.col("latitude") * plane.metres_per_latitude,
+            "cut_at": F.lit(-(2**63)),
+            "lopsided": F.lit(0),
+        }
+    )
+    short = []
+    while True:
+        ends = F.expr("min(struct(second, x, y)) AS first"), F.expr("max(struct(second, x, y)) AS last")
+        long = checkpoint(paths.groupBy(_PATH).count().where(F.col("count") > task_points).drop("count"))
+        if not (count := long.count()):
+            break
+        short.append(paths.join(sized(long, count), _PATH, "left_anti"))
+        paths = paths.join(sized(long, count), _PATH)
+        paths = checkpoint(_split(paths, lookup_table(paths.groupBy(_PATH).agg(*ends)), tolerance_m))
+    ordered = reduce(DataFrame.unionByName, short, paths).repartition(*_PATH).sortWithinPartitions(*_PATH, "second")
+    return ordered.mapInArrow(partial(_simplify_in_task, tolerance=tolerance_m), fixes.schema)
+
+
+def _split(paths: DataFrame, ends: DataFrame, tolerance: float) -> DataFrame:
+    """One step for every path: only its ends if it is straight enough, else its two sides, which share the pivot."""
+    inner = paths.join(ends, _PATH).where("second > first.second AND second < last.second")
+    verdicts = (
+        inner.selectExpr("*", *[f"{value} AS {name}" for name, value in _OFFSET_STEPS.items()])
+        .groupBy(*_PATH, F.col("first.second").alias("began"), F.col("last.second").alias("ended"))
+        .agg(
+            (F.max("offset") > tolerance).alias("bends"),
+            F.expr(f"max_by(second, (IF(lopsided < {_LOPSIDED_SPLITS}, offset, 0), centrality, -second)) AS pivot"),
+        )
+    )
+    sides = "array_compact(array(IF(second <= pivot OR NOT bends, cut_at, NULL), IF(bends AND second >= pivot, pivot, NULL)))"
+    return (
+        paths.join(lookup_table(verdicts), _PATH)
+        .where("bends OR second IN (began, ended)")
+        .withColumn("cut_at", F.explode(F.expr(sides)))
+        .withColumn("shed", F.expr("IF(cut_at = pivot, pivot - began, ended - pivot)"))
+        .withColumn("lopsided", F.expr("IF(10 * shed < ended - began, lopsided + 1, 0)"))
+        .select(paths.columns)
+    )
+
+
+def _simplify_in_task(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
     def thin(points: pa.Table) -> list[pa.RecordBatch]:
-        x = points["longitude"].to_numpy() * plane.metres_per_longitude
-        y = points["latitude"].to_numpy() * plane.metres_per_latitude
+        x, y, second, cut_at = (points[name].to_numpy() for name in ("x", "y", "second", "cut_at"))
         starts = _path_starts(points)
-        return (
-            points.filter(_douglas_peucker(x, y, starts | np.roll(starts, -1), tolerance_m))
-            .select(_KEPT)
-            .to_batches()
-        )
-
-    def simplify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished: list[pa.RecordBatch] = []
-        for batch in batches:
-            points = pa.Table.from_batches([*unfinished, batch])
-            last_start = np.flatnonzero(_path_starts(points))[-1]
-            ready = last_start if len(points) - last_start <= MAX_PATH_POINTS else len(points)
-            unfinished = points.slice(ready).to_batches() if ready < len(points) else []
-            if ready:
-                yield from thin(points.slice(0, ready))
-        if unfinished:
-            yield from thin(pa.Table.from_batches(unfinished))
+        keep = _douglas_peucker(x, y, second, starts | np.roll(starts, -1), tolerance)
+        return points.filter(keep & (second != cut_at)).select(_KEPT).to_batches()
 
-    ordered = slicing.apply(fixes).repartition("trip_id", SLICE).sortWithinPartitions("trip_id", "tstamp")
-    return ordered.mapInArrow(simplify, fixes.schema)
+    unfinished: list[pa.RecordBatch] = []
+    for batch in batches:
+        points = pa.Table.from_batches([*unfinished, batch])
+        last_start = np.flatnonzero(_path_starts(points))[-1]
+        unfinished = points.slice(last_start).to_batches()
+        if last_start:
+            yield from thin(points.slice(0, last_start))
+    if unfinished:
+        yield from thin(pa.Table.from_batches(unfinished))
 
 
 def _path_starts(points: pa.Table) -> np.ndarray:
-    trip, piece = points["trip_id"].to_numpy(), points[SLICE].to_numpy()
-    return np.r_[True, (trip[1:] != trip[:-1]) | (piece[1:] != piece[:-1])]
+    trip, cut_at = (points[name].to_numpy() for name in _PATH)
+    return np.r_[True, (trip[1:] != trip[:-1]) | (cut_at[1:] != cut_at[:-1])]
 
 
-def _douglas_peucker(x: np.ndarray, y: np.ndarray, ends: np.ndarray, tolerance: float) -> np.ndarray:
+def _douglas_peucker(x: np.ndarray, y: np.ndarray, second: np.ndarray, ends: np.ndarray, tolerance: float) -> np.ndarray:
     """Which points to keep, given those that end a path. Each pass splits all segments that are too far off."""
     keep = ends.copy()
     kept, undecided = np.flatnonzero(keep), np.flatnonzero(~keep)
@@ -66,10 +119,11 @@ def _douglas_peucker(x: np.ndarray, y: np.ndarray, ends: np.ndarray, tolerance:
         opens_segment = np.r_[True, left[1:] != left[:-1]]
         segment = np.cumsum(opens_segment) - 1
         worst = np.maximum.reduceat(offset, np.flatnonzero(opens_segment))
-        # Of equally distant points take the middle one, or a regular zigzag would lose one point per pass.
-        farthest = np.flatnonzero(offset == worst[segment])
-        ties = np.bincount(segment[farthest])
-        pivots = undecided[farthest[np.cumsum(ties) - 1 - ties // 2]]
+        # Of equally distant points take the most central one, or a regular zigzag would lose one point per pass.
+        tied = np.flatnonzero(offset == worst[segment])
+        off_centre = np.abs(2 * second[undecided[tied]] - second[left[tied]] - second[right[tied]])
+        tied = tied[np.lexsort((off_centre, segment[tied]))]
+        pivots = undecided[tied[np.searchsorted(segment[tied], np.arange(len(worst)))]]
         keep[pivots[worst > tolerance]] = True
         pivot = pivots[segment]
         left, right = np.where(undecided > pivot, pivot, left), np.where(undecided < pivot, pivot, right)

@@ -92,6 +92,15 @@ def build_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def map_layer_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all seven maps, and summarise what a map page reaches from each layer's manifest."""
+    layers, folder = map_layers.standard_layers(*pings_and_trips(spark, data_dir)), work_folder(spark, "maps")
+    export.export_map_layers(spark, layers, folder)
+    # Map 4 has times but no order, so its first and last feature mean nothing.
+    times = {name: F.expr(f"IF(layer = 4, NULL, {name})") for name in ("first_tstamp", "last_tstamp")}
+    return export.describe_layers(spark, folder, layers).withColumns(times)
+
+
 def cohort_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the weather-labelled pings as one data set per label, and summarise each as written."""
     labelled = map_layers.weather_day_pings(stored_pings(spark, data_dir))

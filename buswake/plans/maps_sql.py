@@ -57,6 +57,15 @@ FROM (SELECT 1 AS layer, * EXCLUDE (tstamp) FROM ({TRIP_TRACE})
       UNION ALL BY NAME SELECT 6 AS layer, * FROM ({ZONE_BY_SERVICE_KEY})
       UNION ALL BY NAME SELECT 7 AS layer, * FROM ({WEEKDAY_RUSH_HOUR}))"""
 
+MAP_LAYER_MANIFEST = f"""
+WITH features AS (SELECT *, IF(layer = 3, trip_id::BIGINT, 0) AS trip_order FROM ({BUILD_MAP_LAYERS}))
+SELECT layer::INTEGER AS layer, 'data' || layer AS layer_name, count(speed) AS features,
+       coalesce(sum(speed), 0)::BIGINT AS speed_sum, min(longitude) AS min_longitude, min(latitude) AS min_latitude,
+       max(longitude) AS max_longitude, max(latitude) AS max_latitude,
+       first(tstamp ORDER BY trip_order, tstamp) FILTER (layer IN (3, 6, 7)) AS first_tstamp,
+       last(tstamp ORDER BY trip_order, tstamp) FILTER (layer IN (3, 6, 7)) AS last_tstamp
+FROM range(1, 8) AS layers(layer) LEFT JOIN features USING (layer) GROUP BY layers.layer"""
+
 COHORT_SPLIT = f"""
 SELECT weather, count(*) AS pings, count(DISTINCT trip_id) AS trips, min(tstamp) AS first_tstamp,
        max(tstamp) AS last_tstamp

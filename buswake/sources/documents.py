@@ -1,83 +1,198 @@
 """Folders in which each file is one document with a name of its own.
 
-Spark's writers choose the file names themselves, so here the tasks write the files, as streams.
+Spark's writers choose file names themselves, and its readers pass over empty files and over names that start
+with an underscore or a dot. So here tasks list, read and write the files. A document of any size is handled as
+*parts* of whole lines, and no task ever holds more than a few of them.
 """
 
 import re
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from buswake.session import bundled
-from buswake.sources import files
+from buswake.functions.text import TSV_LINE
+from buswake.session import checkpoint, stage_width
 from buswake.sources.task_files import TaskFolder
 
+PART_BYTES = 8 << 20
+FRAGMENT_SUFFIX = ".fragment"
 
-def read_documents(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The files at or below a folder that end in ``suffix``, each as its ``name``, size in ``bytes`` and ``body``.
+_LINE = re.compile(rf"{TSV_LINE}(?:\r\n|\n|\r)".encode())
+_LINES = re.compile(b"(?:%b)*+" % _LINE.pattern)
+_PROBE_BYTES = 1 << 12
 
-    A document's name is its path below the folder, less the suffix. A filter on name or size keeps a file
-    from being opened. Spark's readers pass over files of length zero, so those are taken from the listing.
-    """
-    name = document_name(spark, folder, suffix)
-    texts = _reader(spark, suffix).text(folder, wholetext=True)
-    listed = spark.createDataFrame(pa.table({"file": pa.array(texts.inputFiles(), pa.string())}))
-    empty = listed.select(document_name(spark, folder, suffix, "file")).join(
-        bundled(_reader(spark, suffix).format("binaryFile").load(folder).select(name)), "name", "left_anti"
-    )
-    read = texts.select(name, F.col("_metadata.file_size").alias("bytes"), F.col("value").alias("body"))
-    return bundled(read).union(empty.selectExpr("name", "0L", "''"))
-
-
-def read_lines(spark: SparkSession, folder: str, suffix: str, over_bytes: int) -> DataFrame:
-    """Each ``line`` of the documents above some size, which many tasks share, with its ``name`` and ``place``.
-
-    Places sort in the order of a file's lines: by the ``block`` that a task read, and then within it.
-    """
-    place = F.expr("struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS row) AS place")
-    lines = _reader(spark, suffix).text(folder).where(F.col("_metadata.file_size") > over_bytes)
-    return lines.select(document_name(spark, folder, suffix), place, F.col("value").alias("line"))
 
+class Framing(NamedTuple):
+    """What a document has before, between and after its pieces."""
 
-def _reader(spark: SparkSession, suffix: str) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    opening: str = ""
+    separator: str = ""
+    closing: str = ""
 
 
-def document_name(spark: SparkSession, folder: str, suffix: str, file_uri: str = "_metadata.file_path") -> Column:
-    """The ``name`` of the document that a row was read from."""
-    depth = len(re.findall("[^/]+", files.uri(spark, folder)))
-    below = F.regexp_extract(file_uri, f"^(?:[^/]+/+){{{depth}}}(.*){re.escape(suffix)}$", 1)
-    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("name")
+class Documents:
+    """The files at or below a folder that end in ``suffix``, as they are now. A name is a path less the suffix.
 
+    ``parts`` has each document's ``name`` with the ``start`` and ``end`` of every ``part``, numbered from 0, and
+    whether that is the ``whole`` document. Parts end with a line, and never inside a tab-separated cell that is
+    quoted. ``any_cut`` tells whether any document may have several.
+    """
 
-def write_documents(
-    pieces: DataFrame, folder: str, suffix: str, opening: str = "", separator: str = "", closing: str = ""
-) -> int:
+    def __init__(self, spark: SparkSession, folder: str, suffix: str):
+        self._folder, self._suffix = TaskFolder(spark, folder), suffix
+        seen = Observation()
+        listing = checkpoint(_listing(spark, self._folder, suffix).observe(seen, F.max("bytes").alias("largest")))
+        self.any_cut = (seen.get["largest"] or 0) > PART_BYTES
+        self.parts = listing.selectExpr("name", "0 AS part", "0L AS start", "bytes AS end", "true AS whole")
+        if self.any_cut:
+            large = _cut(listing.where(F.col("bytes") > PART_BYTES), self._folder, suffix, PART_BYTES)
+            self.parts = self.parts.where(F.col("end") <= PART_BYTES).union(large)
+
+    def read(self, parts: DataFrame, with_header: bool = False) -> DataFrame:
+        """The ``name``, ``part`` and ``body`` of some parts. ``with_header``, each begins with its file's first line."""
+        folder, suffix, batch_bytes = self._folder, self._suffix, PART_BYTES
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows, size = [], 0
+            for part in _rows(batches):
+                with folder.reading(part["name"] + suffix) as file:
+                    header = _first_line(file) if with_header and part["start"] else b""
+                    body = header + file.read_at(part["end"] - part["start"], part["start"])
+                rows.append({"name": part["name"], "part": part["part"], "body": body.decode(errors="replace")})
+                if (size := size + len(body)) >= batch_bytes:
+                    yield pa.RecordBatch.from_pylist(rows)
+                    rows, size = [], 0
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+        return parts.mapInArrow(read, "name string, part bigint, body string")
+
+
+def write_documents(pieces: DataFrame, folder: str, suffix: str, framing: Framing = Framing()) -> int:
     """Write one file per ``name`` from its ``piece`` values, skipping nulls. Returns the number of files.
 
-    The rows of a name must be adjacent within one partition. No document is ever held whole. Each is
-    written under a hidden name and then moved into place, so a task that is retried does no harm.
+    The rows of a name must be adjacent within one partition. No document is ever held whole.
     """
     target = TaskFolder.create(pieces.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for name, document in groupby(_stretches(batches), key=itemgetter(0)):
-            with target.writing(f"{name}{suffix}") as stream:
-                stream.write(opening.encode())
-                for place, text in enumerate(separator.join(part) for _, part in document if len(part)):
-                    stream.write((separator + text if place else text).encode())
-                stream.write(closing.encode())
+            texts = (framing.separator.join(stretch).encode() for _, stretch in document if len(stretch))
+            _write_framed(target, f"{name}{suffix}", texts, framing)
             written += 1
         yield pa.record_batch({"files": [written]})
 
-    return pieces.select("name", "piece").mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
+    return sum(row.files for row in pieces.select("name", "piece").mapInArrow(write, "files bigint").collect())
+
+
+def join_fragments(documents: DataFrame, fragments: str, folder: str, suffix: str, framing: Framing) -> int:
+    """Copy the fragments ``NAME.0``, ``NAME.1`` and so on, as many as a ``name`` has ``parts``, into one document."""
+    spark = documents.sparkSession
+    source, target = TaskFolder(spark, fragments), TaskFolder.create(spark, folder)
+
+    def contents(name: str, parts: int) -> Iterator[bytes]:
+        for part in range(parts):
+            with source.reading(f"{name}.{part}{FRAGMENT_SUFFIX}") as fragment:
+                yield fragment.read()
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for document in batch.to_pylist():
+                _write_framed(target, document["name"] + suffix, filter(None, contents(**document)), framing)
+            yield pa.record_batch({"files": [batch.num_rows]})
+
+    dealt = documents.select("name", "parts").repartition(stage_width(spark))
+    return sum(row.files for row in dealt.mapInArrow(join, "files bigint").collect())
+
+
+def _listing(spark: SparkSession, folder: TaskFolder, suffix: str) -> DataFrame:
+    """The ``name`` and size in ``bytes`` of each document, dealt over all tasks. The driver never sees the list."""
+
+    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in folder.walk():
+            if sizes := {path[: -len(suffix)]: size for path, size in found.items() if path.endswith(suffix)}:
+                yield pa.record_batch({"name": list(sizes), "bytes": list(sizes.values())})
+
+    listed = spark.range(1, numPartitions=1).mapInArrow(list_files, "name string, bytes bigint")
+    return listed.repartition(stage_width(spark))
+
+
+def _cut(listing: DataFrame, folder: TaskFolder, suffix: str, block_bytes: int) -> DataFrame:
+    """Cut documents into parts. All blocks are scanned at once, each both as if it began inside quotes and not.
+
+    A block then either settles the state at its end, passes it on, or flips it, so a running sum over a file's
+    blocks tells which of the two readings holds for each.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _rows(batches):
+            with folder.reading(block["name"] + suffix) as file:
+                start, end = (_line_start(file, block["at"] + length) for length in (0, block_bytes))
+                lines = file.read_at(end - start, start)
+            resumed = _LINE.match(b'"' + lines)
+            readings = {
+                "plain_start": start if lines else -1,
+                "quoted_start": start + resumed.end() - 1 if resumed and resumed.end() <= len(lines) else -1,
+                "after_plain": int(not _LINES.fullmatch(lines if start else lines.removeprefix(BOM_UTF8))),
+                "after_quoted": int(not resumed or not _LINES.fullmatch(lines, resumed.end() - 1)),
+            }
+            yield pa.RecordBatch.from_pylist([block | readings])
+
+    tasks = stage_width(listing.sparkSession)
+    in_file = Window.partitionBy("name").orderBy("at")
+    settled = F.last(F.expr("IF(after_plain = after_quoted, after_plain + flips, NULL)"), True).over(in_file)
+    numbers = ("bytes", "at", "plain_start", "quoted_start", "after_plain", "after_quoted")
+    return checkpoint(
+        listing.selectExpr("*", f"explode(sequence(0L, bytes - 1, {block_bytes}L)) AS at")
+        .repartition(tasks)
+        .mapInArrow(scan, ", ".join(["name string", *(f"{name} bigint" for name in numbers)]))
+        .withColumn("flips", F.count_if(F.col("after_plain") > F.col("after_quoted")).over(in_file))
+        .withColumn("ends_quoted", (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 1)
+        .withColumn("quoted", F.lag("ends_quoted").over(in_file))
+        .withColumn("start", F.expr("IF(quoted, quoted_start, plain_start)"))
+        .where("start >= 0")
+        .withColumns({"part": F.row_number().over(in_file) - 1, "end": F.lead("start").over(in_file)})
+        .selectExpr("name", "part", "start", "coalesce(end, bytes) AS end", "part = 0 AND end IS NULL AS whole")
+        .repartition(tasks)
+    )
+
+
+def _line_start(file: pa.NativeFile, at: int) -> int:
+    """The first place from ``at`` on that starts the file, follows a line feed or ends the file."""
+    if not at:
+        return 0
+    for start in range(at - 1, file.size(), _PROBE_BYTES):
+        if (found := file.read_at(_PROBE_BYTES, start).find(b"\n")) >= 0:
+            return start + found + 1
+    return file.size()
+
+
+def _first_line(file: pa.NativeFile) -> bytes:
+    length = _PROBE_BYTES
+    while not (line := _LINE.match(file.read_at(length, 0).removeprefix(BOM_UTF8))) and length < file.size():
+        length *= 2
+    return line[0]
+
+
+def _write_framed(target: TaskFolder, name: str, texts: Iterator[bytes], framing: Framing) -> None:
+    with target.writing(name) as stream:
+        stream.write(framing.opening.encode())
+        for place, text in enumerate(texts):
+            stream.write(framing.separator.encode() + text if place else text)
+        stream.write(framing.closing.encode())
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:

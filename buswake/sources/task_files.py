@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from posixpath import dirname
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import SparkSession
 
 from buswake.sources import files
@@ -48,6 +48,15 @@ class TaskFolder:
         file_system, path = self._path(name)
         return file_system.open_input_file(path)
 
+    def walk(self, below: str = "") -> Iterator[dict[str, int]]:
+        """Folder by folder, the size of each file by its relative path."""
+        file_system, path = self._path(below)
+        entries = file_system.get_file_info(FileSelector(path))
+        yield {below + entry.base_name: entry.size for entry in entries if entry.is_file}
+        for entry in entries:
+            if entry.type == FileType.Directory:
+                yield from self.walk(f"{below}{entry.base_name}/")
+
     def _path(self, name: str) -> tuple[FileSystem, str]:
         self._connection = self._connection or locate(self.uri)
         file_system, base = self._connection

@@ -23,7 +23,8 @@ PROPERTIES = ("tstamp", "trip_id", "direction", "service_key", "weather")
 
 def points_in(body):
     """Longitude, latitude, speed and properties of each point of a file, by the csv module."""
-    header, *lines = list(csv.reader(io.StringIO(body or "", newline=""), delimiter="\t")) or [[]]
+    text = (body or "").removeprefix("\ufeff")
+    header, *lines = list(csv.reader(io.StringIO(text, newline=""), delimiter="\t")) or [[]]
     if {"latitude", "longitude", "speed"} <= set(header):
         names = header
     elif {"x", "y", "speed"} <= set(header):
@@ -58,15 +59,10 @@ def test_sample_point_files(spark, data_dir):
 
 
 @pytest.fixture(params=["whole", "in blocks"])
-def either_reading(request, spark, monkeypatch):
-    """Run a test once as it is, and once with limits so low that its files count as large."""
+def either_reading(request, monkeypatch):
+    """Run a test once as it is, and once with parts so small that its files are cut into many."""
     if request.param == "in blocks":
-        monkeypatch.setattr(export, "MAX_WHOLE_FILE_BYTES", 20)
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-        spark.conf.set("spark.sql.files.openCostInBytes", "0")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    spark.conf.unset("spark.sql.files.openCostInBytes")
+        monkeypatch.setattr("buswake.sources.documents.PART_BYTES", 400 if "long" in request.node.name else 20)
 
 
 def test_a_long_file_keeps_its_line_order(spark, tmp_path, either_reading):
@@ -82,6 +78,8 @@ def test_point_files_with_every_kind_of_quoting(spark, tmp_path, either_reading)
         'speed\t"longitude"\tlatitude\tweather\tweather',
         "x\ty\tspeed\tweather",
         "a\tb\tc\td",
+        "\ufefflatitude\tlongitude\tspeed",
+        '\ufeff"a\nb"\tx\ty\tspeed',
         "Latitude\tLongitude\tSpeed",
         "",
     ]
@@ -107,6 +105,7 @@ def test_converter_writes_one_collection_per_file(spark, tmp_path, either_readin
     (source / "a+b 100%.tsv").write_text("x\ty\tspeed\n-122.68\t45.51\t9.9\n1\t2\t-2.7\n")
     (source / "day 2" / "é.tsv").write_text("x\ty\tspeed\n")
     (source / "empty.tsv").write_text("")
+    (source / "_b.tsv").write_text("x\ty\tspeed\n1\t2\t3")
     (source / "notes.txt").write_text("not a point file")
     folder = Path(export.convert_point_files(spark, str(source), str(tmp_path / "out")))
 
@@ -119,6 +118,7 @@ def test_converter_writes_one_collection_per_file(spark, tmp_path, either_readin
     assert written == {
         "a+b 100%.geojson": {"type": "FeatureCollection", "features": [feature(-122.68, 45.51, 9), feature(1, 2, -2)]},
         "day 2/é.geojson": {"type": "FeatureCollection", "features": []},
+        "_b.geojson": {"type": "FeatureCollection", "features": [feature(1, 2, 3)]},
         "empty.geojson": {"type": "FeatureCollection", "features": []},
     }
 
@@ -126,11 +126,12 @@ def test_converter_writes_one_collection_per_file(spark, tmp_path, either_readin
 def test_layers_keep_their_order_across_parts_and_may_be_empty(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("buswake.sources.tsv.MAX_LINES_PER_FILE", 40)
     layers = map_layers.standard_layers(*pings_and_trips(spark, data_dir))
+    export.export_map_layers(spark, {2: layers[2]}, str(tmp_path))
     folder = Path(export.export_map_layers(spark, {**layers, 2: layers[2].where("speed > 1000")}, str(tmp_path)))
 
     def features(layer):
-        parts = sorted((folder / f"geojson/layer-{layer}").glob("*.geojson"))
-        assert parts
+        parts = [tmp_path / file for file in json.loads((tmp_path / f"data{layer}.json").read_text())["files"]]
+        assert parts and parts == sorted((folder / f"geojson/layer-{layer}").glob("*.geojson"))
         return [feature for part in parts for feature in json.loads(part.read_text())["features"]]
 
     assert features(2) == []

@@ -1,5 +1,6 @@
 """The wire formats. The broken messages and pages here are made up for the tests."""
 
+import html
 import json
 import math
 import random
@@ -10,9 +11,11 @@ from decimal import Decimal
 from html.parser import HTMLParser
 
 import pytest
+from pyspark.sql import functions as F
 
 from buswake import schemas
-from buswake.analytics import ridership
+from buswake.analytics import deliveries, ridership
+from buswake.functions import markup
 from buswake.operators import messages, responses
 from buswake.plans import feeds as plans
 from tests.support import NAN, arrival, assert_same_rows, frame, raw_ping, rows_of, run_sql, write_capture
@@ -31,6 +34,8 @@ def test_only_one_whole_object_is_accepted(spark):
     broken = [
         None, "", "null", "7", '"{}"', "[]", "[{}]", "{", "{} x", "{}]", "{}}", "{},{}", "{}{}", "{'A': 1}", '{"A": 1,}'
     ]
+    whole += ['{"A": "+INF \\" -INF", "B": 1e+5, "C": -Infinity}']
+    broken += [f'{{"{key}": {token}}}' for key in ("METERS", "A") for token in ("+INF", "-INF", "INF", "+Infinity")]
     decoded = messages.decode_pings(topic(spark, [*whole, *broken, '{},{"seal": 1}]']))
     assert [payload for payload, accepted in rows_of(decoded.select("payload", "accepted")) if accepted] == whole
 
@@ -50,12 +55,14 @@ def test_only_one_whole_object_is_accepted(spark):
             }
             | dict.fromkeys(
                 ["7.5", "1e-30", "1e30", str(2**63), '"7"', "true", "null", "NaN", "[7]", "9007199254740993.5"]
-            ),
+            )
+            | {"Infinity": None},
         ),
         (
             "meters",
             {"7": 7.0, "-1.25e1": -12.5, "45.511718": 45.511718, "1" + "0" * 40: 1e40}
-            | dict.fromkeys(['"7"', '"NaN"', "NaN", "false", '{"METERS": 1}']),
+            | {"Infinity": math.inf, "-Infinity": -math.inf, "1e999": math.inf}
+            | dict.fromkeys(['"7"', '"NaN"', '"Infinity"', '"+INF"', "NaN", "false", '{"METERS": 1}']),
         ),
         (
             "opd_date",
@@ -83,7 +90,7 @@ def test_damaged_messages_decode_as_a_json_parser_reads_them(spark):
         if kind == "string" or type(value) not in (int, Decimal):
             return value if kind == "string" and type(value) is str else None
         if kind == "double":
-            return float(value) if math.isfinite(value) else None
+            return float(value)
         return int(value) if -(2**63) <= value < 2**63 and value == int(value) else None
 
     def expected(payload):
@@ -124,15 +131,67 @@ def test_replayed_pings_come_back_unchanged(spark, tmp_path):
         assert "\n" not in payload and json.loads(payload) == dict(zip(map(str.upper, schemas.PING_FIELDS), values))
 
 
-def test_array_elements_keep_their_json_type(spark):
+def test_array_elements_keep_their_text(spark):
     elements = ['{"a":NaN,"b":null,"c":{"d":"},{"}}', '"7"', "7", "null", "[1,[2]]", '"{}"', "34200.0", '"\\ud800"']
+    elements += ["1e999", "9007199254740993.0", "-Infinity"]
     bodies = ["[\n" + ",\n".join(elements) + "]", '[{"a":1,"a":2}]', "[]", "[1] 2", "[1,", "{}", "", None]
     split = responses.split_ping_responses(answers(spark, bodies))
     assert [row.failure for row in split.orderBy("fetch_id").collect()] == [None] * 3 + ["parse"] * 5
-    expected = [(0, n, None if n else 3, element) for n, element in enumerate(elements)] + [(1, 0, 1, '{"a":2}')]
+    expected = [(0, n, None if n else 3, element) for n, element in enumerate(elements)] + [(1, 0, 1, '{"a":1,"a":2}')]
     assert_same_rows(responses.ping_elements(split).drop("run_date", "vehicle_id"), expected)
 
 
+def test_damaged_and_deeply_nested_arrays_split_as_a_json_parser_splits_them(spark):
+    draw = random.Random(5)
+    items = ['{"a": 1.50, "b": "x,]"}', '{"a": NaN, "\\u0061": {"c": [1e999]}}', "[[[[2]]]]", "{ }", '"\\"\\n"', "-0", "[]"]
+    scraps = [",", "]", "[", "}", '"', "\n", "\\", "0", " ", "+INF", ":", "", "", ""]
+
+    def damaged():
+        text = f"[{',\r\n '.join(draw.choices(items, k=draw.randrange(4)))}]\n"
+        place = draw.randrange(len(text))
+        return text[:place] + draw.choice(scraps) + text[place + draw.choice([0, 0, 1]) :]
+
+    def read(text):
+        try:
+            return json.loads(text, parse_float=lambda number: (number,), parse_constant=lambda token: (token,))
+        except ValueError:
+            return None
+
+    bodies = [damaged() for _ in range(6000)]
+    split = responses.split_ping_responses(answers(spark, bodies))
+    found = {row.fetch_id: [] for row in split.where("failure IS NULL").collect()}
+    for row in responses.ping_elements(split).orderBy("fetch_id", "element_no").collect():
+        assert "\n" not in row.payload
+        found[row.fetch_id].append((read(row.payload), row.field_count))
+    arrays = {n: value for n, value in enumerate(map(read, bodies)) if isinstance(value, list)}
+    assert found == {n: [(item, len(item) if type(item) is dict else None) for item in arrays[n]] for n in arrays}
+
+
+def test_ordinary_arrays_never_reach_python(spark, monkeypatch):
+    monkeypatch.setattr("buswake.functions.json_text._split_array", None)
+    bodies = ["[" + ",".join(['{"a": 1, "b": {"c": NaN}, "d": "\\u00e9"}'] * 50_000) + "]", '[{"a": 1', "<html>"]
+    assert responses.ping_elements(responses.split_ping_responses(answers(spark, bodies))).count() == 50_000
+
+
+def test_field_profile(spark):
+    payloads = [
+        '{"METERS": "7", "M\\u0045TERS": NaN, "meters": {"OPD_DATE": 1, "b": 1, "b": 2}, "OPD_DATE": 5}',
+        '{"METERS": "true", "": [], "flag": false, "OPD_DATE": null}',
+        '{"OPD_DATE": "{\\"a\\": 1}", "METERS": -Infinity}',
+        "{}",
+        '{"METERS": +INF}',
+        None,
+    ]
+    profile = deliveries.field_profile(topic(spark, payloads))
+    never_sent = {name.upper() for name in schemas.PING_FIELDS} - {"METERS", "OPD_DATE"}
+    once = [("METERS", "string", 1, "mistyped"), ("METERS", "absent", 3, "missing"), ("meters", "object", 0, "unknown")]
+    once += [("", "array", 1, "unknown"), ("flag", "boolean", 1, "unknown"), ("OPD_DATE", "number", 0, "mistyped")]
+    once += [("OPD_DATE", "null", 1, "missing"), ("OPD_DATE", "string", 2, "ok"), ("OPD_DATE", "absent", 3, "missing")]
+    expected = [("METERS", "number", 2, 0.5, 0, "ok"), *[(*row[:2], 1, 0.25, *row[2:]) for row in once]]
+    expected += [(field, "absent", 4, 1.0, 0, "missing") for field in never_sent]
+    assert_same_rows(profile, [(date(2023, 1, 10), *row) for row in expected])
+
+
 @pytest.mark.parametrize("capture", ["data_dir", "awkward_dir"])
 def test_published_pings_are_the_array_elements(spark, request, capture):
     folder = request.getfixturevalue(capture)
@@ -187,6 +246,38 @@ def test_a_table_inside_a_table_counts_as_a_table_of_its_own(spark):
     assert sorted(rows_of(sections.select("payload", "data_rows"))) == [("inner\t2", 1), ("outer\t1", 5)]
 
 
+def test_tables_nested_ten_deep_do_not_cut_off_the_rows_after_them(spark):
+    row = "<tr><td>1</td></tr>"
+    nested = "<table><tr><td>" * 10 + "</td></tr></table>" * 10
+    page = f"<h2>TRIP 1</h2><table><tr><th>a</th></tr>{row}<tr><td>{nested}</td></tr>{row * 20_000}</table>"
+    assert rows_of(responses.page_sections(answers(spark, [page])).select("payload", "data_rows")) == [("1\t1", 20_012)]
+
+
+def test_elements_are_matched_as_with_a_stack(spark):
+    def inner(tags):
+        ends, unclosed = {}, []
+        for place, tag in enumerate(tags):
+            if not tag.startswith("</"):
+                unclosed.append(place)
+                ends[place] = place + 1
+            elif unclosed:
+                ends[unclosed.pop()] = place
+        return ["".join(tags[start:end]).partition(">")[2] for start, end in ends.items()]
+
+    draw = random.Random(6)
+    cases = [[draw.choice(["<b>", "<B x=1>", "</b>", "</b >"]) + f"{k}<br>" for k in range(n % 25)] for n in range(1000)]
+    found = frame(spark, "page string", [("".join(tags),) for tags in cases]).select(markup.elements(F.col("page"), "b"))
+    assert rows_of(found) == [(inner(tags),) for tags in cases]
+
+
+def test_entities_decode_as_in_the_standard_library(spark):
+    codes = [*range(300), 0xD800, 0xFDD0, 0xFFFE, 0x1F68C, 0x10FFFF, 0x110000, 10**30]
+    texts = [f"&{name}x" for name in html.entities.html5] + [f"a&#00{code};b&#X{code:x} " for code in codes]
+    texts += ["&", "&;", "&#", "&#;", "&#x;", "&#xg", "&#12a", "&unknown;", "&notit;", "&amp;lt;", "a && b", "\u3000&nbsp;"]
+    decoded = frame(spark, "cell string", [(text,) for text in texts]).select(markup.texts(F.array("cell"), True))
+    assert rows_of(decoded) == [([html.unescape(text).strip()],) for text in texts]
+
+
 def test_a_very_long_page_is_read_to_its_end(spark):
     table = "<table><tr><th>a</th></tr>" + "<tr><td>1</td></tr>" * 50_000 + "</table>"
     sections = responses.page_sections(answers(spark, [f"<h2>TRIP 1</h2>{table}<h2>TRIP 2</h2>{table}"]))
@@ -254,7 +345,7 @@ def test_boardings_agree_with_an_html_parser(spark, data_dir, pages):
     assert_same_rows(plans.stop_boardings(spark, data_dir), expected)
 
 
-def test_boardings_go_by_heading_and_count_a_trip_once(spark):
+def test_boardings_go_by_heading_and_count_a_trip_once(spark, caplog):
     def page(trip, *rows):
         header = "".join(
             f"<th>{name}" for name in ("off", "on", "stop_no", "route", "direction", "arrive_s", "depart_s")
@@ -267,6 +358,8 @@ def test_boardings_go_by_heading_and_count_a_trip_once(spark):
         page(1, (1, 2, 5, 20, 0, 10, 40), (9, 9), (9, 9, "", 20, 0, 0, 0)),
         page(1, (9, 9, 5, 20, 0, 0, 0)),
         page(2, ("n/a", "&nbsp;3", 5, 20, 0, 50, 0)),
+        page(3, (9, 9, 5, 20, 0, 0, 0)).replace("stop_no", "stop"),
         None,
     ]
     assert rows_of(ridership.stop_boardings(answers(spark, bodies))) == [(20, 0, 5, 2, 5, 1, 30.0)]
+    assert "1 tables were passed over" in caplog.text

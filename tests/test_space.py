@@ -155,12 +155,19 @@ def test_simplified_traces_stay_within_25_metres(spark, request, capture):
     assert_simplified(maps.trace_simplify(spark, folder), pings)
 
 
-def test_a_very_long_trace_is_simplified_in_pieces(spark):
+TRACE = "trip_id bigint, tstamp timestamp_ntz, latitude double, longitude double"
+
+
+def test_a_long_trace_keeps_the_same_points_whether_one_task_splits_it_or_all(spark):
     pings = [(1, at(n), 45.5 + 0.002 * math.sin(n / 90), -122.6 + 0.002 * math.cos(n / 140)) for n in range(45_000)]
-    assert_simplified(
-        simplify_traces(frame(spark, "trip_id bigint, tstamp timestamp_ntz, latitude double, longitude double", pings)),
-        pings,
-    )
+    together = simplify_traces(frame(spark, TRACE, pings), task_points=20_000).toArrow()
+    assert_simplified(together, pings)
+    assert sorted(rows_of(together)) == sorted(rows_of(simplify_traces(frame(spark, TRACE, pings))))
+
+
+def test_a_very_long_straight_trace_keeps_only_its_ends(spark):
+    pings = [(1, at(n), 45.5 + n * 1e-6, -122.6) for n in range(60_000)]
+    assert sorted(rows_of(simplify_traces(frame(spark, TRACE, pings)))) == [pings[0], pings[-1]]
 
 
 @pytest.mark.parametrize("capture", ["data_dir", "awkward_dir"])

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buswake.operators.joins import lookup_table
+from buswake.operators.joins import MAX_BROADCAST_ROWS, lookup_table, sized
+from buswake.session import checkpoint
 
 # The model works on log(1 + value) in steps of one percent, so that effects multiply.
 STEPS_PER_LOG_UNIT = 100
@@ -33,29 +34,42 @@ class Design:
 
 @dataclass(frozen=True)
 class TypicalValues:
-    """A fitted model: the ``size`` and ``median`` of every group and period, by hashed ``key``."""
+    """A fitted model: the ``overall`` median, and the ``size`` and ``median`` of groups and periods by hashed ``key``.
+
+    Each level of groups has a table of its own, so the coarse levels, whose keys are the hottest, are still
+    broadcast when the finest has grown too large for that.
+    """
 
     design: Design
-    groups: DataFrame
+    overall: float | None
+    levels: Sequence[DataFrame]
     periods: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, target: str, design: Design) -> "TypicalValues":
+    def fit(
+        cls, rows: DataFrame, target: str, design: Design, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    ) -> "TypicalValues":
         """Learn a column whose values are 0 or more."""
         steps = rows.withColumn("observed", F.expr(f"log1p({target}) * {STEPS_PER_LOG_UNIT}"))
-        groups = _medians(
-            steps.selectExpr(f"explode(array({', '.join(_group_keys(design))})) AS key", "observed AS value")
-        )
-        residuals = _estimate(steps, design, groups).selectExpr(
+        keys = ", ".join([*map(_key, design.groups), "0L"])
+        groups = checkpoint(_medians(steps.selectExpr(f"posexplode(array({keys})) AS (level, key)", "observed AS value")))
+        found = {row.level: row for row in groups.groupBy("level").agg(F.count("*"), F.max("median")).collect()}
+        overall = found[len(design.groups)][2] if found else None
+        levels = [
+            sized(groups.where(f"level = {level}").drop("level"), found[level][1] if found else 0, max_broadcast_rows)
+            for level in range(len(design.groups))
+        ]
+        residuals = _estimate(steps, design, overall, levels).selectExpr(
             f"{_key(design.period)} AS key", "observed - estimate AS value"
         )
-        return cls(design, groups, _medians(residuals))
+        return cls(design, overall, levels, lookup_table(_medians(residuals), max_broadcast_rows))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as column ``name``. It is null only if the model was fitted on no rows."""
         correction = f"coalesce(median * size / (size + {self.design.prior_rows}), 0)"
         prediction = F.expr(f"expm1((estimate + {correction}) / {STEPS_PER_LOG_UNIT})")
-        corrected = _look_up(_estimate(rows, self.design, self.groups), _key(self.design.period), self.periods)
+        estimated = _estimate(rows, self.design, self.overall, self.levels)
+        corrected = _look_up(estimated, _key(self.design.period), self.periods)
         return corrected.select(*rows.columns, F.when(prediction < 0, 0.0).otherwise(prediction).alias(name))
 
 
@@ -69,26 +83,21 @@ def _key(expressions: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'{value}, ({value}) IS NULL' for value in expressions)})"
 
 
-def _group_keys(design: Design) -> list[str]:
-    return [_key([str(level), *group]) for level, group in enumerate([(), *design.groups])]
-
-
 def _medians(values: DataFrame) -> DataFrame:
-    histogram = values.groupBy("key", F.expr("try_cast(rint(value) AS int) AS step")).count().where("step IS NOT NULL")
-    return lookup_table(
-        histogram.groupBy("key").agg(F.expr("sum(count) AS size"), F.expr("percentile(step, 0.5, count) AS median"))
-    )
+    """The ``size`` and ``median`` of ``value`` by all other columns."""
+    keys = values.drop("value").columns
+    histogram = values.groupBy(*keys, F.expr("try_cast(rint(value) AS int) AS step")).count().where("step IS NOT NULL")
+    return histogram.groupBy(keys).agg(F.expr("sum(count) AS size"), F.expr("percentile(step, 0.5, count) AS median"))
 
 
 def _look_up(rows: DataFrame, key: str, medians: DataFrame) -> DataFrame:
     return rows.withColumn("key", F.expr(key)).join(medians, "key", "left")
 
 
-def _estimate(rows: DataFrame, design: Design, groups: DataFrame) -> DataFrame:
+def _estimate(rows: DataFrame, design: Design, overall: float | None, levels: Sequence[DataFrame]) -> DataFrame:
     blend = f"(median * size + estimate * {design.prior_rows}) / (size + {design.prior_rows})"
-    estimated = rows.selectExpr("*", "double(NULL) AS estimate")
-    for key in _group_keys(design):
-        estimated = _look_up(estimated, key, groups).selectExpr(
-            *rows.columns, f"coalesce({blend}, estimate, median) AS estimate"
-        )
+    estimated = rows.withColumn("estimate", F.lit(overall).cast("double"))
+    for group, medians in zip(design.groups, levels):
+        found = _look_up(estimated, _key(group), medians)
+        estimated = found.selectExpr(*rows.columns, f"coalesce({blend}, estimate) AS estimate")
     return estimated

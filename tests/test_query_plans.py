@@ -1,6 +1,5 @@
 """Properties of the physical plans that matter on a large cluster and do not show in small results."""
 
-import gzip
 import re
 from types import SimpleNamespace
 
@@ -8,12 +7,13 @@ import pytest
 
 from buswake import session
 from buswake.analytics import map_layers, traces, zones
-from buswake.operators import cleaning, messages
+from buswake.models.typical import Design, TypicalValues
+from buswake.operators import cleaning, messages, responses
 from buswake.operators.joins import join_back, lookup_table
+from buswake.operators.trips import with_trip
 from buswake.plans import analyses
 from buswake.plans.workspace import raw_pings, store_with_history, stored_pings
 from buswake.sources.capture import read_table
-from buswake.sources.documents import read_documents
 
 
 @pytest.fixture
@@ -74,11 +74,24 @@ def test_the_point_sample_is_thinned_before_its_shuffle(spark, data_dir, plan_of
     assert re.search(r"row_number\(\), 20, Partial", plan_of(analyses.map_point_sample(spark, data_dir)))
 
 
-def test_a_document_that_is_filtered_out_is_not_opened(spark, tmp_path):
-    (tmp_path / "small.gz").write_bytes(gzip.compress(b"a"))
-    (tmp_path / "large.gz").write_bytes(b"made up for the test, and an error to decompress" * 10)
-    wanted = read_documents(spark, str(tmp_path), ".gz").where("bytes < 100 OR name = 'other'")
-    assert [row.body for row in wanted.collect()] == ["a"]
+def test_pages_are_read_in_the_jvm(spark, data_dir, plan_of):
+    plan = plan_of(responses.page_sections(read_table(spark, data_dir, "stop_page")))
+    assert not re.search("EvalPython|InPandas|InArrow", plan)
+
+
+def test_a_hot_trip_is_split_when_its_attributes_are_joined(spark, plan_of, as_if_large):
+    pings = spark.range(200_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS trip_id", "xxhash64(id) AS noise")
+    trips = spark.range(200_000).selectExpr("id AS trip_id", "id % 24 + 1 AS route_id")
+    joined = with_trip(pings, trips).selectExpr("max(noise % route_id)")
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
+def test_coarse_model_levels_stay_broadcast_when_the_finest_is_not(spark, plan_of, as_if_large):
+    rows = spark.range(1000).selectExpr("id", "double(id % 7) AS speed")
+    model = TypicalValues.fit(rows, "speed", Design([["id % 5"], ["id % 500"]], ["id % 2"], 3), max_broadcast_rows=100)
+    joins = re.findall(r"^\(\d+\) (\w+Join)", plan_of(model.predict(rows, "predicted")), re.MULTILINE)
+    assert joins == ["BroadcastHashJoin", "SortMergeJoin", "BroadcastHashJoin"]
 
 
 def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, plan_of, as_if_large):

@@ -7,15 +7,16 @@ write adds only what is missing, so running a load again completes it and duplic
 
 import logging
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buswake.functions.clock import to_clock
 from buswake.operators import cleaning, messages, quality, trips
 from buswake.operators.joins import first_per_key
-from buswake.session import checkpoint, in_parallel
+from buswake.session import checkpoint, in_parallel, staging
 from buswake.sources.store import Store, with_ping_date
 from buswake.sources.table import Partitions, Table
 
@@ -26,7 +27,10 @@ BATCH = ("batch",)
 
 @dataclass(frozen=True)
 class PingLoad:
-    """What became of one batch of raw pings. The five counts after ``rows_in`` add up to it."""
+    """What became of one batch of raw pings. The five counts after ``rows_in`` add up to it.
+
+    ``failed_rules`` names the quality rules that could not be run, and whose findings are therefore missing.
+    """
 
     batch: int
     rows_in: int
@@ -38,6 +42,7 @@ class PingLoad:
     pings_inserted: int
     trips_staged: int
     trips_inserted: int
+    failed_rules: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -56,36 +61,62 @@ def as_one_batch(rows: DataFrame) -> DataFrame:
     return rows.withColumn("batch", F.lit(rows.agg(F.min("ingest_seq")).first()[0]).cast("bigint"))
 
 
-def load_pings(store: Store, raw: DataFrame) -> list[PingLoad]:
-    """Validate and clean raw pings, quarantine those that are dropped, and store the rest with their trips."""
+def load_pings(store: Store, raw: DataFrame, rules: Sequence[quality.Rule] = quality.RULES) -> list[PingLoad]:
+    """Validate and clean raw pings, quarantine those that are dropped, and store the rest with their trips.
+
+    The raw pings are read four times: for a sample, for the rules, for missing dates and for the cleaning. The
+    cleaned ones are written once, and all counts, trips and later checks come from one tally of them.
+    """
     store.trip.create()
     store.breadcrumb.create()
-    found, cleaned = in_parallel(
-        store.spark, lambda: quality.validate(raw, by=BATCH), lambda: checkpoint(cleaning.clean(raw, BATCH))
-    )
-    staged = with_ping_date(cleaning.breadcrumbs(cleaned, BATCH))
-    # Trips are stored a step ahead of the pings, so that no stored ping ever lacks its trip.
-    (trips_staged, trips_inserted), checked, counts, dates = in_parallel(
-        store.spark,
-        lambda: insert_trips(store, cleaned),
-        lambda: quality.validate(cleaning.kept(cleaned), quality.RULES_AFTER_CLEANING, BATCH),
-        lambda: cleaning.drop_counts(cleaned, BATCH).collect(),
-        lambda: store.breadcrumb.partitions_of(staged),
-    )
-    batches = [row.batch for row in counts]
-    if not batches:
+    sample = cleaning.sample_pings(raw, BATCH)
+    if not sample.total:
         log.warning("No pings to load")
         return []
-    pings_inserted, new_findings, _ = in_parallel(
+    with staging(store.spark) as stage:
+
+        def clean() -> tuple[DataFrame, DataFrame]:
+            rows = cleaning.clean(raw, BATCH, sample=sample).withColumn("dropped", F.expr("int(reason IS NOT NULL)"))
+            cleaned = stage(rows, "cleaned", "dropped")
+            return cleaned, checkpoint(cleaning.tally(cleaned, BATCH))
+
+        found, (cleaned, tally) = in_parallel(store.spark, lambda: quality.validate(raw, rules, BATCH, sample), clean)
+        return _store_cleaned(store, cleaned, tally, found)
+
+
+def _store_cleaned(store: Store, cleaned: DataFrame, tally: DataFrame, found: quality.Validation) -> list[PingLoad]:
+    counts = (
+        tally.groupBy("batch")
+        .agg(
+            F.struct(*cleaning.outcome_counters("IF(second IS NULL, pings, 0)")).alias("outcomes"),
+            F.expr("count_if(second IS NULL AND reason IS NULL) AS trips"),
+            F.collect_set(to_clock(F.col("second")).cast("date")).alias("dates"),
+        )
+        .collect()
+    )
+    batches, dates = [row.batch for row in counts], sorted({day for row in counts for day in row.dates})
+
+    def insert_kept() -> tuple[Counter, Counter]:
+        """Trips are stored a step ahead of the pings, so that no stored ping ever lacks its trip."""
+        new_trips = _merge(store.trip, cleaning.placeholder_trips(tally.where("second IS NULL"), BATCH), batches)
+        kept = with_ping_date(cleaning.breadcrumbs(cleaned.where("dropped = 0"), BATCH))
+        return new_trips, _merge(store.breadcrumb, kept, batches, dates)
+
+    def record_findings() -> tuple[str, ...]:
+        checked = quality.validate(tally, quality.RULES_AFTER_CLEANING, BATCH)
+        if new_findings := store.finding.insert_new(found.findings.union(checked.findings), batches):
+            log.warning("%d new findings in %s", new_findings, store.finding.path)
+        return found.failed_rules + checked.failed_rules
+
+    (new_trips, new_pings), failed_rules, _ = in_parallel(
         store.spark,
-        lambda: _merge(store.breadcrumb, staged, batches, dates),
-        lambda: store.finding.insert_new(found.union(checked), batches),
-        lambda: store.dropped_ping.insert_new(cleaning.dropped(cleaned), batches),
+        insert_kept,
+        record_findings,
+        lambda: store.dropped_ping.insert_new(cleaned.where("dropped = 1"), batches),
     )
-    if new_findings:
-        log.warning("%d new findings in %s", new_findings, store.finding.path)
     return _logged(
-        PingLoad(*row, pings_inserted[row.batch], trips_staged[row.batch], trips_inserted[row.batch]) for row in counts
+        PingLoad(row.batch, *row.outcomes, new_pings[row.batch], row.trips, new_trips[row.batch], failed_rules)
+        for row in counts
     )
 
 
@@ -124,14 +155,15 @@ def insert_stop_events(store: Store, stop_messages: DataFrame) -> list[StopEvent
     """Store the first accepted message of each trip that has no stop event yet, and quarantine the rejects."""
     store.stop_event.create()
     decoded = checkpoint(messages.decode_stop_events(stop_messages))
-    counts = decoded.groupBy("batch").agg(F.count("*"), F.count("reject_reason"), F.count_distinct("trip_id")).collect()
+    per_batch = decoded.groupBy("batch").agg(F.count("*"), F.count("reject_reason"), F.count_distinct("trip_id"))
+    counts, within = in_parallel(store.spark, per_batch.collect, lambda: trips.id_ranges(decoded))
     if not counts:
         log.warning("No stop events to load")
         return []
     batches = [row.batch for row in counts]
     inserted, _ = in_parallel(
         store.spark,
-        lambda: _merge(store.stop_event, messages.first_stop_events(decoded, BATCH), batches),
+        lambda: _merge(store.stop_event, messages.first_stop_events(decoded, BATCH), batches, within=within),
         lambda: quarantine_stop_messages(store, decoded, batches),
     )
     return _logged(StopEventLoad(*row, inserted[row.batch]) for row in counts)
@@ -171,11 +203,13 @@ def set_orphans_aside(store: Store, pings: DataFrame, known_trips: DataFrame) ->
     return trips.of_trips(pings, known_trips)
 
 
-def _merge(table: Table, staged: DataFrame, batches: list[int], partitions: Partitions = None) -> Counter:
+def _merge(
+    table: Table, staged: DataFrame, batches: list[int], partitions: Partitions = None, within: str = "true"
+) -> Counter:
     """Insert rows that are unique by key within each batch. Returns how many each batch contributed."""
     if len(batches) < 2:
-        return Counter({batch: table.insert_new(staged, partitions) for batch in batches})
-    new_rows = checkpoint(table.absent(first_per_key(staged, table.key, "batch"), partitions))
+        return Counter({batch: table.insert_new(staged, partitions, within) for batch in batches})
+    new_rows = checkpoint(table.absent(first_per_key(staged, table.key, "batch"), partitions, within))
     inserted, _ = in_parallel(
         table.spark, lambda: _rows_per_batch(new_rows), lambda: table.append(new_rows, partitions)
     )

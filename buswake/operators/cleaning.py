@@ -14,12 +14,15 @@ from buswake.functions import clock
 from buswake.functions.planning import computed_once
 from buswake.functions.speed import SPEED_LIMIT
 from buswake.operators.sequences import drop_guests, filled_gaps
-from buswake.operators.slicing import SLICE, EvenSlices
+from buswake.operators.slicing import SLICE, EvenSlices, Sample
 
 # What a trip carries until its stop event arrives.
 PLACEHOLDER_ROUTE = -1
 PLACEHOLDER_DIRECTION = "0"
 
+# A sample of raw pings cannot place those that borrow their date. Beyond this share, they are sampled again.
+_MAX_UNPLACED_SHARE = 0.03
+
 
 def nan_as_null(raw: DataFrame) -> DataFrame:
     """Make NaN readings null. Spark would otherwise treat them as larger than any number."""
@@ -27,7 +30,7 @@ def nan_as_null(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in readings})
 
 
-def with_service_date(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def with_service_date(raw: DataFrame, by: Sequence[str] = (), sample: Sample | None = None) -> DataFrame:
     """Add ``service_date``, and its ``origin``: ``own``, ``earlier``, ``later`` or ``none``.
 
     A ping without a readable operating date borrows that of the nearest earlier arrival in its ``by``
@@ -35,7 +38,7 @@ def with_service_date(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     other rows pass through unshuffled, so the result is cheap to read more than once.
     """
     parsed = raw.withColumn("service_date", clock.service_date())
-    borrowers = filled_gaps(parsed, by, ["ingest_seq"], "service_date")
+    borrowers = filled_gaps(parsed, by, ["ingest_seq"], "service_date", sample)
     return with_own_date(raw).withColumn("origin", F.lit("own")).unionByName(borrowers)
 
 
@@ -74,19 +77,34 @@ def has_position() -> Column:
     return F.expr("gps_latitude IS NOT NULL AND gps_longitude IS NOT NULL")
 
 
-def clean(raw: DataFrame, by: Sequence[str] = (), max_speed: float = SPEED_LIMIT) -> DataFrame:
+def sample_pings(raw: DataFrame, by: Sequence[str] = ()) -> Sample:
+    """One sample that serves to slice raw pings by arrival, by trip and time, and by trip and ``act_time``."""
+    placed = _placed(with_all_fields(raw).withColumn("service_date", clock.service_date()))
+    positions = ["ingest_seq", "trip_id", "stray", "second", "act_time", "int(act_time IS NULL) AS untimed"]
+    return Sample.of(placed.selectExpr(*by, *positions, "service_date IS NULL AS borrows"))
+
+
+def with_all_fields(raw: DataFrame) -> DataFrame:
+    """Add each absent field of a ping as nulls."""
+    absent = {name: F.lit(None).cast(kind) for name, kind in schemas.PING_FIELDS.items() if name not in raw.columns}
+    return raw.withColumns(absent)
+
+
+def clean(
+    raw: DataFrame, by: Sequence[str] = (), max_speed: float = SPEED_LIMIT, sample: Sample | None = None
+) -> DataFrame:
     """Every raw ping with its ``trip_id``, ``tstamp``, ``speed`` and the ``reason`` to drop it, if any.
 
     The reason is the first that applies of ``no_trip``, ``no_timestamp``, ``null_speed``, ``too_fast``,
     ``null_gps`` and ``repeat``. Speeds are derived before any of the last four, so a ping that is
     dropped for them still counts as its successor's starting point. An absent field is all null.
+    ``sample`` is the `sample_pings` of the same rows, if the caller has drawn it already.
     """
-    absent = {name: F.lit(None).cast(kind) for name, kind in schemas.PING_FIELDS.items() if name not in raw.columns}
-    dated = with_service_date(nan_as_null(raw.withColumns(absent)), by).drop("origin")
-    timed = with_second(dated).withColumn("trip_id", F.col("event_no_trip")).drop("service_date")
-    # A ping that cannot be placed in a trip is a sequence of its own.
-    timed = timed.withColumn("stray", F.expr("IF(trip_id IS NULL OR second IS NULL, ingest_seq, NULL)"))
-    slicing = EvenSlices.of(timed, ["trip_id", "stray", *by], ["second", "ingest_seq"])
+    sample = sample or sample_pings(raw, by)
+    timed = _placed(with_service_date(nan_as_null(with_all_fields(raw)), by, sample)).drop("origin", "service_date")
+    trip_order = ["trip_id", "stray", *by], ["second", "ingest_seq"]
+    placed_enough = sum(row.borrows for row in sample.rows) <= _MAX_UNPLACED_SHARE * len(sample.rows)
+    slicing = sample.slices(*trip_order) if placed_enough else EvenSlices.of(timed, *trip_order)
     fault = (
         F.when(F.col("trip_id").isNull(), "no_trip")
         .when(F.col("second").isNull(), "no_timestamp")
@@ -98,6 +116,12 @@ def clean(raw: DataFrame, by: Sequence[str] = (), max_speed: float = SPEED_LIMIT
     return _mark_repeats(judged, slicing).drop("stray", SLICE).withColumn("tstamp", clock.to_clock(F.col("second")))
 
 
+def _placed(dated: DataFrame) -> DataFrame:
+    """Add ``trip_id`` and ``second``. A ping that lacks either is a ``stray``, and a sequence of its own."""
+    timed = with_second(dated).withColumn("trip_id", F.col("event_no_trip"))
+    return timed.withColumn("stray", F.expr("IF(trip_id IS NULL OR second IS NULL, ingest_seq, NULL)"))
+
+
 def _with_speed(timed: DataFrame, slicing: EvenSlices) -> DataFrame:
     """Odometer change over time change since the ping before; a trip's first ping looks ahead instead."""
     speed = F.expr(
@@ -166,13 +190,29 @@ def placeholder_trips(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def drop_counts(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per batch, the rows that came in and the five outcomes that they add up from."""
-    return cleaned.groupBy(*by).agg(
-        F.expr("count(*) AS rows_in"),
-        F.expr("count_if(reason IN ('no_trip', 'no_timestamp')) AS rejected"),
-        F.expr("count_if(reason IN ('null_speed', 'too_fast')) AS removed_speed"),
-        F.expr("count_if(reason = 'null_gps') AS removed_gps"),
-        F.expr("count_if(reason = 'repeat') AS removed_repeats"),
-        F.expr("count_if(reason IS NULL) AS pings_staged"),
+def tally(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """All that reports and checks need to know of cleaned pings, in far fewer rows. Each counts its ``pings``.
+
+    A row without a ``second`` stands for one trip and ``reason``, with its earliest ``tstamp`` and that ping's
+    vehicle. The others stand for the kept pings of one ``second`` and ``act_time``, with their extreme trips.
+    """
+    trips = cleaned.groupBy(*by, "trip_id", "reason").agg(
+        F.expr("count(*) AS pings"), F.expr("min(tstamp) AS tstamp"), F.expr("min_by(vehicle_id, tstamp) AS vehicle_id")
+    )
+    moments = kept(cleaned).groupBy(*by, "second", "act_time").agg(
+        F.expr("count(*) AS pings"), F.expr("min(trip_id) AS first_trip"), F.expr("max(trip_id) AS last_trip")
     )
+    return trips.unionByName(moments, allowMissingColumns=True)
+
+
+def outcome_counters(pings: str) -> list[Column]:
+    """Aggregates for the rows that came in and their five outcomes, where a row stands for so many ``pings``."""
+    outcomes = {
+        "rows_in": "true",
+        "rejected": "reason IN ('no_trip', 'no_timestamp')",
+        "removed_speed": "reason IN ('null_speed', 'too_fast')",
+        "removed_gps": "reason = 'null_gps'",
+        "removed_repeats": "reason = 'repeat'",
+        "pings_staged": "reason IS NULL",
+    }
+    return [F.expr(f"coalesce(sum({pings}) FILTER (WHERE {which}), 0) AS {name}") for name, which in outcomes.items()]

@@ -4,18 +4,21 @@ As in cleaning, ``by`` names the columns that tell batches apart.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buswake import schemas
-from buswake.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR
-from buswake.operators.cleaning import nan_as_null
+from buswake.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, to_clock
+from buswake.operators.cleaning import nan_as_null, with_all_fields
 from buswake.operators.joins import join_back
-from buswake.operators.sequences import with_previous
+from buswake.operators.sequences import with_neighbours, with_previous
+from buswake.operators.slicing import Sample, TripHours
 from buswake.session import checkpoint
 
 log = logging.getLogger(__name__)
@@ -29,6 +32,10 @@ LAST_ACT_TIME = 97_200
 UNIFORMITY_TOLERANCE = 0.2
 HOURS = 24
 
+# The classes of SQL state that blame a statement and not the machines: bad values, bad SQL, and raised errors.
+_RULE_ERROR_STATES = ("22", "42", "P0")
+_PATH_NOT_FOUND_STATE = "42K03"
+
 
 @dataclass(frozen=True)
 class RowRule:
@@ -53,7 +60,40 @@ class BatchRule:
     find: Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-Rule = RowRule | BatchRule
+@dataclass(frozen=True)
+class TripRule:
+    """A rule on some ``facts`` about a trip, each the ``min`` or ``max`` of a SQL expression over its pings.
+
+    A ping has its predecessor's reading as ``prev_meters``. The trip breaks the rule if its facts meet ``breach``.
+    """
+
+    name: str
+    columns: tuple[str, ...]
+    facts: Mapping[str, tuple[str, str]]
+    breach: str
+
+
+@dataclass(frozen=True)
+class RequiredFields:
+    """A rule that a batch breaks once for each of the ``fields`` that is absent or ever null."""
+
+    name: str
+    fields: tuple[str, ...]
+    columns: tuple[str, ...] = ()
+
+    @property
+    def facts(self) -> Mapping[str, tuple[str, str]]:
+        return {f"lacks_{field}": ("max", f"{field} IS NULL") for field in self.fields}
+
+
+Rule = RowRule | TripRule | RequiredFields | BatchRule
+
+
+class Validation(NamedTuple):
+    """What the rules found, and the names of those that could not be run."""
+
+    findings: DataFrame
+    failed_rules: tuple[str, ...] = ()
 
 
 def null_counts(pings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -67,15 +107,8 @@ def null_counts(pings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def odometer_faults(pings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The trips whose odometer is ever missing or falls between consecutive pings, with how often and how far."""
-    readings = (
-        nan_as_null(pings)
-        .where("event_no_trip IS NOT NULL")
-        .selectExpr(
-            *by, "event_no_trip AS trip_id", "int(act_time IS NULL) AS untimed", "act_time", "ingest_seq", "meters"
-        )
-    )
     return (
-        with_previous(readings, ["trip_id", *by], ["untimed", "act_time", "ingest_seq"], ["meters"])
+        _with_previous_reading(pings.where("event_no_trip IS NOT NULL"), by)
         .withColumn("fall", F.expr("IF(meters < prev_meters, prev_meters - meters, NULL)"))
         .groupBy("trip_id", *by)
         .agg(
@@ -99,17 +132,10 @@ def shared_trips(pings: DataFrame) -> DataFrame:
     return join_back(reporters, shared, ["trip_id"])
 
 
-def _missing_fields(pings: DataFrame, by: Sequence[str]) -> DataFrame:
-    return null_counts(pings, by).where((F.col("null_rows") > 0) | ~F.col("field").isin(pings.columns))
-
-
-def _trips_with_several_vehicles(pings: DataFrame, by: Sequence[str]) -> DataFrame:
-    return (
-        pings.where("event_no_trip IS NOT NULL")
-        .groupBy(*by, F.col("event_no_trip").alias("trip_id"))
-        .agg(F.expr("min(vehicle_id) < max(vehicle_id) AS several"))
-        .where("several")
-    )
+def _with_previous_reading(pings: DataFrame, by: Sequence[str], sample: Sample | None = None) -> DataFrame:
+    """Add ``trip_id``, and ``prev_meters`` in the trip's order of ``act_time``, with untimed pings last."""
+    placed = nan_as_null(pings).withColumns({"trip_id": F.col("event_no_trip"), "untimed": F.expr("int(act_time IS NULL)")})
+    return with_previous(placed, ["trip_id", *by], ["untimed", "act_time", "ingest_seq"], ["meters"], sample)
 
 
 ACT_TIME = RowRule("act_time", "bad_act_time", ("act_time",), f"act_time < 0 OR act_time > {LAST_ACT_TIME}")
@@ -119,54 +145,100 @@ ZERO_GPS = RowRule("zero_gps", "zero_gps", ("gps_latitude", "gps_longitude"), "g
 
 ROW_RULES = (ACT_TIME, METERS, HDOP, ZERO_GPS)
 RULES: tuple[Rule, ...] = (
-    BatchRule("required_field", (), _missing_fields),
+    RequiredFields("required_field", REQUIRED_FIELDS),
     *ROW_RULES,
-    BatchRule("monotonic_meters", ("event_no_trip", "act_time", "meters"), odometer_faults),
-    BatchRule("vehicle_consistency", ("event_no_trip", "vehicle_id"), _trips_with_several_vehicles),
+    TripRule(
+        "monotonic_meters",
+        ("event_no_trip", "act_time", "meters"),
+        {"odometer_fault": ("max", "meters IS NULL OR meters < prev_meters")},
+        "odometer_fault",
+    ),
+    TripRule(
+        "vehicle_consistency",
+        ("event_no_trip", "vehicle_id"),
+        {"first_vehicle": ("min", "vehicle_id"), "last_vehicle": ("max", "vehicle_id")},
+        "first_vehicle < last_vehicle",
+    ),
 )
 
 
-def findings(pings: DataFrame, rules: Sequence[Rule] = RULES, by: Sequence[str] = ()) -> DataFrame:
-    """What the rules find. A rule whose columns are absent is skipped, and all row rules share one scan."""
+def findings(
+    pings: DataFrame, rules: Sequence[Rule] = RULES, by: Sequence[str] = (), sample: Sample | None = None
+) -> DataFrame:
+    """What the rules find. A rule whose columns are absent is skipped, and all but batch rules share one pass.
+
+    ``sample`` is the `buswake.operators.cleaning.sample_pings` of the same rows, if the caller has it.
+    """
     usable = [rule for rule in rules if set(rule.columns) <= set(pings.columns)]
-    row_rules = [rule for rule in usable if isinstance(rule, RowRule)]
-    found = [
-        rule.find(pings, by).withColumn("rule", F.lit(rule.name)) for rule in usable if isinstance(rule, BatchRule)
-    ]
-    if row_rules:
-        found.append(_row_findings(pings, row_rules, by))
+    row_rules, trip_rules, required, batch_rules = (
+        [rule for rule in usable if isinstance(rule, kind)] for kind in (RowRule, TripRule, RequiredFields, BatchRule)
+    )
+    found = [rule.find(pings, by).withColumn("rule", F.lit(rule.name)) for rule in batch_rules]
+    if row_rules or trip_rules or required:
+        judged = with_all_fields(pings).withColumns({"breaches": _breaches(row_rules), "trip_id": F.col("event_no_trip")})
+        if facts := {name: fact for rule in [*trip_rules, *required] for name, fact in rule.facts.items()}:
+            ordered = _with_previous_reading(judged, by, sample) if trip_rules else judged
+            summaries = [F.expr(f"{extreme}({value}) AS {name}") for name, (extreme, value) in facts.items()]
+            # One row per trip, and one more for each ping that breaks a row rule.
+            judged = checkpoint(ordered.groupBy(*by, "trip_id", "breaches").agg(*summaries))
+        found.append(judged.selectExpr(*by, "trip_id", "inline(breaches)").where("broken"))
+        found += [_trip_findings(judged, rule, by) for rule in trip_rules]
+        found += [_lacking_fields(judged, rule, by, pings.columns) for rule in required]
     return reduce(DataFrame.union, [_as_findings(rows, by) for rows in found or [pings.limit(0)]])
 
 
-def validate(pings: DataFrame, rules: Sequence[Rule] = RULES, by: Sequence[str] = ()) -> DataFrame:
-    """Compute `findings` now, without letting one rule's failure stop the others.
+def validate(
+    pings: DataFrame, rules: Sequence[Rule] = RULES, by: Sequence[str] = (), sample: Sample | None = None
+) -> Validation:
+    """Compute `findings` now, without letting a faulty rule stop the others.
 
-    The rules run as one query. If that fails they run one at a time, and those that still fail are
-    logged and left out.
+    The rules run together. If that fails through the fault of one, they run one at a time, and those that still
+    fail are named and left out. Any other failure, such as one of the storage or of an executor, is raised.
     """
     try:
-        return checkpoint(findings(pings, rules, by))
-    except Exception:
+        return Validation(checkpoint(findings(pings, rules, by, sample)))
+    except Exception as error:
+        if not _is_rule_error(error):
+            raise
         if len(rules) > 1:
-            return reduce(DataFrame.union, [validate(pings, [rule], by) for rule in rules])
-        log.exception("Validation rule failed and was left out: %s", ", ".join(rule.name for rule in rules))
-        return findings(pings, [], by)
+            found, failed = zip(*[validate(pings, [rule], by, sample) for rule in rules])
+            return Validation(reduce(DataFrame.union, found), sum(failed, ()))
+        log.exception("Validation rule failed and was left out: %s", rules[0].name)
+        return Validation(findings(pings, [], by), (rules[0].name,))
+
+
+def _is_rule_error(error: Exception) -> bool:
+    if isinstance(error, PySparkException) and (state := error.getSqlState()):
+        return state.startswith(_RULE_ERROR_STATES) and state != _PATH_NOT_FOUND_STATE
+    return isinstance(error, (ArithmeticError, AttributeError, LookupError, NameError, TypeError, ValueError))
 
 
-def _row_findings(pings: DataFrame, rules: Sequence[RowRule], by: Sequence[str]) -> DataFrame:
+def _breaches(rules: Sequence[RowRule]) -> Column:
+    """Each rule's verdict on a ping; null, and so nearly free to shuffle, if the ping breaks none."""
+
     def verdict(rule: RowRule) -> str:
         field, value = (f"'{rule.columns[0]}'", rule.columns[0]) if len(rule.columns) == 1 else ("NULL", "NULL")
         return (
-            f"struct('{rule.name}' AS rule, string({field}) AS field, try_cast({value} AS double) AS value, "
-            f"({rule.breach}) AS broken)"
+            f"struct('{rule.name}' AS rule, ingest_seq, string({field}) AS field, "
+            f"try_cast({value} AS double) AS value, ({rule.breach}) AS broken)"
         )
 
-    return (
-        pings.where(" OR ".join(f"({rule.breach})" for rule in rules))
-        .selectExpr("*", f"inline(array({', '.join(map(verdict, rules))}))")
-        .where("broken")
-        .withColumnRenamed("event_no_trip", "trip_id")
-    )
+    if not rules:
+        return F.lit(None).cast("array<struct<broken: boolean>>")
+    any_breach = " OR ".join(f"({rule.breach})" for rule in rules)
+    return F.expr(f"IF({any_breach}, array({', '.join(map(verdict, rules))}), NULL)")
+
+
+def _trip_findings(summary: DataFrame, rule: TripRule, by: Sequence[str]) -> DataFrame:
+    facts = [F.expr(f"{extreme}({name}) AS {name}") for name, (extreme, _) in rule.facts.items()]
+    trips = summary.where("trip_id IS NOT NULL").groupBy(*by, "trip_id").agg(*facts)
+    return trips.where(rule.breach).withColumn("rule", F.lit(rule.name))
+
+
+def _lacking_fields(summary: DataFrame, rule: RequiredFields, by: Sequence[str], present: list[str]) -> DataFrame:
+    batches = summary.groupBy(*by).agg(*[F.max(f"lacks_{field}").alias(field) for field in rule.fields])
+    fields = batches.unpivot(list(by), list(rule.fields), "field", "lacking")
+    return fields.where(F.col("lacking") | ~F.col("field").isin(present)).withColumn("rule", F.lit(rule.name))
 
 
 def _as_findings(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -191,17 +263,18 @@ def breach_counters(breaches: dict[str, str]) -> list[Column]:
     ]
 
 
-def time_uniformity(pings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def time_uniformity(pings: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
     """Per batch: the 24 ``hourly`` counts of ``act_time``, their mean and deviation, and whether they are ``skewed``.
 
     Midnight at the end of the day counts towards the last hour. Later and negative times are ignored.
+    A row stands for ``weight`` pings.
     """
     hour = f"IF(act_time BETWEEN 0 AND {SECONDS_PER_DAY}, least(act_time DIV {SECONDS_PER_HOUR}, {HOURS - 1}), NULL)"
     hourly = ", ".join(f"coalesce(sum(count) FILTER (WHERE hour = {hour}), 0)" for hour in range(HOURS))
     squares = "aggregate(hourly, 0D, (total, count) -> total + pow(count - mean_pings, 2))"
     return (
         pings.groupBy(*by, F.expr(hour).alias("hour"))
-        .count()
+        .agg(F.expr(f"sum({weight}) AS count"))
         .groupBy(*by)
         .agg(F.expr(f"array({hourly}) AS hourly"))
         .withColumn("mean_pings", F.expr(f"aggregate(hourly, 0L, (total, count) -> total + count) / {HOURS}"))
@@ -221,16 +294,29 @@ def trip_transitions(pings: DataFrame, order: Sequence[str], by: Sequence[str] =
     )
 
 
-def _skewed_hours(pings: DataFrame, by: Sequence[str]) -> DataFrame:
-    skewed = time_uniformity(pings, by).where("skewed")
+def _skewed_hours(tally: DataFrame, by: Sequence[str]) -> DataFrame:
+    skewed = time_uniformity(tally, by, "pings").where("skewed")
     return skewed.selectExpr(*by, "'act_time' AS field", "stddev_pings / mean_pings AS value")
 
 
-def _interleaved_trips(pings: DataFrame, by: Sequence[str]) -> DataFrame:
-    return trip_transitions(pings, ["second", "trip_id"], by).where("flagged").selectExpr(*by, "runs - trips AS value")
+def _interleaved_trips(tally: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`trip_transitions` in the order of time and trip, without sorting the pings.
+
+    A trip has one kept ping per second. So every ping starts a run, except the first of a second if its trip
+    was the last of the second before.
+    """
+    seconds = (
+        tally.where("second IS NOT NULL")
+        .groupBy(*by, to_clock(F.col("second")).alias("tstamp"))
+        .agg(F.sum("pings").alias("pings"), F.min("first_trip").alias("first"), F.max("last_trip").alias("last"))
+    )
+    runs = with_neighbours(seconds, TripHours(tuple(by)), ["last"]).selectExpr(*by, "pings - int(first <=> prev_last) AS n")
+    trips = tally.where("second IS NULL AND reason IS NULL").selectExpr(*by, "-1")
+    return runs.union(trips).groupBy(*by).agg(F.sum("n").alias("value")).where("value <> 0")
 
 
-# Checks of a whole batch after cleaning. Their values are the relative deviation and the surplus runs.
+# Checks on the `buswake.operators.cleaning.tally` of a batch. Their values are the relative deviation and the
+# surplus runs.
 RULES_AFTER_CLEANING = (
     BatchRule("time_uniformity", ("act_time",), _skewed_hours),
     BatchRule("trip_transitions", ("second", "trip_id"), _interleaved_trips),

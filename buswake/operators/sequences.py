@@ -10,16 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from buswake.operators.slicing import GUEST, SLICE, EvenSlices, Slicing
+from buswake.operators.slicing import GUEST, SLICE, EvenSlices, Sample, Slicing
 from buswake.session import checkpoint
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Add ``prev_<column>`` from the row before. Slices that overlap need no pass to work out their guests."""
-    slicing = EvenSlices.of(rows, keys, order)
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], sample: Sample | None = None
+) -> DataFrame:
+    """Add ``prev_<column>`` from the row before. Slices that overlap need no pass to work out their guests.
+
+    A ``sample`` of these very rows saves the scan that draws one.
+    """
+    slicing = sample.slices(keys, order) if sample else EvenSlices.of(rows, keys, order)
     previous = {f"prev_{name}": F.lag(name).over(slicing.within()) for name in columns}
     return drop_guests(slicing.overlapping(rows).withColumns(previous)).drop(SLICE)
 
@@ -50,14 +55,16 @@ def with_running_total(rows: DataFrame, slicing: Slicing, amount: Column, name:
     return drop_guests(_add_guests(sliced, guests, slicing).withColumn(name, F.sum(name).over(so_far))).drop(SLICE)
 
 
-def filled_gaps(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
+def filled_gaps(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, sample: Sample | None = None
+) -> DataFrame:
     """The rows in which ``column`` is null, given the nearest earlier value, else the nearest later one.
 
     ``origin`` says which it was: ``earlier``, ``later`` or ``none``. Rows that have a value are not returned,
     and only their key, order and value go through the shuffle. Gaps are filled inside each slice now, and
     checkpointed with the last row of every slice. Those last rows then settle what a slice could not.
     """
-    slicing = EvenSlices.of(rows, keys, order)
+    slicing = sample.slices(keys, order) if sample else EvenSlices.of(rows, keys, order)
     others = [name for name in rows.columns if name != column]
     gap = F.when(F.col(column).isNull(), F.struct(*others)).alias("gap")
 

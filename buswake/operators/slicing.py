@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from buswake.functions import clock
@@ -80,13 +80,9 @@ class EvenSlices(Slicing):
     cuts: tuple[tuple, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 0) -> "EvenSlices":
-        """Choose cuts about ``min_rows`` or more apart, from a sample of bounded size that is drawn now."""
-        positions = rows.select(*keys, *order)
-        sample, total = _sample(positions)
-        stride = max(SAMPLES_PER_SLICE, max(min_rows, MIN_SLICE_ROWS) * len(sample) // max(total, 1))
-        fields = ", ".join(f"{name}: {kind}" for name, kind in positions.dtypes)
-        return cls(tuple(keys), tuple(order), f"struct<{fields}>", _cuts(sample, stride, len(keys)))
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "EvenSlices":
+        """Choose the cuts from a sample that is drawn now."""
+        return Sample.of(rows.select(*keys, *order)).slices(keys, order)
 
     def splits_ties_in(self, column: str) -> bool:
         """Whether rows that agree in the key, and in the order up to this column, can be in different slices."""
@@ -144,18 +140,36 @@ class EvenSlices(Slicing):
         return rows.select("*", *search, F.expr("last_0 + 1 AS reached"))
 
 
-def _sample(positions: DataFrame) -> tuple[list[tuple], int]:
-    """A sorted uniform sample of bounded size, the row with the lowest hash in each bucket, and the row count."""
-    size = min(stage_width(positions.sparkSession) * SLICES_PER_TASK, MAX_SLICES) * SAMPLES_PER_SLICE
-    names = positions.columns
-    drawn = (
-        positions.withColumn("draw", F.xxhash64(*names))
-        .groupBy(F.expr(f"pmod(draw, {size})"))
-        .agg(F.expr("count(*) AS rows"), *[F.expr(f"min_by({name}, draw)") for name in names])
-        .collect()
-    )
-    sample = sorted((row[2:] for row in drawn), key=lambda row: [(value is not None, value) for value in row])
-    return sample, sum(row.rows for row in drawn)
+@dataclass(frozen=True)
+class Sample:
+    """A uniform sample of bounded size, from which a table can be sliced in several ways after one scan."""
+
+    rows: list[Row]
+    total: int
+    types: dict[str, str]
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Sample":
+        """Draw the row with the lowest hash from each of a fixed number of buckets."""
+        size = min(stage_width(table.sparkSession) * SLICES_PER_TASK, MAX_SLICES) * SAMPLES_PER_SLICE
+        drawn = (
+            table.withColumn("draw", F.xxhash64(*table.columns))
+            .groupBy(F.expr(f"pmod(draw, {size})"))
+            .agg(F.expr("count(*) AS rows"), *[F.expr(f"min_by({name}, draw) AS {name}") for name in table.columns])
+            .collect()
+        )
+        return cls(drawn, sum(row.rows for row in drawn), dict(table.dtypes))
+
+    def slices(self, keys: Sequence[str], order: Sequence[str]) -> EvenSlices:
+        """Cuts for the sequences of some of the sampled columns, at least about `MIN_SLICE_ROWS` apart."""
+        names = [*keys, *order]
+        positions = sorted(
+            (tuple(row[name] for name in names) for row in self.rows),
+            key=lambda position: [(value is not None, value) for value in position],
+        )
+        stride = max(SAMPLES_PER_SLICE, MIN_SLICE_ROWS * len(positions) // max(self.total, 1))
+        fields = ", ".join(f"{name}: {self.types[name]}" for name in names)
+        return EvenSlices(tuple(keys), tuple(order), f"struct<{fields}>", _cuts(positions, stride, len(keys)))
 
 
 def _cuts(sample: list[tuple], stride: int, key_length: int) -> tuple[tuple, ...]:

@@ -4,6 +4,9 @@ The trip table grows with the data, so nothing here forces a broadcast. Spark br
 small; beyond that it shuffles, and adaptive execution splits the pings of a hot trip over many tasks.
 """
 
+from heapq import nlargest
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,23 @@ from buswake.operators.cleaning import PLACEHOLDER_ROUTE
 # The trip attributes that a stop event sets, each with where it comes from.
 _FROM_STOP_EVENT = {"route_id": "route_number", "service_key": "service_key", "direction": "CAST(direction AS string)"}
 
+# Trip ids are summarised in bins of this relative width. All 64-bit numbers fill about 260,000 of them.
+_BINS_PER_LOG_UNIT = 3000
+
+
+def id_ranges(rows: DataFrame, ranges: int = 32) -> str:
+    """A SQL condition that every ``trip_id`` of the rows meets: a few ranges, parted at the widest gaps.
+
+    Stored files are sorted by trip and ids grow with time, so Parquet's statistics let a scan with this
+    condition skip the history.
+    """
+    magnitude = F.expr(f"floor(sign(trip_id) * log1p(abs(double(trip_id))) * {_BINS_PER_LOG_UNIT})")
+    bins = rows.where("trip_id IS NOT NULL").groupBy(magnitude).agg(F.min("trip_id"), F.max("trip_id"))
+    spans = sorted(row[1:] for row in bins.collect())
+    widest = nlargest(ranges - 1, range(1, len(spans)), key=lambda after: spans[after][0] - spans[after - 1][1])
+    parts = pairwise([0, *sorted(widest), len(spans)] if spans else [])
+    return " OR ".join(f"trip_id BETWEEN {spans[first][0]}L AND {spans[end - 1][1]}L" for first, end in parts) or "false"
+
 
 def has_route() -> Column:
     """True for a trip whose route is known: neither null nor the placeholder."""

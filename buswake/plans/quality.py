@@ -13,7 +13,7 @@ from buswake.session import in_parallel
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all seven warning rules over the raw pings, write the findings, and return them."""
     table = new_store(spark).finding
-    table.insert_new(quality.validate(raw_pings(spark, data_dir)).withColumn("batch", F.lit(0)), [0])
+    table.insert_new(quality.validate(raw_pings(spark, data_dir)).findings.withColumn("batch", F.lit(0)), [0])
     return table.read().select(schemas.column_names(schemas.FINDING))
 
 

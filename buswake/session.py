@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -81,10 +82,23 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
 
     Unlike a checkpoint, the table is compressed and has a known size, and readers skip what they do not need.
     """
-    spark = rows.sparkSession
-    folder = work_folder(spark, label)
-    rows.write.parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, work_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Yield a function like `staged`, with partition columns after the label, whose tables go when the block ends."""
+    folder = work_folder(spark, "staging")
+    try:
+        yield lambda rows, label, *partition: _written(rows, f"{folder}/{label}", *partition)
+    finally:
+        own = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
+def _written(rows: DataFrame, folder: str, *partition: str) -> DataFrame:
+    rows.write.partitionBy(*partition).parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def cores(spark: SparkSession) -> int:

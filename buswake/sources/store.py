@@ -41,14 +41,15 @@ class Store:
         self.bad_stop_message = by_batch("quarantine/stop_message", _REJECTED_MESSAGE, "ingest_seq")
         self.orphan_ping = table("quarantine/orphan_ping", schemas.BREADCRUMB, "trip_id", "tstamp")
 
-    def trips(self) -> DataFrame:
-        """The trip table as it stands, with all updates made so far."""
-        updated = self.trip_update.read()
-        return self.trip.read().join(updated, "trip_id", "left_anti").unionByName(updated)
-
-    def update_trips(self) -> int:
-        """Give every trip the attributes of its stored stop event. Returns how many trips changed."""
-        return self.trip_update.append(trip_links.pending_updates(self.trips(), self.stop_event.read()))
+    def trips(self, within: str = "true") -> DataFrame:
+        """The trip table as it stands, with all updates made so far. ``within`` is a condition on ``trip_id``."""
+        updated = self.trip_update.read().where(within)
+        return self.trip.read().where(within).join(updated, "trip_id", "left_anti").unionByName(updated)
+
+    def update_trips(self, within: str = "true") -> int:
+        """Give the trips the attributes of their stored stop events. Returns how many trips changed."""
+        stop_events = self.stop_event.read().where(within)
+        return self.trip_update.append(trip_links.pending_updates(self.trips(within), stop_events))
 
 
 def with_ping_date(pings: DataFrame) -> DataFrame:

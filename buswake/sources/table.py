@@ -11,7 +11,7 @@ from buswake import schemas
 from buswake.session import cores
 from buswake.sources import files
 
-Partitions = list[date] | list[int] | None
+Partitions = list[date] | list[int] | list[str] | None
 
 SCHEMA_FILE = "_schema"
 
@@ -63,6 +63,10 @@ class Table:
         """The partitions that some rows belong in."""
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
+    def stored_partitions(self) -> list[str]:
+        """The values of the partition column that have a folder, as text."""
+        return [name.partition("=")[2] for name in files.list_names(self.spark, self._pattern(None))]
+
     def read(self, partitions: Partitions = None) -> DataFrame:
         """The rows stored at this moment; none if the table is absent."""
         if not self.has_files(partitions):
@@ -74,11 +78,11 @@ class Table:
         folders = [f"{self.path}/{name}" for name in files.list_names(self.spark, self._pattern(partitions))]
         return reader.parquet(*folders).select(self.columns)
 
-    def absent(self, rows: DataFrame, partitions: Partitions = None) -> DataFrame:
-        """The rows whose key is not stored yet."""
+    def absent(self, rows: DataFrame, partitions: Partitions = None, within: str = "true") -> DataFrame:
+        """The rows whose key is not stored yet. ``within`` is a condition that all their keys meet."""
         if not self.has_files(partitions):
             return rows
-        stored = self.read(partitions).selectExpr(*[f"{name} AS stored_{name}" for name in self.key])
+        stored = self.read(partitions).where(within).selectExpr(*[f"{name} AS stored_{name}" for name in self.key])
         same_key = " AND ".join(f"{name} {'<=>' if self.null_keys else '='} stored_{name}" for name in self.key)
         return rows.join(stored, F.expr(same_key), "left_anti")
 
@@ -101,9 +105,9 @@ class Table:
         )
         return written.get["rows"]
 
-    def insert_new(self, rows: DataFrame, partitions: Partitions = None) -> int:
+    def insert_new(self, rows: DataFrame, partitions: Partitions = None, within: str = "true") -> int:
         """Add those of ``rows``, one per key, that are not stored yet, and return their number."""
-        return self.append(self.absent(rows, partitions), partitions)
+        return self.append(self.absent(rows, partitions, within), partitions)
 
     def _gathered(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
         """Adaptive execution merges small groups and splits large ones. The salt keeps all cores busy in between."""

@@ -4,8 +4,11 @@ import pytest
 
 from buswake import schemas
 from buswake.analytics import deliveries
-from buswake.operators import quality
+from buswake.jobs import load
+from buswake.operators import cleaning, quality
 from buswake.plans.quality import approx_heavy_senders
+from buswake.plans.workspace import raw_pings
+from buswake.session import checkpoint
 from tests.support import NAN, assert_same_rows, frame, raw_ping, rows_of, run_sql
 
 
@@ -19,7 +22,7 @@ def test_each_rule_fires_at_its_boundary(spark):
         raw_ping(6, 10, NAN, trip=3),
     ]
     assert_same_rows(
-        quality.validate(frame(spark, schemas.RAW_PING, pings)),
+        quality.validate(frame(spark, schemas.RAW_PING, pings)).findings,
         [
             ("act_time", 1, 1, "act_time", -1.0),
             ("meters", 1, 1, "meters", -1.0),
@@ -50,11 +53,32 @@ def test_a_failing_rule_stops_no_other(spark, caplog):
     fails_to_plan = quality.RowRule("unplannable", "a", ("meters",), "no_such_function(meters)")
     fails_to_run = quality.RowRule("unrunnable", "b", ("meters",), "1 / (meters + 1) > 0")
     raw = frame(spark, schemas.RAW_PING, [raw_ping(1, 5, -1.0)])
-    found = quality.validate(raw, [fails_to_plan, quality.METERS, fails_to_run])
-    assert rows_of(found) == [("meters", 1, 1, "meters", -1.0)]
+    found, failed = quality.validate(raw, [fails_to_plan, quality.METERS, fails_to_run])
+    assert rows_of(found) == [("meters", 1, 1, "meters", -1.0)] and failed == ("unplannable", "unrunnable")
     assert "unplannable" in caplog.text and "unrunnable" in caplog.text
 
 
+def test_a_load_names_a_broken_rule_but_fails_with_the_storage(spark, store, tmp_path):
+    batch = load.as_one_batch(frame(spark, schemas.RAW_PING, [raw_ping(1, 5)]))
+    (tmp_path / "lost.parquet").write_text("made up for the test, and no Parquet file")
+    unreadable = spark.read.schema("batch bigint").parquet(str(tmp_path / "lost.parquet"))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        load.load_pings(store, batch, [quality.METERS, quality.BatchRule("lookup", (), lambda *_: unreadable)])
+    assert not store.breadcrumb.has_files()
+    (report,) = load.load_pings(store, batch, [quality.RowRule("typo", "typos", ("meters",), "metres < 0")])
+    assert (report.pings_inserted, report.failed_rules) == (1, ("typo",))
+
+
+def test_the_checks_on_a_tally_agree_with_those_on_the_pings(spark, awkward_dir):
+    cleaned = checkpoint(cleaning.clean(raw_pings(spark, awkward_dir)))
+    hours = quality.time_uniformity(cleaning.kept(cleaned)).first()
+    order = quality.trip_transitions(cleaning.kept(cleaned), ["second", "trip_id"]).first()
+    assert_same_rows(
+        quality.findings(cleaning.tally(cleaned), quality.RULES_AFTER_CLEANING).select("rule", "value"),
+        [("time_uniformity", hours.stddev_pings / hours.mean_pings), ("trip_transitions", order.runs - order.trips)],
+    )
+
+
 @pytest.mark.parametrize(
     ("times", "last_hour", "skewed"),
     [([*range(0, 86_400, 3600), 86_400, 86_401, -1, None], 2, False), (range(3600, 86_400, 3600), 1, True)],

@@ -8,19 +8,20 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buswake.analytics.deliveries import messages_per_vehicle
 from buswake.jobs.fetch import list_failures
 from buswake.operators import responses
+from buswake.operators.joins import sized
 from buswake.operators.messages import encode_pings
 from buswake.operators.sequences import with_running_total
 from buswake.operators.slicing import EvenSlices
-from buswake.session import checkpoint, in_parallel
+from buswake.session import checkpoint, in_parallel, spread
 from buswake.sources.feeds import PING_FEED, STOP_FEED, Feeds
 from buswake.sources.files import new_edition
-from buswake.sources.topic import replay
+from buswake.sources.topic import write_topic
 from buswake.sources.tsv import write_tsv
 
 log = logging.getLogger(__name__)
@@ -45,15 +46,14 @@ class PublishReport:
 
 def publish_pings(feeds: Feeds, roster: DataFrame, answers: DataFrame, days: list[date] | None = None) -> PublishReport:
     """Publish one message per element of each roster vehicle's JSON array, and list the vehicles that failed."""
-    split = checkpoint(responses.split_ping_responses(_fetches(answers, days)))
-    usable = split.where("failure IS NULL").withColumn("messages", F.size("elements"))
-    numbered = _listed(_with_first_seq(usable, ["fetch_id"], F.col("messages")), roster)
-    messages = responses.ping_elements(numbered).withColumn("ingest_seq", F.expr("first_seq + element_no"))
+    split = checkpoint(responses.split_ping_responses(_fetches(answers, roster, days)))
+    sizes = checkpoint(split.withColumn("numbers", F.size("elements")).drop("elements"))
+    usable = sizes.where("failure IS NULL")
     sent, per_day, _ = in_parallel(
         feeds.spark,
-        lambda: feeds.ping_topic.insert_new(messages.withColumn("arrival_ts", F.current_timestamp()), days),
-        lambda: _listed(usable, roster).groupBy("run_date").sum("messages").collect(),
-        lambda: list_failures(feeds, PING_FEED, _listed(split.where("failure IS NOT NULL"), roster), days),
+        lambda: _send(feeds, PING_FEED, responses.ping_elements(_numbered(feeds, PING_FEED, split, usable, days)), days),
+        lambda: usable.groupBy("run_date").sum("numbers").collect(),
+        lambda: list_failures(feeds, PING_FEED, sizes.where("failure IS NOT NULL"), days),
     )
     return _report(PING_FEED, dict(per_day), sent)
 
@@ -66,15 +66,13 @@ def publish_stop_events(
     Empty pages and rows that do not match their header go to `Feeds.page_warning`. The number of
     messages per roster vehicle is exported as tab-separated text.
     """
-    fetched = _listed(_fetches(pages.drop("body"), days), roster)
-    all_sections = checkpoint(responses.page_sections(_fetches(pages, days)))
-    sections = _listed(all_sections, roster)
-    numbered = _with_first_seq(all_sections.where("outcome = 'ok'"), ["fetch_id", "section_no"], F.lit(1))
-    messages = _listed(numbered, roster).withColumnRenamed("first_seq", "ingest_seq")
+    fetched = _fetches(pages.drop("body"), roster, days)
+    sections = checkpoint(responses.page_sections(_fetches(pages, roster, days)))
     published = sections.where("outcome = 'ok'")
+    sizes = published.groupBy("run_date", "fetch_id").agg(F.expr("max(section_no) + 1 AS numbers"))
     sent, per_day, *_ = in_parallel(
         feeds.spark,
-        lambda: feeds.stop_topic.insert_new(messages.withColumn("arrival_ts", F.current_timestamp()), days),
+        lambda: _send(feeds, STOP_FEED, _numbered(feeds, STOP_FEED, published, sizes, days), days),
         lambda: published.groupBy("run_date").count().collect(),
         lambda: list_failures(feeds, STOP_FEED, fetched.where("fetch_error IS NOT NULL"), days),
         lambda: _warn_of_pages(feeds, fetched, sections, days),
@@ -84,27 +82,39 @@ def publish_stop_events(
 
 
 def replay_pings(raw: DataFrame, topic: str) -> int:
-    """Publish a table of raw pings to a new topic as JSON messages, in their order. Returns their number."""
-    sent = replay(encode_pings(raw), topic, ["ingest_seq"])
+    """Publish a table of raw pings to a new topic as JSON messages, under their numbers. Returns how many."""
+    sent = write_topic(encode_pings(spread(raw)), topic)
     log.info("%d messages published to %s", sent, topic)
     return sent
 
 
-def _fetches(answers: DataFrame, days: list[date] | None) -> DataFrame:
-    return responses.distinct_fetches(answers if days is None else answers.where(F.col("run_date").isin(days)))
+def _fetches(answers: DataFrame, roster: DataFrame, days: list[date] | None) -> DataFrame:
+    """Each answer of a listed vehicle, once. No other is ever parsed."""
+    chosen = answers if days is None else answers.where(F.col("run_date").isin(days))
+    return responses.distinct_fetches(chosen.join(roster, "vehicle_id", "left_semi"))
 
 
-def _listed(rows: DataFrame, roster: DataFrame) -> DataFrame:
-    return rows.join(roster, "vehicle_id", "left_semi")
+def _numbered(feeds: Feeds, feed: str, rows: DataFrame, sizes: DataFrame, days: list[date] | None) -> DataFrame:
+    """Add the ``first_seq`` of each row's answer, given how many ``numbers`` every answer needs.
 
-
-def _with_first_seq(rows: DataFrame, order: list[str], messages: Column) -> DataFrame:
-    """Add the ``ingest_seq`` of each row's first message, counting through the day in request order.
-
-    Callers number before they apply the roster, so that editing it renumbers nothing.
+    Answers that have none yet are numbered in request order, after all numbers issued for their day. That is
+    recorded before any message is sent, so no number is issued twice, whatever arrives late.
     """
-    counted = with_running_total(rows, EvenSlices.of(rows, ["run_date"], order), messages, "first_seq")
-    return counted.withColumn("first_seq", F.unix_date("run_date") * MESSAGES_PER_DAY + F.col("first_seq") - messages)
+    issued = feeds.issued(feed)
+    used = issued.read(days).groupBy("run_date").agg(F.expr("max(first_seq + numbers) AS free"))
+    new = issued.absent(sizes.select("run_date", "fetch_id", "numbers"), days)
+    counted = with_running_total(new, EvenSlices.of(new, ["run_date"], ["fetch_id"]), F.col("numbers"), "through")
+    first_seq = F.expr(f"coalesce(free, unix_date(run_date) * {MESSAGES_PER_DAY}) + through - numbers")
+    issued.append(counted.join(used, "run_date", "left").withColumn("first_seq", first_seq), days)
+    firsts = issued.read(days).select("fetch_id", "first_seq")
+    return rows.join(sized(firsts, firsts.count()), "fetch_id")
+
+
+def _send(feeds: Feeds, feed: str, messages: DataFrame, days: list[date] | None) -> int:
+    topic = feeds.topic(feed)
+    _, place = topic.key
+    stamps = {"ingest_seq": F.col("first_seq") + F.col(place), "arrival_ts": F.current_timestamp()}
+    return topic.insert_new(messages.withColumns(stamps), days)
 
 
 def _warn_of_pages(feeds: Feeds, fetched: DataFrame, sections: DataFrame, days: list[date] | None) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buswake.plans.workspace import store_with_history
 from buswake.session import in_parallel, work_folder
-from buswake.sources.capture import read_table, replay_table, stream_table
+from buswake.sources.capture import read_table, stream_table
 from buswake.sources.feeds import PING_FEED, STOP_FEED
 from buswake.streaming import monitors, sessions
 from buswake.streaming.redeliveries import FirstDeliveries
@@ -17,29 +17,23 @@ _TOPICS = {PING_FEED: "breadcrumb_message", STOP_FEED: "stop_message"}
 
 def stream_breadcrumbs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ping subscriber over the ping topic, and return the whole breadcrumb table."""
-    store, topic = in_parallel(
-        spark,
-        lambda: store_with_history(spark, data_dir, "trip", "breadcrumb"),
-        lambda: replay_table(spark, data_dir, "breadcrumb_message", "arrival_ts"),
-    )
+    store = store_with_history(spark, data_dir, "trip", "breadcrumb")
+    topic = stream_table(spark, data_dir, "breadcrumb_message")
     PingSubscriber(topic, store, work_folder(spark, "subscriber")).run()
     return store.breadcrumb.read().drop("ping_date")
 
 
 def stream_stop_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stop-event subscriber over the stop topic, and return the updated trip table."""
-    store, topic = in_parallel(
-        spark,
-        lambda: store_with_history(spark, data_dir, "trip", "stop_event"),
-        lambda: replay_table(spark, data_dir, "stop_message", "ingest_seq"),
-    )
+    store = store_with_history(spark, data_dir, "trip", "stop_event")
+    topic = stream_table(spark, data_dir, "stop_message", at_once=True)
     StopEventSubscriber(topic, store, work_folder(spark, "subscriber")).run()
     return store.trips()
 
 
 def stream_idle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's raw pings, grouped until the trip has been silent for three minutes."""
-    raw = replay_table(spark, data_dir, "raw_breadcrumb", "arrival_ts", "ingest_seq", "arrival_ts", "event_no_trip")
+    raw = stream_table(spark, data_dir, "raw_breadcrumb")
     return sessions.trip_sessions(raw, work_folder(spark, "sessions")).catch_up()
 
 
@@ -47,7 +41,7 @@ def stream_idle_flushes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each burst of messages that a subscriber would hold and load after three idle minutes."""
 
     def bursts(feed: str) -> DataFrame:
-        topic = replay_table(spark, data_dir, _TOPICS[feed], "arrival_ts")
+        topic = stream_table(spark, data_dir, _TOPICS[feed])
         return sessions.feed_bursts(feed, topic, work_folder(spark, "bursts")).catch_up()
 
     pings, stops = in_parallel(spark, *[partial(bursts, feed) for feed in _TOPICS])
@@ -62,13 +56,13 @@ def stream_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ping feed's health: breaches of each row rule per minute of arrival."""
-    raw = replay_table(spark, data_dir, "raw_breadcrumb", "arrival_ts")
+    raw = stream_table(spark, data_dir, "raw_breadcrumb")
     return monitors.validation_counts(raw, work_folder(spark, "health")).catch_up()
 
 
 def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ping topic without its redeliveries."""
-    topic = replay_table(spark, data_dir, "breadcrumb_message", "ingest_seq")
+    topic = stream_table(spark, data_dir, "breadcrumb_message", at_once=True)
     return FirstDeliveries(topic, work_folder(spark, "deliveries")).catch_up()
 
 

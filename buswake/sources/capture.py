@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from buswake import schemas
-from buswake.session import work_folder
+from buswake.session import cores
 from buswake.sources import topic
 
 TABLES = {
@@ -26,15 +26,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table streamed from where it lies, for consumers to which the order of arrival does not matter."""
-    # As a glob, the path may be a single file as well as a folder.
-    return topic.stream_files(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name])
-
+def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
+    """A table streamed from where it lies, one file per core at a time.
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, order: str, *columns: str) -> DataFrame:
-    """A table, or some of its columns, streamed in the order of ``arrival_ts`` or of ``ingest_seq``."""
-    rows = read_table(spark, data_dir, name).select(*columns or "*")
-    folder = work_folder(spark, name)
-    topic.replay(rows, folder, list(dict.fromkeys([order, "ingest_seq"])))
-    return topic.read_topic(spark, folder, rows.schema.toDDL())
+    A consumer that needs its micro-batches in order takes all files ``at_once``, since files have no order.
+    """
+    # As a glob, the path may be a single file as well as a folder.
+    return topic.stream_files(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name], None if at_once else cores(spark))

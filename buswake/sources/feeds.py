@@ -27,6 +27,19 @@ class Feeds:
         self.stop_topic = self._by_day(f"topic/{STOP_FEED}", _STOP_MESSAGE, "fetch_id", "section_no", gather=False)
         self.page_warning = self._by_day("page_warning", _PAGE_WARNING, "fetch_id", "section_no", null_keys=True)
 
+    def topic(self, feed: str) -> Table:
+        """The messages published for a feed."""
+        return {PING_FEED: self.ping_topic, STOP_FEED: self.stop_topic}[feed]
+
+    def issued(self, feed: str) -> Table:
+        """The ``numbers`` from ``first_seq`` on that were set aside, for good, for each answer's messages."""
+        schema = "fetch_id bigint, first_seq bigint, numbers bigint, run_date date"
+        return self._by_day(f"issued/{feed}", schema, "fetch_id", gather=False)
+
+    def retry_lists(self, feed: str) -> str:
+        """The export of the vehicles to ask again, which has a folder like ``run_date=2023-02-05`` per day."""
+        return f"{self.path}/retry/{feed}"
+
     def landed(self, feed: str) -> Table:
         """Every answer that the service gave for a feed."""
         return self._by_day(f"landed/{feed}", schemas.RESPONSE, "fetch_id")

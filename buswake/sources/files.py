@@ -45,14 +45,6 @@ def uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
-    """Set a file's modification time, and fail on a file system that ignores this."""
-    file_system, location = _locate(spark, path)
-    file_system.setTimes(location, epoch_ms, -1)
-    if file_system.getFileStatus(location).getModificationTime() != epoch_ms:
-        raise OSError(f"The file system of {path} does not let modification times be set")
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Put a short text in a file, such that a reader sees either the earlier text or all of this one."""
     hadoop = spark._jvm.org.apache.hadoop.fs

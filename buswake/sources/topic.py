@@ -1,62 +1,38 @@
-"""Topics: folders of messages that publishers append to and streams read."""
+"""Topics: folders of messages that publishers append to and streams read.
 
-import re
-import time
-from collections.abc import Sequence
+A publisher writes many files at once, so files have no order that could be relied on. The order is in the
+messages themselves, as ``ingest_seq`` and ``arrival_ts``.
+"""
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from buswake import schemas
-from buswake.functions.clock import SECONDS_PER_DAY
-from buswake.session import cores
 from buswake.sources import files
 
 MAX_MESSAGES_PER_FILE = 2_000_000
 
+# By default a stream overlooks a file that is dated a week before the newest, as a copied one can be.
+_ANY_AGE = "365000d"
+
 
 def read_topic(
     spark: SparkSession, topic: str, schema: str = schemas.MESSAGE, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A topic as a stream, oldest file first. Each micro-batch takes one file per core unless told otherwise."""
+    """A topic as a stream. A micro-batch takes all files that have landed, or only ``files_per_batch`` of them."""
     files.make_folder(spark, topic)
     return stream_files(spark, topic, schema, files_per_batch)
 
 
 def stream_files(spark: SparkSession, pattern: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files at or below a glob pattern as a stream with bounded intake."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch or cores(spark))
-        .option("recursiveFileLookup", "true")
-        .parquet(pattern)
-    )
-
-
-def replay(rows: DataFrame, topic: str, order: Sequence[str], parts: int | None = None) -> int:
-    """Write captured rows to a new topic that a stream reads in the given order. Returns their number.
-
-    The rows are written in parallel as consecutive ranges. A file stream goes by modification time, so
-    the files are then dated in the order of their ranges.
-    """
-    spark = rows.sparkSession
-    written = Observation()
-    (
-        rows.repartitionByRange(parts or 2 * cores(spark), *order)
-        .sortWithinPartitions(*order)
-        .observe(written, F.expr("count(*) AS rows"))
-        .write.option("maxRecordsPerFile", MAX_MESSAGES_PER_FILE)
-        .parquet(topic)
-    )
-    names = sorted(files.list_names(spark, f"{topic}/part-*"), key=_range_and_piece)
-    # Some file systems keep whole seconds only, and a stream overlooks files that are days older than the newest.
-    step_ms = 1000 if len(names) <= SECONDS_PER_DAY else 1
-    first_ms = int(time.time()) * 1000 - step_ms * len(names)
-    for place, name in enumerate(names):
-        files.set_modified(spark, f"{topic}/{name}", first_ms + step_ms * place)
-    return written.get["rows"]
+    """The Parquet files at or below a glob pattern as a stream."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(pattern)
 
 
-def _range_and_piece(name: str) -> tuple[int, ...]:
-    """The two counters in a file name like ``part-00007-<job>-c002.snappy.parquet``."""
-    return tuple(map(int, re.match(r"part-(\d+)-.*-c(\d+)\.", name).groups()))
+def write_topic(messages: DataFrame, topic: str) -> int:
+    """Write messages to a new topic, without a shuffle. Returns their number."""
+    written = Observation()
+    counted = messages.observe(written, F.expr("count(*) AS rows"))
+    counted.write.option("maxRecordsPerFile", MAX_MESSAGES_PER_FILE).parquet(topic)
+    return written.get["rows"]

@@ -91,18 +91,14 @@ def message_counts(feeds: Mapping[str, DataFrame], folder: str) -> LiveTable:
     return LiveTable(counts, ["feed"], folder, on_change=report)
 
 
-def validation_counts(raw: DataFrame, folder: str, disorder: str = "1 day") -> LiveTable:
+def validation_counts(raw: DataFrame, folder: str) -> LiveTable:
     """Breaches of each row rule per minute of arrival.
 
-    The stream must be in order of arrival to within ``disorder``; older minutes leave the state.
+    There is no watermark, so any late row corrects its minute. The state is one row per minute, whatever the volume.
     """
-    counts = (
-        raw.withWatermark("arrival_ts", disorder)
-        .groupBy(F.window("arrival_ts", "1 minute"))
-        .agg(*quality.breach_counters(quality.row_breaches()))
-    )
-    per_minute = counts.selectExpr("window.start AS window_start", *counts.columns[1:])
-    return LiveTable(per_minute, ["window_start"], folder)
+    minute = F.expr("timestamp_micros(unix_micros(arrival_ts) - pmod(unix_micros(arrival_ts), 60000000))")
+    counts = raw.groupBy(minute.alias("window_start")).agg(*quality.breach_counters(quality.row_breaches()))
+    return LiveTable(counts, ["window_start"], folder)
 
 
 def zone_counts(raw: DataFrame, zones: DataFrame, folder: str) -> LiveTable:

@@ -1,42 +1,72 @@
 """Passing each message of a topic on once, however often it is delivered."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buswake import schemas
 from buswake.functions import clock
-from buswake.operators.joins import first_per_key
+from buswake.session import checkpoint
 from buswake.sources.table import Table
 from buswake.streaming.runner import start_stream
 
+# The state holds the digests of this many days before the newest.
+STATE_DAYS = 2
+
+# Watermarks start at 1970, so days are counted from before the year 1.
+_DAY_AS_TIME = "timestamp_seconds((unix_date(arrival_date) + 1000000L) * 86400)"
+
+_KEY = ("digest", "arrival_date")
+
 
 class FirstDeliveries:
-    """Forwards a stream in ``ingest_seq`` order to the topic under ``folder``, less its redeliveries.
+    """Forwards a stream to the topic under ``folder``, less its redeliveries. Micro-batches follow ``ingest_seq``.
+
+    A redelivery repeats the payload of an earlier message of the same UTC day. The digests seen are in keyed
+    state, so a micro-batch costs the same however many came before. That state only tells which digests are
+    new, since it would keep any one of a micro-batch's copies; the first is then picked by its number.
 
-    A redelivery repeats the payload of an earlier message of the same UTC day. Spark's streaming
-    ``dropDuplicates`` keeps any one of the copies in a micro-batch, not the first, so the outgoing topic
-    itself serves as the record: a micro-batch is checked against the digests of its own days only.
+    Where the state cannot tell, the outgoing topic does: for a straggler whose day has left the state, and for
+    the first micro-batch after a start, which may have been written already.
     """
 
     def __init__(self, messages: DataFrame, folder: str):
         self._messages, self._folder = messages, folder
         schema = f"{schemas.MESSAGE}, digest binary, arrival_date date"
-        self.topic = Table(
-            messages.sparkSession, f"{folder}/topic", schema, ("digest", "arrival_date"), "arrival_date", gather=False
-        )
+        self.topic = Table(messages.sparkSession, f"{folder}/topic", schema, _KEY, "arrival_date", gather=False)
+        self._newest_day = None
 
     def start(self, follow: bool = True) -> StreamingQuery:
         """Start forwarding from where the last run stopped."""
-        return start_stream(self._messages.where("payload IS NOT NULL"), self._folder, self._forward, follow)
+        keyed = self._messages.where("payload IS NOT NULL").withColumns(
+            {"arrival_date": clock.utc_date("arrival_ts"), "digest": F.unhex(F.sha2("payload", 256))}
+        )
+        unseen = (
+            keyed.selectExpr(*_KEY, f"{_DAY_AS_TIME} AS day")
+            .withWatermark("day", f"{STATE_DAYS} days")
+            .dropDuplicates()
+            .selectExpr(*_KEY, "true AS unseen")
+        )
+        self._newest_day = None
+        return start_stream(keyed.unionByName(unseen, allowMissingColumns=True), self._folder, self._forward, follow)
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived, and return all messages forwarded so far."""
         self.start(follow=False).awaitTermination()
         return self.topic.read().select(schemas.column_names(schemas.MESSAGE))
 
-    def _forward(self, messages: DataFrame, _micro_batch: int) -> None:
-        keyed = messages.withColumns(
-            {"arrival_date": clock.utc_date("arrival_ts"), "digest": F.unhex(F.sha2("payload", 256))}
-        )
-        self.topic.insert_new(first_per_key(keyed, self.topic.key, "ingest_seq"), self.topic.partitions_of(keyed))
+    def _forward(self, rows: DataFrame, _micro_batch: int) -> None:
+        first = [F.expr(f"min_by({name}, ingest_seq) AS {name}") for name in schemas.column_names(schemas.MESSAGE)]
+        firsts = checkpoint(rows.groupBy(*_KEY).agg(*first, F.expr("bool_or(unseen) AS unseen")))
+        days = self.topic.partitions_of(firsts)
+        if self._newest_day is None:
+            doubtful = days
+            self._newest_day = max([date.min, *days, *map(date.fromisoformat, self.topic.stored_partitions())])
+        else:
+            doubtful = [day for day in days if (self._newest_day - day).days >= STATE_DAYS]
+            self._newest_day = max([self._newest_day, *days])
+        candidates = firsts.where(F.col("unseen") | F.col("arrival_date").isin(doubtful))
+        if days:
+            self.topic.insert_new(candidates, doubtful)

@@ -1,11 +1,14 @@
 """Starting streaming queries, and keeping what their micro-batches produce."""
 
+import json
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from buswake.sources import files
 from buswake.sources.table import Partitions, Table
 
 # A feed or trip that has been silent for longer than this is idle.
@@ -29,6 +32,26 @@ def start_stream(
     return (writer if follow else writer.trigger(availableNow=True)).foreachBatch(handle).start()
 
 
+@dataclass(frozen=True)
+class Marks:
+    """How far a job has come: one small data class of each kind, kept as a file under its folder."""
+
+    spark: SparkSession
+    folder: str
+
+    def record[Mark](self, mark: Mark) -> Mark:
+        files.write_text(self.spark, self._path_of(type(mark)), json.dumps(asdict(mark)))
+        return mark
+
+    def recall[Mark](self, kind: type[Mark]) -> Mark:
+        """The mark of this kind that was recorded last, or else one with its defaults."""
+        path = self._path_of(kind)
+        return kind(**json.loads(files.read_text(self.spark, path))) if files.matches(self.spark, path) else kind()
+
+    def _path_of(self, kind: type) -> str:
+        return f"{self.folder}/{kind.__name__.lower()}.json"
+
+
 class BatchLog:
     """A table with one partition per micro-batch of a stream, in which no micro-batch is stored twice."""
 

@@ -1,96 +1,93 @@
 """Sessions: stretches of a stream that end when it has been idle."""
 
-import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from buswake.sources import files
-from buswake.streaming.runner import IDLE_S, BatchLog, checkpoint_path, start_stream
+from buswake.session import checkpoint
+from buswake.streaming.runner import IDLE_S, BatchLog, Marks, start_stream
 
-log = logging.getLogger(__name__)
 
-# Merge each task's rows into sessions before the shuffle, so that a hot key sends a few rows and not all.
-_MERGE_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+@dataclass(frozen=True)
+class Progress:
+    """The last micro-batch that was written in whole, and whether the stream ended with it."""
+
+    micro_batch: int = -1
+    ended: bool = False
 
 
 class IdleSessions:
-    """The sessions of each ``key`` in a stream that is in order of ``arrival_ts``, each written as it closes.
+    """The sessions of each ``key`` in a stream, each written once as it closes.
+
+    A session closes when the stream's time has moved more than ``idle_s`` past its last row, or when the stream
+    ends. A micro-batch is merged with the sessions that the one before left open, and reads nothing older.
 
-    A session closes once the stream's time has moved more than ``idle_s`` past its last row, and its state
-    is then freed. When the stream ends nothing moves that time any more, so the sessions that are still
-    open are read from the query's state and written as they stand. Should the stream go on after all,
-    they are superseded when they close.
+    Spark's own session windows need a watermark, which discards late rows and any before 1970. Here no row is
+    lost: one that comes after its session closed is written as a piece of its own, and `read` joins them up.
 
-    ``measures`` are sums, counts, minima or maxima, whose state is their value. ``disorder`` is how far
-    the stream may be out of order; the default lets a row that ties with the newest join its session.
+    ``measures`` names columns of the rows, each with how it adds up: ``sum``, ``min`` or ``max``.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        key: str,
-        measures: list[Column],
-        folder: str,
-        idle_s: int = IDLE_S,
-        disorder: str = "1 millisecond",
-    ):
-        self._spark, self._folder = rows.sparkSession, folder
-        self._windows = (
-            rows.where(F.col(key).isNotNull())
-            .withWatermark("arrival_ts", disorder)
-            .groupBy(key, F.session_window("arrival_ts", f"{idle_s} seconds"))
-            .agg(F.expr("min(arrival_ts) AS first_arrival"), F.expr("max(arrival_ts) AS last_arrival"), *measures)
+    def __init__(self, rows: DataFrame, key: str, measures: Mapping[str, str], folder: str, idle_s: int = IDLE_S):
+        self._key, self._folder, self._idle_us = key, folder, idle_s * 1_000_000
+        self._measures = {"first_arrival": "min", "last_arrival": "max", **measures}
+        self._rows = rows.where(F.col(key).isNotNull()).selectExpr(
+            key, "arrival_ts AS first_arrival", "arrival_ts AS last_arrival", *measures
         )
-        self._sessions = self._windows.drop("session_window")
-        self._closed = BatchLog(self._sessions, f"{folder}/sessions", [key, "first_arrival"])
+        self._log = BatchLog(self._rows.withColumn("open", F.lit(True)), f"{folder}/sessions", [key, "first_arrival"])
+        self._marks = Marks(rows.sparkSession, folder)
 
     def start(self, follow: bool = True) -> StreamingQuery:
         """Start from where the last run stopped."""
-        self._spark.conf.set(_MERGE_EARLY, "true")
-        return start_stream(self._sessions, self._folder, self._closed.write, follow)
+        return start_stream(self._rows, self._folder, self._record, follow)
 
     def catch_up(self, end: bool = True) -> DataFrame:
         """Take in everything that has arrived and return all closed sessions. With ``end``, none stays open."""
-        query = self.start(follow=False)
-        query.awaitTermination()
-        if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
-            log.error("Rows came too far out of order to join a session under %s", self._folder)
+        self.start(follow=False).awaitTermination()
         if end:
-            self.close_all()
+            self._marks.record(replace(self._marks.recall(Progress), ended=True))
         return self.read()
 
-    def close_all(self) -> None:
-        """Write the sessions that the stopped query still holds."""
-        state = checkpoint_path(self._folder)
-        if not files.matches(self._spark, f"{state}/state"):
-            return
-        last_batch = self._spark.read.format("state-metadata").load(state).first().maxBatchId
-        held = (
-            self._spark.read.format("statestore")
-            .load(state)
-            .select(F.col("value").cast(self._windows.schema.toNullable()))
-        )
-        self._closed.write(held.select("value.*"), last_batch)
-
     def read(self) -> DataFrame:
         """The sessions that have closed so far."""
-        return self._closed.latest()
+        progress = self._marks.recall(Progress)
+        written = self._log.table.read().where(f"micro_batch <= {progress.micro_batch}")
+        return self._joined(written.where(f"NOT open OR ({progress.ended} AND micro_batch = {progress.micro_batch})"))
+
+    def _record(self, rows: DataFrame, micro_batch: int) -> None:
+        # No session ends within a span of the idle time, so a hot key leaves each task as a few rows.
+        span = F.expr(f"unix_micros(first_arrival) - pmod(unix_micros(first_arrival), {self._idle_us}) AS piece")
+        still_open = self._log.table.read([micro_batch - 1]).where("open").select(rows.columns)
+        sessions = checkpoint(self._joined(self._summed(rows.select("*", span)).union(still_open)))
+        now_us = sessions.agg(F.unix_micros(F.max("last_arrival"))).first()[0] or 0
+        is_open = F.unix_micros("last_arrival") >= now_us - self._idle_us
+        self._log.write(sessions.withColumn("open", is_open), micro_batch)
+        self._marks.record(Progress(micro_batch))
+
+    def _joined(self, pieces: DataFrame) -> DataFrame:
+        """Merge each key's pieces that overlap or lie within the idle time of each other."""
+        in_order = Window.partitionBy(self._key).orderBy("first_arrival", "last_arrival")
+        reached = F.max("last_arrival").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        marked = pieces.withColumn("starts", F.unix_micros("first_arrival") - F.unix_micros(reached) > self._idle_us)
+        return self._summed(marked.withColumn("piece", F.count_if("starts").over(in_order)))
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        totals = [F.expr(f"{total}({name}) AS {name}") for name, total in self._measures.items()]
+        return rows.groupBy(self._key, "piece").agg(*totals).drop("piece")
 
 
 def trip_sessions(raw: DataFrame, folder: str, idle_s: int = IDLE_S) -> IdleSessions:
     """Each trip's pings, grouped until the trip falls silent."""
-    pings = raw.selectExpr("event_no_trip AS trip_id", "arrival_ts", "ingest_seq")
-    return IdleSessions(
-        pings, "trip_id", [F.expr("count(*) AS pings"), F.expr("min(ingest_seq) AS first_seq")], folder, idle_s
-    )
+    pings = raw.selectExpr("event_no_trip AS trip_id", "arrival_ts", "1L AS pings", "ingest_seq AS first_seq")
+    return IdleSessions(pings, "trip_id", {"pings": "sum", "first_seq": "min"}, folder, idle_s)
 
 
 def feed_bursts(feed: str, messages: DataFrame, folder: str, idle_s: int = IDLE_S) -> IdleSessions:
     """One feed's bursts: what a subscriber holds and then loads at once, in messages and bytes."""
-    sizes = messages.select(
-        F.lit(feed).alias("feed"), "arrival_ts", F.expr("coalesce(octet_length(payload), 0) AS bytes")
+    sizes = messages.withColumn("feed", F.lit(feed)).selectExpr(
+        "feed", "arrival_ts", "1L AS messages", "coalesce(octet_length(payload), 0L) AS payload_bytes"
     )
-    measures = [F.expr("count(*) AS messages"), F.expr("sum(bytes) AS payload_bytes")]
-    return IdleSessions(sizes, "feed", measures, folder, idle_s)
+    return IdleSessions(sizes, "feed", {"messages": "sum", "payload_bytes": "sum"}, folder, idle_s)

@@ -1,24 +1,26 @@
 """The two subscribers, which consume the topics and keep the store up to date."""
 
-import json
 import logging
 import threading
 import time
 from abc import ABC, abstractmethod
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from buswake import schemas
 from buswake.jobs import load
+from buswake.operators.joins import sized
 from buswake.operators.messages import decode_pings, without_accepted_payloads
-from buswake.session import checkpoint
+from buswake.operators.trips import id_ranges
+from buswake.session import spread
 from buswake.sources import files
 from buswake.sources.store import Store
-from buswake.streaming.runner import IDLE_S, BatchLog, start_stream
+from buswake.streaming.runner import IDLE_S, BatchLog, Marks, start_stream
 
 log = logging.getLogger(__name__)
 
@@ -33,16 +35,22 @@ class Received:
     messages: int = 0
 
 
-@dataclass(frozen=True)
-class Loaded:
-    """The pings of micro-batches up to ``through`` that arrived up to ``until_us`` are in the store.
+class Span(NamedTuple):
+    """A stretch of the idle time in which held pings arrived: the first and last of them, and their micro-batches."""
 
-    No micro-batch before ``held_from`` has any others.
-    """
+    start_us: int
+    first_us: int
+    last_us: int
+    first_micro_batch: int
+    last_micro_batch: int
 
-    through: int = -1
-    until_us: int = -(2**63)
-    held_from: int = 0
+
+@dataclass(frozen=True)
+class Held:
+    """The `Span` values of all pings that wait in the inbox, as of a micro-batch. A day has at most 480."""
+
+    micro_batch: int = -1
+    spans: list = field(default_factory=list)
 
 
 class Subscriber(ABC):
@@ -54,7 +62,9 @@ class Subscriber(ABC):
 
     def __init__(self, messages: DataFrame, store: Store, folder: str, idle_s: float = IDLE_S):
         self.messages, self.store, self.folder, self.idle_s = messages, store, folder, idle_s
-        self.received = self._recall(Received)
+        self.marks = Marks(store.spark, folder)
+        self.received = self.marks.recall(Received)
+        self._busy = threading.Lock()
         self._stopping = threading.Event()
         self._last_intake = time.monotonic()
 
@@ -67,9 +77,12 @@ class Subscriber(ABC):
         query = start_stream(self.messages, self.folder, self._receive, follow)
         try:
             self._watch(query, follow, poll_s)
+            caught_up = not query.isActive or not query.status["isDataAvailable"]
         finally:
             query.stop()
-        self.settle(everything=end)
+        if end or caught_up:
+            with self._busy:
+                self.settle(everything=end)
         return self.received.messages
 
     def stop(self) -> None:
@@ -77,8 +90,8 @@ class Subscriber(ABC):
         self._stopping.set()
 
     @abstractmethod
-    def take(self, messages: DataFrame, micro_batch: int) -> None:
-        """Make one micro-batch durable. It can come again after a stop."""
+    def take(self, messages: DataFrame, micro_batch: int) -> int:
+        """Make one micro-batch durable, and return its number of messages. It can come again after a stop."""
 
     @abstractmethod
     def settle(self, everything: bool) -> None:
@@ -89,42 +102,51 @@ class Subscriber(ABC):
         return self.received
 
     def _watch(self, query: StreamingQuery, follow: bool, poll_s: float) -> None:
-        """Settle at every poll while the query runs, unless nothing has changed since the feed went idle."""
+        """Settle at every poll while the query runs, unless nothing has changed since the feed went idle.
+
+        The files of a backlog come in any order, so nothing is settled while one is being read.
+        """
         next_poll, settled = time.monotonic() + poll_s, None
         while not self._stopping.is_set() and not query.awaitTermination(1):
-            inputs, now = self.inputs(), time.monotonic()
-            if now >= next_poll and inputs != settled:
-                idle = follow and now - self._last_intake > self.idle_s and not query.status["isDataAvailable"]
-                self.settle(everything=idle)
-                next_poll, settled = now + poll_s, inputs if idle else None
+            with self._busy:
+                inputs, now = self.inputs(), time.monotonic()
+                if now >= next_poll and inputs != settled and not query.status["isDataAvailable"]:
+                    idle = follow and now - self._last_intake > self.idle_s
+                    self.settle(everything=idle)
+                    next_poll, settled = now + poll_s, inputs if idle else None
 
     def _receive(self, messages: DataFrame, micro_batch: int) -> None:
-        if micro_batch > self.received.micro_batch:
-            self.take(messages, micro_batch)
-            self._last_intake = time.monotonic()
-            self.received = self._record(Received(micro_batch, self.received.messages + messages.count()))
-            log.info("%d messages received", self.received.messages)
-
-    def _record[Mark](self, mark: Mark) -> Mark:
-        files.write_text(self.store.spark, self._path_of(type(mark)), json.dumps(asdict(mark)))
-        return mark
+        with self._busy:
+            if micro_batch > self.received.micro_batch:
+                total = self.received.messages + self.take(messages, micro_batch)
+                self._last_intake = time.monotonic()
+                self.received = self.marks.record(Received(micro_batch, total))
+                log.info("%d messages received", total)
 
-    def _recall[Mark](self, kind: type[Mark]) -> Mark:
-        spark, path = self.store.spark, self._path_of(kind)
-        return kind(**json.loads(files.read_text(spark, path))) if files.matches(spark, path) else kind()
 
-    def _path_of(self, kind: type) -> str:
-        return f"{self.folder}/{kind.__name__.lower()}.json"
+class StopEventSubscriber(Subscriber):
+    """Stores each trip's first stop event from micro-batches in ``ingest_seq`` order, and updates the trips.
 
+    After a start all trips are updated once. From then on, only those near the ids in newly stored files are read.
+    """
 
-class StopEventSubscriber(Subscriber):
-    """Stores each trip's first stop event from a stream in ``ingest_seq`` order, and updates the trips."""
+    def __init__(self, messages: DataFrame, store: Store, folder: str, idle_s: float = IDLE_S):
+        super().__init__(messages, store, folder, idle_s)
+        self._settled_files: set[str] | None = None
 
-    def take(self, messages: DataFrame, micro_batch: int) -> None:
-        load.insert_stop_events(self.store, messages.withColumn("batch", F.lit(micro_batch)))
+    def take(self, messages: DataFrame, micro_batch: int) -> int:
+        reports = load.insert_stop_events(self.store, messages.withColumn("batch", F.lit(micro_batch)))
+        return sum(report.messages for report in reports)
 
     def settle(self, everything: bool) -> None:
-        log.info("%d trips updated", self.store.update_trips())
+        spark, folders = self.store.spark, (self.store.trip.path, self.store.stop_event.path)
+        stored = {f"{folder}/{name}" for folder in folders for name in files.list_names(spark, f"{folder}/*.parquet")}
+        if self._settled_files is None:
+            log.info("%d trips updated", self.store.update_trips())
+        elif added := stored - self._settled_files:
+            within = id_ranges(spark.read.schema("trip_id bigint").parquet(*added))
+            log.info("%d trips updated", self.store.update_trips(within))
+        self._settled_files = stored
 
     def inputs(self) -> object:
         """Trips that the ping feed stores after their stop events came need the update too."""
@@ -138,52 +160,59 @@ class PingSubscriber(Subscriber):
     anywhere. So decoded pings wait in an inbox table until their burst is over, that is until the next
     ping arrived more than ``idle_s`` later. Each burst is then one batch, whatever the intake limit was and
     however often the subscriber restarted.
+
+    Each micro-batch is summarised once, by spans of the idle time. A burst can only end between two spans, so
+    polls look at that summary alone, and the inbox is read only to load it.
     """
 
     def __init__(self, messages: DataFrame, store: Store, folder: str, idle_s: float = IDLE_S):
         super().__init__(messages, store, folder, idle_s)
         self._inbox = BatchLog(decode_pings(messages), f"{folder}/inbox", ["ingest_seq"])
         self._idle_us = round(idle_s * 1_000_000)
-
-    def take(self, messages: DataFrame, micro_batch: int) -> None:
-        self._inbox.write(without_accepted_payloads(decode_pings(messages)), micro_batch)
-        rejects = self._inbox.table.read([micro_batch]).where("NOT accepted").withColumnRenamed("micro_batch", "batch")
-        self.store.bad_ping_message.insert_new(rejects, [micro_batch])
+        self._span_start = F.expr(f"unix_micros(arrival_ts) - pmod(unix_micros(arrival_ts), {self._idle_us})")
+
+    def take(self, messages: DataFrame, micro_batch: int) -> int:
+        self._inbox.write(without_accepted_payloads(decode_pings(spread(messages))), micro_batch)
+        taken = self._inbox.table.read([micro_batch])
+        counts = (
+            taken.groupBy(F.when(F.col("accepted"), self._span_start))
+            .agg(F.unix_micros(F.min("arrival_ts")), F.unix_micros(F.max("arrival_ts")), F.count("*").alias("messages"))
+            .collect()
+        )
+        arrived = [Span(*row[:3], micro_batch, micro_batch) for row in counts if row[0] is not None]
+        if len(arrived) < len(counts):
+            rejects = taken.where("NOT accepted").withColumnRenamed("micro_batch", "batch")
+            self.store.bad_ping_message.insert_new(rejects, [micro_batch])
+        held = self.marks.recall(Held)
+        if micro_batch > held.micro_batch:
+            self.marks.record(Held(micro_batch, _merged([*map(Span._make, held.spans), *arrived])))
+        return sum(row.messages for row in counts)
 
     def settle(self, everything: bool) -> None:
-        loaded, through = self._recall(Loaded), self.received.micro_batch
-        held = (
-            self._inbox.table.read(list(range(loaded.held_from, through + 1)))
-            .withColumn("arrival_us", F.unix_micros("arrival_ts"))
-            .where(f"accepted AND (micro_batch > {loaded.through} OR arrival_us > {loaded.until_us})")
-            .withColumn("span", F.expr(f"arrival_us - pmod(arrival_us, {self._idle_us})"))
-        )
-        bursts = self._bursts(held)
-        # The last burst may go on, unless it is made of stragglers from before the previous load.
-        may_go_on = bursts and not everything and bursts[-1][0].first_us > loaded.until_us
-        waiting = bursts.pop() if may_go_on else []
+        held, bursts = self.marks.recall(Held), []
+        for span in map(Span._make, held.spans):
+            if not bursts or span.first_us - bursts[-1][-1].last_us > self._idle_us:
+                bursts.append([])
+            bursts[-1].append(span)
+        waiting = bursts.pop() if bursts and not everything else []
         if not bursts:
             return
-        batches = [{"span": span.span, "batch": burst[0].first_us} for burst in bursts for span in burst]
-        released = held.join(self.store.spark.createDataFrame(pa.Table.from_pylist(batches)), "span")
-        load.load_pings(self.store, checkpoint(released.select(*schemas.column_names(schemas.RAW_PING), "batch")))
-        held_from = min((span.micro_batch for span in waiting), default=through + 1)
-        self._record(Loaded(through, max(loaded.until_us, bursts[-1][-1].last_us), held_from))
+        spans = [{**span._asdict(), "batch": burst[0].first_us} for burst in bursts for span in burst]
+        first, last = min(span["first_micro_batch"] for span in spans), max(span["last_micro_batch"] for span in spans)
+        released = (
+            self._inbox.table.read(list(range(first, last + 1)))
+            .withColumn("start_us", self._span_start)
+            .join(sized(self.store.spark.createDataFrame(pa.Table.from_pylist(spans)), len(spans)), "start_us")
+            .where("accepted AND micro_batch BETWEEN first_micro_batch AND last_micro_batch")
+        )
+        load.load_pings(self.store, released.select(*schemas.column_names(schemas.RAW_PING), "batch"))
+        self.marks.record(Held(held.micro_batch, waiting))
 
-    def _bursts(self, held: DataFrame) -> list[list[Row]]:
-        """The held pings' bursts in order, each as its list of spans.
 
-        A span is as long as the idle time, so a burst can only end between two of them. A day has 480 spans
-        of three minutes, however many pings arrive in it.
-        """
-        spans = held.groupBy("span").agg(
-            F.expr("min(arrival_us) AS first_us"),
-            F.expr("max(arrival_us) AS last_us"),
-            F.expr("min(micro_batch) AS micro_batch"),
-        )
-        bursts = []
-        for span in sorted(spans.collect()):
-            if not bursts or span.first_us - bursts[-1][-1].last_us > self._idle_us:
-                bursts.append([])
-            bursts[-1].append(span)
-        return bursts
+def _merged(spans: list[Span]) -> list[Span]:
+    """One span per start, in order."""
+    merged = {}
+    for span in sorted(spans):
+        pairs = zip(span, merged.get(span.start_us, span))
+        merged[span.start_us] = Span(*(extreme(pair) for extreme, pair in zip((min, min, max, min, max), pairs)))
+    return list(merged.values())

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import os
 import threading
 import time
 from contextlib import contextmanager
@@ -16,7 +17,7 @@ from buswake.plans import streams_sql
 from buswake.plans.workspace import store_with_history
 from buswake.sources.capture import TABLES, read_table
 from buswake.sources.table import Table
-from buswake.sources.topic import read_topic, replay
+from buswake.sources.topic import read_topic
 from buswake.streaming import monitors, sessions
 from buswake.streaming.redeliveries import FirstDeliveries
 from buswake.streaming.runner import start_stream
@@ -69,9 +70,7 @@ JOBS = {
     ),
     "STREAM_VALIDATION_COUNTS": (
         ["raw_breadcrumb"],
-        lambda raw,
-        folder,
-        zones: monitors.validation_counts(raw, folder),
+        lambda raw, folder, zones: monitors.validation_counts(raw, folder),
     ),
     "STREAM_LAST_POSITIONS": (["raw_breadcrumb"], lambda raw, folder, zones: monitors.last_positions(raw, folder)),
     "STREAM_ZONE_COUNTS": (["raw_breadcrumb"], lambda raw, folder, zones: monitors.zone_counts(raw, zones, folder)),
@@ -221,13 +220,23 @@ def test_a_following_subscriber_loads_when_the_feed_goes_idle_and_keeps_straggle
     assert sorted(rows_of(stored)) == [(at(0), 10.0), (at(5), 10.0), (at(10), 0.0)]
 
 
-def test_a_replayed_table_streams_in_order(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("buswake.sources.topic.MAX_MESSAGES_PER_FILE", 90)
-    assert replay(spark.range(1000).repartition(4), str(tmp_path / "topic"), ["id"], parts=3) == 1000
-    seen = []
-    stream = read_topic(spark, str(tmp_path / "topic"), "id bigint", files_per_batch=5)
-    query = start_stream(
-        stream, str(tmp_path / "job"), lambda rows, _: seen.extend(sorted(rows_of(rows))), follow=False
-    )
-    query.awaitTermination()
-    assert seen == [(n,) for n in range(1000)] and len(query.recentProgress) > 2
+def test_the_order_of_a_backlogs_files_changes_no_speed(spark, store, tmp_path):
+    topic = Feed(spark, tmp_path, "breadcrumb_message")
+    for message in (ping_message(1, 0, 0, 0.0), ping_message(3, 300, 10, 150.0), ping_message(2, 150, 5, 50.0)):
+        topic.send([message])
+    PingSubscriber(topic.stream, store, str(tmp_path / "job")).run(poll_s=0)
+    assert [row.speed for row in store.breadcrumb.read().orderBy("tstamp").collect()] == [10.0, 10.0, 20.0]
+
+
+def test_rows_count_however_late_or_early_they_are_and_however_their_file_is_dated(spark, tmp_path):
+    topic, day, in_1969 = Feed(spark, tmp_path, "raw_breadcrumb"), 86_400, -1_680_000_000
+    jobs = sessions.trip_sessions(topic.stream, f"{tmp_path}/a"), monitors.validation_counts(topic.stream, f"{tmp_path}/b")
+    topic.send([raw_ping(second, 0) for second in (in_1969, 0, 200, 2 * day)])
+    for job in jobs:
+        job.catch_up()
+    topic.send([raw_ping(30, 0)])
+    os.utime(max(topic.folder.glob("*.parquet")), (0, time.time() - 400 * day))
+    found, minutes = (sorted(rows_of(job.catch_up())) for job in jobs)
+    spans = [(in_1969, in_1969, 1), (0, 200, 3), (2 * day, 2 * day, 1)]
+    assert found == [(1, arrival(first), arrival(last), pings, first) for first, last, pings in spans]
+    assert [row[:2] for row in minutes] == [(arrival(s), n) for s, n in ((in_1969, 1), (0, 2), (180, 1), (2 * day, 1))]

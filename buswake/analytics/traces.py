@@ -38,6 +38,20 @@ def trip_summary(pings: DataFrame, trips: DataFrame) -> DataFrame:
     return with_trip(summary, trips, *attributes, how="left").select("trip_id", *attributes, *summary.columns[1:])
 
 
+def trip_days(pings: DataFrame) -> DataFrame:
+    """Each trip's pings, seconds and metres per calendar day. The step across midnight belongs to neither day."""
+    same_day = "IF(date(prev_tstamp) = date(tstamp), step_s, 0)"
+    return (
+        steps(pings.select("trip_id", "tstamp", "speed"))
+        .groupBy("trip_id", F.col("tstamp").cast("date").alias("ping_date"))
+        .agg(
+            F.expr("count(*) AS pings"),
+            F.expr(f"sum({same_day}) AS service_s"),
+            F.expr(f"sum(greatest(speed, 0) * {same_day}) AS distance_m"),
+        )
+    )
+
+
 def dwells(pings: DataFrame, max_silence_s: int = MAX_SILENCE_S) -> DataFrame:
     """Where and for how long buses stood: runs of two or more pings at speed 0, unbroken by a loss of signal."""
     standing = steps(pings, "speed").where("speed = 0")

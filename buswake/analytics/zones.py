@@ -1,6 +1,6 @@
 """Traffic through the hand-kept zones, for all zones at once. A ping counts in every zone that holds it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buswake.analytics.traces import steps
@@ -100,6 +100,52 @@ def waiting_times(pings: DataFrame, trips: DataFrame, zones: DataFrame) -> DataF
     )
 
 
+def transfer_waits(pings: DataFrame, trips: DataFrame, zones: DataFrame, max_wait_s: int = 3600) -> DataFrame:
+    """At each circle, for each change between two routes: the arrivals, those that connect, and their median wait.
+
+    A trip arrives with its first ping inside and leaves with its last. Trips are never paired. Each second with
+    arrivals is listed under every service that it could change to, and sorted among that service's departures
+    one period of ``max_wait_s`` at a time; a departure also serves the period before its own.
+    """
+    calls = checkpoint(
+        with_trip(circle_traffic(pings, zones), directed(trips)).select(
+            "zone_id",
+            F.struct("route_id", "direction").alias("service"),
+            clock.to_second("first_seen").alias("arrived"),
+            clock.to_second("last_seen").alias("left"),
+        )
+    )
+    period = f"floor(second / {max_wait_s})"
+    departures = calls.selectExpr("zone_id", "service AS onward", "left AS second").distinct()
+    changes = (
+        calls.groupBy("zone_id", "service", F.col("arrived").alias("second"))
+        .count()
+        .join(departures.select("zone_id", "onward").distinct(), "zone_id")
+        .where("service.route_id <> onward.route_id")
+        .withColumn("period", F.expr(period))
+    )
+    offered = departures.selectExpr("*", "second AS leaves", f"explode(array({period} - 1, {period})) AS period")
+    from_now_on = Window.partitionBy("zone_id", "onward", "period").orderBy(F.desc("second"))
+    return (
+        changes.unionByName(offered, allowMissingColumns=True)
+        .withColumn("wait", F.min("leaves").over(from_now_on) - F.col("second"))
+        .where("leaves IS NULL")
+        .groupBy(
+            "zone_id",
+            F.col("service.route_id").alias("from_route"),
+            F.col("service.direction").alias("from_direction"),
+            F.col("onward.route_id").alias("to_route"),
+            F.col("onward.direction").alias("to_direction"),
+        )
+        .agg(
+            F.expr("sum(count) AS arrivals"),
+            F.expr(f"sum(IF(wait <= {max_wait_s}, count, 0)) AS connections"),
+            # Waits are whole seconds up to the limit, which bounds what the median has to hold.
+            F.expr(f"percentile(IF(wait <= {max_wait_s}, wait, NULL), 0.5, count) AS median_wait_s"),
+        )
+    )
+
+
 def travel_times(pings: DataFrame, zones: DataFrame) -> DataFrame:
     """Shortest, median and longest time from entering one box to entering another, over all trips that did both.
 

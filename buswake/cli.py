@@ -10,15 +10,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from buswake import schemas
-from buswake.analytics import grids, inventory, map_layers, service, speeds, traces, zones
-from buswake.jobs import daily, export, fetch, load, publish
-from buswake.models import outliers, shapes, stops
+from buswake.analytics import deliveries, grids, inventory, map_layers, service, speeds, traces, zones
+from buswake.jobs import daily, export, fetch, load, publish, retry
+from buswake.jobs.service_report import ServiceReport
+from buswake.models import outliers, running_times, shapes, stops
 from buswake.operators.messages import decode_pings
 from buswake.operators.simplify import simplify_traces
 from buswake.operators.trips import with_trip
 from buswake.plans.catalog import all_plans
-from buswake.session import build_session
+from buswake.session import build_session, cores
 from buswake.sources.feeds import PING_FEED, STOP_FEED, Feeds
+from buswake.sources.files import current_edition
 from buswake.sources.roster import read_roster
 from buswake.sources.service import UrlService
 from buswake.sources.store import Store
@@ -46,6 +48,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "zone-visits": zones.visits,
     "headways": zones.headways,
     "waiting-times": zones.waiting_times,
+    "transfer-waits": zones.transfer_waits,
     "zone-travel-times": zones.travel_times,
     "speed-grid": grids.speed_grid,
     "coverage": grids.coverage,
@@ -54,6 +57,7 @@ ANALYSES: dict[str, Callable[..., DataFrame]] = {
     "reach": grids.travel_time_reach,
     "reconciliation": inventory.reconciliation,
     "stops": stops.discover_stops,
+    "running-times": running_times.running_times,
     "route-shapes": shapes.route_shapes,
     "unusual-trips": outliers.score_trips,
 }
@@ -84,7 +88,10 @@ _OPTIONS = {
     "topic": {"help": "topic folder"},
     "state": {"help": "folder in which the stream keeps its checkpoint"},
     "follow": {"action": "store_true", "help": "keep running until SIGTERM or SIGINT"},
-    "files-per-batch": {"type": int, "help": "intake limit; one file per core if left out"},
+    "files-per-batch": {"type": int, "help": "intake limit, in files per micro-batch"},
+    "pause": {"action": "store_true", "help": "the feed goes on: keep an unfinished burst for the next run"},
+    "retries": {"type": int, "default": 3, "help": "how often to ask again for a vehicle that keeps failing"},
+    "report": {"help": "folder of the service report"},
     "trip": {"help": "Parquet table of trips"},
     "breadcrumb": {"help": "Parquet table of cleaned pings"},
     "stop-event": {"help": "Parquet table of stop events"},
@@ -106,6 +113,14 @@ def fetch_feed(spark: SparkSession, args: Arguments) -> None:
     outcomes.groupBy("run_date", "status").count().orderBy("run_date", "status").show()
 
 
+def retry_feed(spark: SparkSession, args: Arguments) -> None:
+    """Request one feed again for the vehicles that failed, and publish what they now deliver."""
+    feeds, service = Feeds(spark, args.feeds), UrlService(args.url, args.connections)
+    retried = retry.retry_failures(feeds, args.feed, service, read_roster(spark, args.roster), _days(args), args.retries)
+    retried.groupBy("run_date", "recovered").count().orderBy("run_date", "recovered").show()
+    print(f"Still failing: {current_edition(spark, feeds.retry_lists(args.feed))}")
+
+
 def publish_pings(spark: SparkSession, args: Arguments) -> None:
     """Publish one message per ping of the responses."""
     feeds = Feeds(spark, args.feeds)
@@ -155,14 +170,15 @@ def daily_run(spark: SparkSession, args: Arguments) -> None:
 
 
 def subscribe(spark: SparkSession, args: Arguments) -> None:
-    """Consume one feed's topic into the store. What is still held at the end gets loaded."""
-    kind = PingSubscriber if args.feed == PING_FEED else StopEventSubscriber
-    messages = read_topic(spark, args.topic, files_per_batch=args.files_per_batch)
+    """Consume one feed's topic into the store. Unless it pauses, what is still held at the end gets loaded."""
+    # The first stop event of a trip wins, so files that landed together are taken together.
+    kind, intake = (PingSubscriber, cores(spark)) if args.feed == PING_FEED else (StopEventSubscriber, None)
+    messages = read_topic(spark, args.topic, files_per_batch=args.files_per_batch or intake)
     subscriber = kind(messages, Store(spark, args.store), args.state)
     if args.follow:
         for request in (signal.SIGTERM, signal.SIGINT):
             signal.signal(request, lambda *_: subscriber.stop())
-    print(f"{subscriber.run(args.follow)} messages received")
+    print(f"{subscriber.run(args.follow, end=not args.pause)} messages received")
 
 
 def monitor(spark: SparkSession, args: Arguments) -> None:
@@ -187,8 +203,20 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
         _deliver(job.catch_up(), args.output)
 
 
+def profile_messages(spark: SparkSession, args: Arguments) -> None:
+    """Show which keys and value types the ping messages had each day."""
+    _deliver(deliveries.field_profile(_read(spark, args.messages, schemas.MESSAGE)), args.output)
+
+
+def refresh_report(spark: SparkSession, args: Arguments) -> None:
+    """Bring the report of service time and distance per route and day up to date."""
+    report = ServiceReport(Store(spark, args.store), args.report)
+    print(f"{len(report.refresh())} days refreshed")
+    _deliver(report.read(), args.output)
+
+
 def build_maps(spark: SparkSession, args: Arguments) -> None:
-    """Export the seven map layers as tab-separated text and GeoJSON."""
+    """Export the seven map layers as tab-separated text and GeoJSON, each with a manifest at a fixed path."""
     store = Store(spark, args.store)
     layers = map_layers.standard_layers(store.breadcrumb.read(), store.trips())
     print(export.export_map_layers(spark, layers, args.export))
@@ -231,6 +259,7 @@ def run_plan(spark: SparkSession, args: Arguments) -> None:
 # Each command with its required options and its optional ones.
 _COMMANDS: list[tuple[Callable[[SparkSession, Arguments], None], str, str]] = [
     (fetch_feed, "feed url roster feeds day", "until connections"),
+    (retry_feed, "feed url roster feeds day", "until connections retries"),
     (publish_pings, "roster feeds", "day until ping-responses"),
     (publish_stops, "roster feeds", "day until stop-pages"),
     (replay_pings, "raw topic", ""),
@@ -238,8 +267,10 @@ _COMMANDS: list[tuple[Callable[[SparkSession, Arguments], None], str, str]] = [
     (load_pings, "raw store", ""),
     (load_stops, "messages store", ""),
     (daily_run, "roster feeds store", "day until ping-responses stop-pages"),
-    (subscribe, "feed topic store state", "follow files-per-batch"),
+    (subscribe, "feed topic store state", "follow pause files-per-batch"),
     (monitor, "result feeds state", "zones follow files-per-batch output"),
+    (profile_messages, "messages", "output"),
+    (refresh_report, "store report", "output"),
     (build_maps, "store export", ""),
     (export_tsv, "store export", ""),
     (export_geojson, "store export", ""),

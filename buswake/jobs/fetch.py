@@ -17,9 +17,7 @@ def fetch_feed(feeds: Feeds, feed: str, service: FeedService, roster: DataFrame,
 
     ``status`` is ``ok``, ``failed`` or, if no answer came at all, ``missing``.
     """
-    requests = roster.withColumn("run_date", F.explode(F.lit(list(days)).cast("array<date>")))
-    answers = checkpoint(service.answer(requests))
-    feeds.landed(feed).insert_new(answers.where("fetch_id IS NOT NULL"), list(days))
+    answers = land_answers(feeds, feed, service, requests(roster, days), days)
     status = F.expr("CASE WHEN fetch_id IS NULL THEN 'missing' WHEN fetch_error IS NULL THEN 'ok' ELSE 'failed' END")
     return answers.withColumn("status", status).select(
         F.lit(feed).alias("feed"),
@@ -32,6 +30,18 @@ def fetch_feed(feeds: Feeds, feed: str, service: FeedService, roster: DataFrame,
     )
 
 
+def requests(roster: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each ``vehicle_id`` with each ``run_date``."""
+    return roster.withColumn("run_date", F.explode(F.lit(list(days)).cast("array<date>")))
+
+
+def land_answers(feeds: Feeds, feed: str, service: FeedService, asked: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Put requests for some days to the service, once, and keep and return what it answers."""
+    answers = checkpoint(service.answer(asked))
+    feeds.landed(feed).insert_new(answers.where("fetch_id IS NOT NULL"), list(days))
+    return answers
+
+
 def list_failures(feeds: Feeds, feed: str, failed: DataFrame, days: Partitions = None) -> int:
     """Put the vehicles of failed fetches on their day's list. Returns how many were not on it yet."""
     return feeds.failed_vehicles(feed).insert_new(failed.select("run_date", "vehicle_id").distinct(), days)

@@ -5,6 +5,8 @@ those counts, so it is found once and whole wherever the grid lines fall. Every
 join on cells; pings are never compared with each other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def discover_stops(
             "standing": F.abs("speed") < STANDING_SPEED,
         }
     )
-    blocks = lookup_table(around(_peaks(placed.where("standing")), 1))
+    blocks = lookup_table(around(peaks(placed.where("standing")), 1))
     calls = (
         placed.join(blocks, _CELL)
         .groupBy(*_PEAK, "trip_id")
@@ -67,16 +69,17 @@ def discover_stops(
     )
 
 
-def _peaks(standing: DataFrame) -> DataFrame:
-    """The cells whose block has more standstills than any block that overlaps it."""
-    per_cell = standing.groupBy(_CELL).agg(F.expr("count(DISTINCT trip_id) AS trips"))
+def peaks(standing: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The cells whose block has more standstills than any block that overlaps it, in each ``by`` group."""
+    cell = [*by, *_CELL]
+    per_cell = standing.groupBy(cell).agg(F.expr("count(DISTINCT trip_id) AS trips"))
     # Weighting the middle of a block centres it on the stop, where a plain sum would tie on all sides.
     weight = "(2 - abs(row_offset)) * (2 - abs(col_offset))"
-    blocks = around(per_cell, 1).groupBy(_CELL).agg(F.expr(f"sum(trips * {weight}) AS height"))
-    rivals = around(blocks.selectExpr(*_CELL, "struct(height, cell_row AS peak_row, cell_col AS peak_col) AS block"), 2)
+    blocks = around(per_cell, 1).groupBy(cell).agg(F.expr(f"sum(trips * {weight}) AS height"))
+    rivals = around(blocks.selectExpr(*cell, "struct(height, cell_row AS peak_row, cell_col AS peak_col) AS block"), 2)
     return (
-        rivals.groupBy(_CELL)
+        rivals.groupBy(cell)
         .agg(F.expr("max(block) AS highest"))
-        .select(*_CELL, "highest.peak_row", "highest.peak_col")
+        .select(*cell, "highest.peak_row", "highest.peak_col")
         .where("cell_row = peak_row AND cell_col = peak_col")
     )

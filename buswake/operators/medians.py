@@ -1,4 +1,4 @@
-"""Exact medians of groups of any size.
+"""Exact medians and percentiles of groups of any size.
 
 Spark's own ``median`` holds all distinct values of a group in one task's memory. Here a histogram
 first shows which narrow bin the middle lies in, and only that bin's values are put in order.
@@ -20,6 +20,26 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     The group's ``size``, ``least`` and ``greatest`` value come with them. Null keys form groups of their own.
     """
+    found = _neighbouring_values(rows, keys, value, [50]).withColumnsRenamed({"lower_50": "lower", "upper_50": "upper"})
+    return found.withColumn("median", F.expr("lower / 2 + upper / 2"))
+
+
+def percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
+    """Per group: its ``size``, and a column like ``p85`` for each percentile, interpolated linearly."""
+    return _neighbouring_values(rows, keys, value, percents).selectExpr(
+        *keys,
+        "size",
+        *[f"lower_{p} + (upper_{p} - lower_{p}) * ((size - 1) * {p} % 100) / 100 AS p{p}" for p in percents],
+    )
+
+
+def _neighbouring_values(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
+    """The values on either side of each percentile, as ``lower_85``, ``upper_85`` and so on."""
+    ranks = {
+        f"{side}_{percent}": f"((size - 1) * {percent} + {rounding}) DIV 100"
+        for percent in percents
+        for side, rounding in (("lower", 0), ("upper", 99))
+    }
     counts = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).alias("value"))
@@ -39,7 +59,7 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
                 "greatest": F.max("greatest").over(group),
             }
         )
-        .where("2 * below <= size AND 2 * (below + in_bin) >= size")
+        .where(" OR ".join(f"{rank} BETWEEN below AND below + in_bin - 1" for rank in ranks.values()))
     )
     through = F.col("below") + F.sum("count").over(Window.partitionBy(*keys, "bin").orderBy("value"))
     return (
@@ -47,9 +67,5 @@ def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         .repartition(*keys)
         .withColumn("through", through)
         .groupBy(*keys, "size", "least", "greatest")
-        .agg(
-            F.expr("min(value) FILTER (WHERE 2 * through >= size) AS lower"),
-            F.expr("min(value) FILTER (WHERE 2 * through > size) AS upper"),
-        )
-        .withColumn("median", F.expr("lower / 2 + upper / 2"))
+        .agg(*[F.expr(f"min(value) FILTER (WHERE through > {rank}) AS {name}") for name, rank in ranks.items()])
     )

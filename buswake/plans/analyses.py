@@ -91,6 +91,11 @@ def zone_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.waiting_times(*pings_and_trips(spark, data_dir), _zones(spark, data_dir))
 
 
+def transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and after what wait, a rider can change from one route to another at each circle."""
+    return zones.transfer_waits(*pings_and_trips(spark, data_dir), _zones(spark, data_dir))
+
+
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix of observed travel times between boxes."""
     return zones.travel_times(stored_pings(spark, data_dir), _zones(spark, data_dir))

@@ -101,6 +101,18 @@ FROM (SELECT *, {distance("latitude", "longitude", "center_lat", "center_lon")}
       FROM stored_breadcrumb, map_zone)
 WHERE metres <= radius_m GROUP BY ALL"""
 
+TRANSFER_WAITS = f"""
+WITH calls AS (FROM ({PLACE_TRAFFIC}) JOIN stored_trip USING (trip_id) WHERE route_id <> -1 AND direction IS NOT NULL),
+waits AS (
+    SELECT zone_id, a.trip_id, a.route_id AS from_route, a.direction AS from_direction, b.route_id AS to_route,
+           b.direction AS to_direction,
+           min(date_diff('second', a.first_seen, b.last_seen))
+               FILTER (b.last_seen BETWEEN a.first_seen AND a.first_seen + INTERVAL 1 HOUR) AS wait
+    FROM calls a JOIN calls b USING (zone_id) WHERE a.route_id <> b.route_id GROUP BY ALL)
+SELECT zone_id, from_route, from_direction, to_route, to_direction, count(*) AS arrivals, count(wait) AS connections,
+       median(wait::DOUBLE) AS median_wait_s
+FROM waits GROUP BY ALL"""
+
 ZONE_VISITS = f"""
 WITH numbered AS (
     SELECT *, row_number() OVER trip AS ping_no, lead(tstamp) OVER trip AS time_after

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from buswake import schemas
 from buswake.analytics import ridership
-from buswake.analytics.deliveries import messages_per_vehicle
-from buswake.jobs import fetch, load, publish
+from buswake.analytics.deliveries import field_profile, messages_per_vehicle
+from buswake.jobs import fetch, load, publish, retry
 from buswake.operators import messages, responses
 from buswake.plans.workspace import new_feeds, new_store, raw_pings, roster_from_file
 from buswake.session import checkpoint, in_parallel, spread, work_folder
 from buswake.sources import roster
 from buswake.sources.capture import read_table
 from buswake.sources.feeds import PING_FEED, STOP_FEED
-from buswake.sources.service import SavedService
+from buswake.sources.service import ReplayedService, SavedService
 
 
 def fleet_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,23 @@ def fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return pings.union(stops)
 
 
+def retry_failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch and publish both feeds, ask again for the vehicles that failed, and return how each of those fared."""
+    feeds, fleet = new_feeds(spark), roster_from_file(spark, data_dir)
+
+    def run(feed: str, table: str) -> DataFrame:
+        saved, landed = read_table(spark, data_dir, table), feeds.landed(feed)
+        service, days = ReplayedService(saved, landed), landed.partitions_of(saved)
+        fetch.fetch_feed(feeds, feed, service, fleet, days)
+        retry.PUBLISHERS[feed](feeds, fleet, landed.read(days), days)
+        return retry.retry_failures(feeds, feed, service, fleet, days)
+
+    pings, stops = in_parallel(
+        spark, partial(run, PING_FEED, "breadcrumb_response"), partial(run, STOP_FEED, "stop_page")
+    )
+    return pings.union(stops)
+
+
 def breadcrumb_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every saved ping response as one line of JSON, whether or not its vehicle is listed."""
     answers = responses.distinct_fetches(read_table(spark, data_dir, "breadcrumb_response"))
@@ -112,6 +129,11 @@ def breadcrumb_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.decode_ping_messages(new_store(spark), batch).drop("arrival_ts", "batch")
 
 
+def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keys and value types the ping messages had each day, and which are missing, mistyped or unknown."""
+    return field_profile(spread(read_table(spark, data_dir, "breadcrumb_message")))
+
+
 def stop_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stop message as a typed row or with the reason to reject it. Rejects are also quarantined."""
     decoded = messages.decode_stop_events(read_table(spark, data_dir, "stop_message"))

@@ -1,6 +1,6 @@
 """What the plans in `buswake.plans.feeds` return, in DuckDB SQL."""
 
-from buswake.plans.shared_sql import IS_JSON_ARRAY, ROSTER, ROSTER_ID, SECTIONS, ping_decoding, stop_decoding
+from buswake.plans.shared_sql import ELEMENTS, IS_JSON_ARRAY, ROSTER, ROSTER_ID, SECTIONS, ping_decoding, stop_decoding
 
 _ANSWERS = """answers AS (
     SELECT DISTINCT 'breadcrumb' AS feed, * FROM breadcrumb_response
@@ -66,3 +66,23 @@ SELECT feed, 'unlisted', NULL,
 FROM feeds
 UNION ALL
 SELECT feed, 'total', NULL, (SELECT count(*) FROM sent WHERE sent_on = feed) FROM feeds"""
+
+RETRY_FAILED_FETCHES = f"""
+WITH {ROSTER}, {_ANSWERS}, {ELEMENTS}, {SECTIONS},
+tries AS (
+    SELECT feed, run_date, vehicle_id, fetch_id,
+           row_number() OVER (PARTITION BY feed, run_date, vehicle_id ORDER BY fetch_id) - 1 AS retry,
+           CASE WHEN fetch_error IS NOT NULL THEN 'fetch'
+                WHEN feed = 'breadcrumb' AND NOT {IS_JSON_ARRAY} THEN 'parse' ELSE 'ok' END AS outcome
+    FROM answers),
+requests AS (
+    SELECT feed, run_date, vehicle_id, coalesce(min(outcome) FILTER (retry = 0), 'missing') AS first_outcome,
+           coalesce(min(retry) FILTER (outcome = 'ok'), greatest(count(retry), 1))::INTEGER AS retries,
+           count(*) FILTER (outcome = 'ok') > 0 AS recovered, min(fetch_id) FILTER (outcome = 'ok') AS fetch_id
+    FROM (FROM (SELECT DISTINCT feed, run_date FROM answers), roster) LEFT JOIN tries USING (feed, run_date, vehicle_id)
+    GROUP BY feed, run_date, vehicle_id),
+published AS (
+    SELECT 'breadcrumb' AS topic, fetch_id AS answer FROM elements
+    UNION ALL SELECT 'stop', fetch_id FROM sections WHERE outcome = 'ok')
+SELECT *, (SELECT count(*) FROM published WHERE topic = feed AND answer = fetch_id) AS messages
+FROM requests WHERE first_outcome <> 'ok'"""

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buswake.models import duration, outliers, routes, shapes, speed, stops
+from buswake.models import duration, outliers, routes, running_times, shapes, speed, stops
 from buswake.plans.workspace import pings_and_trips
 
 FIRST_TEST_DAY = date(2023, 1, 19)
@@ -30,6 +30,11 @@ def stop_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return stops.discover_stops(*pings_and_trips(spark, data_dir))
 
 
+def stop_to_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running times between each line's consecutive stops by hour, as the base for timetables."""
+    return running_times.running_times(*pings_and_trips(spark, data_dir))
+
+
 def route_shape_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typical line per route and direction."""
     return shapes.route_shapes(*pings_and_trips(spark, data_dir))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from buswake.analytics import inventory
 from buswake.jobs import daily, load
+from buswake.jobs.service_report import ServiceReport
 from buswake.operators import cleaning, messages, trips
+from buswake.operators.joins import join_back
 from buswake.plans.workspace import (
     new_feeds,
     new_store,
@@ -15,7 +17,7 @@ from buswake.plans.workspace import (
     store_with_history,
     stored_pings,
 )
-from buswake.session import in_parallel
+from buswake.session import in_parallel, work_folder
 from buswake.sources.capture import read_table
 
 
@@ -56,6 +58,22 @@ def daily_feed_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.trips().join(pings, "trip_id", "left").fillna(0, "pings")
 
 
+def refresh_service_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report service per route and day, load both feeds, and return the refreshed report with the earlier counts."""
+    store = store_with_history(spark, data_dir, "trip", "breadcrumb", "stop_event")
+    report = ServiceReport(store, work_folder(spark, "report"))
+    report.refresh()
+    before = report.read().selectExpr("route_id", "ping_date", "pings AS pings_before")
+    in_parallel(
+        spark,
+        lambda: load.load_pings(store, load.as_one_batch(raw_pings(spark, data_dir))),
+        lambda: load.insert_stop_events(store, load.as_one_batch(read_table(spark, data_dir, "stop_message"))),
+    )
+    store.update_trips()
+    report.refresh()
+    return join_back(report.read(), before, ["route_id", "ping_date"], "left").fillna(0, "pings_before")
+
+
 def merge_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert a placeholder for each new trip of the raw pings, and return the whole trip table."""
     store = store_with_history(spark, data_dir, "trip")

@@ -42,6 +42,20 @@ all_pings AS (FROM stored_breadcrumb UNION ALL FROM new_pings)
 SELECT *, (SELECT count(*) FROM all_pings WHERE all_pings.trip_id = trips.trip_id) AS pings
 FROM ({updated_trips("merged_trips", "merged_stops")}) trips"""
 
+REFRESH_SERVICE_REPORT = f"""
+WITH {CLEANED_RAW}, {stop_decoding("stop_message")},
+moves AS (
+    SELECT *, tstamp::DATE AS ping_date,
+           date_diff('second', lag(tstamp, 1, tstamp) OVER (PARTITION BY trip_id, ping_date ORDER BY tstamp), tstamp) AS s
+    FROM (FROM stored_breadcrumb UNION ALL FROM new_pings)),
+report AS (
+    SELECT route_id, ping_date, count(*) AS pings, count(DISTINCT trip_id) AS trips, sum(s)::BIGINT AS service_s,
+           sum(s * greatest(speed, 0)) AS distance_m
+    FROM moves JOIN ({updated_trips("merged_trips", "merged_stops")}) USING (trip_id) GROUP BY ALL)
+SELECT *, (SELECT count(*) FROM stored_breadcrumb JOIN stored_trip t USING (trip_id)
+           WHERE t.route_id IS NOT DISTINCT FROM report.route_id AND tstamp::DATE = ping_date) AS pings_before
+FROM report"""
+
 MERGE_NEW_TRIPS = f"WITH {CLEANED_RAW} SELECT * FROM merged_trips"
 
 MERGE_NEW_BREADCRUMBS = f"WITH {CLEANED_RAW} SELECT * FROM new_pings"

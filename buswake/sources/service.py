@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buswake import schemas
+from buswake.sources.table import Table
 
 # A fetch id is the request's time in milliseconds, followed by this many bits that number the connection.
 _CONNECTION_BITS = 20
@@ -31,11 +32,24 @@ class SavedService:
     responses: DataFrame
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        request = ["run_date", "vehicle_id"]
-        latest = self.responses.groupBy(*request).agg(
-            F.expr("max_by(struct(fetch_id, body, fetch_error), fetch_id) AS saved")
-        )
-        return requests.join(latest, request, "left").select(*request, "saved.*")
+        return _answer_from(self.responses, requests, "max_by")
+
+
+@dataclass(frozen=True)
+class ReplayedService:
+    """Plays saved responses in their order: a request gets the earliest one saved for it that has not ``landed``."""
+
+    responses: DataFrame
+    landed: Table
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        return _answer_from(self.landed.absent(self.responses), requests, "min_by")
+
+
+def _answer_from(saved: DataFrame, requests: DataFrame, pick: str) -> DataFrame:
+    request = ["run_date", "vehicle_id"]
+    chosen = saved.groupBy(*request).agg(F.expr(f"{pick}(struct(fetch_id, body, fetch_error), fetch_id) AS saved"))
+    return requests.join(chosen, request, "left").select(*request, "saved.*")
 
 
 @dataclass(frozen=True)

@@ -8,8 +8,10 @@ import pytest
 from buswake import cli
 from buswake.plans import analyses_sql
 from buswake.plans.workspace import store_with_history
+from buswake.sources.roster import read_roster
 from buswake.sources.store import Store
 from tests.support import assert_same_rows, rows_of, run_sql
+from tests.test_streams import Feed, ping_message
 
 PAGE = "<h2>TRIP 11</h2><table><tr>" + "<th>c</th>" * 6 + "</tr><tr><td>7<td>a<td>b<td>20<td>1<td>W</tr></table>"
 
@@ -52,7 +54,10 @@ def test_from_the_feed_service_to_the_maps(spark, run, tmp_path):
     for name in ("streamed", "batched"):
         assert rows_of(Store(spark, str(tmp_path / name)).trips()) == [(11, 20, 7, "W", "1")]
 
-    (layer,) = Path(run("build-maps --store ~/streamed --export ~/maps").strip()).glob("geojson/layer-7/*.geojson")
+    assert "1 days refreshed" in run("refresh-report --store ~/batched --report ~/report")
+    assert "GPS_HDOP" in run("profile-messages --messages ~/feeds/topic/breadcrumb")
+    run("build-maps --store ~/streamed --export ~/maps")
+    (layer,) = (tmp_path / "maps" / file for file in json.loads((tmp_path / "maps/data7.json").read_text())["files"])
     assert [feature["properties"]["speed"] for feature in json.loads(layer.read_text())["features"]] == [9, 9]
     text = run("export-tsv --store ~/batched --export ~/text").strip()
     converted = Path(run(f"convert --source {text} --export ~/converted").strip()).glob("*.geojson")
@@ -60,6 +65,32 @@ def test_from_the_feed_service_to_the_maps(spark, run, tmp_path):
     assert list(Path(run("export-geojson --store ~/batched --export ~/trips").strip()).glob("part-*"))
 
 
+def test_only_failed_vehicles_are_asked_again_and_nothing_is_published_twice(spark, run, feeds, tmp_path):
+    (tmp_path / "fleet.txt").write_text("7\n8\n9\n")
+    (tmp_path / "answer-7").write_text("[7]")
+    (tmp_path / "answer-8").write_text("[8")
+    day = "--roster ~/fleet.txt --feeds ~/feeds --day 2023-01-10"
+    request = f"--feed breadcrumb --url file://~/answer-{{vehicle_id}} --connections 2 {day}"
+    run(f"fetch-feed {request}")
+    run(f"publish-pings {day}")
+    (tmp_path / "answer-8").write_text("[8]")
+    for _ in range(2):
+        still_failing = run(f"retry-feed {request} --retries 1").rpartition("Still failing: ")[2].strip()
+        assert rows_of(read_roster(spark, f"{still_failing}/run_date=2023-01-10")) == [("9",)]
+        assert sorted(rows_of(feeds.ping_topic.read().select("payload"))) == [("7",), ("8",)]
+    assert dict(feeds.landed("breadcrumb").read().groupBy("vehicle_id").count().collect()) == {"7": 1, "8": 2, "9": 3}
+
+
+def test_a_pause_in_the_middle_of_a_burst_changes_no_speed(spark, run, store, tmp_path):
+    topic = Feed(spark, tmp_path, "breadcrumb_message")
+    command = f"subscribe --feed breadcrumb --topic {topic.folder} --store {store.path} --state ~/state"
+    topic.send([ping_message(1, 0, 0, 0.0), ping_message(2, 1, 5, 50.0)])
+    run(f"{command} --pause")
+    topic.send([ping_message(3, 2, 10, 150.0)])
+    run(command)
+    assert [row.speed for row in store.breadcrumb.read().orderBy("tstamp").collect()] == [10.0, 10.0, 20.0]
+
+
 def test_batch_loads(run, awkward_dir):
     tables = f"--trip {awkward_dir}/stored_trip.parquet --breadcrumb {awkward_dir}/stored_breadcrumb.parquet"
     assert "breadcrumb" in run(f"import-history --store ~/store {tables}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from buswake import schemas
 from buswake.jobs import daily, fetch, load, publish
+from buswake.jobs.service_report import ServiceReport
 from buswake.plans import loads_sql
 from buswake.plans.workspace import store_with_history
 from buswake.sources import roster
@@ -73,10 +74,37 @@ def test_ping_publisher_runs_day_by_day_and_sends_nothing_twice(spark, feeds):
     report = publish.publish_pings(feeds, fleet(spark, "1", "2", "late"), answers)
     assert (report.total, report.sent) == (5, 2)
     published = dict(rows_of(feeds.ping_topic.read().select("ingest_seq", "payload")))
-    assert [published[seq] for seq in sorted(published)] == ["0", "1", "2", "3", "4"]
+    # The late answer has the lowest fetch id, but the numbers before it are taken.
+    assert [published[seq] for seq in sorted(published)] == ["1", "2", "3", "0", "4"]
     assert sorted(rows_of(feeds.failed_vehicles(PING_FEED).read())) == [("1", SUNDAY), ("2", MONDAY)]
 
 
+def test_the_answer_of_an_unlisted_vehicle_is_never_parsed(spark, feeds, monkeypatch):
+    monkeypatch.setattr("buswake.functions.json_text._split_array", None)
+    answers = frame(spark, schemas.RESPONSE, [(1, SUNDAY, "1", "[1]", None), (2, SUNDAY, "2", "[[[[[2]]]]]", None)])
+    assert publish.publish_pings(feeds, fleet(spark, "1"), answers).total == 1
+    with pytest.raises(Exception, match="not callable"):
+        publish.publish_pings(feeds, fleet(spark, "2"), answers)
+
+
+def test_a_refresh_redoes_only_the_days_that_changed(spark, store, tmp_path):
+    def pings(*rows):
+        return frame(spark, schemas.BREADCRUMB, [(at(second), 1.0, 2.0, speed, trip) for trip, second, speed in rows])
+
+    days, report = [date(2023, 1, day) for day in (9, 10, 11, 12)], ServiceReport(store, str(tmp_path / "report"))
+    trips = frame(spark, schemas.TRIP, [(1, -1, 7, "Weekday", "0"), (2, 5, 7, "W", "0"), (3, None, 7, "W", "0")])
+    history = pings((1, 86_380, 9.0), (1, 86_390, 2.0), (1, 86_410, 3.0), (2, 180_000, 1.0), (3, 270_000, 1.0))
+    load.import_history(store, trip=trips.where("trip_id < 3"), breadcrumb=history)
+    assert (report.refresh(), report.refresh()) == (days, [])
+    load.import_history(store, stop_event=frame(spark, schemas.STOP_EVENT, [(1, 7, 20, "W", 0)]))
+    store.update_trips()
+    assert report.refresh() == days[:2]
+    load.import_history(store, trip=trips, breadcrumb=pings((2, 180_004, -1.0), (2, 179_990, 7.0)))
+    assert report.refresh() == days[2:]
+    expected = [(20, 2, 1, 10, 20.0), (20, 1, 1, 0, 0.0), (5, 3, 1, 14, 10.0), (None, 1, 1, 0, 0.0)]
+    assert_same_rows(report.read(), [(row[0], day, *row[1:]) for day, row in zip(days, expected)])
+
+
 def test_stop_publisher_warns_and_counts(spark, feeds):
     page = "<h2>TRIP 1</h2><table><tr><th>a</th></tr><tr><td>x</td></tr></table>"
     narrow = "<h2>TRIP 2</h2><table><tr><th>a</th></tr><tr></tr></table>"

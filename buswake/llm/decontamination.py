@@ -24,7 +24,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     """Find every occurrence of ``window_words`` consecutive words of a benchmark item (``item_id``, ``text``).
 
     An item with fewer words, but not none, is one window. Words are runs of ASCII letters, digits and non-ASCII
-    characters, with A to Z in lower case. ``gram_words`` affects only the cost.
+    characters, with A to Z in lower case. ``gram_words`` affects only the cost. So do short items: each
+    distinct length of window takes one more round of hashing, within the same scan.
 
     Gives per ``doc_id`` its ``n_words``, the ``n_hit`` of them that lie in an occurrence, those words as merged
     ``spans`` (``start`` from 0, exclusive ``end``), and the sorted ``item_ids``, as text, that occur. A null or

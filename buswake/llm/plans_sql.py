@@ -71,21 +71,23 @@ BENCHMARK_OVERLAP = f"""
     WITH split AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
     items AS (SELECT item_id::VARCHAR AS item, {_PLAIN_WORDS} AS words, least(len(words), 10) AS span FROM benchmark),
     windows AS (
-        SELECT item, span, unnest([array_to_string(words[i:i + span - 1], ' ') FOR i IN range(1, len(words) - span + 2)])
-            AS passage
+        SELECT item, span,
+            unnest([array_to_string(words[i:i + span - 1], ' ') FOR i IN range(1, len(words) - span + 2)]) AS passage
         FROM items WHERE span > 0
     ),
     placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
     ahead AS (
-        SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)
-            AS words
+        SELECT doc_id, place,
+            list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS words
         FROM placed
     ),
     passages AS (
         SELECT doc_id, place, span, array_to_string(words[:span], ' ') AS passage
         FROM ahead, (SELECT DISTINCT span FROM windows)
     ),
-    hits AS (SELECT doc_id, item, unnest(range(place, place + span)) AS hit FROM passages JOIN windows USING (span, passage))
+    hits AS (
+        SELECT doc_id, item, unnest(range(place, place + span)) AS hit FROM passages JOIN windows USING (span, passage)
+    )
     SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
         sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
     FROM split LEFT JOIN hits USING (doc_id) GROUP BY doc_id

@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from buswake.llm import rans
 from buswake.llm.ragged import Ragged, offsets_of, text_slices

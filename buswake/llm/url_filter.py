@@ -87,7 +87,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         F.col("fetched_at").try_cast("timestamp").alias("fetched_at"),
     )
     key = ["labels", "segments", "fetched_at"]
-    strongest = "max(struct(hosts, depth, action = 'block' AS blocked, valid_from, list_name, pattern, action, valid_to))"
+    precedence = "hosts, depth, action = 'block' AS blocked, valid_from, list_name"
+    strongest = f"max(struct({precedence}, pattern, action, valid_to))"
     verdicts = (
         _as_of(_covering_patterns(keyed.select(key).dropna().distinct(), intervals), intervals)
         .groupBy(key)

@@ -136,7 +136,8 @@ def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
     They are null where the response was lost. Other records keep their values and have no response page.
     """
     responses = records.where("record_type = 'response'").dropDuplicates(["record_id"])
-    offered = responses.select(F.struct("record_id").alias("key"), F.col("page_id").alias("response_page_id"), *inherited)
+    # A key packed in a struct gets a shuffle of its own, which lets adaptive execution split a much revisited page.
+    offered = responses.selectExpr("struct(record_id) AS key", "page_id AS response_page_id", *inherited)
     revisits = records.where("record_type = 'revisit'").drop(*inherited)
     resolved = revisits.withColumn("key", F.struct(F.col("refers_to").alias("record_id"))).join(offered, "key", "left")
     return records.where("NOT record_type <=> 'revisit'").unionByName(resolved.drop("key"), allowMissingColumns=True)

@@ -52,7 +52,8 @@ def test_every_occurrence_is_found_where_equal_hashes_abound(spark, size, gram_w
 
 def test_odd_rows_on_both_sides(spark):
     long = dict(ODD_DOCUMENTS)[7].split()
-    items = [(1, None), (2, "?!"), (10, "ONE"), (9, "one"), (9, "one"), (None, "the_same"), (3, "no-id"), (4, "ünïcode")]
+    items = [(1, None), (2, "?!"), (10, "ONE"), (9, "one"), (9, "one"), (None, "the_same")]
+    items += [(3, "no-id"), (4, "ünïcode")]
     items += [(5, " ".join(long[-10:])), (6, " ".join(long[500:509] + ["other"])), (7, "\n".join(long[1000:1100]))]
     expected = assert_found(spark, ODD_DOCUMENTS, items)
     assert (expected[3][3], expected[4][1], expected[7][1], expected[8][1::2]) == (["10", "9"], 0, 110, (2, []))

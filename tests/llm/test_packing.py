@@ -38,9 +38,9 @@ def test_the_plan_packs_as_a_sequential_run_does(capacity):
     for _ in range(60):
         lengths = draw.choices(draw.choices(range(1, capacity + 1), k=draw.randint(1, 30)), k=draw.randint(0, 200))
         placed = [
-            (run.first_sequence + n // run.per_sequence, run.used + n % run.per_sequence * run.piece_length, run.piece_length)
-            for run in packing.plan_packing(Counter(lengths), capacity)
-            for n in range(run.pieces)
+            (first + n // apiece, used + n % apiece * length, length)
+            for length, _, pieces, apiece, first, used in packing.plan_packing(Counter(lengths), capacity)
+            for n in range(pieces)
         ]
         assert fills(placed) == one_by_one(lengths, capacity)
 

@@ -47,8 +47,10 @@ def test_token_checksums_are_those_of_the_library(spark, data_dir):
     assert_same_rows(plans.token_file_index(spark, data_dir), list(expected))
 
     pieces = rows_of(plans.packed_pieces(spark, data_dir))
-    cuts = [(doc, at, [*own[:-1], 0][at : at + 2048]) for doc, own in zip(doc_ids, ids) for at in range(0, len(own), 2048)]
-    assert_same_rows([row[:5] for row in pieces], [(doc, at // 2048, at, len(cut), checksum(cut)) for doc, at, cut in cuts])
+    ended = {doc_id: [*own[:-1], 0] for doc_id, own in zip(doc_ids, ids)}
+    cuts = [(doc_id, at, own[at : at + 2048]) for doc_id, own in ended.items() for at in range(0, len(own), 2048)]
+    expected = [(doc_id, at // 2048, at, len(cut), checksum(cut)) for doc_id, at, cut in cuts]
+    assert_same_rows([row[:5] for row in pieces], expected)
     used = fills([(*row[5:], row[3]) for row in pieces])
     assert max(used) <= 2048 and sum(used) > 0.99 * 2048 * len(used)
 

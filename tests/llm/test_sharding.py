@@ -13,7 +13,7 @@ def test_shards_own_equally_many_slots_whatever_their_order():
     assert table == sharding.fill_slots([*reversed(range(50)), 7])
 
 
-@pytest.mark.parametrize(("shards", "slots"), [(range(3), 65_536), (range(3), 1), ([], 7), (range(8), 7), ([1], 2**31 - 1)])
+@pytest.mark.parametrize(("shards", "slots"), [([1], 65_536), ([1], 1), ([], 7), (range(8), 7), ([1], 2**31 - 1)])
 def test_impossible_tables_are_refused(shards, slots):
     with pytest.raises(ValueError):
         sharding.fill_slots(shards, slots)

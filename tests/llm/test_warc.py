@@ -34,7 +34,8 @@ def test_damage_costs_only_its_own_record_and_every_byte_is_accounted_for(compre
     for _ in range(1500):
         hit = draw.randrange(len(sound))
         at = draw.randrange(1, len(sound[hit]))
-        damaged = sound[hit][:at] + draw.randbytes(draw.choice([0, 1, 30])) + sound[hit][at + draw.choice([1, 9, 9999]) :]
+        noise, lost = draw.randbytes(draw.choice([0, 1, 30])), draw.choice([1, 9, 9999])
+        damaged = sound[hit][:at] + noise + sound[hit][at + lost :]
         blocks, gaps = scanned(b"".join([*sound[:hit], damaged, *sound[hit + 1 :]]))
         if blocks != BLOCKS:
             assert blocks == BLOCKS[:hit] + BLOCKS[hit + 1 :]
@@ -65,7 +66,8 @@ def test_salvage_logs_the_gaps_of_all_files(spark, tmp_path):
 def test_pages_come_back_and_only_large_copies_are_revisits(spark, tmp_path):
     large, small, url = "é" * 500, "x" * 999, "https://pages.example/"
     html = {1: large, 2: large, 9: large, 3: small, 4: small, 5: None, 6: "", 7: prose(1, 400_000), None: large}
-    pages = [*[(page, url, text) for page, text in html.items()], (9, url, large), (10, None, "a"), (11, "a b\r\n", "b")]
+    pages = [(page, url, text) for page, text in html.items()]
+    pages += [(9, url, large), (10, None, "a"), (11, "a b\r\n", "b")]
     table = with_clashing_columns(frame(spark, "page_id bigint, url string, html string", pages))
     assert warc.write_archives(table, str(tmp_path), file_bytes=500) == len(pages)
     read = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path)), "payload")

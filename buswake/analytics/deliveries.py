@@ -46,7 +46,8 @@ def field_profile(ping_messages: DataFrame) -> DataFrame:
         f"'{name.upper()}', '{kind if kind == 'string' else 'number'}'" for name, kind in schemas.PING_FIELDS.items()
     )
     absent = f"transform(array_except(map_keys(map({types})), fields.field), field -> (field, 'absent' AS json_type))"
-    status = f"""CASE WHEN map({types})[field] IS NULL THEN 'unknown' WHEN json_type IN ('absent', 'null') THEN 'missing'
+    status = f"""CASE WHEN map({types})[field] IS NULL THEN 'unknown'
+                      WHEN json_type IN ('absent', 'null') THEN 'missing'
                       WHEN json_type <> map({types})[field] THEN 'mistyped' ELSE 'ok' END"""
     shapes = checkpoint(
         decode_pings(ping_messages)

@@ -95,15 +95,13 @@ def _with_company(seekers: DataFrame, others: DataFrame, line: list[str], reach:
 
     for axis in reach:
         seekers = seekers.withColumn(f"cell_{axis}", F.expr(f"explode(sequence({cell(axis, -1)}, {cell(axis, 1)}))"))
+    place = {**{name: name for name in line}, **{f"cell_{axis}": cell(axis) for axis in reach}}
     listed = others.selectExpr(
-        *line,
-        *[f"{cell(axis)} AS cell_{axis}" for axis in reach],
-        *[f"{name} AS other_{name}" for name in ("trip_id", "tstamp", "x", "y", "z")],
-    )
-    return (
-        seekers.join(listed, [*[f"cell_{axis}" for axis in reach], *line])
-        .where(f"trip_id <> other_trip_id AND abs(tstamp - other_tstamp) <= INTERVAL {reach['second']} SECONDS")
-        .where(geo.distance_m(geo.axes(), geo.axes("other_")) <= reach["x"])
-        .select("trip_id", *line, "tstamp")
-        .distinct()
+        *[f"{value} AS other_{name}" for name, value in place.items()],
+        *[f"{name} AS other_{name}" for name in ("trip_id", "second", "x", "y", "z")],
     )
+    same_place = " AND ".join(f"{name} = other_{name}" for name in place)
+    meets = F.expr(f"{same_place} AND trip_id <> other_trip_id AND abs(second - other_second) <= {reach['second']}")
+    near = geo.distance_m(geo.axes(), geo.axes("other_")) <= reach["x"]
+    # A seeker near a cell's edge looks in several cells, and may find company in more than one.
+    return seekers.join(listed, meets & near, "left_semi").select("trip_id", *line, "tstamp").distinct()

@@ -116,7 +116,8 @@ def fetch_feed(spark: SparkSession, args: Arguments) -> None:
 def retry_feed(spark: SparkSession, args: Arguments) -> None:
     """Request one feed again for the vehicles that failed, and publish what they now deliver."""
     feeds, service = Feeds(spark, args.feeds), UrlService(args.url, args.connections)
-    retried = retry.retry_failures(feeds, args.feed, service, read_roster(spark, args.roster), _days(args), args.retries)
+    roster = read_roster(spark, args.roster)
+    retried = retry.retry_failures(feeds, args.feed, service, roster, _days(args), args.retries)
     retried.groupBy("run_date", "recovered").count().orderBy("run_date", "recovered").show()
     print(f"Still failing: {current_edition(spark, feeds.retry_lists(args.feed))}")
 

@@ -122,11 +122,14 @@ def field_types(text: str) -> Column:
         json_type = F.when(entry["value"].isNull(), "null").otherwise(F.coalesce(kind, F.lit("number")))
         return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), json_type.alias("json_type"))
 
+    def placed(entry: Column, at: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), at.alias("at"), entry["value"].alias("value"))
+
     def last_of_each(fields: Column) -> Column:
         return F.filter(fields, lambda one, at: ~one["key"].eqNullSafe(F.get(fields, at + 1)["key"]))
 
     entries = F.map_entries(F.from_json(marked, "map<string, string>"))
-    by_key = F.sort_array(F.transform(entries, lambda entry, at: F.struct(entry["key"].alias("key"), at, entry["value"].alias("value"))))
+    by_key = F.sort_array(F.transform(entries, placed))
     return F.transform(let(by_key, last_of_each), describe)
 
 
@@ -151,7 +154,8 @@ def with_elements(rows: DataFrame, text: Column) -> DataFrame:
 def one_line(element: Column) -> Column:
     """An element's text without its line ends, which in JSON can only lie between tokens."""
     text = element["text"]
-    return F.when(text.contains("\n") | text.contains("\r"), F.regexp_replace(text, rf"[\r\n]{_SPACE}", "")).otherwise(text)
+    joined = F.regexp_replace(text, rf"[\r\n]{_SPACE}", "")
+    return F.when(text.contains("\n") | text.contains("\r"), joined).otherwise(text)
 
 
 def field_count(element: Column) -> Column:

@@ -144,7 +144,7 @@ def _per_file(features: DataFrame) -> DataFrame:
 
 
 def read_features(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per feature of the collections that these exports wrote at or below a folder, with its file's ``name``."""
+    """One row per feature that these exports wrote at or below a folder, with its file's ``name``."""
     collections = Documents(spark, folder, GEOJSON_SUFFIX)
     features = geojson.feature_rows(collections.read(collections.parts))
     if not collections.any_cut:

@@ -49,9 +49,13 @@ def publish_pings(feeds: Feeds, roster: DataFrame, answers: DataFrame, days: lis
     split = checkpoint(responses.split_ping_responses(_fetches(answers, roster, days)))
     sizes = checkpoint(split.withColumn("numbers", F.size("elements")).drop("elements"))
     usable = sizes.where("failure IS NULL")
+
+    def send() -> int:
+        return _send(feeds, PING_FEED, responses.ping_elements(_numbered(feeds, PING_FEED, split, usable, days)), days)
+
     sent, per_day, _ = in_parallel(
         feeds.spark,
-        lambda: _send(feeds, PING_FEED, responses.ping_elements(_numbered(feeds, PING_FEED, split, usable, days)), days),
+        send,
         lambda: usable.groupBy("run_date").sum("numbers").collect(),
         lambda: list_failures(feeds, PING_FEED, sizes.where("failure IS NOT NULL"), days),
     )

@@ -42,7 +42,8 @@ def retry_failures(
         .where("served IS NOT TRUE")
         .selectExpr(*_REQUEST, "coalesce(first_failure, 'missing') AS first_outcome", "bigint(NULL) AS fetch_id")
     )
-    waiting, tries = _export_list(feeds, feed, failed), []
+    _export_list(feeds, feed, failed)
+    waiting, tries = failed.select(_REQUEST), []
     for _ in islice(count(), retries):
         if waiting.isEmpty():
             break
@@ -69,8 +70,7 @@ def retry_failures(
     )
 
 
-def _export_list(feeds: Feeds, feed: str, requests: DataFrame) -> DataFrame:
-    """Write the vehicles of each day as text, one id per line, and return the requests as written."""
+def _export_list(feeds: Feeds, feed: str, requests: DataFrame) -> None:
+    """Write the vehicles of each day as text, one id per line."""
     with new_edition(feeds.spark, feeds.retry_lists(feed)) as folder:
         requests.select(_REQUEST).hint("rebalance", "run_date").write.partitionBy("run_date").text(folder)
-    return feeds.spark.read.schema("vehicle_id string, run_date date").text(folder, lineSep="\n")

@@ -12,6 +12,7 @@ from buswake.sources import files
 from buswake.sources.store import Store
 from buswake.sources.table import Table
 
+_SUMMED = ("pings", "service_s", "distance_m")
 _TOTALS = "service_s bigint, distance_m double, version string"
 _TRIP_DAY = f"trip_id bigint, ping_date date, known boolean, route_id int, pings bigint, {_TOTALS}"
 _ROUTE_DAY = f"route_id int, ping_date date, pings bigint, trips bigint, {_TOTALS}"
@@ -38,7 +39,8 @@ class ServiceReport:
         """Bring the report up to date with the store. Returns the days that had to be redone."""
         spark, pings, days = self._store.spark, self._store.breadcrumb, self._days()
         # The ping table only grows, so a day has changed exactly if it has more files.
-        sizes = {day: files.count(spark, f"{pings.path}/ping_date={day}/*.parquet") for day in pings.stored_partitions()}
+        stored = pings.stored_partitions()
+        sizes = {day: files.count(spark, f"{pings.path}/ping_date={day}/*.parquet") for day in stored}
         grown = [day for day, size in sizes.items() if day not in days or days[day]["files"] != size]
 
         routes = self._store.trips().selectExpr("trip_id", "true AS known", "route_id")
@@ -60,7 +62,7 @@ class ServiceReport:
             self._trip_days.read(list(versions.values()))
             .where("known")
             .groupBy("route_id", "ping_date", "version")
-            .agg(F.count("*").alias("trips"), *[F.sum(name).alias(name) for name in ("pings", "service_s", "distance_m")])
+            .agg(F.count("*").alias("trips"), *[F.sum(name).alias(name) for name in _SUMMED])
         )
         days |= {day: {"files": sizes[day], "version": version} for day, version in versions.items()}
         files.write_text(spark, self._index, json.dumps(days))

@@ -62,7 +62,8 @@ def running_times(pings: DataFrame, trips: DataFrame, plane: geo.Plane = geo.CIT
         )
     )
     leg = runs.columns[:-1]
-    return percentiles(runs, leg, "seconds", [50, 85]).selectExpr(*leg, "size AS trips", "p50 AS median_s", "p85 AS p85_s")
+    summary = percentiles(runs, leg, "seconds", [50, 85])
+    return summary.selectExpr(*leg, "size AS trips", "p50 AS median_s", "p85 AS p85_s")
 
 
 def line_stops(located: DataFrame, lines: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ class TypicalValues:
         """Learn a column whose values are 0 or more."""
         steps = rows.withColumn("observed", F.expr(f"log1p({target}) * {STEPS_PER_LOG_UNIT}"))
         keys = ", ".join([*map(_key, design.groups), "0L"])
-        groups = checkpoint(_medians(steps.selectExpr(f"posexplode(array({keys})) AS (level, key)", "observed AS value")))
+        keyed = steps.selectExpr(f"posexplode(array({keys})) AS (level, key)", "observed AS value")
+        groups = checkpoint(_medians(keyed))
         found = {row.level: row for row in groups.groupBy("level").agg(F.count("*"), F.max("median")).collect()}
         overall = found[len(design.groups)][2] if found else None
         levels = [

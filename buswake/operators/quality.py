@@ -134,7 +134,8 @@ def shared_trips(pings: DataFrame) -> DataFrame:
 
 def _with_previous_reading(pings: DataFrame, by: Sequence[str], sample: Sample | None = None) -> DataFrame:
     """Add ``trip_id``, and ``prev_meters`` in the trip's order of ``act_time``, with untimed pings last."""
-    placed = nan_as_null(pings).withColumns({"trip_id": F.col("event_no_trip"), "untimed": F.expr("int(act_time IS NULL)")})
+    position = {"trip_id": F.col("event_no_trip"), "untimed": F.expr("int(act_time IS NULL)")}
+    placed = nan_as_null(pings).withColumns(position)
     return with_previous(placed, ["trip_id", *by], ["untimed", "act_time", "ingest_seq"], ["meters"], sample)
 
 
@@ -175,7 +176,8 @@ def findings(
     )
     found = [rule.find(pings, by).withColumn("rule", F.lit(rule.name)) for rule in batch_rules]
     if row_rules or trip_rules or required:
-        judged = with_all_fields(pings).withColumns({"breaches": _breaches(row_rules), "trip_id": F.col("event_no_trip")})
+        added = {"breaches": _breaches(row_rules), "trip_id": F.col("event_no_trip")}
+        judged = with_all_fields(pings).withColumns(added)
         if facts := {name: fact for rule in [*trip_rules, *required] for name, fact in rule.facts.items()}:
             ordered = _with_previous_reading(judged, by, sample) if trip_rules else judged
             summaries = [F.expr(f"{extreme}({value}) AS {name}") for name, (extreme, value) in facts.items()]
@@ -310,7 +312,8 @@ def _interleaved_trips(tally: DataFrame, by: Sequence[str]) -> DataFrame:
         .groupBy(*by, to_clock(F.col("second")).alias("tstamp"))
         .agg(F.sum("pings").alias("pings"), F.min("first_trip").alias("first"), F.max("last_trip").alias("last"))
     )
-    runs = with_neighbours(seconds, TripHours(tuple(by)), ["last"]).selectExpr(*by, "pings - int(first <=> prev_last) AS n")
+    in_order = with_neighbours(seconds, TripHours(keys=tuple(by)), ["last"])
+    runs = in_order.selectExpr(*by, "pings - int(first <=> prev_last) AS n")
     trips = tally.where("second IS NULL AND reason IS NULL").selectExpr(*by, "-1")
     return runs.union(trips).groupBy(*by).agg(F.sum("n").alias("value")).where("value <> 0")
 

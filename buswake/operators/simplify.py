@@ -50,9 +50,9 @@ def simplify_traces(
             "lopsided": F.lit(0),
         }
     )
+    ends = F.expr("min(struct(second, x, y)) AS first"), F.expr("max(struct(second, x, y)) AS last")
     short = []
     while True:
-        ends = F.expr("min(struct(second, x, y)) AS first"), F.expr("max(struct(second, x, y)) AS last")
         long = checkpoint(paths.groupBy(_PATH).count().where(F.col("count") > task_points).drop("count"))
         if not (count := long.count()):
             break
@@ -74,7 +74,8 @@ def _split(paths: DataFrame, ends: DataFrame, tolerance: float) -> DataFrame:
             F.expr(f"max_by(second, (IF(lopsided < {_LOPSIDED_SPLITS}, offset, 0), centrality, -second)) AS pivot"),
         )
     )
-    sides = "array_compact(array(IF(second <= pivot OR NOT bends, cut_at, NULL), IF(bends AND second >= pivot, pivot, NULL)))"
+    before, after = "IF(second <= pivot OR NOT bends, cut_at, NULL)", "IF(bends AND second >= pivot, pivot, NULL)"
+    sides = f"array_compact(array({before}, {after}))"
     return (
         paths.join(lookup_table(verdicts), _PATH)
         .where("bends OR second IN (began, ended)")
@@ -108,7 +109,9 @@ def _path_starts(points: pa.Table) -> np.ndarray:
     return np.r_[True, (trip[1:] != trip[:-1]) | (cut_at[1:] != cut_at[:-1])]
 
 
-def _douglas_peucker(x: np.ndarray, y: np.ndarray, second: np.ndarray, ends: np.ndarray, tolerance: float) -> np.ndarray:
+def _douglas_peucker(
+    x: np.ndarray, y: np.ndarray, second: np.ndarray, ends: np.ndarray, tolerance: float
+) -> np.ndarray:
     """Which points to keep, given those that end a path. Each pass splits all segments that are too far off."""
     keep = ends.copy()
     kept, undecided = np.flatnonzero(keep), np.flatnonzero(~keep)

@@ -30,7 +30,8 @@ def id_ranges(rows: DataFrame, ranges: int = 32) -> str:
     spans = sorted(row[1:] for row in bins.collect())
     widest = nlargest(ranges - 1, range(1, len(spans)), key=lambda after: spans[after][0] - spans[after - 1][1])
     parts = pairwise([0, *sorted(widest), len(spans)] if spans else [])
-    return " OR ".join(f"trip_id BETWEEN {spans[first][0]}L AND {spans[end - 1][1]}L" for first, end in parts) or "false"
+    tests = [f"trip_id BETWEEN {spans[first][0]}L AND {spans[end - 1][1]}L" for first, end in parts]
+    return " OR ".join(tests) or "false"
 
 
 def has_route() -> Column:

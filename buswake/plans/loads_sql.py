@@ -46,7 +46,8 @@ REFRESH_SERVICE_REPORT = f"""
 WITH {CLEANED_RAW}, {stop_decoding("stop_message")},
 moves AS (
     SELECT *, tstamp::DATE AS ping_date,
-           date_diff('second', lag(tstamp, 1, tstamp) OVER (PARTITION BY trip_id, ping_date ORDER BY tstamp), tstamp) AS s
+           lag(tstamp, 1, tstamp) OVER (PARTITION BY trip_id, ping_date ORDER BY tstamp) AS earlier,
+           date_diff('second', earlier, tstamp) AS s
     FROM (FROM stored_breadcrumb UNION ALL FROM new_pings)),
 report AS (
     SELECT route_id, ping_date, count(*) AS pings, count(DISTINCT trip_id) AS trips, sum(s)::BIGINT AS service_s,

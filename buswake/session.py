@@ -33,6 +33,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+_SMALL_SPLIT_BYTES = 4 << 20
+
 _checkpoint_lock = threading.Lock()
 
 
@@ -117,9 +119,13 @@ def bundled(small_files: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a freshly read table among all cores ahead of costly work on each row. A large one is left as it is."""
-    tasks = cores(rows.sparkSession)
-    return rows.repartition(tasks) if rows.rdd.getNumPartitions() < tasks // 2 else rows
+    """Share a small table among all cores ahead of costly work on each row. A large one is left as it is.
+
+    Spark would give a file of a few megabytes, which has a single row group, to a single task.
+    """
+    tasks, sources = cores(rows.sparkSession), rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    return rows.repartition(tasks) if size < tasks * _SMALL_SPLIT_BYTES else rows
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -57,7 +57,7 @@ class Documents:
             self.parts = self.parts.where(F.col("end") <= PART_BYTES).union(large)
 
     def read(self, parts: DataFrame, with_header: bool = False) -> DataFrame:
-        """The ``name``, ``part`` and ``body`` of some parts. ``with_header``, each begins with its file's first line."""
+        """The ``name``, ``part`` and ``body`` of some parts. ``with_header``, each has its file's first line."""
         folder, suffix, batch_bytes = self._folder, self._suffix, PART_BYTES
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

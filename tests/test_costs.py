@@ -40,7 +40,8 @@ def scans_of(spark):
     with logged().open("rb") as log:
         log.seek(start)
         events = list(map(json.loads, log))
-    columns = dict(scan for event in events if "sparkPlanInfo" in event for scan in parquet_scans(event["sparkPlanInfo"]))
+    plans = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    columns = dict(scan for plan in plans for scan in parquet_scans(plan))
     stages = [event["Stage Info"] for event in events if event["Event"] == "SparkListenerStageCompleted"]
     counters = [counter for stage in stages for counter in stage["Accumulables"] if counter["ID"] in columns]
     scans += [Scan(columns[counter["ID"]], int(counter["Value"])) for counter in counters]

@@ -143,7 +143,8 @@ def test_array_elements_keep_their_text(spark):
 
 def test_damaged_and_deeply_nested_arrays_split_as_a_json_parser_splits_them(spark):
     draw = random.Random(5)
-    items = ['{"a": 1.50, "b": "x,]"}', '{"a": NaN, "\\u0061": {"c": [1e999]}}', "[[[[2]]]]", "{ }", '"\\"\\n"', "-0", "[]"]
+    items = ['{"a": 1.50, "b": "x,]"}', '{"a": NaN, "\\u0061": {"c": [1e999]}}', "[[[[2]]]]"]
+    items += ["{ }", '"\\"\\n"', "-0", "[]"]
     scraps = [",", "]", "[", "}", '"', "\n", "\\", "0", " ", "+INF", ":", "", "", ""]
 
     def damaged():
@@ -265,15 +266,18 @@ def test_elements_are_matched_as_with_a_stack(spark):
         return ["".join(tags[start:end]).partition(">")[2] for start, end in ends.items()]
 
     draw = random.Random(6)
-    cases = [[draw.choice(["<b>", "<B x=1>", "</b>", "</b >"]) + f"{k}<br>" for k in range(n % 25)] for n in range(1000)]
-    found = frame(spark, "page string", [("".join(tags),) for tags in cases]).select(markup.elements(F.col("page"), "b"))
+    kinds = ["<b>", "<B x=1>", "</b>", "</b >"]
+    cases = [[f"{draw.choice(kinds)}{k}<br>" for k in range(n % 25)] for n in range(1000)]
+    pages = frame(spark, "page string", [("".join(tags),) for tags in cases])
+    found = pages.select(markup.elements(F.col("page"), "b"))
     assert rows_of(found) == [(inner(tags),) for tags in cases]
 
 
 def test_entities_decode_as_in_the_standard_library(spark):
     codes = [*range(300), 0xD800, 0xFDD0, 0xFFFE, 0x1F68C, 0x10FFFF, 0x110000, 10**30]
     texts = [f"&{name}x" for name in html.entities.html5] + [f"a&#00{code};b&#X{code:x} " for code in codes]
-    texts += ["&", "&;", "&#", "&#;", "&#x;", "&#xg", "&#12a", "&unknown;", "&notit;", "&amp;lt;", "a && b", "\u3000&nbsp;"]
+    texts += ["&", "&;", "&#", "&#;", "&#x;", "&#xg", "&#12a", "&unknown;", "&notit;", "&amp;lt;", "a && b"]
+    texts += ["　&nbsp;"]
     decoded = frame(spark, "cell string", [(text,) for text in texts]).select(markup.texts(F.array("cell"), True))
     assert rows_of(decoded) == [([html.unescape(text).strip()],) for text in texts]
 

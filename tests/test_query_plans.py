@@ -80,7 +80,8 @@ def test_pages_are_read_in_the_jvm(spark, data_dir, plan_of):
 
 
 def test_a_hot_trip_is_split_when_its_attributes_are_joined(spark, plan_of, as_if_large):
-    pings = spark.range(200_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS trip_id", "xxhash64(id) AS noise")
+    rows = spark.range(200_000, numPartitions=8)
+    pings = rows.selectExpr("IF(id % 3 = 0, 0, id) AS trip_id", "xxhash64(id) AS noise")
     trips = spark.range(200_000).selectExpr("id AS trip_id", "id % 24 + 1 AS route_id")
     joined = with_trip(pings, trips).selectExpr("max(noise % route_id)")
     joined.collect()

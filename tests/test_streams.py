@@ -20,7 +20,6 @@ from buswake.sources.table import Table
 from buswake.sources.topic import read_topic
 from buswake.streaming import monitors, sessions
 from buswake.streaming.redeliveries import FirstDeliveries
-from buswake.streaming.runner import start_stream
 from buswake.streaming.subscribers import PingSubscriber, StopEventSubscriber
 from tests.support import arrival, arrow_table, assert_same_rows, at, frame, raw_ping, rows_of, run_sql
 
@@ -230,7 +229,8 @@ def test_the_order_of_a_backlogs_files_changes_no_speed(spark, store, tmp_path):
 
 def test_rows_count_however_late_or_early_they_are_and_however_their_file_is_dated(spark, tmp_path):
     topic, day, in_1969 = Feed(spark, tmp_path, "raw_breadcrumb"), 86_400, -1_680_000_000
-    jobs = sessions.trip_sessions(topic.stream, f"{tmp_path}/a"), monitors.validation_counts(topic.stream, f"{tmp_path}/b")
+    kinds = sessions.trip_sessions, monitors.validation_counts
+    jobs = [kind(topic.stream, str(tmp_path / kind.__name__)) for kind in kinds]
     topic.send([raw_ping(second, 0) for second in (in_1969, 0, 200, 2 * day)])
     for job in jobs:
         job.catch_up()

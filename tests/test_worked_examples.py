@@ -75,7 +75,11 @@ def test_route_hour_speeds_take_the_middle_of_an_even_count(result_of):
     pings += [ping(2, HOUR, 4.0), ping(3, 0, 6.0), ping(4, 0)]
     assert_same_rows(
         result_of("route_hour_speeds", pings, [trip(1), trip(2), trip(3, None, key="w")]),
-        [(20, "0", "W", 0, 4, 2, 10.0, 9.5, 0.5), (20, "0", "W", 1, 1, 1, 4.0, 4.0, 1.0), (None, "0", "w", 0, 1, 1, 6.0, 6.0, 1.0)],
+        [
+            (20, "0", "W", 0, 4, 2, 10.0, 9.5, 0.5),
+            (20, "0", "W", 1, 1, 1, 4.0, 4.0, 1.0),
+            (None, "0", "w", 0, 1, 1, 6.0, 6.0, 1.0),
+        ],
     )
 
 
@@ -162,7 +166,12 @@ def test_a_transfer_connects_from_the_same_second_up_to_exactly_an_hour(result_o
     pings = [ping(number, second, place=IN_CIRCLE) for number, times in seconds.items() for second in times]
     assert_same_rows(
         result_of("transfer_waits", pings, [trip(1), trip(2), trip(3), trip(4, 9), trip(5, 9, direction="1")]),
-        [(4, 20, "0", 9, "0", 3, 2, 1800.0), (4, 20, "0", 9, "1", 3, 0, None), (4, 9, "0", 20, "0", 1, 1, 100.0), (4, 9, "1", 20, "0", 1, 0, None)],
+        [
+            (4, 20, "0", 9, "0", 3, 2, 1800.0),
+            (4, 20, "0", 9, "1", 3, 0, None),
+            (4, 9, "0", 20, "0", 1, 1, 100.0),
+            (4, 9, "1", 20, "0", 1, 0, None),
+        ],
     )
 
 
@@ -177,7 +186,8 @@ def test_speed_grid_bands_start_at_their_lower_bound(result_of):
 def test_reconciliation_gives_the_first_status_that_applies(result_of):
     trips = [trip(2), trip(3, -1), trip(4, key="W "), trip(5, None, None)]
     events = [(1, 7, 20, "W", 0), (3, 8, 20, "W", 0), (4, 7, 20, "W", 0), (5, 7, None, "W", 0)]
-    assert sorted(result_of("feed_reconciliation", [ping(0, 0), ping(5, 0), ping(5, 1)], trips, stored_stop_event=events)) == [
+    pings = [ping(0, 0), ping(5, 0), ping(5, 1)]
+    assert sorted(result_of("feed_reconciliation", pings, trips, stored_stop_event=events)) == [
         (0, "no_trip", 1, None, None),
         (1, "no_trip", 0, None, 7),
         (2, "no_stop_event", 0, 7, None),
@@ -189,7 +199,8 @@ def test_reconciliation_gives_the_first_status_that_applies(result_of):
 
 def test_deliveries_are_dated_in_utc(result_of):
     # The burst starts at 17:00 UTC, so midnight comes seven hours later.
-    pings = [raw_ping(-2 * DAY, 0), raw_ping(0, 0, trip=None), raw_ping(7 * HOUR - 1, 0), raw_ping(7 * HOUR, 0, day="9jan2023:")]
+    pings = [raw_ping(-2 * DAY, 0), raw_ping(0, 0, trip=None), raw_ping(7 * HOUR - 1, 0)]
+    pings += [raw_ping(7 * HOUR, 0, day="9jan2023:")]
     assert sorted(result_of("late_deliveries", raw_breadcrumb=[*pings, raw_ping(1, 0, day="09JAN2023")])) == [
         (MONDAY, date(2023, 1, 8), -1, 1, 1, 0.25),
         (MONDAY, TUESDAY, 1, 2, 1, 0.75),
@@ -201,7 +212,8 @@ def test_repeats_with_nan_and_null_are_one_version(result_of):
     pings = [raw_ping(1, 5, NAN), raw_ping(2, 5, None, day="9jan2023:x"), raw_ping(3, 6), raw_ping(4, 6, hdop=2.0)]
     pings += [raw_ping(5, 6), raw_ping(6, 6, vehicle=8), raw_ping(7, 7, vehicle=None), raw_ping(8, 7, vehicle=None)]
     assert_same_rows(
-        result_of("repeated_pings", raw_breadcrumb=pings), [(1, 7, MONDAY, 5, 2, 1, 1, 2), (1, 7, MONDAY, 6, 3, 2, 3, 5)]
+        result_of("repeated_pings", raw_breadcrumb=pings),
+        [(1, 7, MONDAY, 5, 2, 1, 1, 2), (1, 7, MONDAY, 6, 3, 2, 3, 5)],
     )
 
 

@@ -25,6 +25,12 @@ class Ragged(NamedTuple):
     def from_lists(cls, lists: pa.Array | pa.ChunkedArray) -> "Ragged":
         return cls(np.asarray(pc.list_flatten(lists)), offsets_of(np.asarray(pc.list_value_length(lists))))
 
+    @classmethod
+    def from_binary(cls, rows: pa.Array, dtype: np.dtype) -> "Ragged":
+        """The inverse of `to_binary`, for an array that is not a slice of another."""
+        offsets = offsets_of(pc.binary_length(rows).to_numpy() // dtype.itemsize)
+        return cls(np.frombuffer(rows.buffers()[2], dtype, offsets[-1]), offsets)
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)
@@ -53,7 +59,7 @@ class Ragged(NamedTuple):
 
     def where(self, keep: np.ndarray) -> "Ragged":
         """The same rows with only the marked values."""
-        return Ragged(self.values[keep], offsets_of(keep)[self.offsets])
+        return Ragged(self.values[keep], self.offsets - np.searchsorted(np.flatnonzero(~keep), self.offsets))
 
     def to_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.values))

@@ -1,14 +1,16 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library."""
 
 import os
-from itertools import batched, chain, islice, pairwise
+import string
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from buswake.llm.ragged import Ragged, offsets_of
+from buswake.llm.ragged import Ragged
 from buswake.llm.words import split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -16,19 +18,25 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Columns named ``token_ids`` are binary and hold little-endian unsigned 32-bit integers.
 TOKEN = np.dtype("<u4")
 
-# A worker remembers the ids of this many words of ordinary length, which takes about 100 MB.
-_CACHED_WORDS = 650_000
-_CACHED_WORD_LENGTH = 32
+# A worker remembers words and their ids until they take this much memory.
+_CACHE_BYTES = 32 << 20
+
+# A plain word is some of these letters, perhaps followed by some of these marks.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '!"#$%&()*+,-./:;=>?@[\\]^_`{|}~'
 
 _WORDS_PER_CALL = 256
-_PROBE = " It's 42,\tsaid  <|endoftext|> Zoë.\r\n(Twice)\x0b\x0cso "
+_PROBE = " ".join(
+    [" It's 42,\tsaid  <|endoftext|> Zoë.\r\n(Twice)\x0b\x0cso", _LETTERS + _MARKS, *(f"Ab{mark}" for mark in _MARKS)]
+)
 
 
 class TextEncoder:
     """Gives exactly the tokenizer's ids, without special tokens of its own.
 
-    A tokenizer that drops white space treats every word alike wherever it stands. It is then asked only
-    about words that the worker has not met yet, which is several times faster than handing it the texts.
+    A word-level tokenizer ignores case, drops white space, and encodes letters apart from the marks after them.
+    It is asked only about words that the worker has not met yet, and plain ones go straight to its model. That
+    is over ten times as fast as handing it the texts, which is what any other kind of tokenizer gets.
 
     The file defaults to `DEFAULT_TOKENIZER` in the folder ``$TOKENIZER_DIR``. Executors need no copy of it.
     """
@@ -39,40 +47,64 @@ class TextEncoder:
         tokenizer.no_padding()
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
         # Each worker has its own copy of a broadcast value, and keeps it from one task to the next.
-        self._known = spark.sparkContext.broadcast({})
-        self._by_word = self._ids(_PROBE) == list(chain.from_iterable(map(self._ids, _PROBE.split())))
+        nothing_yet = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.binary())}
+        self._cache = spark.sparkContext.broadcast(nothing_yet)
+        self._by_word = self._set_up_word_level(tokenizer)
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``."""
-        ids = self._encode_words(texts) if self._by_word else self._encode_texts(texts)
+        ids = self._encode_by_word(texts) if self._by_word else Ragged.from_binary(self._encode_whole(texts), TOKEN)
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(len(ids.offsets)))
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.value.encode(text, add_special_tokens=False).ids
-
-    def _encode_texts(self, texts: pa.Array) -> Ragged:
-        return _joined([np.array(self._ids(text), TOKEN).tobytes() for text in texts.to_pylist()])
-
-    def _encode_words(self, texts: pa.Array) -> Ragged:
-        vocabulary, codes = split_words(texts)
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.value.get, words))
-        for places in batched([place for place, ids in enumerate(encoded) if ids is None], _WORDS_PER_CALL):
-            for place, ids in zip(places, self._learn([words[place] for place in places])):
-                encoded[place] = ids
-        by_word = _joined(encoded).take(codes.values)
-        return Ragged(by_word.values, by_word.offsets[codes.offsets])
-
-    def _learn(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.value.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN).tobytes()
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN.itemsize
-        encoded = [ids[start:end] for start, end in pairwise(cuts.tolist())]
-        ordinary = (pair for pair in zip(words, encoded) if len(pair[0]) <= _CACHED_WORD_LENGTH)
-        self._known.value.update(islice(ordinary, _CACHED_WORDS - len(self._known.value)))
-        return encoded
-
-
-def _joined(rows: list[bytes]) -> Ragged:
-    sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-    return Ragged(np.frombuffer(b"".join(rows), TOKEN), offsets_of(sizes // TOKEN.itemsize))
+    def _set_up_word_level(self, tokenizer: Tokenizer) -> bool:
+        """Learn how the model sees letters and ends words. True if going by word then agrees with the tokenizer."""
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        like_text = any(not token.strip(_LETTERS + _MARKS) or token.split() != [token] for token in added)
+        if like_text or not (suffix and tokenizer.normalizer and tokenizer.pre_tokenizer):
+            return False
+        pieces = (tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(c)) for c in _LETTERS)
+        self._spelling = {ord(letter): "".join(text for text, _ in piece) for letter, piece in zip(_LETTERS, pieces)}
+        self._ends_word = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+        self._ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        probe = pa.array([_PROBE])
+        return self._encode_by_word(probe).to_binary() == self._encode_whole(probe)
+
+    def _encode_by_word(self, texts: pa.Array) -> Ragged:
+        words, codes = split_words(texts.cast(pa.string()))
+        letters, marks = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+        plain = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(marks)), pc.binary_length(words))
+        halves = pa.concat_arrays([pc.if_else(plain, pc.utf8_lower(letters), words), pc.if_else(plain, marks, "")])
+        distinct = halves.dictionary_encode()
+        ids = self._look_up(distinct.dictionary).take(distinct.indices)
+        of_words = pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+        in_order = Ragged.from_binary(of_words.take(codes.values), TOKEN)
+        return Ragged(in_order.values, in_order.offsets[codes.offsets])
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, from the cache where it has them."""
+        cache = self._cache.value
+        found = pc.index_in(cache["words"], words)
+        known = found.drop_null().to_numpy()
+        is_new = np.ones(len(words), bool)
+        is_new[known] = False
+        only_letters = np.asarray(pc.and_(pc.equal(pc.utf8_ltrim(words, _LETTERS), ""), pc.not_equal(words, "")))
+        plain, other = np.flatnonzero(is_new & only_letters), np.flatnonzero(is_new & ~only_letters)
+        learned = [self._encode_letters(words.take(plain)), self._encode_whole(words.take(other))]
+        ids = pa.concat_arrays([cache["ids"].filter(found.is_valid()), *learned])
+        if cache["words"].nbytes + cache["ids"].nbytes < _CACHE_BYTES:
+            cache["words"] = pa.concat_arrays([cache["words"], words.take(plain), words.take(other)])
+            cache["ids"] = pa.concat_arrays([cache["ids"], *learned])
+        return ids.take(np.argsort(np.concatenate([known, plain, other])))
+
+    def _encode_letters(self, words: pa.Array) -> pa.Array:
+        spelled = " ".join(words.to_numpy(zero_copy_only=False)).translate(self._spelling).split()
+        model = Tokenizer(self._tokenizer.value.model)
+        calls = batched(spelled, _WORDS_PER_CALL)
+        encodings = (model.encode_batch_fast([some], is_pretokenized=True) for some in calls)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encodings), TOKEN)
+        return Ragged(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)).to_binary()
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.value.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings], pa.binary())

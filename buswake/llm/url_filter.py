@@ -6,11 +6,12 @@ as ``example.com/forum``, and covers the host's subdomains and everything below
 In patterns and URLs alike, the scheme, user, port, query, fragment and the case of the host do not count.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buswake.operators.joins import join_back
-from buswake.session import staged
+from buswake.operators.sequences import filled_gaps, with_previous
+from buswake.session import checkpoint, staged
 
 # From the weakest to the strongest, which wins a tie.
 ACTIONS = ("remove", "allow", "block")
@@ -36,8 +37,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     An entry holds until it expires or until the list's next entry for the pattern. Of entries at one instant
     the strongest action counts, and of those the longest-lived. Entries without a host, a date or a known
-    action are ignored, and a null list name is the empty name. The next entry is looked for within the day and
-    then among the days, so a pattern's history is never in one task.
+    action are ignored, and a null list name is the empty name. A long history is cut into slices, so it is
+    never in one task.
     """
     entries = entries if "expires_at" in entries.columns else entries.withColumn("expires_at", F.lit(None))
     parsed = entries.select(
@@ -48,24 +49,20 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.col("dated_at").try_cast("timestamp").alias("valid_from"),
         F.col("expires_at").try_cast("timestamp").alias("expires_at"),
     )
-    changes = (
+    changes = checkpoint(
         parsed.where("size(labels) > 0 AND strength > 0 AND valid_from IS NOT NULL")
         .withColumn("pattern", _address(F.col("labels"), F.col("segments")))
         .groupBy(*_ENTRY, "valid_from")
         .agg(F.expr("max(struct(strength, expires_at IS NULL AS lasting, expires_at)) AS change"))
-        .withColumn("day", _day("valid_from"))
+        .withColumn("age", -F.unix_micros("valid_from"))
     )
-    later_days = _openings(changes).select(
-        *_ENTRY, "day", F.lead("opening").over(Window.partitionBy(*_ENTRY).orderBy("day")).alias("next_opening")
-    )
-    same_day = F.lead("valid_from").over(Window.partitionBy(*_ENTRY, "day").orderBy("valid_from"))
     return (
-        changes.join(later_days, [*_ENTRY, "day"])
+        with_previous(changes, _ENTRY, ["age"], ["valid_from"])
         .select(
             *_ENTRY,
             F.element_at(F.lit(list(ACTIONS)), F.col("change.strength")).alias("action"),
             "valid_from",
-            F.least("change.expires_at", F.coalesce(same_day, "next_opening")).alias("valid_to"),
+            F.least("change.expires_at", "prev_valid_from").alias("valid_to"),
         )
         .where("action != 'remove' AND (valid_to IS NULL OR valid_to > valid_from)")
     )
@@ -115,29 +112,25 @@ def _covering_patterns(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
 def _as_of(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
     """Join each fetch, per list, to the interval of its ``pattern`` that was in force.
 
-    Pairing a busy host's fetches with all of its intervals would be quadratic. The pattern's calendar, which
-    has one value per day with a change, names the day on which the last interval began, and only that day's
-    intervals are tried. Both joins are on plain keys, so adaptive execution splits a busy host.
+    Pairing a busy host's fetches with all of its intervals would be quadratic. Instead both are put on one time
+    line per list and pattern, on which each fetch takes the last interval begun. A long line is cut into even
+    slices, even within one instant, so any share of the fetches or the entries may belong to one pattern.
     """
-    by_day = intervals.withColumn("day", _day("valid_from"))
-    calendars = _openings(by_day).groupBy(*_ENTRY).agg(F.collect_list("opening").alias("openings"))
-    last_opening = F.array_max(F.filter("openings", lambda opening: opening <= F.col("fetched_at")))
+    listed = staged(fetches.join(intervals.select(_ENTRY).distinct(), "pattern"), "fetches")
+    asking = listed.selectExpr(
+        *_ENTRY, "unix_micros(fetched_at) AS instant", "xxhash64(labels, segments) AS turn", "struct(*) AS asked"
+    )
+    # An interval has no turn, and so comes before the fetches of its first instant.
+    begun = intervals.selectExpr(
+        *_ENTRY, "unix_micros(valid_from) AS instant", "struct(action, valid_from, valid_to) AS held"
+    )
     return (
-        fetches.join(calendars, "pattern")
-        .withColumn("day", _day(last_opening))
-        .drop("openings")
-        .join(by_day, [*_ENTRY, "day"])
-        .where("valid_from <= fetched_at AND (valid_to IS NULL OR fetched_at < valid_to)")
+        filled_gaps(asking.unionByName(begun, allowMissingColumns=True), _ENTRY, ["instant", "turn"], "held")
+        .where("origin = 'earlier'")
+        .select("asked.*", "held.*")
+        .where("valid_to IS NULL OR fetched_at < valid_to")
     )
 
 
-def _openings(by_day: DataFrame) -> DataFrame:
-    return by_day.groupBy(*_ENTRY, "day").agg(F.min("valid_from").alias("opening"))
-
-
-def _day(instant: Column | str) -> Column:
-    return F.floor(F.unix_seconds(instant) / 86_400)
-
-
 def _address(labels: Column, segments: Column) -> Column:
     return F.concat_ws("/", F.array_join(labels, "."), segments)

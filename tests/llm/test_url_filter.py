@@ -94,3 +94,16 @@ def test_verdicts_are_those_of_replaying_the_lists(spark):
     judged = judge_captures(captures(spark, fetched), entries(spark, log))
     expected = [(url, instant(at), *verdict(url, at)) for url, at in fetched]
     assert_same_rows(judged.select("url", "fetched_at", "pattern", "blocked"), expected)
+
+
+def test_one_host_with_many_entries_and_many_captures(spark):
+    steps = spark.range(100_000)
+    log = steps.selectExpr(
+        "'a' AS list_name",
+        "'busy.example' AS pattern",
+        "IF(id % 3 = 0, 'block', 'remove') AS action",
+        "timestamp_millis(10 * id) AS dated_at",
+    )
+    fetched = steps.selectExpr("id", "concat('busy.example/', id) AS url", "timestamp_millis(7 * id) AS fetched_at")
+    judged = judge_captures(fetched, log)
+    assert judged.where("blocked = (7 * id DIV 10 % 3 = 0)").count() == 100_000

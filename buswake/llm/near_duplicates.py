@@ -65,9 +65,17 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The documents, with all their columns, less those that `near_duplicates` does not keep."""
-    dropped = lookup_table(near_duplicates(docs, **options).where("NOT kept").select("doc_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    """The documents, with all their columns, less those that `near_duplicates` does not keep.
+
+    Of rows that repeat a kept id and its text, one stays. Rows with a null id all stay.
+    """
+    rows = near_duplicates(docs, **options).groupBy("doc_id", "kept").count()
+    exceptions = lookup_table(rows.where("NOT kept OR count > 1"))
+    listed, repeated = docs["doc_id"] == exceptions["doc_id"], exceptions.where("kept")
+    others = docs.join(exceptions, listed, "left_anti")
+    if repeated.isEmpty():
+        return others
+    return others.union(docs.join(repeated, listed, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _similar(shared, sizes, percent: int):

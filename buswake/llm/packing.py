@@ -65,10 +65,13 @@ def best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     repeated rows are each placed. A piece whose length is null or not from 1 to ``capacity`` gets null for both.
     """
     spark = pieces.sparkSession
-    rows = staged(pieces.drop("sequence_id", "offset"), "pieces").select(
+    stored = staged(pieces.drop("sequence_id", "offset"), "pieces")
+    hashable = [stored[n] for n, (_, kind) in enumerate(stored.dtypes) if "map<" not in kind and "variant" not in kind]
+    rows = stored.select(
         F.struct("*").alias("row"),
         F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long").alias("length"),
         F.xxhash64("doc_id", "piece").alias("lot"),
+        F.xxhash64(*hashable).alias("content"),
     )
     plan = plan_packing(dict(rows.where("length > 0").groupBy("length").count().collect()), capacity)
     columns = np.array(plan, np.int64).reshape(-1, len(Placement._fields)).T
@@ -105,7 +108,7 @@ def _ranked(rows: DataFrame) -> DataFrame:
     dealt = rows.withColumn("share", F.pmod("lot", F.lit(stage_width(rows.sparkSession))))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("share"))
     earlier = dealt.groupBy("length", "share").count().withColumn("earlier", so_far - F.col("count"))
-    place = F.row_number().over(Window.partitionBy("length", "share").orderBy("lot", F.xxhash64(F.to_json("row"))))
+    place = F.row_number().over(Window.partitionBy("length", "share").orderBy("lot", "content"))
     return dealt.join(earlier, ["length", "share"]).withColumn("rank", F.col("earlier") + place - 1)
 
 

@@ -51,7 +51,10 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, max_training_rows: int =
     disagree, bad wins. Without any labels the model is undecided about every text.
     """
     verdicts = labels.where("good IS NOT NULL").groupBy("doc_id").agg(F.bool_and("good").alias("good"))
-    chosen = sized(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_training_rows), max_training_rows)
+    # Thinning first keeps every task from sending its own best rows to the one that picks the sample.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = verdicts.where(draw * verdicts.count() <= 2 * max_training_rows)
+    chosen = sized(likely.orderBy(draw).limit(max_training_rows), max_training_rows)
     labelled = id_and_text(docs).join(chosen, "doc_id").groupBy("text").agg(F.bool_and("good").alias("good"))
     sample = spread(staged(labelled, "training"))
     lexicon = _learn_lexicon(sample)

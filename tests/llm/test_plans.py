@@ -1,6 +1,7 @@
 """The plans and the pipeline over whole sample tables, and over empty ones."""
 
 import zlib
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 
@@ -8,11 +9,12 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from buswake.llm import plans, plans_sql
 from buswake.session import staged
-from tests.llm.support import token_ids
+from tests.llm.support import ODD_DOCUMENTS, documents, token_ids
 from tests.llm.test_near_duplicates import by_all_pairs
 from tests.llm.test_packing import fills
 from tests.support import assert_same_rows, rows_of
@@ -66,6 +68,19 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir):
     assert clean == distinct - {row[0] for row in rows_of(run_sql(data_dir, plans_sql.BENCHMARK_OVERLAP)) if row[-1]}
 
 
+def test_each_stage_takes_odd_rows(spark, data_dir):
+    docs = documents(spark, ODD_DOCUMENTS).selectExpr("*", "string(NULL) AS source", "string(NULL) AS lang")
+    docs = staged(docs.withColumn("doc_id", docs.doc_id + 10**6).withColumn("tags", F.expr("map('a', 1)")), "odd")
+    with ThreadPoolExecutor(4) as pool:
+        results = list(pool.map(lambda stage: stage[1](spark, docs, data_dir).toArrow(), corpus_pipeline.STAGES))
+    assert all(result.column_names == docs.columns for result in results[:-1])
+    good, distinct, clean, packed = (Counter(result["doc_id"].to_pylist()) for result in results)
+    everything = Counter(row.doc_id for row in docs.collect())
+    assert good == everything - Counter([10**6 - 5, 10**6 + 1, 10**6 + 2])
+    assert distinct == everything - Counter([10**6 + 8])
+    assert clean == everything and set(packed - everything) == {10**6 + 7} and packed >= everything
+
+
 def test_empty_tables_give_empty_results(spark, data_dir, tmp_path):
     for name in TABLES:
         pq.write_table(pq.read_schema(f"{data_dir}/{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")

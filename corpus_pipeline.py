@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, de-duplicate, decontaminate and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the ``labels`` and ``benchmark`` tables, and
-works on all that the stage before it kept.
+works on all that the stage before it kept. Texts of any length are taken whole, an empty table gives an empty
+table, and the first three stages hand on all columns unchanged, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,23 +13,36 @@ from buswake.session import staged
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk and toxic documents, by a classifier fitted on the labelled ones."""
+    """Drop junk and toxic documents, by a classifier fitted on the labelled ones.
+
+    Null and wordless texts go. A score of exactly one half stays, as does a row with a null id. A null source or
+    language is a site of its own, and repeated rows stay or go together.
+    """
     model = plans.quality_model(docs, plans.read_table(spark, sf_dir, "labels"))
     return quality.drop_low_quality(docs, model, **plans.SITE)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a similarity of 0.8 in shingles of five words, keep the smallest id."""
+    """Of documents linked by a similarity of 0.8 in shingles of five words, keep the smallest id.
+
+    A repeated row stays once. Rows without words or without an id are linked with nothing, and stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item, or hold a shorter item whole."""
+    """Drop the documents that share ten consecutive words with a benchmark item, or hold a shorter item whole.
+
+    Null and empty texts stay. Rows with one id, or with none, stay or go together.
+    """
     return decontamination.drop_contaminated(docs, plans.read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its token ids, their checksum and its place in a sequence of 2048."""
+    """Every piece of every document with its token ids, their checksum and its place in a sequence of 2048.
+
+    A null or empty text is the end id alone. Every row is packed, whatever its id, and other columns are dropped.
+    """
     return packing.best_fit(packing.token_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids")))
 
 

@@ -109,9 +109,9 @@ def _numbered(feeds: Feeds, feed: str, rows: DataFrame, sizes: DataFrame, days:
     new = issued.absent(sizes.select("run_date", "fetch_id", "numbers"), days)
     counted = with_running_total(new, EvenSlices.of(new, ["run_date"], ["fetch_id"]), F.col("numbers"), "through")
     first_seq = F.expr(f"coalesce(free, unix_date(run_date) * {MESSAGES_PER_DAY}) + through - numbers")
-    issued.append(counted.join(used, "run_date", "left").withColumn("first_seq", first_seq), days)
-    firsts = issued.read(days).select("fetch_id", "first_seq")
-    return rows.join(sized(firsts, firsts.count()), "fetch_id")
+    answers = issued.read(days).count() if issued.has_files(days) else 0
+    answers += issued.append(counted.join(used, "run_date", "left").withColumn("first_seq", first_seq), days)
+    return rows.join(sized(issued.read(days).select("fetch_id", "first_seq"), answers), "fetch_id")
 
 
 def _send(feeds: Feeds, feed: str, messages: DataFrame, days: list[date] | None) -> int:

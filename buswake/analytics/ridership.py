@@ -31,26 +31,26 @@ def stop_calls(pages: DataFrame) -> DataFrame:
     A trip can be on several pages, so only its first table with all those headings and a data row is
     read. Tables without them are counted in a warning. Rows that do not match the header's width are left out.
     """
-    header = markup.texts(markup.elements(F.get("table_rows", 0), "th"), strip_pieces=True)
     seen = Observation()
     tables = checkpoint(
         page_tables(spread(pages))
         .where("trip_id IS NOT NULL AND size(table_rows) > 1")
-        .withColumn("header", computed_once(header))
+        .withColumn("header", markup.elements("table_rows[0]", "th"))
+        .withColumn("header", computed_once(markup.texts("header", strip_pieces=True)))
         .withColumn("complete", F.size(F.array_except(F.lit(list(HEADINGS.values())), "header")) == 0)
         .observe(seen, F.expr("count_if(NOT complete) AS skipped"))
     )
     if skipped := seen.get["skipped"]:
         log.warning("%d tables were passed over for lacking one of the headings %s", skipped, list(HEADINGS.values()))
     usable = tables.where("complete").selectExpr("trip_id", "header", "table_rows", "(fetch_id, section_no) AS place")
-    wanted = F.array(*[F.expr(f"get(cells, int(array_position(header, '{name}')) - 1)") for name in HEADINGS.values()])
+    wanted = ", ".join(f"get(cells, int(array_position(header, '{name}')) - 1)" for name in HEADINGS.values())
     values = {name: text.to_integer(F.get("texts", n), "int") for n, name in enumerate(HEADINGS)}
     return (
         first_per_key(usable, ["trip_id"], "place")
         .selectExpr("trip_id", "header", "explode(slice(table_rows, 2, size(table_rows))) AS table_row")
-        .withColumn("cells", computed_once(markup.elements(F.col("table_row"), "td")))
+        .withColumn("cells", computed_once(markup.elements("table_row", "td")))
         .where("size(cells) = size(header)")
-        .withColumn("texts", markup.texts(wanted, strip_pieces=True))
+        .withColumn("texts", markup.texts(f"array({wanted})", strip_pieces=True))
         .withColumns(values)
         .select("trip_id", *values)
     )

@@ -70,7 +70,7 @@ def read_object(text: str, types: Mapping[str, str]) -> Column:
 
     values = ", ".join(f"{value(key, kind)} AS {key}" for key, kind in types.items())
     choice = f"IF({is_foreign}, NULL, IF({is_plain}, struct({values}), {_read_carefully(text, types)}))"
-    return F.expr(_let("plain", f"from_json({text}, '{schema}, unread string', {options})", choice))
+    return F.expr(let("plain", f"from_json({text}, '{schema}, unread string', {options})", choice))
 
 
 def _read_carefully(text: str, types: Mapping[str, str]) -> str:
@@ -89,7 +89,7 @@ def _read_carefully(text: str, types: Mapping[str, str]) -> str:
 
     intact = f"size({read([])}) = 2 AND get(pair, 0) IS NOT NULL AND CAST(get(pair, 1).seal AS string) = {seal}"
     values = ", ".join(f"{_typed(f'pair[0].{key}', kind)} AS {key}" for key, kind in types.items())
-    return _let("pair", read([*types, "seal"]), f"IF({intact}, struct({values}), NULL)")
+    return let("pair", read([*types, "seal"]), f"IF({intact}, struct({values}), NULL)")
 
 
 def _typed(variant: str, kind: str) -> str:
@@ -104,33 +104,19 @@ def _typed(variant: str, kind: str) -> str:
     }[kind]
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """SQL that computes a value once and uses it under a name."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def field_types(text: str) -> Column:
     """Each top-level ``field`` of a valid object with its ``json_type``. Of a repeated key, the last value counts.
 
     Read as a map, all values are text. So every string is first marked with a letter that starts no other value.
     """
-    marked = F.regexp_replace(text, f'(?s)"({_STRING_CONTENT})"', '"s$1"')
-    kinds = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
-
-    def describe(entry: Column) -> Column:
-        kind = F.create_map(*[F.lit(item) for pair in kinds.items() for item in pair])[F.left(entry["value"], F.lit(1))]
-        json_type = F.when(entry["value"].isNull(), "null").otherwise(F.coalesce(kind, F.lit("number")))
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), json_type.alias("json_type"))
-
-    def placed(entry: Column, at: Column) -> Column:
-        return F.struct(entry["key"].alias("key"), at.alias("at"), entry["value"].alias("value"))
-
-    def last_of_each(fields: Column) -> Column:
-        return F.filter(fields, lambda one, at: ~one["key"].eqNullSafe(F.get(fields, at + 1)["key"]))
-
-    entries = F.map_entries(F.from_json(marked, "map<string, string>"))
-    by_key = F.sort_array(F.transform(entries, placed))
-    return F.transform(let(by_key, last_of_each), describe)
+    marked = f"""regexp_replace({text}, r'(?s)"({_STRING_CONTENT})"', '"s$1"')"""
+    json_type = """CASE coalesce(left(entry.value, 1), 'n') WHEN 'n' THEN 'null' WHEN 's' THEN 'string'
+                   WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+                   ELSE 'number' END"""
+    described = f"(entry, place) -> struct(substr(entry.key, 2) AS field, place, {json_type} AS json_type)"
+    in_order = f"sort_array(transform(map_entries(from_json({marked}, 'map<string, string>')), {described}))"
+    last_ones = let("entries", in_order, "filter(entries, (one, n) -> NOT one.field <=> get(entries, n + 1).field)")
+    return F.expr(f"transform({last_ones}, one -> struct(one.field AS field, one.json_type AS json_type))")
 
 
 def with_elements(rows: DataFrame, text: Column) -> DataFrame:

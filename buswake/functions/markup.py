@@ -1,4 +1,4 @@
-"""Finding elements in HTML and reading their text, all in the JVM."""
+"""Finding elements in HTML and reading their text, all in the JVM. Arguments are SQL expressions."""
 
 import html
 import json
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from buswake.functions.planning import let
 
-_ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
+_ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+\x27[^\x27]*+\x27|[^>])*+"""
 _ANY_TAG = rf"</?[A-Za-z!?]{_ATTRIBUTES}>"
 _HIDDEN = r"(?is)<!--.*?-->|<(script|style)(?=[\s>]).*?</\1\s*>"
 
@@ -17,101 +17,80 @@ _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _REFERENCE_OR_TEXT = "&(?:#[0-9]++|#[xX][0-9a-fA-F]++|[A-Za-z0-9]++);?|&|[^&]++"
 
 # The entities that need no semicolon, longest first.
-_BARE_ENTITY = f"^({'|'.join(sorted((name for name in html5 if name[-1] != ';'), key=len, reverse=True))})"
+_BARE_ENTITY = f"^&({'|'.join(sorted((name for name in html5 if name[-1] != ';'), key=len, reverse=True))})(.*)"
 
 # Below this, HTML gives some numbers a meaning other than their code point.
 _FIRST_REGULAR_CODE = 160
 
 
-def visible(page: Column) -> Column:
+def visible(page: str) -> Column:
     """A page with an empty tag in place of each comment, script and style sheet."""
-    return F.regexp_replace(page, _HIDDEN, "<!>")
+    return F.expr(f"regexp_replace({page}, r'{_HIDDEN}', '<!>')")
 
 
-def elements(markup: Column, name: str) -> Column:
+def elements(markup: str, name: str) -> Column:
     """The inner markup of every ``name`` element, in document order, whatever its case, attributes or depth.
 
     An element that is never closed ends at the next tag of its name.
     """
     opening, closing = rf"<{name}(?=[\s/>]){_ATTRIBUTES}>", rf"</{name}[\s/>]"
     between = rf"(?:[^<]++|<(?!/?{name}[\s/>]))*+"
-
-    def by_depth(pieces: Column) -> Column:
-        def inner(span: Column) -> Column:
-            whole = F.array_join(F.slice(pieces, span["place"] + 1, span["pieces"]), "")
-            return F.regexp_replace(whole, rf"(?i)\A{opening}", "")
-
-        return F.transform(_element_spans(pieces), inner)
-
+    pieces = f"regexp_extract_all({markup}, r'(?i)(?:{opening}|{closing}){between}', 0)"
+    inner = f"regexp_replace(array_join(slice(pieces, span.place + 1, span.length), ''), r'(?i)^{opening}', '')"
     # An element can hold one of its own kind only where two closing tags follow each other.
-    return F.when(
-        markup.rlike(f"(?i){closing}{between}{closing}"),
-        let(F.regexp_extract_all(markup, F.lit(f"(?i)(?:{opening}|{closing}){between}"), 0), by_depth),
-    ).otherwise(F.regexp_extract_all(markup, F.lit(f"(?i){opening}({between})"), 1))
+    return F.expr(
+        f"""IF({markup} RLIKE r'(?i){closing}{between}{closing}',
+               {let("pieces", pieces, f"transform({_element_spans()}, span -> {inner})")},
+               regexp_extract_all({markup}, r'(?i){opening}({between})', 1))"""
+    )
 
 
-def _element_spans(pieces: Column) -> Column:
-    """For pieces that each begin with a tag: the ``place`` of every opening one, and the ``pieces`` it spans.
+def _element_spans() -> str:
+    """For ``pieces`` that each begin with a tag: the ``place`` of every opening one, and its ``length`` in pieces.
 
-    A tag's depth follows from its place among all tags and among those of its kind. In order of depth and
-    place, an opening tag is directly followed by the one that closes it.
+    A tag's depth follows from its place among all tags and its rank among those of its kind. In order of depth
+    and place, an opening tag is directly followed by the one that closes it.
     """
 
-    def places(closes: bool) -> Column:
-        return F.array_compact(F.transform(pieces, lambda piece, at: F.when(piece.startswith("</") == closes, at)))
-
-    def tag(depth: Column, place: Column, opens: bool) -> Column:
-        return F.struct(depth.alias("depth"), place.alias("place"), F.lit(opens).alias("opens"))
+    def tags(opens: bool, depth: str) -> str:
+        places = f"array_compact(transform(pieces, (piece, n) -> IF(startswith(piece, '</') = {opens}, NULL, n)))"
+        return f"transform({places}, (place, rank) -> struct({depth} AS depth, place AS place, {opens} AS opens))"
 
-    def spans(tags: Column) -> Column:
-        def span(this: Column, rank: Column) -> Column:
-            following = F.get(tags, rank + 1)
-            length = F.when(following["depth"] == this["depth"], following["place"] - this["place"]).otherwise(1)
-            return F.when(this["opens"], F.struct(this["place"].alias("place"), length.alias("pieces")))
+    in_order = f"sort_array(concat({tags(True, '2 * rank - place')}, {tags(False, 'place - 2 * rank - 1')}))"
+    length = "IF(get(tags, n + 1).depth = tag.depth, get(tags, n + 1).place - tag.place, 1)"
+    spans = f"transform(tags, (tag, n) -> IF(tag.opens, struct(tag.place AS place, {length} AS length), NULL))"
+    return let("tags", in_order, f"sort_array(array_compact({spans}))")
 
-        return F.sort_array(F.array_compact(F.transform(tags, span)))
 
-    openings = F.transform(places(False), lambda place, rank: tag(2 * rank - place, place, True))
-    closings = F.transform(places(True), lambda place, rank: tag(place - 2 * rank - 1, place, False))
-    return let(F.sort_array(F.concat(openings, closings)), spans)
-
-
-def texts(fragments: Column, strip_pieces: bool) -> Column:
+def texts(fragments: str, strip_pieces: bool) -> Column:
     """The text of each fragment in an array: its pieces between tags, entities decoded, joined up.
 
     With ``strip_pieces`` each piece first loses the Unicode white space around it.
     """
-
-    def piece_text(piece: Column) -> Column:
-        tokens = F.regexp_extract_all(piece, F.lit(_REFERENCE_OR_TEXT), 0)
-        text = F.when(piece.contains("&"), F.array_join(F.transform(tokens, _decoded), "")).otherwise(piece)
-        return F.btrim(text, F.lit(_WHITE_SPACE)) if strip_pieces else text
-
-    return F.transform(fragments, lambda markup: F.array_join(F.transform(F.split(markup, _ANY_TAG), piece_text), ""))
-
-
-def _decoded(token: Column) -> Column:
-    """What a character reference stands for. Other text, and an unknown entity, stand for themselves."""
-
-    def named(entities: Column) -> Column:
-        name = F.substr(token, F.lit(2))
-        bare = F.regexp_extract(name, _BARE_ENTITY, 1)
-        return F.coalesce(entities[name], F.concat(entities[bare], F.substr(name, F.length(bare) + 1)), token)
-
-    digits = F.regexp_extract(token, "^&#[xX]?0*([0-9a-fA-F]{1,9})", 1)
-    code = F.when(token.rlike("^&#[xX]"), F.conv(digits, 16, 10)).otherwise(digits).cast("bigint")
-    return (
-        F.when(token.startswith("&#"), let(code, _character))
-        .when(token.startswith("&"), let(F.from_json(F.lit(json.dumps(html5)), "map<string, string>"), named))
-        .otherwise(token)
-    )
-
-
-def _character(code: Column) -> Column:
-    irregular = json.dumps([html.unescape(f"&#{number};") for number in range(_FIRST_REGULAR_CODE)])
-    return (
-        F.when(code < _FIRST_REGULAR_CODE, F.get(F.from_json(F.lit(irregular), "array<string>"), code.cast("int")))
-        .when(code.between(0xD800, 0xDFFF) | (code > 0x10FFFF), "\N{REPLACEMENT CHARACTER}")
-        .when(code.between(0xFDD0, 0xFDEF) | (code % 0x10000 >= 0xFFFE), "")
-        .otherwise(F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
-    )
+    decoded = f"transform(regexp_extract_all(piece, '{_REFERENCE_OR_TEXT}', 0), token -> {_decoded_token()})"
+    text = f"IF(contains(piece, '&'), array_join({decoded}, ''), piece)"
+    text = f"btrim({text}, '{_WHITE_SPACE}')" if strip_pieces else text
+    pieces = f"transform(split(fragment, r'{_ANY_TAG}'), piece -> {text})"
+    return F.expr(f"transform({fragments}, fragment -> array_join({pieces}, ''))")
+
+
+def _decoded_token() -> str:
+    """What a ``token`` stands for, if it is a character reference. Other text and unknown entities stay."""
+    bare, rest = (f"regexp_extract(token, '{_BARE_ENTITY}', {group})" for group in (1, 2))
+    named = f"coalesce(entities[substr(token, 2)], concat(entities[{bare}], {rest}), token)"
+    digits = "regexp_extract(token, '^&#[xX]?0*([0-9a-fA-F]{1,9})', 1)"
+    irregular = [html.unescape(f"&#{code};") for code in range(_FIRST_REGULAR_CODE)]
+    character = f"""CASE WHEN code < {_FIRST_REGULAR_CODE} THEN {_literal(irregular, "array<string>")}[int(code)]
+                         WHEN code BETWEEN {0xD800} AND {0xDFFF} OR code > {0x10FFFF} THEN '\N{REPLACEMENT CHARACTER}'
+                         WHEN code BETWEEN {0xFDD0} AND {0xFDEF} OR code % {0x10000} >= {0xFFFE} THEN ''
+                         ELSE decode(unhex(lpad(hex(code), 8, '0')), 'UTF-32') END"""
+    numbered = let("code", f"bigint(conv({digits}, IF(token ILIKE '&#x%', 16, 10), 10))", character)
+    return f"""CASE WHEN token LIKE '&#%' THEN {numbered}
+                    WHEN token LIKE '&%' THEN {let("entities", _literal(html5, "map<string, string>"), named)}
+                    ELSE token END"""
+
+
+def _literal(value: object, kind: str) -> str:
+    """A large constant as a single expression, which costs the planner far less than one per element."""
+    text = json.dumps(value).replace("'", r"\u0027")
+    return f"from_json(r'{text}', '{kind}')"

@@ -1,7 +1,5 @@
 """Nudges for the optimizer."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +13,6 @@ def computed_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
-def let(costly: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(costly)``, with the value computed once however often the body uses it."""
-    return F.transform(F.array(costly), body)[0]
+def let(name: str, value: str, body: str) -> str:
+    """SQL that computes a value once and uses it under a name."""
+    return f"transform(array({value}), {name} -> {body})[0]"

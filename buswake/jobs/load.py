@@ -8,7 +8,7 @@ write adds only what is missing, so running a load again completes it and duplic
 import logging
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,10 +81,18 @@ def load_pings(store: Store, raw: DataFrame, rules: Sequence[quality.Rule] = qua
             return cleaned, checkpoint(cleaning.tally(cleaned, BATCH))
 
         found, (cleaned, tally) = in_parallel(store.spark, lambda: quality.validate(raw, rules, BATCH, sample), clean)
-        return _store_cleaned(store, cleaned, tally, found)
+        checked, reports = in_parallel(
+            store.spark,
+            lambda: quality.validate(tally, quality.RULES_AFTER_CLEANING, BATCH),
+            lambda: _store_cleaned(store, cleaned, tally),
+        )
+    batches = [report.batch for report in reports]
+    if new_findings := store.finding.insert_new(found.findings.union(checked.findings), batches):
+        log.warning("%d new findings in %s", new_findings, store.finding.path)
+    return _logged(replace(report, failed_rules=found.failed_rules + checked.failed_rules) for report in reports)
 
 
-def _store_cleaned(store: Store, cleaned: DataFrame, tally: DataFrame, found: quality.Validation) -> list[PingLoad]:
+def _store_cleaned(store: Store, cleaned: DataFrame, tally: DataFrame) -> list[PingLoad]:
     counts = (
         tally.groupBy("batch")
         .agg(
@@ -102,22 +110,10 @@ def _store_cleaned(store: Store, cleaned: DataFrame, tally: DataFrame, found: qu
         kept = with_ping_date(cleaning.breadcrumbs(cleaned.where("dropped = 0"), BATCH))
         return new_trips, _merge(store.breadcrumb, kept, batches, dates)
 
-    def record_findings() -> tuple[str, ...]:
-        checked = quality.validate(tally, quality.RULES_AFTER_CLEANING, BATCH)
-        if new_findings := store.finding.insert_new(found.findings.union(checked.findings), batches):
-            log.warning("%d new findings in %s", new_findings, store.finding.path)
-        return found.failed_rules + checked.failed_rules
-
-    (new_trips, new_pings), failed_rules, _ = in_parallel(
-        store.spark,
-        insert_kept,
-        record_findings,
-        lambda: store.dropped_ping.insert_new(cleaned.where("dropped = 1"), batches),
-    )
-    return _logged(
-        PingLoad(row.batch, *row.outcomes, new_pings[row.batch], row.trips, new_trips[row.batch], failed_rules)
-        for row in counts
+    (new_trips, new_pings), _ = in_parallel(
+        store.spark, insert_kept, lambda: store.dropped_ping.insert_new(cleaned.where("dropped = 1"), batches)
     )
+    return [PingLoad(row.batch, *row.outcomes, new_pings[row.batch], row.trips, new_trips[row.batch]) for row in counts]
 
 
 def load_ping_messages(store: Store, ping_messages: DataFrame) -> list[PingLoad]:

@@ -42,20 +42,18 @@ def page_tables(pages: DataFrame) -> DataFrame:
 
     ``trip_id`` is the trip that the heading names, as text, and ``table_rows`` the markup of each row.
     """
-    page = F.col("page")
-    pairs = F.arrays_zip(markup.elements(page, "h2").alias("heading"), markup.elements(page, "table").alias("table"))
-    heading = F.get(markup.texts(F.array("section.heading"), strip_pieces=False), 0)
+    heading, table = markup.elements("page", "h2").alias("heading"), markup.elements("page", "table").alias("table")
     return (
         pages.where("fetch_error IS NULL")
-        .select(*REQUEST_COLUMNS, markup.visible(F.col("body")).alias("page"))
-        .select(*REQUEST_COLUMNS, F.posexplode(pairs).alias("section_no", "section"))
+        .select(*REQUEST_COLUMNS, markup.visible("body").alias("page"))
+        .select(*REQUEST_COLUMNS, F.posexplode(F.arrays_zip(heading, table)).alias("section_no", "section"))
         .where("section.heading IS NOT NULL AND section.table IS NOT NULL")
-        .withColumn("heading", computed_once(heading))
+        .withColumn("heading", F.explode(markup.texts("array(section.heading)", strip_pieces=False)))
         .select(
             *REQUEST_COLUMNS,
             "section_no",
             F.nullif(F.regexp_extract("heading", TRIP_IN_HEADING, 1), F.lit("")).alias("trip_id"),
-            computed_once(markup.elements(F.col("section.table"), "tr")).alias("table_rows"),
+            computed_once(markup.elements("section.table", "tr")).alias("table_rows"),
         )
     )
 
@@ -76,11 +74,11 @@ def page_sections(pages: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "data_rows": F.expr("greatest(size(table_rows) - 1, 0)"),
-                "width": F.size(markup.elements(F.get("table_rows", 0), "th")),
-                "cells": markup.elements(F.get("table_rows", 1), "td"),
+                "width": F.size(markup.elements("get(table_rows, 0)", "th")),
+                "cells": markup.elements("get(table_rows, 1)", "td"),
             }
         )
-        .withColumns({"outcome": outcome, "texts": markup.texts(F.col("cells"), strip_pieces=True)})
+        .withColumns({"outcome": outcome, "texts": markup.texts("cells", strip_pieces=True)})
         .withColumn("payload", F.expr("IF(outcome = 'ok', concat_ws('\\t', texts, trip_id), NULL)"))
         .drop("table_rows", "cells", "texts")
     )

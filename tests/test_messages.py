@@ -11,7 +11,6 @@ from decimal import Decimal
 from html.parser import HTMLParser
 
 import pytest
-from pyspark.sql import functions as F
 
 from buswake import schemas
 from buswake.analytics import deliveries, ridership
@@ -122,7 +121,7 @@ def test_stop_messages(spark):
 
 def test_replayed_pings_come_back_unchanged(spark, tmp_path):
     pings = [
-        raw_ping(1, 2**63 - 1, 0.1 + 0.2, trip=-(2**63), day='a"\\\n é', lat=5e-324, lon=1.7976931348623157e308),
+        raw_ping(1, 2**63 - 1, 0.1 + 0.2, trip=-(2**63), day='a"\\\n\u2028é', lat=5e-324, lon=1.7976931348623157e308),
         raw_ping(2, None, NAN, trip=None, vehicle=None, day=None, lat=math.inf, lon=-math.inf, hdop=None),
     ]
     published = sorted(rows_of(plans.publish_messages(spark, write_capture(tmp_path, raw_breadcrumb=pings))))
@@ -227,7 +226,7 @@ def test_page_sections(spark):
         <h2>TRIP 4</h2><table>{header}</table>
         <h2>TRIP 5</h2><table>{header}<tr><td>1</td></tr><tr><td>1</td><td>2</td></tr></table>
         <h2>TRIP&nbsp;6</h2><table></table>
-        <h2>TRIP 7</h2><table><tr><th>a<th>b<tr><td>1 < 2<td>&lt;b&gt; </table>
+        <h2>TRIP 7</h2><table><tr><th>a<th>b<tr><td>1 < 2<td>&lt;b&gt;\u2003</table>
         <h2>TRIP 8</h2>"""
     sections = responses.page_sections(answers(spark, [page, None, ""]))
     assert sorted(rows_of(sections.select("section_no", "trip_id", "data_rows", "outcome", "payload"))) == [
@@ -269,7 +268,7 @@ def test_elements_are_matched_as_with_a_stack(spark):
     kinds = ["<b>", "<B x=1>", "</b>", "</b >"]
     cases = [[f"{draw.choice(kinds)}{k}<br>" for k in range(n % 25)] for n in range(1000)]
     pages = frame(spark, "page string", [("".join(tags),) for tags in cases])
-    found = pages.select(markup.elements(F.col("page"), "b"))
+    found = pages.select(markup.elements("page", "b"))
     assert rows_of(found) == [(inner(tags),) for tags in cases]
 
 
@@ -277,8 +276,8 @@ def test_entities_decode_as_in_the_standard_library(spark):
     codes = [*range(300), 0xD800, 0xFDD0, 0xFFFE, 0x1F68C, 0x10FFFF, 0x110000, 10**30]
     texts = [f"&{name}x" for name in html.entities.html5] + [f"a&#00{code};b&#X{code:x} " for code in codes]
     texts += ["&", "&;", "&#", "&#;", "&#x;", "&#xg", "&#12a", "&unknown;", "&notit;", "&amp;lt;", "a && b"]
-    texts += ["　&nbsp;"]
-    decoded = frame(spark, "cell string", [(text,) for text in texts]).select(markup.texts(F.array("cell"), True))
+    texts += ["\u3000&nbsp;"]
+    decoded = frame(spark, "cell string", [(text,) for text in texts]).select(markup.texts("array(cell)", True))
     assert rows_of(decoded) == [([html.unescape(text).strip()],) for text in texts]
 
 

@@ -42,7 +42,7 @@ ODD_DOCUMENTS = [
     (1, ""),
     (2, " \t\r\n"),
     (3, "One"),
-    (4, "Ünïcode, İstanbul ΟΔΟΣ é 😀 a b <|endoftext|> it's 3.14!"),
+    (4, "Ünïcode, İstanbul ΟΔΟΣ e\u0301 😀 a\u00a0b <|endoftext|> it's 3.14!"),
     (7, prose(1, 30_000)),
     (8, "twice the same"),
     (8, "twice the same"),

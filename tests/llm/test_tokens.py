@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from buswake.llm import tokens
 from tests.llm.support import ODD_DOCUMENTS, token_ids, tokenizer_path
 
-SCRAPS = [*"abZÉßÿİΣ×'<|>.,! \t\n\x1c\x85 ́ 012", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "the"]
+SCRAPS = [*"abZÉßÿİΣ×'<|>.,! \t\n\x1c\x85\u00a0\u0301\u2028012", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "the"]
 TEXTS = st.lists(st.lists(st.sampled_from(SCRAPS) | st.characters(codec="utf-8"), max_size=30).map("".join), min_size=1)
 
 

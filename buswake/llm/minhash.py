@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from buswake.llm.ragged import Ragged, offsets_of, run_starts, text_slices
-from buswake.llm.words import hash_range, hashed_words, mix, ngram_hashes
+from buswake.llm.words import hash_range, hashed_words, map_texts, mix, ngram_hashes
 
 
 def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -26,7 +26,7 @@ def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
             sets = Ragged(hashes.view(np.int64), offsets)
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": sets.to_lists()})
 
-    return texts.mapInArrow(compute, "doc_id bigint, shingles array<bigint>")
+    return map_texts(texts, compute, "doc_id bigint, shingles array<bigint>")
 
 
 def sketches(texts: DataFrame, shingle_words: int, bands: int, band_rows: int) -> DataFrame:
@@ -46,7 +46,7 @@ def sketches(texts: DataFrame, shingle_words: int, bands: int, band_rows: int) -
                 }
             )
 
-    return texts.mapInArrow(compute, "doc_id bigint, n_shingles bigint, set_digest binary, buckets array<bigint>")
+    return map_texts(texts, compute, "doc_id bigint, n_shingles bigint, set_digest binary, buckets array<bigint>")
 
 
 def shingles(texts: pa.Array, shingle_words: int) -> Ragged:

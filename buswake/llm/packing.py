@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from buswake.llm.ragged import Ragged, offsets_of, text_slices
 from buswake.llm.tokens import TextEncoder
-from buswake.llm.words import id_and_text
+from buswake.llm.words import id_and_text, map_texts
 from buswake.operators.joins import sized
 from buswake.session import spread, stage_width, staged
 
@@ -54,7 +54,7 @@ def token_pieces(
                 }
             )
 
-    return spread(id_and_text(docs)).mapInArrow(cut, _PIECE)
+    return map_texts(spread(id_and_text(docs)), cut, _PIECE)
 
 
 def best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from buswake.llm.ragged import Ragged, run_starts, text_slices
 from buswake.llm.site_priors import with_site_posteriors
-from buswake.llm.words import id_and_text, ngram_hashes, split_words
+from buswake.llm.words import id_and_text, map_texts, ngram_hashes, split_words
 from buswake.operators.joins import lookup_table, sized
 from buswake.session import spread, staged
 
@@ -63,7 +63,7 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, max_training_rows: int =
         for batch in text_slices(batches):
             yield pa.record_batch({"good": batch["good"], "features": list(text_features(batch["text"], lexicon))})
 
-    rows = sorted(sample.mapInArrow(describe, "good boolean, features array<double>").collect())
+    rows = sorted(map_texts(sample, describe, "good boolean, features array<double>").collect())
     width = text_features(pa.array([""]), ()).shape[1]
     features = np.array([row.features for row in rows]).reshape(-1, width)
     return TextModel(lexicon, tuple(_fit_logistic(features, np.array([row.good for row in rows], float)).tolist()))
@@ -89,7 +89,7 @@ def classify(
 
     located = docs.select("doc_id", "text", host, path).toDF("doc_id", "text", "host", "path")
     texts = spread(id_and_text(located, "CAST(host AS string)", "CAST(path AS string)"))
-    scored = staged(texts.mapInArrow(score, "doc_id bigint, host string, path string, text_score double"), "scores")
+    scored = staged(map_texts(texts, score, "doc_id bigint, host string, path string, text_score double"), "scores")
     return with_site_posteriors(scored).select(
         "doc_id", "text_score", "host_posterior", "path_posterior", "score", (F.col("score") >= threshold).alias("kept")
     )
@@ -153,7 +153,7 @@ def _learn_lexicon(sample: DataFrame) -> tuple[str, ...]:
     share = F.try_divide(bad, bad + good)
     likelihood = bad * F.log(share / usual) + F.coalesce(good * F.log((1 - share) / (1 - usual)), F.lit(0))
     telling = (
-        sample.mapInArrow(count_terms, "term string, good bigint, bad bigint")
+        map_texts(sample, count_terms, "term string, good bigint, bad bigint")
         .where("term != ''")
         .groupBy("term")
         .agg(share.alias("share"), likelihood.alias("likelihood"))

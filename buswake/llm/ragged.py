@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Tasks work on this much text at a time, which bounds their memory whatever Spark's batch size is.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # What a row costs besides its text, so that a slice of empty texts is bounded as well.
 _ROW_BYTES = 256

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buswake.llm import rans
 from buswake.llm.ragged import Ragged, offsets_of, text_slices
 from buswake.llm.tokens import TextEncoder
-from buswake.llm.words import id_and_text
+from buswake.llm.words import id_and_text, map_texts
 from buswake.operators.joins import sized
 from buswake.session import stage_width, staged
 from buswake.sources.task_files import TaskFolder
@@ -73,7 +73,7 @@ def write_token_files(
             written += len(tokens)
 
     ordered = id_and_text(docs).repartitionByRange(stage_width(spark), "doc_id").sortWithinPartitions("doc_id", "text")
-    listing = staged(ordered.mapInArrow(write, "file string, task bigint, before bigint, n_tokens bigint"), "files")
+    listing = staged(map_texts(ordered, write, "file string, task bigint, before bigint, n_tokens bigint"), "files")
     totals = np.array(sorted(listing.groupBy("task").sum("n_tokens").collect()), np.int64).reshape(-1, 2)
     task_starts = spark.createDataFrame(pa.table({"task": totals[:, 0], "earlier": offsets_of(totals[:, 1])[:-1]}))
     manifest = listing.join(sized(task_starts, len(totals)), "task")

@@ -1,6 +1,6 @@
 """Words and word n-grams of a batch of texts, as integers."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,9 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from buswake.llm.ragged import Ragged
+from buswake.llm.ragged import SLICE_BYTES, Ragged
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
@@ -16,6 +18,17 @@ def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "coalesce(CAST(text AS string), '') AS text", *more)
 
 
+def map_texts(texts: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow``, after lowering the session's size of Arrow batches to that of a slice, unless one was chosen.
+
+    Ten thousand documents, which is Spark's batch, would otherwise lie in several buffers outside the heap.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, SLICE_BYTES)
+    return texts.mapInArrow(function, schema)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words between ASCII white space, and each text as places in that vocabulary.
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buswake.llm.ragged import Ragged, offsets_of, run_starts, text_slices
-from buswake.llm.words import hash_range, hashed_words, id_and_text, ngram_hashes
+from buswake.llm.words import hash_range, hashed_words, id_and_text, ngram_hashes, sorted_hashes
 from buswake.session import spread, stage_width
 
 # Text per block. The count table gets one partition for as much text, so both fit in a task at any scale.
@@ -129,7 +129,9 @@ def _explode_blocks(batches: Iterator[pa.RecordBatch], order: int, partitions: i
 def _count_and_join(entries: pa.Table) -> pa.Table:
     """Sum the entries that bring counts into one partition of the count table, and answer those that name a block."""
     runs = [np.cumsum(_decompress(gaps.as_py())) for gaps in entries["ngrams"]]
-    ngrams, matches = np.unique(np.concatenate(runs), return_inverse=True)
+    ngrams, places = sorted_hashes(np.concatenate(runs))
+    matches = np.empty_like(places)
+    matches[places] = np.cumsum(run_starts(ngrams)) - 1
     matches = list(Ragged(matches, offsets_of([len(run) for run in runs])).rows())
     totals = np.zeros(len(ngrams), np.uint64)
     for match, counts in zip(matches, entries["counts"].to_pylist()):
@@ -144,19 +146,23 @@ def _score_block(block: pa.Table, joined: pa.Table, order: int, backoff: float,
     if block.num_rows != 1 or not joined.num_rows:
         raise RuntimeError("The documents changed while they were being scored")
     doc_ids, words, ends, hashes = _ngrams(block["documents"][0].as_py(), order)
-    owners = words.owners
+    owners = words.owners.astype(np.int32)
     totals = np.concatenate([_decompress(run) for run in joined.sort_by("partition")["counts"].to_pylist()])
-    entry = np.unique(hashes, return_inverse=True)[1] + len(_EMPTY_NGRAM)
+    ngrams, places = sorted_hashes(hashes)
+    in_order = totals[np.cumsum(run_starts(ngrams))].astype(float)
+    if leave_out:
+        in_document = run_starts(ngrams, np.concatenate([owners[at] for at in ends])[places])
+        own = np.diff(np.flatnonzero(in_document), append=len(ngrams))
+        in_order -= np.repeat(own, own)
+    counts = np.empty_like(in_order)
+    counts[places] = in_order
 
     context = np.full(len(owners), float(totals[0])) - leave_out * words.lengths[owners]
     score, found = 1 / (context + 1), []
-    for at, entries in zip(ends, Ragged(entry, offsets_of([at.sum() for at in ends])).rows()):
+    for at, of_order in zip(ends, Ragged(counts, offsets_of([at.sum() for at in ends])).rows()):
         count = np.zeros(len(owners))
-        count[at] = totals[entries]
-        if leave_out:
-            _, same, own = np.unique(entries * len(doc_ids) + owners[at], return_inverse=True, return_counts=True)
-            count[at] -= own[same]
-        score[at] *= backoff
+        count[at] = of_order
+        np.multiply(score, backoff, out=score, where=at)
         found.append(count > 0)
         np.divide(count, context, out=score, where=found[-1])
         context = np.roll(count, 1)
@@ -174,9 +180,9 @@ def _score_block(block: pa.Table, joined: pa.Table, order: int, backoff: float,
 
 def _compress(values: np.ndarray) -> bytes:
     """64-bit integers, byte by byte: first all their lowest bytes, and so on. The highest are nearly all zero."""
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.copy()
     stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    parts = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    parts = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([*parts, stream.flush()])
 
 

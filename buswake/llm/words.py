@@ -73,3 +73,19 @@ def hash_range(hashes: np.ndarray, ranges: int) -> np.ndarray:
     """Which of so many equal ranges each hash lies in. Sorted hashes give sorted ranges."""
     half = np.uint64(32)
     return ((hashes >> half) * np.uint64(ranges) >> half).astype(np.int64)
+
+
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes in ascending order, equal ones in the order given, and the place that each came from.
+
+    Sorting values is several times as fast as sorting places. So the places ride along in the lowest bits, and
+    a second sort, which has next to nothing to do, puts right the few hashes that differ only there.
+    """
+    place_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    places = hashes & ~place_bits
+    places |= np.arange(len(hashes), dtype=np.uint64)
+    places.sort()
+    places = (places & place_bits).view(np.int64)
+    nearly = hashes[places]
+    repair = np.argsort(nearly, kind="stable")
+    return nearly[repair], places[repair]

@@ -9,12 +9,16 @@ No task ever holds the model. It is a count table, partitioned by the hash of th
 3. The joined counts return to their block, where every word is scored and the scores are summed per document.
 
 A corpus has about two distinct n-grams per word, and a Spark row for each would shuffle ten times the text.
-So the entries that go from one block to one partition travel together, as two compressed columns.
+So the entries that go from one block to one partition travel together, as two compressed columns. To keep
+those runs long, nothing is ever split more than `FAN_OUT` ways: where the table has more partitions, step 2
+goes through relays, each of which sums the runs of some blocks over a wider range of hashes and splits that.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from math import ceil, log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +35,14 @@ from buswake.session import spread, stage_width
 # Text per block. The count table gets one partition for as much text, so both fit in a task at any scale.
 BLOCK_BYTES = 6 << 20
 
+# One shuffle serves 25 GB of text, and one level of relays 100 TB.
+FAN_OUT = 4096
+
 # The hash of the n-gram without words, whose count is the number of words.
 _EMPTY_NGRAM = np.zeros(1, np.uint64)
 
-_ENTRIES = "partition bigint, block bigint, ngrams binary, counts binary"
+_ENTRIES = "receiver bigint, sender bigint, ngrams binary, counts binary"
+_ANSWERS = "receiver bigint, sender bigint, counts binary"
 _SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, n_full_order bigint, log10_score double"
 
 
@@ -44,6 +52,7 @@ def score_documents(
     order: int = 3,
     backoff: float = 0.4,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Score every document by the counts of ``training``, or else by those of all the other documents.
 
@@ -59,15 +68,15 @@ def score_documents(
     """
     corpora = [id_and_text(corpus) for corpus in (docs, training) if corpus is not None]
     text_bytes = sum(corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0 for corpus in corpora)
-    explode = partial(_explode_blocks, order=order, partitions=text_bytes // block_bytes + 1)
+    first_hop, *relayed = _route(text_bytes // block_bytes + 1, fan_out)
+    explode = partial(_explode_blocks, order=order, hop=first_hop)
 
     # Both uses of the blocks read this one shuffle.
     blocks = _blocks(corpora[0], block_bytes).repartition(stage_width(docs.sparkSession), "block")
     entries = blocks.mapInArrow(explode, _ENTRIES)
     if training is not None:
-        counted = _blocks(corpora[1], block_bytes).mapInArrow(explode, _ENTRIES).drop("block")
+        counted = _blocks(corpora[1], block_bytes).mapInArrow(explode, _ENTRIES).drop("sender")
         entries = entries.drop("counts").unionByName(counted, allowMissingColumns=True)
-    joined = entries.groupBy("partition").applyInArrow(_count_and_join, "partition bigint, block bigint, counts binary")
     leave_out = training is None
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
@@ -75,12 +84,83 @@ def score_documents(
 
     return (
         blocks.groupBy("block")
-        .cogroup(joined.groupBy("block"))
+        .cogroup(_joined(entries, relayed).groupBy("sender"))
         .applyInArrow(score, _SCORES)
         .withColumn("perplexity", F.expr("power(10, -try_divide(log10_score, n_words))"))
     )
 
 
+class _Hop(NamedTuple):
+    """A shuffle into so many ranges of hashes, each shared by so many receivers. The last has one per range."""
+
+    ranges: int
+    receivers: int
+
+    def send(self, sender: int, ngrams: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Distinct n-grams in ascending order of hash, with their counts, as one row per receiver."""
+        receiver = hash_range(ngrams, self.ranges) * self.receivers + sender % self.receivers
+        starts = np.flatnonzero(run_starts(receiver))
+        runs = [slice(*run) for run in pairwise([*starts, len(ngrams)])]
+        return pa.table(
+            {
+                "receiver": receiver[starts],
+                "sender": pa.repeat(sender, len(runs)),
+                "ngrams": [_compress(np.diff(ngrams[run], prepend=np.uint64(0))) for run in runs],
+                "counts": [_compress(counts[run]) for run in runs],
+            }
+        )
+
+
+def _route(partitions: int, fan_out: int) -> list[_Hop]:
+    """The fewest hops that end in at least so many partitions."""
+    hops = max(ceil(log(partitions, fan_out)), 1)
+    ways = ceil(partitions ** (1 / hops))
+    return [_Hop(ways**hop, ways ** (hops - hop)) for hop in range(1, hops + 1)]
+
+
+def _joined(entries: DataFrame, hops: list[_Hop]) -> DataFrame:
+    """For each run of entries that names a sender, the counts of its n-grams in the whole corpus."""
+    if not hops:
+        return entries.groupBy("receiver").applyInArrow(lambda runs: _CountTable(runs).answers(), _ANSWERS)
+
+    def pass_on(runs: pa.Table) -> pa.Table:
+        table = _CountTable(runs)
+        return hops[0].send(runs["receiver"][0].as_py(), table.ngrams, table.counts)
+
+    relays = entries.repartition(stage_width(entries.sparkSession), "receiver").groupBy("receiver")
+    returned = _joined(relays.applyInArrow(pass_on, _ENTRIES), hops[1:]).groupBy("sender")
+    return relays.cogroup(returned).applyInArrow(lambda runs, back: _CountTable(runs).answers(_counts(back)), _ANSWERS)
+
+
+class _CountTable:
+    """The distinct ``ngrams`` of some runs of entries, and their ``counts`` over the runs that bring any."""
+
+    def __init__(self, entries: pa.Table):
+        self._entries = entries
+        runs = [np.cumsum(_decompress(gaps.as_py())) for gaps in entries["ngrams"]]
+        ngrams, places = sorted_hashes(np.concatenate(runs))
+        is_first, rows = run_starts(ngrams), np.empty_like(places)
+        rows[places] = np.cumsum(is_first) - 1
+        self._rows = list(Ragged(rows, offsets_of([len(run) for run in runs])).rows())
+        self.ngrams = ngrams[is_first]
+        self.counts = np.zeros_like(self.ngrams)
+        for rows, counts in zip(self._rows, entries["counts"].to_pylist()):
+            if counts is not None:
+                np.add.at(self.counts, rows, _decompress(counts))
+
+    def answers(self, totals: np.ndarray | None = None) -> pa.Table:
+        """Join the runs that name a sender to this table's counts, or to other ``totals`` for its n-grams."""
+        totals, asking = self.counts if totals is None else totals, self._entries["sender"].is_valid()
+        joined = [_compress(totals[rows]) for rows, asks in zip(self._rows, asking.to_pylist()) if asks]
+        addresses = self._entries.select(["receiver", "sender"]).filter(asking)
+        return addresses.append_column("counts", pa.array(joined, pa.binary()))
+
+
+def _counts(answers: pa.Table) -> np.ndarray:
+    """All answers to one sender, in the order in which it sent its n-grams."""
+    return np.concatenate([_decompress(run) for run in answers.sort_by("receiver")["counts"].to_pylist()])
+
+
 def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     """Documents as compressed Arrow batches. They are sorted first, so that a retried task forms the same blocks."""
 
@@ -107,39 +187,12 @@ def _ngrams(documents: bytes, order: int) -> tuple[pa.Array, Ragged, list[np.nda
     return batch["doc_id"], words, ends, hashes
 
 
-def _explode_blocks(batches: Iterator[pa.RecordBatch], order: int, partitions: int) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams and their counts, in ascending order of hash, as one row per partition."""
+def _explode_blocks(batches: Iterator[pa.RecordBatch], order: int, hop: _Hop) -> Iterator[pa.RecordBatch]:
     for block, documents in (row for batch in batches for row in zip(batch["block"], batch["documents"])):
         _, words, _, hashes = _ngrams(documents.as_py(), order)
         ngrams, counts = np.unique(hashes, return_counts=True)
-        ngrams, counts = np.append(_EMPTY_NGRAM, ngrams), np.append(len(words.values), counts)
-        partition = hash_range(ngrams, partitions)
-        starts = np.flatnonzero(run_starts(partition))
-        runs = [slice(*run) for run in pairwise([*starts, len(ngrams)])]
-        yield pa.record_batch(
-            {
-                "partition": partition[starts],
-                "block": pa.repeat(block, len(runs)),
-                "ngrams": [_compress(np.diff(ngrams[run], prepend=np.uint64(0))) for run in runs],
-                "counts": [_compress(counts[run]) for run in runs],
-            }
-        )
-
-
-def _count_and_join(entries: pa.Table) -> pa.Table:
-    """Sum the entries that bring counts into one partition of the count table, and answer those that name a block."""
-    runs = [np.cumsum(_decompress(gaps.as_py())) for gaps in entries["ngrams"]]
-    ngrams, places = sorted_hashes(np.concatenate(runs))
-    matches = np.empty_like(places)
-    matches[places] = np.cumsum(run_starts(ngrams)) - 1
-    matches = list(Ragged(matches, offsets_of([len(run) for run in runs])).rows())
-    totals = np.zeros(len(ngrams), np.uint64)
-    for match, counts in zip(matches, entries["counts"].to_pylist()):
-        if counts is not None:
-            np.add.at(totals, match, _decompress(counts))
-    asking = entries["block"].is_valid()
-    answers = [_compress(totals[match]) for match, asks in zip(matches, asking.to_pylist()) if asks]
-    return entries.select(["partition", "block"]).filter(asking).append_column("counts", pa.array(answers, pa.binary()))
+        entries = hop.send(block.as_py(), np.append(_EMPTY_NGRAM, ngrams), np.append(len(words.values), counts))
+        yield from entries.to_batches()
 
 
 def _score_block(block: pa.Table, joined: pa.Table, order: int, backoff: float, leave_out: bool) -> pa.Table:
@@ -147,7 +200,7 @@ def _score_block(block: pa.Table, joined: pa.Table, order: int, backoff: float,
         raise RuntimeError("The documents changed while they were being scored")
     doc_ids, words, ends, hashes = _ngrams(block["documents"][0].as_py(), order)
     owners = words.owners.astype(np.int32)
-    totals = np.concatenate([_decompress(run) for run in joined.sort_by("partition")["counts"].to_pylist()])
+    totals = _counts(joined)
     ngrams, places = sorted_hashes(hashes)
     in_order = totals[np.cumsum(run_starts(ngrams))].astype(float)
     if leave_out:

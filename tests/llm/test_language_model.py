@@ -1,9 +1,11 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from buswake.llm.language_model import score_documents
+from buswake.llm.words import sorted_hashes
 from tests.llm.support import ODD_DOCUMENTS, documents, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -40,22 +42,30 @@ def test_a_worked_example(spark):
     assert row[:5] == (1, 4, 1, 0, pytest.approx(math.log10(a * b * c * x)))
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_each_document_is_scored_by_all_others_across_blocks_and_partitions(spark, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 100), (4, 100), (3, 3)])
+def test_each_document_is_scored_by_all_others_across_blocks_partitions_and_relays(spark, order, fan_out):
     everything = sum((ngrams(text, order) for _, text in reversed(CORPUS)), Counter())
     expected = []
     for doc_id, text in CORPUS:
         elsewhere = Counter({gram: everything[gram] - own for gram, own in ngrams(text, order).items()})
         expected.append(expected_row(doc_id, text, elsewhere, order))
-    assert_same_rows(score_documents(documents(spark, CORPUS), order=order, block_bytes=9000), expected)
+    scores = score_documents(documents(spark, CORPUS), order=order, block_bytes=9000, fan_out=fan_out)
+    assert_same_rows(scores, expected)
 
 
 @pytest.mark.parametrize("training", [CORPUS[100:], []])
 def test_scoring_by_another_corpus(spark, training):
     counts = sum((ngrams(text, 3) for _, text in training), Counter())
-    scores = score_documents(documents(spark, CORPUS[:100]), documents(spark, training), block_bytes=9000)
+    scores = score_documents(documents(spark, CORPUS[:100]), documents(spark, training), block_bytes=9000, fan_out=8)
     assert_same_rows(scores, [expected_row(*row, counts, 3) for row in CORPUS[:100]])
 
 
 def test_a_corpus_without_words(spark):
     assert rows_of(score_documents(documents(spark, [(1, None)]))) == [(1, 0, 0, 0, 0.0, None)]
+
+
+def test_hashes_that_differ_only_in_their_lowest_bits_are_sorted_too():
+    draw = np.random.default_rng(1)
+    hashes = draw.integers(0, 8, 5000, np.uint64) << np.uint64(61) | draw.integers(0, 50, 5000, np.uint64)
+    ordered, places = sorted_hashes(hashes)
+    assert np.array_equal(places, np.argsort(hashes, kind="stable")) and np.array_equal(ordered, hashes[places])

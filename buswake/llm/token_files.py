@@ -33,6 +33,9 @@ MANIFEST = "manifest.parquet"
 BLOCK_TOKENS = 1 << 20
 FILE_TOKENS = 8 * BLOCK_TOKENS
 
+# The encoder goes through its whole cache for every slice of text, so larger slices are cheaper.
+_SLICE_BYTES = 6 << 20
+
 _MAGIC = b"RANSTOK1"
 _HEADER = "<8sQQQI"
 _HEADER_BYTES = struct.calcsize(_HEADER)
@@ -64,7 +67,8 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, written = TaskContext.get().partitionId(), 0
-        encoded = ((batch["doc_id"], encoder.encode(batch["text"], end_id)) for batch in text_slices(batches))
+        slices = text_slices(batches, _SLICE_BYTES)
+        encoded = ((batch["doc_id"], encoder.encode(batch["text"], end_id)) for batch in slices)
         for number, (documents, tokens) in enumerate(_file_contents(encoded, file_tokens)):
             name = f"tokens-{task:06d}-{number:06d}.rans"
             with target.writing(name) as stream:

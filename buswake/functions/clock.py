@@ -5,6 +5,7 @@ session's time zone, which moves it on daylight-saving days. These expressions a
 """
 
 from datetime import time
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,7 +34,9 @@ def service_date(opd_date: str = "opd_date") -> Column:
 
     def date(day_digits: int) -> str:
         year = f"nullif(substr({opd_date}, {day_digits + 4}, 4), '0000')"
-        month = f"map({months})[upper(substr({opd_date}, {day_digits + 1}, 3))]"
+        name = f"substr({opd_date}, {day_digits + 1}, 3)"
+        capitals = f"translate({name}, '{ascii_lowercase}', '{ascii_uppercase}')"
+        month = f"coalesce(map({months})[{name}], map({months})[{capitals}])"
         return f"try_cast(concat({year}, {month}, substr({opd_date}, 1, {day_digits})) AS date)"
 
     return F.expr(

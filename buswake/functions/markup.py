@@ -84,7 +84,7 @@ def _decoded_token() -> str:
                          WHEN code BETWEEN {0xD800} AND {0xDFFF} OR code > {0x10FFFF} THEN '\N{REPLACEMENT CHARACTER}'
                          WHEN code BETWEEN {0xFDD0} AND {0xFDEF} OR code % {0x10000} >= {0xFFFE} THEN ''
                          ELSE decode(unhex(lpad(hex(code), 8, '0')), 'UTF-32') END"""
-    numbered = let("code", f"bigint(conv({digits}, IF(token ILIKE '&#x%', 16, 10), 10))", character)
+    numbered = let("code", f"bigint(conv({digits}, IF(token RLIKE '^&#[xX]', 16, 10), 10))", character)
     return f"""CASE WHEN token LIKE '&#%' THEN {numbered}
                     WHEN token LIKE '&%' THEN {let("entities", _literal(html5, "map<string, string>"), named)}
                     ELSE token END"""

@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from buswake.functions.clock import to_clock
@@ -81,19 +81,18 @@ def load_pings(store: Store, raw: DataFrame, rules: Sequence[quality.Rule] = qua
             return cleaned, checkpoint(cleaning.tally(cleaned, BATCH))
 
         found, (cleaned, tally) = in_parallel(store.spark, lambda: quality.validate(raw, rules, BATCH, sample), clean)
-        checked, reports = in_parallel(
+        counts = _batch_counts(tally)
+        failed_rules, reports = in_parallel(
             store.spark,
-            lambda: quality.validate(tally, quality.RULES_AFTER_CLEANING, BATCH),
-            lambda: _store_cleaned(store, cleaned, tally),
+            lambda: _store_findings(store, found, tally, [row.batch for row in counts]),
+            lambda: _store_cleaned(store, cleaned, tally, counts),
         )
-    batches = [report.batch for report in reports]
-    if new_findings := store.finding.insert_new(found.findings.union(checked.findings), batches):
-        log.warning("%d new findings in %s", new_findings, store.finding.path)
-    return _logged(replace(report, failed_rules=found.failed_rules + checked.failed_rules) for report in reports)
+    return _logged(replace(report, failed_rules=failed_rules) for report in reports)
 
 
-def _store_cleaned(store: Store, cleaned: DataFrame, tally: DataFrame) -> list[PingLoad]:
-    counts = (
+def _batch_counts(tally: DataFrame) -> list[Row]:
+    """Each ``batch`` with the ``outcomes`` of its pings, its number of ``trips`` and the ``dates`` that it touches."""
+    return (
         tally.groupBy("batch")
         .agg(
             F.struct(*cleaning.outcome_counters("IF(second IS NULL, pings, 0)")).alias("outcomes"),
@@ -102,6 +101,17 @@ def _store_cleaned(store: Store, cleaned: DataFrame, tally: DataFrame) -> list[P
         )
         .collect()
     )
+
+
+def _store_findings(store: Store, found: quality.Validation, tally: DataFrame, batches: list[int]) -> tuple[str, ...]:
+    """Store what was found in the raw pings and what their tally shows. Returns the rules that failed."""
+    checked = quality.validate(tally, quality.RULES_AFTER_CLEANING, BATCH)
+    if new_findings := store.finding.insert_new(found.findings.union(checked.findings), batches):
+        log.warning("%d new findings in %s", new_findings, store.finding.path)
+    return found.failed_rules + checked.failed_rules
+
+
+def _store_cleaned(store: Store, cleaned: DataFrame, tally: DataFrame, counts: list[Row]) -> list[PingLoad]:
     batches, dates = [row.batch for row in counts], sorted({day for row in counts for day in row.dates})
 
     def insert_kept() -> tuple[Counter, Counter]:

@@ -40,7 +40,7 @@ def fetch_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed fetch and whether a rerun made up for it. Writes each day's list of failed vehicles."""
-    feeds = new_feeds(spark)
+    feeds, answers = new_feeds(spark), spread(read_table(spark, data_dir, "breadcrumb_response"))
 
     def report(feed: str, outcomes: DataFrame) -> DataFrame:
         known = checkpoint(outcomes.distinct())
@@ -49,7 +49,7 @@ def fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
     pings, stops = in_parallel(
         spark,
-        partial(report, PING_FEED, responses.ping_outcomes(read_table(spark, data_dir, "breadcrumb_response"))),
+        partial(report, PING_FEED, responses.ping_outcomes(answers)),
         partial(report, STOP_FEED, responses.page_outcomes(read_table(spark, data_dir, "stop_page"))),
     )
     return pings.union(stops)

@@ -49,7 +49,9 @@ class Documents:
     def __init__(self, spark: SparkSession, folder: str, suffix: str):
         self._folder, self._suffix = TaskFolder(spark, folder), suffix
         seen = Observation()
-        listing = checkpoint(_listing(spark, self._folder, suffix).observe(seen, F.max("bytes").alias("largest")))
+        name = f"left(file, length(file) - {len(suffix)}) AS name"
+        named = list_files(spark, self._folder, suffix).selectExpr(name, "bytes")
+        listing = checkpoint(named.observe(seen, F.max("bytes").alias("largest")))
         self.any_cut = (seen.get["largest"] or 0) > PART_BYTES
         self.parts = listing.selectExpr("name", "0 AS part", "0L AS start", "bytes AS end", "true AS whole")
         if self.any_cut:
@@ -114,15 +116,15 @@ def join_fragments(documents: DataFrame, fragments: str, folder: str, suffix: st
     return sum(row.files for row in dealt.mapInArrow(join, "files bigint").collect())
 
 
-def _listing(spark: SparkSession, folder: TaskFolder, suffix: str) -> DataFrame:
-    """The ``name`` and size in ``bytes`` of each document, dealt over all tasks. The driver never sees the list."""
+def list_files(spark: SparkSession, folder: TaskFolder, *suffixes: str) -> DataFrame:
+    """Each ``file`` with one of the suffixes, as a relative path, and its size in ``bytes``, dealt over all tasks."""
 
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def walk(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in folder.walk():
-            if sizes := {path[: -len(suffix)]: size for path, size in found.items() if path.endswith(suffix)}:
-                yield pa.record_batch({"name": list(sizes), "bytes": list(sizes.values())})
+            if sizes := {path: size for path, size in found.items() if path.endswith(suffixes)}:
+                yield pa.record_batch({"file": list(sizes), "bytes": list(sizes.values())})
 
-    listed = spark.range(1, numPartitions=1).mapInArrow(list_files, "name string, bytes bigint")
+    listed = spark.range(1, numPartitions=1).mapInArrow(walk, "file string, bytes bigint")
     return listed.repartition(stage_width(spark))
 
 

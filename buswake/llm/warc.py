@@ -16,11 +16,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from buswake.llm import warc_format
 from buswake.llm.ragged import SLICE_BYTES
 from buswake.operators.joins import lookup_table
-from buswake.session import spread, stage_width
-from buswake.sources.task_files import TaskFolder, locate
+from buswake.session import spread
+from buswake.sources.documents import list_files
+from buswake.sources.task_files import TaskFolder
 
 MIN_REVISIT_BYTES = 1000
 FILE_BYTES = 1 << 30
+SUFFIXES = (".warc", ".warc.gz")
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -97,24 +99,23 @@ def write_archives(
     return ordered.mapInArrow(write, "records bigint").agg(F.sum("records")).first()[0] or 0
 
 
-def read_archives(spark: SparkSession, folder: str, pattern: str = "*.{warc,warc.gz}") -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
     """Every sound record and every gap of the archives at or below a folder. A task streams one file at a time.
 
     Each row has its ``file``, ``offset`` and ``length``. A gap has its ``damage`` and nothing else. A record has a
     null there, and its ``record_type``, ``record_id``, ``refers_to``, ``captured_at``, ``url``, ``page_id`` and
-    ``payload``; a field that is absent or unreadable is null. An empty file or folder gives no rows.
+    ``payload``; a field that is absent or unreadable is null. An empty file or folder gives no rows. Files are
+    named relative to the folder, and are read even where a name starts with an underscore or a dot.
     """
+    source = TaskFolder(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uri for batch in batches for uri in batch["file"].to_pylist()):
-            file_system, path = locate(uri)
-            with file_system.open_input_file(path) as stream:
-                yield from _batches(uri, warc_format.scan(stream))
+        for file in (file for batch in batches for file in batch["file"].to_pylist()):
+            with source.reading(file) as stream:
+                yield from _batches(file, warc_format.scan(stream))
 
-    listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
     return (
-        listing.select(F.col("_metadata.file_path").alias("file"))
-        .repartition(stage_width(spark))
+        list_files(spark, source, *suffixes)
         .mapInArrow(read, from_arrow_schema(_FOUND))
         .withColumn("captured_at", F.col("captured_at").try_cast("timestamp"))
         .withColumn("page_id", F.col("page_id").try_cast("long"))
@@ -162,10 +163,10 @@ def _member(date: str, content_key: bytes, page_id: int, url: str, payload: byte
     return warc_format.gzip_member(fields, _HTTP_HEADER % len(payload) + (b"" if is_revisit else payload))
 
 
-def _batches(uri: str, found: Iterable[warc_format.Record | warc_format.Gap]) -> Iterator[pa.RecordBatch]:
+def _batches(file: str, found: Iterable[warc_format.Record | warc_format.Gap]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for item in found:
-        row = {"file": uri, "offset": item.offset, "length": item.length}
+        row = {"file": file, "offset": item.offset, "length": item.length}
         if isinstance(item, warc_format.Gap):
             row["damage"] = item.damage
         else:

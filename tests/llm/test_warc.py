@@ -63,6 +63,14 @@ def test_salvage_logs_the_gaps_of_all_files(spark, tmp_path):
     ]
 
 
+def test_no_archive_is_passed_over_for_its_name(spark, tmp_path):
+    names = ["_a.warc.gz", ".b.warc.gz", "_retry/c.warc.gz", "day=1/100% [d].warc.gz"]
+    for name, member in zip([*names, "notes.txt"], members(compressed=True)):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(member)
+    assert_same_rows(warc.read_archives(spark, str(tmp_path)).select("file", "payload"), list(zip(names, BLOCKS)))
+
+
 def test_pages_come_back_and_only_large_copies_are_revisits(spark, tmp_path):
     large, small, url = "é" * 500, "x" * 999, "https://pages.example/"
     html = {1: large, 2: large, 9: large, 3: small, 4: small, 5: None, 6: "", 7: prose(1, 400_000), None: large}

@@ -4,10 +4,12 @@ import logging
 import threading
 import time
 from abc import ABC, abstractmethod
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -64,6 +66,7 @@ class Subscriber(ABC):
         self.messages, self.store, self.folder, self.idle_s = messages, store, folder, idle_s
         self.marks = Marks(store.spark, folder)
         self.received = self.marks.recall(Received)
+        self._drained_at: Received | None = None
         self._busy = threading.Lock()
         self._stopping = threading.Event()
         self._last_intake = time.monotonic()
@@ -75,9 +78,12 @@ class Subscriber(ABC):
         restart in the middle of a burst.
         """
         query = start_stream(self.messages, self.folder, self._receive, follow)
+        self._drained_at = None
+        if follow:
+            threading.Thread(target=self._note_drains, args=[query], daemon=True).start()
         try:
-            self._watch(query, follow, poll_s)
-            caught_up = not query.isActive or not query.status["isDataAvailable"]
+            self._watch(query, poll_s)
+            caught_up = not query.isActive or self._is_drained(query)
         finally:
             query.stop()
         if end or caught_up:
@@ -101,7 +107,7 @@ class Subscriber(ABC):
         """A value that changes whenever there is something new to settle."""
         return self.received
 
-    def _watch(self, query: StreamingQuery, follow: bool, poll_s: float) -> None:
+    def _watch(self, query: StreamingQuery, poll_s: float) -> None:
         """Settle at every poll while the query runs, unless nothing has changed since the feed went idle.
 
         The files of a backlog come in any order, so nothing is settled while one is being read.
@@ -110,11 +116,24 @@ class Subscriber(ABC):
         while not self._stopping.is_set() and not query.awaitTermination(1):
             with self._busy:
                 inputs, now = self.inputs(), time.monotonic()
-                if now >= next_poll and inputs != settled and not query.status["isDataAvailable"]:
-                    idle = follow and now - self._last_intake > self.idle_s
+                if now >= next_poll and inputs != settled and self._is_drained(query):
+                    idle = now - self._last_intake > self.idle_s
                     self.settle(everything=idle)
                     next_poll, settled = now + poll_s, inputs if idle else None
 
+    def _is_drained(self, query: StreamingQuery) -> bool:
+        """The status alone does not tell, since it also shows no data between two micro-batches of a backlog."""
+        return self._drained_at == self.received and not query.status["isDataAvailable"]
+
+    def _note_drains(self, query: StreamingQuery) -> None:
+        """Remember what had been received whenever the query finds nothing new. `_watch` raises its failure."""
+        with suppress(StreamingQueryException):
+            while query.isActive:
+                received = self.received
+                query.processAllAvailable()
+                if query.isActive:
+                    self._drained_at = received
+
     def _receive(self, messages: DataFrame, micro_batch: int) -> None:
         with self._busy:
             if micro_batch > self.received.micro_batch:

@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from buswake import schemas
 from buswake.plans import streams_sql
@@ -219,7 +220,9 @@ def test_a_following_subscriber_loads_when_the_feed_goes_idle_and_keeps_straggle
     assert sorted(rows_of(stored)) == [(at(0), 10.0), (at(5), 10.0), (at(10), 0.0)]
 
 
-def test_the_order_of_a_backlogs_files_changes_no_speed(spark, store, tmp_path):
+def test_the_order_of_a_backlogs_files_changes_no_speed(spark, store, tmp_path, monkeypatch):
+    # Every poll sees the status that a query has between two micro-batches.
+    monkeypatch.setattr(StreamingQuery, "status", {"isDataAvailable": False})
     topic = Feed(spark, tmp_path, "breadcrumb_message")
     for message in (ping_message(1, 0, 0, 0.0), ping_message(3, 300, 10, 150.0), ping_message(2, 150, 5, 50.0)):
         topic.send([message])
